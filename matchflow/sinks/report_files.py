@@ -10,13 +10,22 @@ from matchflow.session import materialize, shuffle_partitions, using_settings
 from matchflow.sinks.csv_files import csv_writer, read_csv
 
 _ROW_ORDER = ["previously_sent", "candidate_id"]
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_MANY_SMALL_FILES = {
+    # Tasks move their own files into place; a single process would take hours over millions of folders.
+    "mapreduce.fileoutputcommitter.algorithm.version": 2,
+    # On a local or mounted disk, put no checksum file beside every report.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 def report_location(folder: str) -> Column:
     """Where the report of a row's `facility_id` lies."""
     # Spark escapes '%' and '*' in partition folders, the only such characters that URL-encoding leaves.
     escaped = F.expr("replace(replace(url_encode(facility_id), '%', '%25'), '*', '%2A')")
-    return F.concat(F.lit(f"{folder}/facility="), escaped)
+    return F.concat(F.lit(f"{folder}/facility="), F.when(escaped == "", _EMPTY_PARTITION).otherwise(escaped))
 
 
 def write_reports(rows: DataFrame, folder: str, rows_per_file: int) -> None:
@@ -33,9 +42,8 @@ def write_reports(rows: DataFrame, folder: str, rows_per_file: int) -> None:
         .select("facility", *REPORT_LAYOUT)
         .withColumnsRenamed(REPORT_LAYOUT)
     )
-    # Tasks move their own files into place; a single process would take hours over millions of folders.
-    options = {"maxRecordsPerFile": rows_per_file, "mapreduce.fileoutputcommitter.algorithm.version": 2}
-    csv_writer(ordered).options(**options).partitionBy("facility").save(folder)
+    writer = csv_writer(ordered).options(maxRecordsPerFile=rows_per_file, **_MANY_SMALL_FILES)
+    writer.partitionBy("facility").save(folder)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:

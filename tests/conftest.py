@@ -5,6 +5,7 @@ import os
 import pytest
 
 from matchflow.session import start_session, using_settings
+from tests import plain, small_market
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
@@ -49,3 +50,14 @@ def odd_rows():
 @pytest.fixture(scope="session")
 def odd_dir(odd_rows, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("small"), **small_market.TABLES)
+
+
+@pytest.fixture(scope="session")
+def odd_merged_dir(odd_rows, tmp_path_factory):
+    """The odd tables after their pages have been merged in by plain Python."""
+    return write_tables(tmp_path_factory.mktemp("merged"), **plain.merged_tables(odd_rows))

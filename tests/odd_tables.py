@@ -11,10 +11,10 @@ from matchflow.sources.tables import LIST, RECORD_TABLES, SCHEMAS
 from tests.support import utc
 
 REGIONS = ["North", "north ", " NORTH", "North\t", "South", "south", "Ñord", "ñord", "", "West, far", "(none)", "East"]
-PRACTICES = ["ICU", " icu", "ICU ", "Lab", "lab", "Med/Surg", "", "Thérapie"]
+PRACTICES = ["ICU", " icu", "ICU\xa0", "Lab", "lab", "Med/Surg", "", "Thérapie"]
 KINDS = [["Nursing Home"]] * 4 + [["Hospital"], ["nursing home"], ["Nursing Home", None], ["Nursing Home"] * 2, [], None]
-TEXTS = [None, "", " ", "007", 'say "hi", ok', "back\\slash\\", '\\"', "a\r\nb\nc\rd", "\n", " ünï 😀 ", "#1", '""', "x|y"]
-ADDRESSES = [None, "", " ", "Desk@Site.example", " ÉQUIPE@site.example\t", "desk@site.example", "other@site.example"]
+TEXTS = [None, "", " ", "007", 'say "hi", ok', "a\\b\\", '\\"', "a\r\nb\nc\rd", "\n", "\xa0ünï 😀 ", "#1", '""', "x|y"]
+ADDRESSES = [None, "", " ", "Desk@Site.example", "\xa0ÉQUIPE@site.example\t", "desk@site.example", "other@site.example"]
 UNREADABLE_TIMES = [
     None,
     "",
@@ -103,7 +103,7 @@ def odd_tables(seed):
     for name in ("tracking", "record_pages", "flag_updates"):
         tables[name] += maker.choices(tables[name], k=20)
     tables["app_settings"] = settings_rows(
-        **{" Needs_Template_ID ": "\ttpl-needs-2\n", "SEND_EMAIL_FROM": None, "Two  Words": "", "": "x"}
+        **{" Needs_Template_ID\xa0": "\ttpl-needs-2\n", "SEND_EMAIL_FROM": None, "Two  Words": "", "": "x"}
     )
     for rows in tables.values():
         maker.shuffle(rows)
@@ -205,7 +205,7 @@ class _Maker(random.Random):
         row |= {name: self.choice(values) for name, values in EXTRA_FIELDS.items() if self.random() < 0.4}
         fields = {}
         for column, value in row.items() if self.random() < 0.93 else ():
-            name = column.replace("candidate_count", "count").replace("_", self.choice([" ", "  ", " ", "_"]))
+            name = column.replace("candidate_count", "count").replace("_", self.choice([" ", "  ", "\xa0", "_"]))
             if self.random() < 0.1:
                 fields[f"\t{name.upper()} "] = "overruled"
             if isinstance(value, list) and len(value) == 1 and self.random() < 0.5:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from matchflow.queries import definitions
 from matchflow.sources.tables import SCHEMAS, table_path
@@ -18,6 +19,12 @@ def utc(*parts):
     return datetime(*parts, tzinfo=timezone.utc)
 
 
+def frame(spark, schema, rows):
+    """A DataFrame from tuples, sent through Arrow so that no Python worker has to start."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct)))
+
+
 def write_tables(folder, **rows):
     """Write all stored tables from lists of dicts. Tables and columns that are left out are empty and null."""
     Path(folder).mkdir(parents=True, exist_ok=True)
