@@ -8,16 +8,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.session import materialize, shuffle_partitions
+from matchflow.plans.pools import Pools
+from matchflow.scratch import materialize
+from matchflow.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
 class BlockLimits:
-    """How many pool memberships a task is given. These affect speed and memory, never the result.
+    """How many pool memberships a task is given. These affect speed and memory, never correctness.
 
     Attributes:
         min_asks: Below this, a further block costs more in coordination than it saves.
-        max_asks: The most facility memberships in a block.
+        max_asks: About the most facility memberships in a block.
         max_offers: The most candidate memberships that a block is shown at a time.
     """
 
@@ -26,6 +28,19 @@ class BlockLimits:
     max_offers: int = 1_000_000
 
 
+def with_few_pools_each(pools: Pools, limits: BlockLimits) -> Pools:
+    """The same matches, with any facility that would fill a block by itself given one private pool instead."""
+    asks = materialize(pools.asks)
+    oversized = asks.groupBy("facility_id").count().where(F.col("count") > limits.max_asks).select("facility_id")
+    if oversized.isEmpty():
+        return Pools(asks, pools.offers)
+    oversized = materialize(oversized)
+    private = F.concat(F.lit("own:"), "facility_id").alias("pool")
+    matched = asks.join(oversized, "facility_id").join(pools.offers, "pool").select(private, "candidate_id")
+    asks = oversized.select(private, "facility_id").unionByName(asks.join(oversized, "facility_id", "left_anti"))
+    return Pools(asks, pools.offers.union(matched.distinct()))
+
+
 def in_blocks(asks: DataFrame, demand: DataFrame, order: str, limits: BlockLimits) -> DataFrame:
     """Join `asks` to `demand` and add a `block` that is the same for all of a facility's rows.
 

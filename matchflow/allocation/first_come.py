@@ -13,11 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.allocation.blocks import BlockLimits, in_blocks, offers_by_block
+from matchflow.allocation.blocks import BlockLimits, in_blocks, offers_by_block, with_few_pools_each
 from matchflow.allocation.within_block import take_turns
 from matchflow.operators import running
 from matchflow.plans.pools import match_pools
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 
 _TIME_DIGITS = 19
 
@@ -26,9 +26,9 @@ def first_come_allocation(
     demand: DataFrame, supply: DataFrame, tags: DataFrame, picks: int = 3, limits: BlockLimits = BlockLimits()
 ) -> DataFrame:
     """Give each facility up to `picks` candidates: the oldest request first, the earliest sign-up first."""
-    pools = match_pools(demand, supply, tags)
+    pools = with_few_pools_each(match_pools(demand, supply, tags), limits)
     turns = demand.select("facility_id", "regions", _place_in_line("requested_at", "facility_id").alias("turn"))
-    asks = in_blocks(materialize(pools.asks), turns, "turn", limits).withColumn("room", F.lit(picks))
+    asks = in_blocks(pools.asks, turns, "turn", limits).withColumn("room", F.lit(picks))
     seniority = supply.select("candidate_id", _place_in_line("signed_up_at", "candidate_id").alias("seniority"))
     offers = pools.offers.join(seniority, "candidate_id").select("pool", "seniority")
 

@@ -7,21 +7,21 @@ another. When no such chain is left the assignment is the largest possible (Berg
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.allocation.blocks import BlockLimits, in_blocks, offers_by_block
+from matchflow.allocation.blocks import BlockLimits, in_blocks, offers_by_block, with_few_pools_each
 from matchflow.allocation.within_block import maximum_matching
 from matchflow.operators.latest import latest_per_key, upsert
 from matchflow.plans.pools import Pools, two_sided
-from matchflow.session import materialize
+from matchflow.scratch import materialize
+
+_NO_MOVES = "cast(array() AS array<struct<facility_id: string, candidate_id: string>>)"
 
 
 def maximum_assignment(pools: Pools, demand: DataFrame, limits: BlockLimits = BlockLimits()) -> DataFrame:
     """A largest set of `(facility_id, candidate_id)` matches in which nobody appears twice."""
-    pools = two_sided(pools)
+    pools = two_sided(with_few_pools_each(pools, limits))
     assigned = _assign_within_blocks(pools, demand, limits)
     while (moves := _find_moves(pools, assigned)) is not None:
         assigned = materialize(upsert(assigned, moves, "facility_id"))
@@ -29,19 +29,22 @@ def maximum_assignment(pools: Pools, demand: DataFrame, limits: BlockLimits = Bl
 
 
 def _assign_within_blocks(pools: Pools, demand: DataFrame, limits: BlockLimits) -> DataFrame:
-    """A head start. Candidates that an overfull block has no room for are left to the search."""
+    """A head start, in which each candidate is lent to one block, where their kind is scarcest.
+
+    Candidates that an overfull block has no room for stay free, and the search assigns them.
+    """
     asks = in_blocks(pools.asks, demand.select("facility_id", "regions"), "facility_id", limits)
     shown = materialize(offers_by_block(asks, pools.offers))
-    overload = shown.groupBy("block").agg(F.ceil(F.count("*") / limits.max_offers).alias("overload"))
+    overload = materialize(shown.groupBy("block").agg(F.ceil(F.count("*") / limits.max_offers).alias("overload")))
     lot = F.xxhash64("candidate_id", "block")
-    shares = (
+    loans = (
         shown.join(overload, "block")
         .where(F.pmod(lot, F.col("overload")) == 0)
         .groupBy("candidate_id")
-        .agg(F.min_by("block", lot).alias("block"))
+        .agg(F.max_by("block", F.struct("scarcity", lot)).alias("block"))
     )
-    offered = materialize(shown.join(shares, ["candidate_id", "block"], "left_semi"))
-    blocks = asks.groupBy("block").cogroup(offered.groupBy("block"))
+    lent = shown.join(loans, ["candidate_id", "block"], "left_semi")
+    blocks = asks.groupBy("block").cogroup(lent.groupBy("block"))
     return materialize(blocks.applyInPandas(maximum_matching, "facility_id string, candidate_id string"))
 
 
@@ -52,23 +55,20 @@ def _find_moves(pools: Pools, assigned: DataFrame) -> DataFrame | None:
     """
     holders = assigned.selectExpr("candidate_id", "facility_id AS holder")
     uncovered = pools.asks.select("facility_id").distinct().join(assigned, "facility_id", "left_anti")
-    frontier = uncovered.selectExpr("facility_id", "facility_id AS root", "array() AS moves")
-    levels: list[DataFrame] = []
-    while not (frontier := materialize(frontier.withColumn("moves", F.col("moves").cast(_MOVES)))).isEmpty():
-        reached = _reach(frontier, pools)
-        if levels:
-            reached = reached.join(reduce(DataFrame.union, levels), "candidate_id", "left_anti")
-        level = materialize(reached.join(holders, "candidate_id", "left"))
-        levels.append(level)
-        succeeded = level.where("holder IS NULL").select("root").distinct()
-        frontier = level.join(succeeded, "root", "left_anti").selectExpr("holder AS facility_id", "root", "moves")
-
-    if not levels or (ends := reduce(DataFrame.union, levels).where("holder IS NULL")).isEmpty():
-        return None
-    return latest_per_key(ends, ["root"], ["candidate_id"]).select(F.inline("moves"))
+    roots = materialize(uncovered.selectExpr("facility_id", "facility_id AS root", f"{_NO_MOVES} AS moves"))
+    reached = level = materialize(_reach(roots, pools).join(holders, "candidate_id", "left"))
+    while not (frontier := _displaced_holders(level)).isEmpty():
+        further = _reach(frontier, pools).join(reached, "candidate_id", "left_anti")
+        level = materialize(further.join(holders, "candidate_id", "left"))
+        reached = reached.union(level)
+    free = reached.where("holder IS NULL")
+    return None if free.isEmpty() else latest_per_key(free, ["root"], ["candidate_id"]).select(F.inline("moves"))
 
 
-_MOVES = "array<struct<facility_id: string, candidate_id: string>>"
+def _displaced_holders(level: DataFrame) -> DataFrame:
+    """The facilities that would have to move on next, in the trees that have found no free candidate yet."""
+    succeeded = level.where("holder IS NULL").select("root").distinct()
+    return level.join(succeeded, "root", "left_anti").selectExpr("holder AS facility_id", "root", "moves")
 
 
 def _reach(frontier: DataFrame, pools: Pools) -> DataFrame:
@@ -77,7 +77,7 @@ def _reach(frontier: DataFrame, pools: Pools) -> DataFrame:
     A pool's candidates are dealt out among its askers by hash instead of being paired with them all.
     """
     askers = frontier.join(pools.asks, "facility_id").select("pool", F.struct(*frontier.columns).alias("asker"))
-    opened = askers.groupBy("pool").agg(F.count("*").alias("hands"), F.min("asker").alias("first_asker"))
+    opened = materialize(askers.groupBy("pool").agg(F.count("*").alias("hands"), F.min("asker").alias("first_asker")))
     hands = (
         askers.join(opened.select("pool", "hands"), "pool")
         .groupBy("pool", F.pmod(F.xxhash64("asker.facility_id"), F.col("hands")).alias("hand"))

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchflow.functions.lists import match_keys
 from matchflow.operators.overlap import overlap_summaries
 from matchflow.plans import matching
 from matchflow.plans.demand import criteria
 from matchflow.plans.matching import PAIR, PRACTICE, REGION
-from matchflow.plans.pools import Pools, match_pools, rule_pools, tag_pools
+from matchflow.plans.pools import match_pools, rule_pools, tag_pools
 from matchflow.plans.supply import offers
-from matchflow.functions.lists import match_keys
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 
 CRITERION = ["region_key", "practice_key"]
 
@@ -146,7 +146,7 @@ def approx_match_volume(demand: DataFrame, supply: DataFrame, precision: int = 1
 
     The default precision gives a standard error of 1.6%, and small counts come out all but exact.
     """
-    pools: Pools = rule_pools(demand, supply)
+    pools = rule_pools(demand, supply)
     sketches = pools.offers.groupBy("pool").agg(F.hll_sketch_agg(F.xxhash64("candidate_id"), precision).alias("sketch"))
     estimates = (
         pools.asks.join(materialize(sketches), "pool")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import match_keys, members
@@ -12,7 +12,7 @@ from matchflow.operators.median import exact_median
 from matchflow.plans.history import MAILING_ORDER, list_mailings, mailings
 from matchflow.plans.mailing import list_action
 from matchflow.plans.supply import is_available
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 
 
 def list_runs(tracking: DataFrame) -> DataFrame:
@@ -33,34 +33,33 @@ def notify_once(runs: DataFrame) -> DataFrame:
 
 def list_turnover(tracking: DataFrame) -> DataFrame:
     """Compare each mailed list with the facility's previous one and with all of its earlier ones."""
-    lists = materialize(
-        mailings(list_mailings(tracking).dropDuplicates(["id"])).select(
-            "facility_id", *MAILING_ORDER, members("candidates").alias("listed")
-        )
-    )
-    debuts = (
-        lists.withColumn("candidate_id", F.explode("listed"))
-        .groupBy("facility_id", "candidate_id")
-        .agg(F.min(F.struct(*MAILING_ORDER)).alias("first"))
-        .groupBy("facility_id", "first.tracking_id")
-        .agg(F.count("*").alias("first_time"))
+    lists = mailings(list_mailings(tracking).dropDuplicates(["id"])).select(
+        "facility_id", *MAILING_ORDER, members("candidates").alias("listed")
     )
-    previous = running.greatest(F.struct(*MAILING_ORDER, "listed"))
-    return (
-        running.with_earlier(lists, ["facility_id"], MAILING_ORDER, previous=previous)
+    folds = {"place": running.row_count(), "previous": running.greatest(F.struct(*MAILING_ORDER, "listed"))}
+    compared = materialize(
+        running.with_earlier(lists, ["facility_id"], MAILING_ORDER, **folds)
         .withColumn("before", F.coalesce("previous.listed", F.array()))
         .withColumn("kept", F.size(F.array_intersect("listed", "before")).cast("long"))
         .selectExpr(
             "facility_id",
+            "place",
+            "listed",
             "tracking_id",
             "previous.tracking_id AS previous_tracking_id",
             "kept",
             "size(listed) - kept AS added",
             "size(before) - kept AS dropped",
         )
-        .join(debuts, ["facility_id", "tracking_id"], "left")
-        .fillna(0, ["first_time"])
     )
+    debuts = (
+        compared.withColumn("candidate_id", F.explode("listed"))
+        .groupBy("facility_id", "candidate_id")
+        .agg(F.min("place").alias("place"))
+        .groupBy("facility_id", "place")
+        .agg(F.count("*").alias("first_time"))
+    )
+    return compared.join(debuts, ["facility_id", "place"], "left").fillna(0, ["first_time"]).drop("place", "listed")
 
 
 def volume_rollup(facilities: DataFrame, tracking: DataFrame) -> DataFrame:
@@ -128,17 +127,18 @@ def signup_cohort_funnel(candidates: DataFrame, tracking: DataFrame) -> DataFram
 def approx_weekly_reach(tracking: DataFrame, precision: int = 14) -> DataFrame:
     """Estimate the different candidates listed in each week and up to its end, to about 1% by default."""
     weekly = tracking.withColumn("week_start", week_start("created_at"))
-    sketches = (
+    sketches = materialize(
         weekly.select("week_start", F.explode_outer("candidates").alias("candidate_id"))
         .groupBy("week_start")
         .agg(F.hll_sketch_agg(F.when(F.isnotnull("candidate_id"), F.xxhash64("candidate_id")), precision).alias("ids"))
     )
-    # This window has no partitions, but it runs over one fixed-size sketch per calendar week.
-    so_far = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = sketches.select(
-        "week_start",
-        F.hll_sketch_estimate("ids").alias("weekly_candidates"),
-        F.hll_sketch_estimate(F.hll_union_agg("ids").over(so_far)).alias("cumulative_candidates"),
+    last_week = F.lit(sketches.agg(F.max("week_start")).first()[0]).cast("date")
+    reach = (
+        sketches.withColumn("week_start", F.explode(F.sequence("week_start", last_week, F.expr("INTERVAL 7 DAYS"))))
+        .groupBy("week_start")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("cumulative_candidates"))
+        .join(sketches, "week_start")
+        .select("week_start", F.hll_sketch_estimate("ids").alias("weekly_candidates"), "cumulative_candidates")
     )
     return weekly.groupBy("week_start").agg(F.count_distinct("id").alias("mailings")).join(reach, "week_start")
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.plans.demand import open_demand
+from matchflow.plans.demand import facilities_in_need
 from matchflow.plans.matching import PAIR, matches
 from matchflow.plans.refresh import merge_table
 from matchflow.plans.supply import candidate_supply
-from matchflow.session import materialize, run_together
+from matchflow.scratch import materialize, materialize_together
 
 
 def match_changes(
@@ -23,9 +21,8 @@ def match_changes(
     merged_needs = merge_table(needs, documents, "needs")
     merged_candidates = merge_table(candidates, documents, "candidates")
     merged_tags = merge_table(tags, documents, "candidate_tags")
-    demand_before, demand_after = run_together(
-        documents.sparkSession,
-        [partial(open_demand, facilities, needs), partial(open_demand, merged_facilities, merged_needs)],
+    demand_before, demand_after = materialize_together(
+        facilities_in_need(facilities, needs), facilities_in_need(merged_facilities, merged_needs)
     )
 
     before = matches(demand_before, candidate_supply(candidates), tags)

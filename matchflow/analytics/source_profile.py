@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchflow.functions import json_values
 from matchflow.operators import running
 from matchflow.plans.documents import DOCUMENT_KEY, field_map, field_rows, normalize_fields
-from matchflow.functions import json_values
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 from matchflow.sources.pages import ARRIVAL_ORDER
 
 

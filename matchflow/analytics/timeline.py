@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.functions.lists import match_keys
+from matchflow.functions.lists import match_keys, members
 from matchflow.functions.text import is_blank
 from matchflow.functions.times import at_utc_hour, seconds_between, utc_date
 from matchflow.operators import running
 from matchflow.options import LISTS_HOUR, LISTS_WEEKDAYS, REMINDERS_HOUR, REMINDERS_WEEKDAYS
-from matchflow.plans.demand import PRACTICE_AREAS, REQUEST_ORDER, requests
+from matchflow.plans.demand import PRACTICE_AREAS, REQUEST_ORDER, facilities_in_need, requests
 from matchflow.plans.history import list_mailings, mailings, of_known_facilities
 from matchflow.plans.mailing import plan_needs_requests
+from matchflow.scratch import materialize
 
 
 def unmet_need_spells(facilities: DataFrame, needs: DataFrame) -> DataFrame:
@@ -64,6 +67,29 @@ def need_in_force_at_mailing(needs: DataFrame, tracking: DataFrame) -> DataFrame
     )
 
 
+def stale_open_needs(
+    facilities: DataFrame, needs: DataFrame, tracking: DataFrame, shelf_life: timedelta = timedelta(days=7)
+) -> DataFrame:
+    """The open requests on which candidates were still mailed more than `shelf_life` after they were entered.
+
+    A request never expires, so a facility that stops reporting keeps receiving personal data.
+    """
+    entered = needs.selectExpr("id AS need_id", "created_at AS entered_at")
+    open_needs = facilities_in_need(facilities, needs).select("facility_id", "need_id").join(entered, "need_id")
+    return (
+        mailings(tracking)
+        .join(materialize(open_needs), "facility_id")
+        .where(F.unix_micros("created_at") - F.unix_micros("entered_at") > shelf_life // timedelta(microseconds=1))
+        .withColumn("candidate_id", F.explode(members("candidates")))
+        .groupBy("facility_id", "need_id", "entered_at")
+        .agg(
+            F.count_distinct("tracking_id").alias("stale_mailings"),
+            F.count_distinct("candidate_id").alias("candidates_disclosed"),
+            F.max("created_at").alias("last_sent_at"),
+        )
+    )
+
+
 def daily_open_demand(facilities: DataFrame, needs: DataFrame) -> DataFrame:
     """How many facilities were in need of each practice at the end of every UTC day."""
     _, last_day = _day_span(needs)
@@ -116,16 +142,16 @@ def reminder_response_rates(facilities: DataFrame, needs: DataFrame) -> DataFram
         .groupBy("asked_from", "reported_from")
         .agg(F.count("*").alias("asked"))
         .withColumn("day", F.explode(_days(F.col("asked_from"), last_day)))
-        .selectExpr("day", "asked", "0 AS responded", "if(reported_from <= day, 0, asked) AS never_reported")
+        .selectExpr("day", "asked", "if(reported_from <= day, 0, asked) AS never_reported")
     )
-    responded = reporting_days.join(recipients, "facility_id").where("day >= asked_from").selectExpr("day", "0", "1", "0")
-    calendar = needs.sparkSession.range(1).select(F.explode(_days(first_day, last_day)), *[F.lit(0)] * 3)
+    responded = reporting_days.join(recipients, "facility_id").where("day >= asked_from")
+    calendar = needs.sparkSession.range(1).select(F.explode(_days(first_day, last_day)).alias("day"))
     return (
-        asked.union(responded)
-        .union(calendar)
+        asked.unionByName(responded.selectExpr("day", "1 AS responded"), allowMissingColumns=True)
+        .unionByName(calendar, allowMissingColumns=True)
         .where(F.weekday("day").isin(*REMINDERS_WEEKDAYS))
         .groupBy(at_utc_hour("day", REMINDERS_HOUR).alias("reminder_at"))
-        .agg(*[F.sum(name).alias(name) for name in ("asked", "responded", "never_reported")])
+        .agg(*[F.sum(F.zeroifnull(name)).alias(name) for name in ("asked", "responded", "never_reported")])
         .withColumn("response_rate", F.try_divide("responded", "asked"))
     )
 

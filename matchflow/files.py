@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,10 +27,16 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that goes away with the application. An existing one is refused, never adopted."""
-    system, location = _locate(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder with a random name that this object creates, and that goes away with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/matchflow-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -7,13 +7,13 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every Unicode white-space character, no-break spaces included; the last is U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# All Unicode white space: the control characters that count as such, and the separators with no-break spaces.
+_SPACE = r"[\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}]"
 
 
 def strip(text: Column | str) -> Column:
     """Remove all outer white space, where SQL's `trim` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
 
 
 def fold(text: Column | str) -> Column:
@@ -23,7 +23,8 @@ def fold(text: Column | str) -> Column:
 
 def field_name(typed_name: Column | str) -> Column:
     """The column name for a hand-typed field name: ' Practice  Area 1' gives 'practice_area_1'."""
-    return F.regexp_replace(fold(typed_name), f"[{WHITE_SPACE}]+", "_")
+    words = F.regexp_replace(F.lower(typed_name), f"{_SPACE}+", " ")
+    return F.replace(F.trim(words), F.lit(" "), F.lit("_"))
 
 
 def match_key(label: Column | str) -> Column:

@@ -23,11 +23,11 @@ def parse_instant(text: Column) -> Column:
 
     A plain cast is too lenient: it accepts '2021-4-2' and reads zoneless times in the session's zone.
     """
-    has_offset = text.like("__________%+__:__") | text.like("__________%-__:__")
-    clock = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.btrim(text, F.lit("Z")))
-    offset = F.when(has_offset, F.substring(text, -6, 6)).otherwise("0:00").cast("interval hour to minute")
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    micros = F.timestamp_diff("MICROSECOND", epoch, clock.try_cast("timestamp_ntz") - offset)
+    has_offset = F.substring(text, -6, 1).isin("+", "-") & text.contains(":")
+    offset = F.substring(text, -6, 6).try_cast("interval hour to minute")
+    shifted = F.left(text, F.length(text) - 6).try_cast("timestamp_ntz") - offset
+    utc_clock = F.when(has_offset, shifted).otherwise(F.substring_index(text, "Z", 1).try_cast("timestamp_ntz"))
+    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), utc_clock)
     return F.when(text.rlike(_ISO_INSTANT), F.timestamp_micros(micros))
 
 

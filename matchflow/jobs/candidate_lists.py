@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import date, datetime, time, timedelta, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.jobs.refresh import refresh_tables
@@ -19,13 +19,15 @@ from matchflow.plans.mailing import CANDIDATE_LISTS
 from matchflow.plans.messages import CANDIDATE_LIST_SETTINGS, NO_CANDIDATES_SETTINGS, Messages, envelopes
 from matchflow.plans.refresh import apply_flag_updates
 from matchflow.plans.supply import candidate_supply
-from matchflow.session import materialize, run_together
+from matchflow.scratch import materialize, scratch_scope
+from matchflow.session import run_together
 from matchflow.sinks.editions import editions_in
 from matchflow.sinks.report_files import report_location, write_reports
 from matchflow.sources.settings import load_settings
-from matchflow.sources.tables import SCHEMAS, Records, read_records
+from matchflow.sources.tables import SCHEMAS, Records, read_folders, read_records
 
 
+@scratch_scope()
 def send_candidate_lists(records: Records, app_settings: DataFrame, out_dir: str, options: RunOptions) -> Run:
     """Match, report, notify and record, publishing all of it at once.
 
@@ -39,41 +41,24 @@ def send_candidate_lists(records: Records, app_settings: DataFrame, out_dir: str
 def prepare_candidate_lists(records: Records, app_settings: DataFrame, out_dir: str, options: RunOptions) -> Attempt:
     """Check the settings and work out a run, leaving its outputs for the attempt to write."""
     messages = Messages(load_settings(app_settings, CANDIDATE_LIST_SETTINGS + NO_CANDIDATES_SETTINGS), options)
-    attempt = start_attempt(app_settings.sparkSession, out_dir, CANDIDATE_LISTS, options)
-    counted, matches = _find_lists(with_earlier_runs(records, out_dir, options.run_id))
-    plan = mailing.plan_candidate_lists(counted)
-
+    attempt, plan, matches = _plan_run(records, out_dir, options)
     location = report_location(f"{attempt.folder}/reports")
     rows = reports.report_rows(mailing.mailed_matches(plan, matches), candidate_supply(records.candidates))
-    attempt.pending.update(
-        reports=partial(write_reports, rows, rows_per_file=options.rows_per_file),
-        manifest=reports.manifest(plan, options).withColumn("location", location).write.parquet,
-        outcomes=partial(write_outcomes, plan),
-    )
+    attempt.pending["reports"] = partial(write_reports, rows, rows_per_file=options.rows_per_file)
+    attempt.pending["manifest"] = reports.manifest(plan, options).withColumn("location", location).write.parquet
     if not options.dry_run:
         outgoing = messages.candidate_lists(plan, location).union(messages.no_candidate_notices(plan))
-        attempt.pending.update(
-            outbox=envelopes(outgoing, options).write.parquet,
-            tracking=mailing.tracking_rows(plan, matches, options).write.parquet,
-            flag_updates=mailing.flag_changes(plan, options).write.parquet,
-        )
+        attempt.pending["outbox"] = envelopes(outgoing, options).write.parquet
     return attempt
 
 
+@scratch_scope()
 def record_candidate_lists(records: Records, out_dir: str, options: RunOptions) -> Run:
     """Enter a run in the history without reports or messages, for lists that went out another way."""
-    spark = records.tracking.sparkSession
-    finished = already_done(spark, out_dir, CANDIDATE_LISTS, options)
+    finished = already_done(records.tracking.sparkSession, out_dir, CANDIDATE_LISTS, options)
     if finished:
         return finished
-    counted, matches = _find_lists(with_earlier_runs(records, out_dir, options.run_id))
-    plan = mailing.plan_candidate_lists(counted)
-    attempt = start_attempt(spark, out_dir, CANDIDATE_LISTS, options)
-    attempt.pending.update(
-        outcomes=partial(write_outcomes, plan),
-        tracking=mailing.tracking_rows(plan, matches, options).write.parquet,
-        flag_updates=mailing.flag_changes(plan, options).write.parquet,
-    )
+    attempt, _, _ = _plan_run(records, out_dir, options)
     return attempt.finish()
 
 
@@ -108,6 +93,7 @@ def catch_up(
     return runs
 
 
+@scratch_scope()
 def generate_candidate_sheets(records: Records, out_dir: str, rows_per_file: int = RunOptions.rows_per_file) -> str:
     """Write the report of every facility with matches, whatever its contact details; send and record nothing.
 
@@ -139,7 +125,19 @@ def recorded(spark: SparkSession, out_dir: str, table: str, before: str | None =
     """The rows that finished runs added to 'tracking' or 'flag_updates'; only those before a run id, if given."""
     runs = finished_runs(spark, out_dir, CANDIDATE_LISTS)
     folders = [f"{run.folder}/{table}" for run_id, run in runs.items() if before is None or run_id < before]
-    return spark.read.schema(SCHEMAS[table]).parquet(*folders)
+    return read_folders(spark, SCHEMAS[table], folders)
+
+
+def _plan_run(records: Records, out_dir: str, options: RunOptions) -> tuple[Attempt, DataFrame, DataFrame]:
+    """An attempt with the run's outcomes and new state pending, and the plan and matches behind them."""
+    attempt = start_attempt(records.tracking.sparkSession, out_dir, CANDIDATE_LISTS, options)
+    counted, matches = _find_lists(with_earlier_runs(records, out_dir, options.run_id))
+    plan = mailing.plan_candidate_lists(counted)
+    attempt.pending["outcomes"] = partial(write_outcomes, plan)
+    if not options.dry_run:
+        attempt.pending["tracking"] = mailing.tracking_rows(plan, matches, options).write.parquet
+        attempt.pending["flag_updates"] = mailing.flag_changes(plan, options).write.parquet
+    return attempt, plan, matches
 
 
 def _find_lists(records: Records) -> tuple[DataFrame, DataFrame]:

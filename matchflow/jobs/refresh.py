@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from matchflow.plans.documents import DOCUMENT_KEY, current_documents, to_snapshot, typed_table
 from matchflow.plans.refresh import apply_flag_updates, merge_records
-from matchflow.session import materialize, run_together
+from matchflow.scratch import materialize, scratch_scope
+from matchflow.session import run_together
 from matchflow.sinks.editions import Editions, editions_in
 from matchflow.sources.pages import parse_pages, quarantined
 from matchflow.sources.tables import RECORD_TABLES, Records, table_path
@@ -19,6 +20,7 @@ QUARANTINE = "quarantine"
 FETCHED_IDS = "fetched_ids"
 
 
+@scratch_scope()
 def generate_database(pages: DataFrame, out_dir: str) -> str:
     """Build a snapshot from the pages alone: five tables of `id` and JSON `fields`, and a quarantine."""
     editions = editions_in(pages.sparkSession, out_dir, "database")
@@ -34,6 +36,7 @@ def read_database(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
+@scratch_scope()
 def refresh_tables(stored: Records, pages: DataFrame, out_dir: str) -> str:
     """Upsert the fetched records into the five typed tables, beside a quarantine and the fetched ids."""
     editions = editions_in(pages.sparkSession, out_dir, "tables")
@@ -46,7 +49,8 @@ def refresh_tables(stored: Records, pages: DataFrame, out_dir: str) -> str:
 def load_table(pages: DataFrame, table: str, out_dir: str) -> str:
     """Write one table's fetched records, and nothing stored, with that table's schema."""
     documents = current_documents(parse_pages(pages.where(F.col("source_table") == table)))
-    return _publish(editions_in(pages.sparkSession, out_dir, f"fetched_{table}"), {table: typed_table(documents, table)})
+    editions = editions_in(pages.sparkSession, out_dir, f"fetched_{table}")
+    return _publish(editions, {table: typed_table(documents, table)})
 
 
 def quarantine_pages(pages: DataFrame, out_dir: str) -> str:

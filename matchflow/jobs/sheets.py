@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.plans.documents import current_documents, field_map
-from matchflow.session import materialize, run_together
+from matchflow.scratch import materialize, scratch_scope
+from matchflow.session import run_together
 from matchflow.sinks.csv_files import csv_writer, read_csv
 from matchflow.sinks.editions import editions_in
 from matchflow.sources.pages import parse_pages
@@ -17,6 +18,7 @@ SHEETS = ("candidates", "facilities", "tracking", "needs")
 MAX_COLUMNS = 100_000
 
 
+@scratch_scope()
 def update_sheets(pages: DataFrame, out_dir: str) -> str:
     """Publish a new export in place of the last one, and return its folder.
 

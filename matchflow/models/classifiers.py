@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.lists import match_keys, members
 from matchflow.plans.demand import PRACTICE_AREAS, is_unmet
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 
 # The sign-up answers that the hiring model may see. Who a person is and where they live play no part.
 HIRING_ANSWERS = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import match_keys
 from matchflow.functions.times import utc_date
 from matchflow.plans.demand import PRACTICE_AREAS
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 
 WEEK = 7
 MIN_TREND_WEEKS = 4

@@ -15,22 +15,22 @@ from matchflow.functions.lists import match_keys
 from matchflow.operators import running
 from matchflow.operators.latest import latest_per_key
 from matchflow.operators.pairs import tiled_join
-from matchflow.plans.demand import open_demand
+from matchflow.plans.demand import facilities_in_need
 from matchflow.plans.history import sent_pairs
 from matchflow.plans.matching import PAIR, matches, tag_grants
 from matchflow.plans.supply import candidate_supply
-from matchflow.session import materialize
+from matchflow.scratch import materialize, materialize_together
 from matchflow.sources.tables import Records
 
 
 def suggest_candidate_tags(records: Records, per_facility: int = 5) -> DataFrame:
     """The best available candidates for each facility in need that it neither matches nor was ever sent."""
-    demand = open_demand(records.facilities, records.needs)
     supply = candidate_supply(records.candidates)
-    sent = materialize(sent_pairs(records.tracking))
-    picks = materialize(_hand_picks(records, supply, sent))
-    known = matches(demand, supply, records.candidate_tags).select(*PAIR).union(sent).distinct()
-    return _best_unknown(_routes(demand, picks), _standings(supply, picks), materialize(known), per_facility)
+    in_need = facilities_in_need(records.facilities, records.needs)
+    demand, sent = materialize_together(in_need, sent_pairs(records.tracking))
+    matched_or_sent = matches(demand, supply, records.candidate_tags).select(*PAIR).union(sent).distinct()
+    known, picks = materialize_together(matched_or_sent, _hand_picks(records, supply, sent))
+    return _best_unknown(_routes(demand, picks), _standings(supply, picks), known, per_facility)
 
 
 def _hand_picks(records: Records, supply: DataFrame, sent: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def _routes(demand: DataFrame, picks: DataFrame) -> DataFrame:
     homes = demand.select("facility_id", F.explode("regions").alias("region"))
     # One imagined pick at home gives a region without any history somewhere to look.
     imagined = homes.selectExpr("region", "region AS source_region", "1D AS weight").distinct()
-    flows = materialize(observed.union(imagined).groupBy("region", "source_region").agg(F.sum("weight").alias("weight")))
+    evidence = observed.union(imagined)
+    flows = materialize(evidence.groupBy("region", "source_region").agg(F.sum("weight").alias("weight")))
     chances = flows.join(flows.groupBy("region").agg(F.sum("weight").alias("total")), "region")
     return (
         tiled_join(homes, chances, ["region"], ["facility_id"], ["source_region"])

@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
-grows with the logarithm of the longest chain, and the number of edges never grows.
+grows with the logarithm of the longest chain, and the number of edges never grows. Before each
+pass, every task flattens the edges that it holds, which saves most passes on modest graphs.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.session import materialize
+from matchflow.operators.union_find import flatten_edges
+from matchflow.scratch import materialize
 
 
 def star_edges(rows: DataFrame, group: str, member: str) -> DataFrame:
@@ -26,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one, other = edges.columns
     edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     while True:
-        edges = materialize(edges.where("high <> low").distinct())
+        edges = materialize(edges.where("high <> low").distinct().mapInPandas(flatten_edges, edges.schema))
         parents = materialize(_least_neighbours(edges))
         if _is_star_forest(parents):
             return parents.select("node", F.col("parent").alias("component"))
@@ -34,11 +36,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
+    return edges.groupBy(F.col("high").alias("node")).agg(
+        F.min("low").alias("parent"), (F.min("low") != F.max("low")).alias("is_forked")
+    )
 
 
 def _is_star_forest(parents: DataFrame) -> bool:
-    forked = parents.where("degree > 1").select("node")
+    forked = parents.where("is_forked").select("node")
     inner = parents.select(F.col("parent").alias("node")).distinct().join(parents, "node", "left_semi")
     return forked.union(inner).isEmpty()
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.operators.pairs import tiled_join
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 
 COMMON_LABELS = 64
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import pieces
-from matchflow.session import materialize, shuffle_partitions
+from matchflow.scratch import materialize
+from matchflow.session import shuffle_partitions
 
 TILE_SIDE = 500
 MAX_TILED_KEYS = 10_000

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 
 _SLICE = "_slice"
 

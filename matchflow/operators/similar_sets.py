@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchflow.operators import running
 from matchflow.operators.pairs import tiled_join
-from matchflow.session import materialize
+from matchflow.scratch import materialize, materialize_together
 
 # Keeps a bound that is an exact integer from being pushed up by floating-point error.
 _SLACK = 1e-6
@@ -53,8 +53,10 @@ def similar_sets(rows: DataFrame, owner: str, member: str, min_similarity: float
 def _rank_by_rarity(rows: DataFrame) -> DataFrame:
     """The members that some other set has too, with their set's `size` and how many of them remain from here on."""
     rows = materialize(rows)
-    sizes = materialize(rows.groupBy("owner").agg(F.count("*").alias("size")))
-    owners = materialize(rows.groupBy("member").agg((-F.count("*")).alias("commonest_first")))
+    sizes, owners = materialize_together(
+        rows.groupBy("owner").agg(F.count("*").alias("size")),
+        rows.groupBy("member").agg((-F.count("*")).alias("commonest_first")),
+    )
     shareable = rows.join(owners.where("commonest_first < -1"), "member")
     ranked = running.with_earlier(shareable, ["owner"], ["commonest_first", "member"], commoner=running.row_count())
     return materialize(ranked.join(sizes, "owner").selectExpr("owner", "member", "size", "commoner + 1 AS remaining"))

@@ -9,7 +9,7 @@ from matchflow.functions.lists import match_keys, members
 from matchflow.functions.text import match_key
 from matchflow.functions.times import parse_instant, whole_second
 from matchflow.operators.latest import latest_per_key
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 
 PRACTICE_AREAS = ["practice_area_1", "practice_area_2", "practice_area_3"]
 REQUEST_ORDER = ["requested_at", "need_id"]

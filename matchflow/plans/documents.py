@@ -1,11 +1,12 @@
 """Delivered records as documents with normalised field names, and the shapes they are stored in.
 
-A document's `fields` is a list of `(name, raw_name, value)` sorted by name, with marked JSON values.
+A document's `fields` is a list of `(name, raw_name, value)`, one per name, with marked JSON values.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,22 +31,17 @@ _FIELD_OF_COLUMN = {"candidate_count": "count"}
 
 def normalize_fields(records: DataFrame) -> DataFrame:
     """Replace `raw_fields` by `fields`. Of the names that normalise alike, the last one written wins."""
+    names = F.col("name")
+    fields = F.arrays_zip(names, F.map_keys("raw_fields").alias("raw_name"), F.map_values("raw_fields").alias("value"))
 
-    def describe(entry: Column, place: Column) -> Column:
-        return F.struct(
-            field_name(entry["key"]).alias("name"),
-            (-place).alias("last_first"),
-            entry["key"].alias("raw_name"),
-            entry["value"].alias("value"),
-        )
-
-    def wins(field: Column, place: Column) -> Column:
-        return ~field["name"].eqNullSafe(F.get("by_name", place - 1)["name"])
+    def is_last_of_its_name(field: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(names, place + 2, F.size(names)), field["name"])
 
+    has_collision = F.size(F.array_distinct(names)) < F.size(names)
     return (
-        records.withColumn("by_name", F.sort_array(F.transform(F.map_entries("raw_fields"), describe)))
-        .withColumn("fields", F.transform(F.filter("by_name", wins), lambda field: field.dropFields("last_first")))
-        .drop("raw_fields", "by_name")
+        records.withColumn("name", F.transform(F.map_keys("raw_fields"), field_name))
+        .withColumn("fields", F.when(has_collision, F.filter(fields, is_last_of_its_name)).otherwise(fields))
+        .drop("raw_fields", "name")
     )
 
 
@@ -90,7 +86,13 @@ def typed_table(documents: DataFrame, table: str, keep: Sequence[str] = ()) -> D
 def _with_fields(rows: DataFrame, field_of: dict[str, str], read: Callable[[Column], Column]) -> DataFrame:
     wanted = F.filter("fields", lambda field: field["name"].isin(*field_of.values()))
     picks = [f"try_element_at(_values, '{field}') AS {column}" for column, field in field_of.items()]
-    return rows.withColumn("_values", field_map(wanted, read)).selectExpr("*", *picks).drop("_values")
+    return rows.withColumn("_wanted", wanted).withColumn("_values", _wanted_values(read)).selectExpr("*", *picks)
+
+
+@cache
+def _wanted_values(read: Callable[[Column], Column]) -> Column:
+    """Kept between calls, because building the readers' large expressions would otherwise dominate a micro-batch."""
+    return field_map("_wanted", read)
 
 
 def to_snapshot(documents: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def from_snapshot(snapshot: DataFrame) -> DataFrame:
 
 
 def summarize(documents: DataFrame) -> DataFrame:
-    """One readable line per document: its 'name=value' pairs joined by '|'."""
+    """One readable line per document: its 'name=value' pairs, sorted by name and joined by '|'."""
 
     def pair(field: Column) -> Column:
         return F.concat_ws("", field["name"], F.lit("="), json_values.as_text(field["value"]))
@@ -123,5 +125,5 @@ def summarize(documents: DataFrame) -> DataFrame:
         *DOCUMENT_KEY,
         "page_no",
         F.size("fields").alias("field_count"),
-        F.array_join(F.transform("fields", pair), "|").alias("content"),
+        F.array_join(F.transform(F.sort_array("fields"), pair), "|").alias("content"),
     )

@@ -22,8 +22,8 @@ def mailings(tracking: DataFrame) -> DataFrame:
 
 
 def sendings(tracking: DataFrame) -> DataFrame:
-    """One row per row of `mailings` and candidate id that it lists."""
-    return mailings(tracking).withColumn("candidate_id", F.explode(members("candidates")))
+    """One row per row of `mailings` and non-null element of its candidates, repeats included."""
+    return mailings(tracking).withColumn("candidate_id", F.explode("candidates")).where("candidate_id IS NOT NULL")
 
 
 def sent_pairs(tracking: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def of_known_facilities(rows: DataFrame, facilities: DataFrame) -> DataFrame:
 def send_history(facilities: DataFrame, tracking: DataFrame) -> DataFrame:
     """How often and when each existing facility was sent each candidate."""
     pairs = (
-        sendings(tracking.dropDuplicates(["id"]))
+        sendings(tracking.dropDuplicates(["id"]).withColumn("candidates", members("candidates")))
         .groupBy("facility_id", "candidate_id")
         .agg(
             F.count("*").alias("times_sent"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import members
 from matchflow.plans.demand import criteria
 from matchflow.plans.supply import offers
-from matchflow.session import materialize, run_together
+from matchflow.scratch import materialize, materialize_together
 
 
 class Pools(NamedTuple):
@@ -57,10 +57,12 @@ def match_pools(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> Pools:
 
 
 def two_sided(pools: Pools) -> Pools:
-    """Materialise the pools that have both a facility and a candidate; the others match nobody."""
-
-    def in_pools_of(side: DataFrame, other: DataFrame) -> DataFrame:
-        return materialize(side.join(materialize(other.select("pool").distinct()), "pool", "left_semi"))
-
-    sides = [lambda: in_pools_of(pools.asks, pools.offers), lambda: in_pools_of(pools.offers, pools.asks)]
-    return Pools(*run_together(pools.asks.sparkSession, sides))
+    """Materialise the pools that have both a facility and a candidate; the others match nobody.
+
+    The offers gain their pool's `scarcity`, its number of facilities per candidate.
+    """
+    askers = pools.asks.groupBy("pool").agg(F.count("*").alias("askers"))
+    offerers = pools.offers.groupBy("pool").agg(F.count("*").alias("offerers"))
+    live = materialize(askers.join(offerers, "pool").selectExpr("pool", "askers / offerers AS scarcity"))
+    sides = [pools.asks.join(live, "pool", "left_semi"), pools.offers.join(live, "pool")]
+    return Pools(*materialize_together(*sides))

@@ -47,36 +47,31 @@ REPORT_LAYOUT = {
 _ANSWERS = [name for name in REPORT_LAYOUT if name != "previously_sent"]
 
 
-def _cell(name: str) -> Column:
-    is_list = SCHEMAS["candidates"][name].dataType == LIST
-    return F.coalesce(F.array_join(name, ", ") if is_list else name, F.lit(""))
+def _cell(name: str) -> str:
+    text = f"array_join({name}, ', ')" if SCHEMAS["candidates"][name].dataType == LIST else name
+    return f"coalesce({text}, '')"
 
 
 def report_rows(matches: DataFrame, supply: DataFrame) -> DataFrame:
     """Attach the candidates' answers, as text cells, to pairs that have `previously_sent`."""
-    return matches.join(supply.select("candidate_id", *[_cell(name).alias(name) for name in _ANSWERS]), "candidate_id")
+    cells = supply.selectExpr("candidate_id", *[f"{_cell(name)} AS {name}" for name in _ANSWERS])
+    return matches.join(cells, "candidate_id")
 
 
 def column_widths(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
     """For every report and column, the length of its label or of its longest cell."""
-    lengths = supply.withColumns({f"length_{name}": F.length(_cell(name)) for name in _ANSWERS})
-    measured = [f"length_{name}" for name in _ANSWERS]
-    longest = [F.max(name).alias(name) for name in measured]
-    by_rule = rule_match_summaries(demand, lengths, longest).select("facility_id", *measured)
-    by_tag = tag_matches(demand, lengths, tags).select("facility_id", *measured)
-    columns = [
-        F.struct(
-            F.lit(number).alias("column_no"),
-            F.lit(name).alias("column_name"),
-            F.greatest(F.lit(len(label)), f"length_{name}").alias("width"),
-        )
+    lengths = supply.selectExpr("*", *[f"length({_cell(name)}) AS length_{name}" for name in _ANSWERS])
+    longest = [F.expr(f"max(length_{name}) AS length_{name}") for name in _ANSWERS]
+    columns = ", ".join(
+        f"{number}, '{name}', greatest({len(label)}, length_{name})"
         for number, (name, label) in enumerate(REPORT_LAYOUT.items(), start=1)
-    ]
+    )
     return (
-        by_rule.union(by_tag)
+        rule_match_summaries(demand, lengths, longest)
+        .unionByName(tag_matches(demand, lengths, tags), allowMissingColumns=True)
         .groupBy("facility_id")
         .agg(*longest, F.lit(len("Yes")).alias("length_previously_sent"))
-        .select("facility_id", F.inline(F.array(*columns)))
+        .selectExpr("facility_id", f"stack({len(REPORT_LAYOUT)}, {columns}) AS (column_no, column_name, width)")
     )
 
 

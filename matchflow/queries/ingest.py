@@ -10,7 +10,7 @@ from matchflow.jobs import refresh, sheets
 from matchflow.plans import documents
 from matchflow.plans.refresh import FLAG, merge_outcomes, winning_flag_updates
 from matchflow.plans.supply import is_available
-from matchflow.session import scratch_folder
+from matchflow.scratch import scratch_folder
 from matchflow.sources.pages import parse_pages, valid_records
 from matchflow.sources.settings import resolve_settings
 from matchflow.sources.tables import read_records, read_table, read_tables

@@ -65,6 +65,11 @@ def need_in_force_at_mailing(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.need_in_force_at_mailing(*read_tables(spark, data_dir, "needs", "tracking"))
 
 
+def stale_open_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facilities that went on receiving candidates on a request more than a week old."""
+    return timeline.stale_open_needs(*read_tables(spark, data_dir, "facilities", "needs", "tracking"))
+
+
 def daily_open_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog: how many facilities were in need of each practice at the end of every day."""
     return timeline.daily_open_demand(*read_tables(spark, data_dir, "facilities", "needs"))
@@ -90,6 +95,16 @@ def dangling_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.dangling_links(read_records(spark, data_dir))
 
 
+def unnest_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All link lists as one flat table of distinct links, for tools that cannot join on lists."""
+    return audits.record_links(read_records(spark, data_dir)).drop("referred_at").distinct()
+
+
+def contactable_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address book: who can be mailed, whether they are approved, and who shares an inbox."""
+    return audits.contactable_facilities(read_table(spark, data_dir, "facilities"))
+
+
 def tracking_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The faults in the mailing log, on which the previously-sent label rests."""
     return audits.tracking_log_audit(*read_tables(spark, data_dir, "facilities", "tracking"))
@@ -100,6 +115,11 @@ def label_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.label_spelling_audit(*read_tables(spark, data_dir, "facilities", "needs", "candidates"))
 
 
+def label_fix_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-miss labels that cost matches, each with the spelling to change it to."""
+    return audits.label_fix_suggestions(label_spelling_audit(spark, data_dir))
+
+
 def duplicate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sign-up with the person it belongs to, for people who filled in the form more than once."""
     return clusters.duplicate_signups(read_table(spark, data_dir, "candidates"))

@@ -19,7 +19,7 @@ from matchflow.plans.mailing import CANDIDATE_LISTS, NEEDS_REQUESTS
 from matchflow.plans.messages import Messages
 from matchflow.plans.refresh import FLAG
 from matchflow.queries.inputs import read_market_and_tags
-from matchflow.session import materialize, scratch_folder
+from matchflow.scratch import materialize, scratch_folder
 from matchflow.sinks.report_files import read_numbered_reports
 from matchflow.sources.settings import REQUIRED_KEYS, load_settings
 from matchflow.sources.tables import Records, read_records, read_table, read_tables

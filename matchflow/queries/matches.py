@@ -15,7 +15,7 @@ from matchflow.plans.matching import PAIR
 from matchflow.plans.pools import match_pools
 from matchflow.plans.supply import offers
 from matchflow.queries.inputs import read_market, read_market_and_tags, read_supply
-from matchflow.session import materialize
+from matchflow.scratch import materialize
 from matchflow.sources.pages import parse_pages
 from matchflow.sources.tables import read_table, read_tables
 
@@ -61,6 +61,12 @@ def candidate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.mark_previously_sent(pairs, history.sent_pairs(read_table(spark, data_dir, "tracking")))
 
 
+def previously_sent_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matches with every candidate marked as sent before, for lists that single nobody out as new."""
+    pairs = matching.matches(*read_market_and_tags(spark, data_dir)).select(*PAIR, "facility_name", "name")
+    return pairs.withColumn("previously_sent", F.lit("Yes"))
+
+
 def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many matches each facility in need has by rule and by tag, and who they are."""
     lists = matching.match_lists(*read_market_and_tags(spark, data_dir))

@@ -1,5 +1,7 @@
 WITH RECURSIVE cleaned AS (
-    SELECT id, regexp_replace(lower(email_address), '^[\s\x0b\x1c-\x1f\x85\pZ]+|[\s\x0b\x1c-\x1f\x85\pZ]+$', '', 'g') AS address,
+    SELECT id,
+        regexp_replace(lower(email_address), '^[\s\x0b\x1c-\x1f\x85\pZ]+|[\s\x0b\x1c-\x1f\x85\pZ]+$', '', 'g')
+            AS address,
         regexp_replace(phone_number, '[^0-9]', '', 'g') AS digits
     FROM candidates
 ), links AS (

@@ -8,7 +8,8 @@ WITH runs AS (
     JOIN facility_contacts f ON f.created_at < run_at AND contact_email <> ''
     JOIN need_links n ON n.facility_id = f.facility_id AND n.created_at < run_at
     WHERE isodow(run_at) <= 5
-    QUALIFY row_number() OVER (PARTITION BY run_at, f.facility_id ORDER BY requested_at DESC NULLS LAST, need_id DESC) = 1
+    WINDOW newest AS (PARTITION BY run_at, f.facility_id ORDER BY requested_at DESC NULLS LAST, need_id DESC)
+    QUALIFY row_number() OVER newest = 1
 ), handled AS (
     SELECT facility_id, created_at::DATE AS run_date FROM mailing_links WHERE mailing_type = 'Candidate List'
 )

@@ -1,6 +1,7 @@
 WITH entered AS (
     SELECT regexp_replace(lower(setting_key), '^[\s\x0b\x1c-\x1f\x85\pZ]+|[\s\x0b\x1c-\x1f\x85\pZ]+$', '', 'g') AS key,
-        arg_max(regexp_replace(setting_value, '^[\s\x0b\x1c-\x1f\x85\pZ]+|[\s\x0b\x1c-\x1f\x85\pZ]+$', '', 'g'), seq) AS value
+        arg_max(regexp_replace(setting_value, '^[\s\x0b\x1c-\x1f\x85\pZ]+|[\s\x0b\x1c-\x1f\x85\pZ]+$', '', 'g'), seq)
+            AS value
     FROM app_settings
     WHERE setting_key IS NOT NULL AND setting_value IS NOT NULL
     GROUP BY ALL

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.plans import documents
-from matchflow.session import scratch_folder
+from matchflow.scratch import scratch_folder
 from matchflow.sources.tables import read_records, read_table, read_tables
 from matchflow.streaming.base import replay
 from matchflow.streaming.matches import LiveMatches, NewCandidateAlerts

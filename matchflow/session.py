@@ -1,19 +1,14 @@
-"""The Spark session, its shared scratch space and concurrent actions."""
+"""The Spark session: starting it, reading and changing its settings, and running actions side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from matchflow import files
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat their plans, which outnumber the default cache of compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -32,40 +29,19 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="matchflow-"))
-    return spark.sparkContext.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, uniquely named path in the shared folder, which lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/matchflow-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read on from there.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width, for stages that adaptive execution cannot size by their input.
 
-    Unlike a cache, the table survives lost executors. It also tells the planner its true size,
-    and it lets adaptive execution split a hot key in a join with it, which Spark does not do
-    when the other side comes straight out of an aggregate.
+    On a single machine nothing is gained by more tasks than cores.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for stages whose cost is not visible in their input size."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    width = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
 
 
 @contextmanager
@@ -87,5 +63,5 @@ def using_settings(spark: SparkSession, settings: Mapping[str, object]) -> Itera
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

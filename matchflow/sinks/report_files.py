@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchflow.plans.reports import REPORT_LAYOUT
-from matchflow.session import materialize, shuffle_partitions, using_settings
+from matchflow.scratch import materialize
+from matchflow.session import shuffle_partitions, using_settings
 from matchflow.sinks.csv_files import csv_writer, read_csv
 
 _ROW_ORDER = ["previously_sent", "candidate_id"]

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -113,6 +115,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_folders(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
+    """Read Parquet folders as one table, which is empty if there are none."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order named."""
     return [read_table(spark, folder, name) for name in names]

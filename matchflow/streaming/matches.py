@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from matchflow.plans.documents import current_documents, typed_table
 from matchflow.plans.history import sendings, sent_pairs
 from matchflow.plans.matching import PAIR
 from matchflow.plans.supply import candidate_supply
-from matchflow.session import materialize, run_together
+from matchflow.scratch import materialize, materialize_together
+from matchflow.session import run_together
 from matchflow.sources.pages import ARRIVAL_ORDER, parse_pages, quarantined
 from matchflow.sources.tables import RECORD_TABLES, SCHEMAS, Records
 from matchflow.streaming.base import StreamJob
@@ -32,7 +33,7 @@ class NewCandidateAlerts(StreamJob):
         self, spark: SparkSession, folder: str, facilities: DataFrame, needs: DataFrame, tracking: DataFrame
     ) -> None:
         super().__init__(spark, folder)
-        self.facilities, self.needs, self.tracking = facilities, needs, tracking
+        self.demand, self.sent = materialize_together(facilities_in_need(facilities, needs), sent_pairs(tracking))
         schema = "facility_id string, candidate_id string, need_id string, signed_up_at timestamp"
         self.alerts = self.table("alerts", schema, PAIR)
 
@@ -42,17 +43,11 @@ class NewCandidateAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        demand, sent = self._static_sides
-        self.alerts.upsert(matching.rule_matches(demand, batch).join(sent, PAIR, "left_anti"), batch_id)
+        self.alerts.upsert(matching.rule_matches(self.demand, batch).join(self.sent, PAIR, "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    @cached_property
-    def _static_sides(self) -> list[DataFrame]:
-        sides = [facilities_in_need(self.facilities, self.needs), sent_pairs(self.tracking)]
-        return run_together(self.spark, [partial(materialize, side) for side in sides])
-
 
 class LiveMatches(StreamJob):
     """The match table of the `stored` records, kept current under a stream of fetched pages.

@@ -13,7 +13,8 @@ from matchflow.operators import running
 from matchflow.operators.latest import latest_per_key
 from matchflow.plans.demand import REQUEST_ORDER, requests
 from matchflow.plans.history import mailings, of_known_facilities
-from matchflow.session import materialize, run_together
+from matchflow.scratch import materialize
+from matchflow.session import run_together
 from matchflow.streaming.base import AggregateJob, StreamJob
 
 

@@ -10,7 +10,8 @@ from matchflow.functions.times import DISPLAY_DATE, FOLDER_DATE, local_date
 from matchflow.options import DEFAULT_ZONE
 from matchflow.plans.history import MAILING_ORDER, of_known_facilities, sendings
 from matchflow.plans.matching import PAIR
-from matchflow.session import materialize, run_together
+from matchflow.scratch import materialize
+from matchflow.session import run_together
 from matchflow.streaming.base import AggregateJob, StreamJob
 
 

@@ -12,7 +12,8 @@ from tests.support import utc
 
 REGIONS = ["North", "north ", " NORTH", "North\t", "South", "south", "Ñord", "ñord", "", "West, far", "(none)", "East"]
 PRACTICES = ["ICU", " icu", "ICU\xa0", "Lab", "lab", "Med/Surg", "", "Thérapie"]
-KINDS = [["Nursing Home"]] * 4 + [["Hospital"], ["nursing home"], ["Nursing Home", None], ["Nursing Home"] * 2, [], None]
+HOME = "Nursing Home"
+KINDS = [[HOME]] * 4 + [["Hospital"], [HOME.lower()], [HOME, None], [HOME, HOME], [], None]
 TEXTS = [None, "", " ", "007", 'say "hi", ok', "a\\b\\", '\\"', "a\r\nb\nc\rd", "\n", "\xa0ünï 😀 ", "#1", '""', "x|y"]
 ADDRESSES = [None, "", " ", "Desk@Site.example", "\xa0ÉQUIPE@site.example\t", "desk@site.example", "other@site.example"]
 UNREADABLE_TIMES = [
@@ -73,7 +74,7 @@ BROKEN_RECORDS = [
 ]
 EXTRA_FIELDS = {
     "Beds (approx.)": [12, 0, 2.5, "12"],
-    "Área de  Servicio": TEXTS,
+    "Área\xa0de  Servicio": TEXTS,
     "# `Shifts`": [[8, 10], [], [None], [True, "x"], 8],
     "Tested?": [True, False, "true", None, {"on": "2021", "dose": [1, 2]}, {}],
 }
@@ -156,8 +157,10 @@ class _Maker(random.Random):
         answers = SCHEMAS["candidates"].fields[1:-1]
         return {
             **{field.name: self.some(TEXTS, 3) if field.dataType == LIST else self.choice(TEXTS) for field in answers},
-            "phone_number": self.choice([None, "555-0100", "+1 (000) 555-01%02d" % self.randrange(30)]),
-            "email_address": self.choice(["n/a", f"p{self.randrange(30)}@x.example", f" P{self.randrange(30)}@X.example"]),
+            "phone_number": self.choice([None, "555-0100", f"+1 (000) 555-01{self.randrange(30):02d}"]),
+            "email_address": self.choice(
+                ["n/a", f"p{self.randrange(30)}@x.example", f" P{self.randrange(30)}@X.example"]
+            ),
             "high_priority_health_care_practice": self.some(PRACTICES, 3),
             "additional_practice_areas": self.some(PRACTICES, 2),
             "regional_availability": self.some(REGIONS, 3),
@@ -197,7 +200,8 @@ class _Maker(random.Random):
     def body(self, table, stored):
         numbers = [self.choice([0, 1, stored, self.randrange(stored + 5)]) for _ in range(self.randrange(7))]
         page = {"offset": "next", "records": [self.record(table, number) for number in numbers]}
-        return json.dumps(page, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1])) + self.choice(["", "\n"])
+        text = json.dumps(page, ensure_ascii=self.random() < 0.5, indent=self.choice([None, 1]))
+        return text + self.choice(["", "\n"])
 
     def record(self, table, number):
         row = self.row(table, number)

@@ -36,7 +36,7 @@ def first_come(turn_order, seniority, pairs, picks):
     for facility in turn_order:
         free = sorted((candidate for candidate in lists[facility] if candidate not in taken), key=seniority.get)
         taken |= {candidate: (facility, number) for number, candidate in enumerate(free[:picks], start=1)}
-    return [{"candidate_id": key, "facility_id": facility, "pick_no": number} for key, (facility, number) in taken.items()]
+    return [{"candidate_id": key, "facility_id": taker, "pick_no": number} for key, (taker, number) in taken.items()]
 
 
 def largest_matching_size(pairs):

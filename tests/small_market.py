@@ -33,7 +33,11 @@ def mailing(key, to, candidates, **others):
 TABLES = {
     "facilities": [
         facility(
-            "f1", " General ", ["North", "South"], contact_email=" Ops@General.example ", suppress_no_candidates_email=True
+            "f1",
+            " General ",
+            ["North", "South"],
+            contact_email=" Ops@General.example ",
+            suppress_no_candidates_email=True,
         ),
         facility("f2", "Oaks", ["north "], facility_type=["Nursing Home"]),
         facility("f3", "Mixed", ["North"], facility_type=["Nursing Home", "Hospital"], approved=None),

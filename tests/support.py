@@ -22,7 +22,8 @@ def utc(*parts):
 def frame(spark, schema, rows):
     """A DataFrame from tuples, sent through Arrow so that no Python worker has to start."""
     struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct)))
+    named = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)))
 
 
 def write_tables(folder, **rows):
@@ -47,6 +48,10 @@ def defined_rows(name, folder):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def pairs_in(folder):
+    return {(row["facility_id"], row["candidate_id"]) for row in defined_rows("match_pairs", folder)}
+
+
 def rows_of(result):
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)
 

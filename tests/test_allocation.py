@@ -1,7 +1,5 @@
 """Both allocations against sequential brute force, with blocks so small that rivals are kept apart."""
 
-import pytest
-
 from matchflow.allocation.blocks import BlockLimits
 from matchflow.allocation.first_come import first_come_allocation
 from matchflow.allocation.max_coverage import maximum_assignment
@@ -10,15 +8,11 @@ from matchflow.queries import matches
 from matchflow.queries.inputs import read_market_and_tags
 from tests import plain
 from tests.small_market import candidate, facility, need, tag
-from tests.support import assert_same_rows, by_key, defined_rows, rows_of, stored_rows, write_tables
+from tests.support import assert_same_rows, by_key, defined_rows, pairs_in, rows_of, stored_rows, write_tables
 
 TINY = BlockLimits(min_asks=1, max_asks=30, max_offers=60)
 
 
-def pairs_in(folder):
-    return {(row["facility_id"], row["candidate_id"]) for row in defined_rows("match_pairs", folder)}
-
-
 def taking_turns(folder, picks=3):
     asked = by_key(defined_rows("latest_need", folder), "facility_id", "requested_at")
     turn_order = sorted(asked, key=lambda key: (asked[key] is None, asked[key], key))
@@ -60,11 +54,24 @@ def test_coverage_shifts_a_whole_chain_and_fills_an_oversubscribed_pool(spark, t
     crowd = [f"crowd{number}" for number in range(60)]
     folder = write_tables(
         tmp_path,
-        facilities=[facility(key, key, [f"{key[-1]} area"]) for key in chain] + [facility(key, key, ["Hot"]) for key in crowd],
+        facilities=[facility(key, key, ["Hot" if key in crowd else key]) for key in chain + crowd],
         needs=[need("n1", chain + crowd, None, "ICU")],
-        candidates=[candidate(key, None, None) for key in chain] + [candidate(key, ["ICU"], ["Hot"]) for key in crowd[:50]],
+        candidates=[candidate(key, ["ICU"], ["Hot"] if key in crowd else None) for key in chain + crowd[:50]],
         candidate_tags=[tag(key, [key], chain[place : place + 2]) for place, key in enumerate(chain)],
     )
     demand, supply, tags = read_market_and_tags(spark, folder)
     limits = BlockLimits(min_asks=1, max_asks=4, max_offers=20)
     assert_largest_assignment(maximum_assignment(match_pools(demand, supply, tags), demand, limits), folder)
+
+
+def test_a_facility_on_more_tags_than_fit_a_block_is_allocated_like_any_other(spark, tmp_path):
+    keys = [f"c{number:02d}" for number in range(40)]
+    folder = write_tables(
+        tmp_path,
+        facilities=[facility(key, key, None) for key in ("early", "hub", "late")],
+        needs=[need("n1", ["early", "hub", "late"], None)],
+        candidates=[candidate(key, None, None) for key in keys],
+        candidate_tags=[*[tag(key, ["hub"], [key]) for key in keys], tag("rivals", ["early", "late"], keys[1:8])],
+    )
+    result = first_come_allocation(*read_market_and_tags(spark, folder), limits=TINY)
+    assert_same_rows(result, taking_turns(folder))

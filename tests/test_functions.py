@@ -39,10 +39,10 @@ def test_match_keys_ignore_only_ascii_case_and_spaces(spark):
 
 
 def test_folding_handles_all_of_unicode(spark):
-    names = ["\xa0Practice \t Area 1\n", "ÁREA", "Over 18?", "ΟΔΟΣ", "　\x1f", "zero​width", "a_ b"]
+    names = ["\xa0Practice \t Area\u20031\n", "ÁREA", "Over 18?", "ΟΔΟΣ", "\u3000\x1f", "zero\u200bwidth", "a_ b"]
     assert apply(spark, text.fold, names) == [name.strip().lower() for name in names]
     normalised = apply(spark, text.field_name, names)
-    assert normalised == ["practice_area_1", "área", "over_18?", "οδος", "", "zero​width", "a__b"]
+    assert normalised == ["practice_area_1", "área", "over_18?", "οδος", "", "zero\u200bwidth", "a__b"]
     assert apply(spark, text.field_name, normalised) == normalised
 
 

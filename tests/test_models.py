@@ -37,12 +37,13 @@ def test_classifier_ranks_and_calibrates_held_out_rows(spark, large_sample_dir,
         (predictions.unmet_need_risk, "needs", "need_id", {"needs_met": "Yes"}),
     ],
 )
-def test_classifier_scores_every_odd_row_blind_to_its_outcome(spark, odd_rows, odd_dir, tmp_path, query, table, key, change):
+def test_classifier_scores_odd_rows_blind_to_outcome(spark, odd_rows, odd_dir, tmp_path, query, table, key, change):
     changed = [row | change if row["created_at"] >= CUTOFF else row for row in odd_rows[table]]
     scores = by_key(query(spark, odd_dir, CUTOFF), key, "probability")
     assert set(scores) == {row["id"] for row in changed if row["created_at"] >= CUTOFF}
     assert all(0 <= score <= 1 for score in scores.values())
-    assert by_key(query(spark, write_tables(tmp_path, **odd_rows | {table: changed}), CUTOFF), key, "probability") == scores
+    changed_dir = write_tables(tmp_path, **odd_rows | {table: changed})
+    assert by_key(query(spark, changed_dir, CUTOFF), key, "probability") == scores
 
 
 def test_classifier_without_training_rows_is_undecided(spark, odd_dir):
@@ -57,7 +58,8 @@ def test_forecast_errs_by_less_than_a_quarter(spark, large_sample_dir):
 
 def test_forecast_extends_a_trend_and_ignores_the_week_it_predicts(spark, tmp_path):
     mondays = {utc(2021, 3, 15) + timedelta(weeks=week): 100 + 20 * week for week in range(5)} | {utc(2021, 4, 19): 3}
-    needs = [need(f"{at}{n}", None, None, "ICU", " icu", created_at=at) for at, count in mondays.items() for n in range(count)]
+    times = Counter(mondays).elements()
+    needs = [need(f"n{number}", None, None, "ICU", " icu", created_at=at) for number, at in enumerate(times)]
     needs.append(need("unseen", None, None, "Lab", created_at=utc(2021, 4, 20)))
     days = by_key(predictions.practice_demand_forecast(spark, write_tables(tmp_path, needs=needs)), "forecast_date")
     assert {row["practice_key"] for row in days.values()} == {"icu"}

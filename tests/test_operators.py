@@ -48,7 +48,8 @@ def overlapping(lefts, rights):
 
 
 def test_latest_row_wins_whole_and_null_ranks_least(spark):
-    rows = frame(spark, "key string, seq int, value string", [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), ("b", None, "z")])
+    versions = [("a", 1, "x"), ("a", 2, None), ("a", None, "y"), ("b", None, "z")]
+    rows = frame(spark, "key string, seq int, value string", versions)
     assert tuples(latest_per_key(rows, ["key"], ["seq"])) == [("a", 2, None), ("b", None, "z")]
 
 
@@ -82,7 +83,8 @@ def test_running_folds_carry_across_the_slices_of_a_hot_key(spark):
 
 
 def test_median_is_exact_for_odd_even_and_tied_groups(spark):
-    groups = {"odd": [5, 1, 9], "even": [1, 2, 10, 20], "tied": [4, 4, 4, 9], "hot": [n * n % 1009 for n in range(3000)]}
+    groups = {"odd": [5, 1, 9], "even": [1, 2, 10, 20], "tied": [4, 4, 4, 9]}
+    groups["hot"] = [number * number % 1009 for number in range(3000)]
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("none", None)]
     medians = exact_median(frame(spark, "key string, value int", rows), ["key"], "value")
     assert by_key(medians, "key", "median") == {key: statistics.median(values) for key, values in groups.items()}
@@ -138,7 +140,8 @@ def test_similar_sets_finds_every_pair_at_or_over_the_thresholds(spark):
     }
     sets |= {100: set(range(1000, 1012)), 101: set(range(1000, 1040)), 102: set(range(1000, 1041))}
     rows = frame(spark, "owner int, item int", [(owner, item) for owner, items in sets.items() for item in items])
-    scored = [(a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
+    scored = [(a, b, count, count / len(sets[a] | sets[b])) for (a, b), count in shared.items()]
     expected = [pair for pair in scored if pair[2] >= 10 and pair[3] >= 0.3]
     assert (100, 101, 12, 0.3) in expected
     assert tuples(similar_sets(rows, "owner", "item", 0.3, 10)) == expected

@@ -10,7 +10,7 @@ from matchflow.jobs import refresh, sheets
 from matchflow.queries import ingest, mailings, matches
 from matchflow.sources.tables import RECORD_TABLES, SCHEMAS, read_records, read_table
 from tests import plain
-from tests.support import assert_same_rows, by_key, defined_rows, frame, rows_of, utc, write_tables
+from tests.support import assert_same_rows, by_key, defined_rows, frame, pairs_in, rows_of, utc, write_tables
 
 
 def pages_of(spark, *bodies, table="needs"):
@@ -52,12 +52,13 @@ def test_refresh_says_what_happened_to_each_row(spark, odd_rows, tmp_path):
 
 
 def test_the_morning_job_mails_from_the_merged_tables(spark, odd_dir, odd_merged_dir):
-    assert_same_rows(mailings.refresh_and_send_lists(spark, odd_dir), defined_rows("send_candidate_lists", odd_merged_dir))
+    expected = defined_rows("send_candidate_lists", odd_merged_dir)
+    assert_same_rows(mailings.refresh_and_send_lists(spark, odd_dir), expected)
 
 
 def test_match_changes_are_the_pairs_on_one_side_only(spark, odd_rows, odd_dir, odd_merged_dir):
     folders = (odd_dir, odd_merged_dir)
-    before, after = ({(row["facility_id"], row["candidate_id"]) for row in defined_rows("match_pairs", f)} for f in folders)
+    before, after = map(pairs_in, folders)
     old, new = (by_key(defined_rows("list_facilities_in_need", f), "facility_id", "need_id") for f in folders)
     expected = [
         {
@@ -78,7 +79,7 @@ def test_snapshot_keeps_json_kinds_and_the_last_of_colliding_names(spark, tmp_pa
     pages = pages_of(spark, body(r1={"gone": 1}), '{"records":[{"id":"r1","fields":%s}]}' % fields)
     folder = refresh.generate_database(pages, str(tmp_path))
     assert by_key(refresh.read_output(spark, folder, "needs"), "id", "fields") == {
-        "r1": '{"a_b":null,"l":[true,"x\\"",{"k":1e3}],"n":1.50,"s":"1.50"}'
+        "r1": '{"n":1.50,"s":"1.50","a_b":null,"l":[true,"x\\"",{"k":1e3}]}'
     }
     assert refresh.read_output(spark, folder, "tracking").isEmpty()
 
@@ -100,7 +101,8 @@ def test_quarantine_keeps_the_offending_text(spark, tmp_path):
 
 def test_a_long_text_is_loaded_whole(spark, tmp_path):
     note = 'line "one" \\ 12, [x]\r\n😀 ' * 40_000
-    folder = refresh.load_table(pages_of(spark, body(c1={"Name": note}), table="candidates"), "candidates", str(tmp_path))
+    pages = pages_of(spark, body(c1={"Name": note}), table="candidates")
+    folder = refresh.load_table(pages, "candidates", str(tmp_path))
     assert read_table(spark, folder, "candidates").first().name == note
 
 
