@@ -84,35 +84,43 @@ class RepeatSubmissions(AggregateJob):
 
 
 class NeedResponses(StreamJob):
-    """For every unmet request, the first mailing with candidates that reached its facility in time.
+    """For every unmet request, the first mailing with candidates that reached its facility within `patience`.
 
     A stream-stream join would pair each request with every mailing in its window. This is an as-of
-    join instead, redone in each batch for the facilities and the stretch of time that it touches.
+    join instead. Time is cut into periods as long as the patience, so a request is answered in its
+    own period or the next, and a batch redoes only the periods around its rows.
     """
 
+    EVENT = ["facility_id", "period", "at", "id"]
+
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = timedelta(hours=72)) -> None:
         super().__init__(spark, folder)
         self.patience = patience // timedelta(microseconds=1)
-        self.mailings = self.table("mailings", "facility_id string, at bigint, id string", _EVENT)
-        self.responses = self.table(
-            "responses", "facility_id string, at bigint, id string, response struct<at: bigint, id: string>", _EVENT
-        )
+        event = "facility_id string, period bigint, at bigint, id string"
+        self.mailings = self.table("mailings", event, self.EVENT)
+        self.responses = self.table("responses", f"{event}, response struct<at: bigint, id: string>", self.EVENT)
 
     def prepare(self, needs: DataFrame, tracking: DataFrame) -> DataFrame:
-        at = F.unix_micros("created_at").alias("at")
-        asked = requests(needs).where("unmet").select("facility_id", at, F.col("need_id").alias("id"))
-        mailed = mailings(tracking.where(F.size(members("candidates")) > 0)).select("facility_id", at, "tracking_id")
-        return asked.withColumn("is_need", F.lit(True)).union(mailed.withColumn("is_need", F.lit(False)))
+        asked = requests(needs).where("unmet")
+        mailed = mailings(tracking.where(F.size(members("candidates")) > 0))
+        at = F.unix_micros("created_at")
+        return (
+            asked.selectExpr("facility_id", "created_at", "need_id AS id", "true AS is_need")
+            .union(mailed.selectExpr("facility_id", "created_at", "tracking_id", "false"))
+            .select("facility_id", whole_units(at, self.patience).alias("period"), at.alias("at"), "id", "is_need")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrivals = materialize(batch)
-        first, last = arrivals.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at"))).first()
-        touched = arrivals.select("facility_id").distinct()
-        waiting = self.responses.read(batch_id, touched).where(F.col("at").between(first - self.patience, last))
-        mailed = self.mailings.read(batch_id, touched).where(F.col("at").between(first, last + self.patience))
-        events = arrivals.union(waiting.select(*_EVENT, F.lit(True))).union(mailed.select(*_EVENT, F.lit(False)))
+
+        def periods(*shifts: int) -> DataFrame:
+            shifted = arrivals.withColumn("shift", F.explode(F.lit(list(shifts))))
+            return shifted.selectExpr("facility_id", "period + shift AS period").distinct()
+
+        waiting = self.responses.read(batch_id, only=periods(-1, 0)).select(*self.EVENT, F.lit(True))
+        mailed = self.mailings.read(batch_id, only=periods(-1, 0, 1)).select(*self.EVENT, F.lit(False))
         writes = [
-            lambda: self.responses.upsert(self._respond(events.distinct()), batch_id),
+            lambda: self.responses.upsert(self._respond(arrivals.union(waiting).union(mailed).distinct()), batch_id),
             lambda: self.mailings.upsert(arrivals.where("NOT is_need").distinct(), batch_id),
         ]
         run_together(self.spark, writes)
@@ -134,6 +142,3 @@ class NeedResponses(StreamJob):
             .where("is_need")
             .withColumn("response", F.when(F.col("following.at") - F.col("at") <= self.patience, F.col("following")))
         )
-
-
-_EVENT = ["facility_id", "at", "id"]
