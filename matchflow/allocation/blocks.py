@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.plans.pools import Pools
@@ -27,6 +28,14 @@ class BlockLimits:
     max_asks: int = 200_000
     max_offers: int = 1_000_000
 
+    def fewest_blocks(self, asks: int) -> int:
+        """The number of blocks that `asks` memberships need."""
+        return max(1, math.ceil(asks / self.max_asks))
+
+    def parallel_blocks(self, asks: int, spark: SparkSession) -> int:
+        """The number of blocks that also keeps the session's tasks busy."""
+        return max(self.fewest_blocks(asks), min(shuffle_partitions(spark), math.ceil(asks / self.min_asks)))
+
 
 def with_few_pools_each(pools: Pools, limits: BlockLimits) -> Pools:
     """The same matches, with any facility that would fill a block by itself given one private pool instead."""
@@ -41,17 +50,14 @@ def with_few_pools_each(pools: Pools, limits: BlockLimits) -> Pools:
     return Pools(asks, pools.offers.union(matched.distinct()))
 
 
-def in_blocks(asks: DataFrame, demand: DataFrame, order: str, limits: BlockLimits) -> DataFrame:
-    """Join `asks` to `demand` and add a `block` that is the same for all of a facility's rows.
+def in_blocks(asks: DataFrame, order: Sequence[str], blocks: int) -> DataFrame:
+    """Add `block`, the number of an even range of `order`, whose columns must describe a row's facility."""
+    return materialize(asks.repartitionByRange(blocks, *order).withColumn("block", F.spark_partition_id()))
 
-    Blocks are ranges of the facilities by region and then by `order`. Rivals for a candidate so
-    tend to share a block, while a region of any size is cut into blocks of ordinary size.
-    """
-    rows = asks.count()
-    spread = min(shuffle_partitions(asks.sparkSession), math.ceil(rows / limits.min_asks))
-    blocks = max(1, spread, math.ceil(rows / limits.max_asks))
-    placed = asks.join(demand, "facility_id").repartitionByRange(blocks, F.array_min("regions"), order)
-    return materialize(placed.withColumn("block", F.spark_partition_id()).drop("regions"))
+
+def area() -> Column:
+    """One of a facility's regions. Rivals for a candidate tend to share a block if blocks are ranges of this."""
+    return F.array_min("regions").alias("area")
 
 
 def offers_by_block(asks: DataFrame, offers: DataFrame) -> DataFrame:

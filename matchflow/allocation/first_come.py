@@ -8,18 +8,25 @@ other blocks choose again.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchflow.allocation.blocks import BlockLimits, in_blocks, offers_by_block, with_few_pools_each
+from matchflow.allocation.blocks import BlockLimits, area, in_blocks, offers_by_block, with_few_pools_each
 from matchflow.allocation.within_block import take_turns
 from matchflow.operators import running
 from matchflow.plans.pools import match_pools
 from matchflow.scratch import materialize
 
 _TIME_DIGITS = 19
+_USUAL_PASSES = 5
+
+
+class _Unsettled(Exception):
+    """The blocks still disagree after the passes that they were given."""
 
 
 def first_come_allocation(
@@ -27,23 +34,20 @@ def first_come_allocation(
 ) -> DataFrame:
     """Give each facility up to `picks` candidates: the oldest request first, the earliest sign-up first."""
     pools = with_few_pools_each(match_pools(demand, supply, tags), limits)
-    turns = demand.select("facility_id", "regions", _place_in_line("requested_at", "facility_id").alias("turn"))
-    asks = in_blocks(pools.asks, turns, "turn", limits).withColumn("room", F.lit(picks))
+    turns = demand.select("facility_id", area(), _place_in_line("requested_at", "facility_id").alias("turn"))
+    asks = pools.asks.join(turns, "facility_id").select("pool", "area", "turn", F.lit(picks).alias("room"))
     seniority = supply.select("candidate_id", _place_in_line("signed_up_at", "candidate_id").alias("seniority"))
     offers = pools.offers.join(seniority, "candidate_id").select("pool", "seniority")
 
-    # A junior candidate never affects a senior one, so too many for a block are settled in waves.
-    waves = []
-    while True:
-        shown = materialize(offers_by_block(asks, offers))
-        horizon = _horizon(shown, limits.max_offers)
-        waves.append(_settle(asks, shown if horizon is None else shown.where(F.col("seniority") <= horizon)))
-        if horizon is None:
-            break
-        asks = materialize(_with_room_left(asks, waves[-1]))
-        offers = offers.where(F.col("seniority") > horizon)
-
-    return reduce(DataFrame.union, waves).select(
+    # Regional blocks agree after a few passes unless most of the market hangs together. Blocks of
+    # consecutive turns need at most one pass each in any market, so they take over beyond that.
+    size = pools.asks.count()
+    regional = in_blocks(asks, ["area", "turn"], limits.parallel_blocks(size, demand.sparkSession))
+    try:
+        taken = _settle_in_waves(regional, offers, limits, range(limits.fewest_blocks(size) + _USUAL_PASSES))
+    except _Unsettled:
+        taken = _settle_in_waves(in_blocks(asks, ["turn"], limits.fewest_blocks(size)), offers, limits, count())
+    return taken.select(
         _id_in("seniority").alias("candidate_id"),
         _id_in("turn").alias("facility_id"),
         F.row_number().over(Window.partitionBy("turn").orderBy("seniority")).alias("pick_no"),
@@ -60,6 +64,19 @@ def _id_in(place: str) -> Column:
     return F.substr(place, F.lit(_TIME_DIGITS + 1))
 
 
+def _settle_in_waves(asks: DataFrame, offers: DataFrame, limits: BlockLimits, passes: Iterable[int]) -> DataFrame:
+    """All picks. A junior candidate never affects a senior one, so too many for a block go in several waves."""
+    waves = []
+    while True:
+        shown = materialize(offers_by_block(asks, offers))
+        horizon = _horizon(shown, limits.max_offers)
+        if horizon is None:
+            return reduce(DataFrame.union, waves, _settle(asks, shown, passes))
+        waves.append(_settle(asks, shown.where(F.col("seniority") <= horizon), passes))
+        asks = materialize(_with_room_left(asks, waves[-1]))
+        offers = offers.where(F.col("seniority") > horizon)
+
+
 def _horizon(shown: DataFrame, max_offers: int) -> str | None:
     """The most junior candidate up to whom no block is shown more than `max_offers`; None if all fit."""
     if shown.groupBy("block").count().where(F.col("count") > max_offers).isEmpty():
@@ -68,16 +85,17 @@ def _horizon(shown: DataFrame, max_offers: int) -> str | None:
     return placed.where(F.col("place") == max_offers - 1).agg(F.min("seniority")).first()[0]
 
 
-def _settle(asks: DataFrame, shown: DataFrame) -> DataFrame:
+def _settle(asks: DataFrame, shown: DataFrame, passes: Iterable[int]) -> DataFrame:
     """Let all blocks choose until no candidate is chosen twice. Claims only ever move to earlier turns."""
     offered = shown.withColumn("claim", F.lit(None).cast("string"))
-    while True:
+    for _ in passes:
         blocks = asks.groupBy("block").cogroup(offered.groupBy("block"))
         picks = materialize(blocks.applyInPandas(take_turns, "turn string, seniority string"))
         claims = materialize(picks.groupBy("seniority").agg(F.min("turn").alias("claim"), F.count("*").alias("rivals")))
         if claims.where("rivals > 1").isEmpty():
             return picks
         offered = shown.join(claims.drop("rivals"), "seniority", "left")
+    raise _Unsettled
 
 
 def _with_room_left(asks: DataFrame, picks: DataFrame) -> DataFrame:

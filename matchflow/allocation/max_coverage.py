@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.allocation.blocks import BlockLimits, in_blocks, offers_by_block, with_few_pools_each
+from matchflow.allocation.blocks import BlockLimits, area, in_blocks, offers_by_block, with_few_pools_each
 from matchflow.allocation.within_block import maximum_matching
 from matchflow.operators.latest import latest_per_key, upsert
 from matchflow.plans.pools import Pools, two_sided
@@ -33,7 +33,8 @@ def _assign_within_blocks(pools: Pools, demand: DataFrame, limits: BlockLimits)
 
     Candidates that an overfull block has no room for stay free, and the search assigns them.
     """
-    asks = in_blocks(pools.asks, demand.select("facility_id", "regions"), "facility_id", limits)
+    placed = pools.asks.join(demand.select("facility_id", area()), "facility_id")
+    asks = in_blocks(placed, ["area", "facility_id"], limits.parallel_blocks(pools.asks.count(), demand.sparkSession))
     shown = materialize(offers_by_block(asks, pools.offers))
     overload = materialize(shown.groupBy("block").agg(F.ceil(F.count("*") / limits.max_offers).alias("overload")))
     lot = F.xxhash64("candidate_id", "block")

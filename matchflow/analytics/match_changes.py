@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.operators.latest import upsert
 from matchflow.plans.demand import facilities_in_need
-from matchflow.plans.matching import PAIR, matches
+from matchflow.plans.documents import typed_table
+from matchflow.plans.incremental import matches_involving
+from matchflow.plans.matching import PAIR
 from matchflow.plans.refresh import merge_table
 from matchflow.plans.supply import candidate_supply
 from matchflow.scratch import materialize, materialize_together
@@ -17,22 +20,30 @@ def match_changes(
 ) -> DataFrame:
     """The pairs that merging the fetched `documents` into the tables adds or removes, with the likely cause."""
     documents = materialize(documents)
-    merged_facilities = merge_table(facilities, documents, "facilities")
-    merged_needs = merge_table(needs, documents, "needs")
-    merged_candidates = merge_table(candidates, documents, "candidates")
-    merged_tags = merge_table(tags, documents, "candidate_tags")
-    demand_before, demand_after = materialize_together(
-        facilities_in_need(facilities, needs), facilities_in_need(merged_facilities, merged_needs)
+    old_demand, new_demand, fetched_candidates, fetched_tags = materialize_together(
+        facilities_in_need(facilities, needs),
+        facilities_in_need(merge_table(facilities, documents, "facilities"), merge_table(needs, documents, "needs")),
+        typed_table(documents, "candidates"),
+        typed_table(documents, "candidate_tags"),
+    )
+    new_criteria = _on_one_side(old_demand, new_demand, ["facility_id", "regions", "practices", "nursing_home_only"])
+    retagged = tags.join(fetched_tags, "id", "left_semi").union(fetched_tags).select(F.explode("authorized_facilities"))
+    new_needs = _on_one_side(old_demand, new_demand, ["facility_id", "need_id"])
+    newcomers = fetched_candidates.join(candidates, "id", "left_anti")
+    affected, need_changed, candidate_is_new = materialize_together(
+        new_criteria.select("facility_id").union(retagged).distinct(),
+        new_needs.selectExpr("facility_id", "true AS need_changed").distinct(),
+        newcomers.selectExpr("id AS candidate_id", "true AS candidate_is_new"),
     )
 
-    before = matches(demand_before, candidate_supply(candidates), tags)
-    after = matches(demand_after, candidate_supply(merged_candidates), merged_tags)
-    changed_needs = _on_one_side(demand_before, demand_after, ["facility_id", "need_id"]).select("facility_id")
-    new_candidates = merged_candidates.join(candidates, "id", "left_anti").select(F.col("id").alias("candidate_id"))
+    edited = fetched_candidates.selectExpr("id AS candidate_id")
+    new_supply = candidate_supply(upsert(candidates, fetched_candidates, "id"))
+    before = matches_involving(old_demand, candidate_supply(candidates), tags, affected, edited)
+    after = matches_involving(new_demand, new_supply, upsert(tags, fetched_tags, "id"), affected, edited)
     return (
         _on_one_side(before, after, PAIR)
-        .join(materialize(changed_needs.distinct()).withColumn("need_changed", F.lit(True)), "facility_id", "left")
-        .join(materialize(new_candidates).withColumn("candidate_is_new", F.lit(True)), "candidate_id", "left")
+        .join(need_changed, "facility_id", "left")
+        .join(candidate_is_new, "candidate_id", "left")
         .fillna(False)
         .select(*PAIR, "change_kind", "need_changed", "candidate_is_new")
     )

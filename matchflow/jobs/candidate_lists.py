@@ -14,7 +14,7 @@ from matchflow.jobs.runs import Attempt, Run, already_done, finished_runs, start
 from matchflow.options import LISTS_HOUR, LISTS_WEEKDAYS, RunOptions
 from matchflow.plans import mailing, matching, reports
 from matchflow.plans.demand import open_demand
-from matchflow.plans.history import sent_pairs
+from matchflow.plans.history import condensed, sent_pairs
 from matchflow.plans.mailing import CANDIDATE_LISTS
 from matchflow.plans.messages import CANDIDATE_LIST_SETTINGS, NO_CANDIDATES_SETTINGS, Messages, envelopes
 from matchflow.plans.refresh import apply_flag_updates
@@ -74,6 +74,7 @@ def refresh_and_send_lists(
     return send_candidate_lists(merged, app_settings, out_dir, options)
 
 
+@scratch_scope()
 def catch_up(
     records: Records, app_settings: DataFrame, out_dir: str, first: date, last: date, options: RunOptions | None = None
 ) -> dict[datetime, Run]:
@@ -84,10 +85,12 @@ def catch_up(
     """
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     times = [datetime.combine(day, time(LISTS_HOUR), timezone.utc) for day in days if day.weekday() in LISTS_WEEKDAYS]
+    if not times:
+        return {}
+    history = materialize(condensed(records.tracking.where(F.col("created_at") < times[0])))
     runs = {}
     for run_at in times:
-        known = Records(*[table.where(F.col("created_at") < run_at) for table in records])
-        known = known._replace(tracking=records.tracking.where(F.col("created_at") < times[0]))
+        known = Records(*[table.where(F.col("created_at") < run_at) for table in records])._replace(tracking=history)
         run_options = replace(options, run_at=run_at) if options else RunOptions(run_at)
         runs[run_at] = send_candidate_lists(known, app_settings, out_dir, run_options)
     return runs
@@ -117,7 +120,7 @@ def with_earlier_runs(records: Records, out_dir: str, before: str | None = None)
     spark = records.tracking.sparkSession
     return records._replace(
         facilities=apply_flag_updates(records.facilities, recorded(spark, out_dir, "flag_updates", before)),
-        tracking=records.tracking.unionByName(recorded(spark, out_dir, "tracking", before)),
+        tracking=records.tracking.unionByName(recorded(spark, out_dir, "tracking", before), allowMissingColumns=True),
     )
 
 

@@ -31,6 +31,11 @@ def sent_pairs(tracking: DataFrame) -> DataFrame:
     return sendings(tracking).select("facility_id", "candidate_id").distinct()
 
 
+def condensed(tracking: DataFrame) -> DataFrame:
+    """A far shorter log, of the two link columns only, that has the same `sent_pairs`."""
+    return sent_pairs(tracking).selectExpr("array(facility_id) AS facility", "array(candidate_id) AS candidates")
+
+
 def of_known_facilities(rows: DataFrame, facilities: DataFrame) -> DataFrame:
     """The rows whose `facility_id` is in the facilities table."""
     return rows.join(facilities.select(F.col("id").alias("facility_id")), "facility_id", "left_semi")

@@ -85,8 +85,8 @@ def matches(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
 
     The two parts cannot overlap, so the pairs, by far the largest thing here, are never shuffled.
     """
-    columns = [*demand.columns, *supply.columns]
-    return rule_matches(demand, supply).select(*columns).union(tag_only_matches(demand, supply, tags).select(*columns))
+    by_tag = tag_only_matches(demand, supply, tags).drop("tag_count", "first_tag_id")
+    return rule_matches(demand, supply).drop("first_slot").unionByName(by_tag)
 
 
 def mark_previously_sent(pairs: DataFrame, sent_pairs: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from matchflow.operators.latest import upsert
 from matchflow.plans import matching
-from matchflow.plans.demand import facilities_in_need, open_demand
+from matchflow.plans.demand import facilities_in_need
 from matchflow.plans.documents import current_documents, typed_table
 from matchflow.plans.history import sendings, sent_pairs
+from matchflow.plans.incremental import listing, matches_involving
 from matchflow.plans.matching import PAIR
 from matchflow.plans.supply import candidate_supply
 from matchflow.scratch import materialize, materialize_together
@@ -72,9 +73,10 @@ class LiveMatches(StreamJob):
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         if self.matches.is_new():
-            self.demand.upsert(open_demand(self.stored.facilities, self.stored.needs), INITIAL_LOAD)
-            pairs = _pairs(self.demand.read(), self.stored.candidates, self.stored.candidate_tags)
-            self.matches.upsert(matching.mark_previously_sent(pairs, sent_pairs(self.stored.tracking)), INITIAL_LOAD)
+            stored = self.stored
+            self.demand.upsert(facilities_in_need(stored.facilities, stored.needs), INITIAL_LOAD)
+            pairs = matching.matches(self.demand.read(), candidate_supply(stored.candidates), stored.candidate_tags)
+            self.matches.upsert(matching.mark_previously_sent(pairs, sent_pairs(stored.tracking)), INITIAL_LOAD)
         return pages
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,21 +85,12 @@ class LiveMatches(StreamJob):
         facilities = materialize(_facilities_affected(edits, before))
         candidates = edits.candidates.select(F.col("id").alias("candidate_id"))
 
-        in_need = facilities_in_need(now.facilities, _listing(now.needs, "facility", facilities))
+        in_need = facilities_in_need(now.facilities, listing(now.needs, "facility", facilities))
         self.demand.upsert(facilities.join(in_need, "facility_id", "left"), batch_id)
         demand = materialize(self.demand.read(batch_id + 1).dropna(subset=["regions"]))
 
-        of_facilities = _pairs(
-            demand.join(facilities, "facility_id", "left_semi"),
-            now.candidates,
-            _listing(now.candidate_tags, "authorized_facilities", facilities),
-        )
-        of_candidates = _pairs(
-            demand.join(facilities, "facility_id", "left_anti"),
-            self.fetched["candidates"].read(batch_id + 1, only=candidates.toDF("id")),
-            _listing(now.candidate_tags, "candidates", candidates),
-        )
-        fresh = materialize(of_facilities.union(of_candidates))
+        supply = candidate_supply(now.candidates)
+        fresh = materialize(matches_involving(demand, supply, now.candidate_tags, facilities, candidates))
         sent = sendings(now.tracking).join(fresh, PAIR, "left_semi").select(*PAIR).distinct()
         stale = self.matches.read(batch_id, only=facilities).union(self.matches.read(batch_id, only=candidates))
         self.matches.upsert(_differences(stale.distinct(), matching.mark_previously_sent(fresh, sent)), batch_id)
@@ -120,10 +113,6 @@ class LiveMatches(StreamJob):
         return Records(*[upsert(stored, changes, "id") for stored, changes in zip(self.stored, fetched)])
 
 
-def _pairs(demand: DataFrame, candidates: DataFrame, tags: DataFrame) -> DataFrame:
-    return matching.matches(demand, candidate_supply(candidates), tags).select(*PAIR)
-
-
 def _facilities_affected(edits: Records, before: Records) -> DataFrame:
     """The edited facilities, and those that an edited record lists now or listed before."""
     affected = [edits.facilities.select(F.col("id").alias("facility_id"))]
@@ -134,12 +123,6 @@ def _facilities_affected(edits: Records, before: Records) -> DataFrame:
     return reduce(DataFrame.union, affected).dropna().distinct()
 
 
-def _listing(rows: DataFrame, links: str, ids: DataFrame) -> DataFrame:
-    """The rows whose list `links` holds one of `ids`, a single column."""
-    linked = rows.select("id", F.explode(links).alias(*ids.columns)).join(ids, ids.columns, "left_semi")
-    return rows.join(linked.select("id").distinct(), "id", "left_semi")
-
-
 def _differences(stale: DataFrame, fresh: DataFrame) -> DataFrame:
     compared = fresh.join(stale.withColumnRenamed("previously_sent", "was"), PAIR, "full")
     return compared.where("NOT (previously_sent <=> was)")

@@ -43,32 +43,46 @@ class SendHistory(AggregateJob):
         super().apply(of_known_facilities(materialize(batch), self.facilities), batch_id)
 
 
-class DailyMailings(AggregateJob):
-    """Mailing volume per local calendar day."""
+class DailyMailings(StreamJob):
+    """Mailing volume per local calendar day.
 
-    schema = (
-        "local_date date, folder_date string, date_text string, "
-        "mailings bigint, candidates_listed bigint, empty_mailings bigint"
-    )
-    keys = ("local_date",)
+    One slim row is stored per mailing, and a batch recounts the days that it touches. Unlike a
+    streaming `dropDuplicates`, this merges the copies of a row before they are shuffled.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> None:
         super().__init__(spark, folder)
         self.zone = zone
+        self.seen = self.table("seen", "local_date date, id string, listed int", ["local_date", "id", "listed"])
+        totals = "local_date date, mailings bigint, candidates_listed bigint, empty_mailings bigint"
+        self.totals = self.table("totals", totals, ["local_date"])
 
     def prepare(self, tracking: DataFrame) -> DataFrame:
         listed = F.size(F.array_compact(F.coalesce("candidates", F.array())))
-        return (
-            tracking.select("id", local_date("created_at", self.zone).alias("local_date"), listed.alias("listed"))
-            .dropDuplicates(["id"])
+        return tracking.select(local_date("created_at", self.zone).alias("local_date"), "id", listed.alias("listed"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.seen.upsert(batch.distinct(), batch_id)
+        days = self.seen.changes(batch_id).select("local_date").distinct()
+        recounted = (
+            self.seen.read(batch_id + 1, only=days)
             .groupBy("local_date")
             .agg(
                 F.count("*").alias("mailings"),
                 F.sum("listed").alias("candidates_listed"),
                 F.count_if(F.col("listed") == 0).alias("empty_mailings"),
             )
-            .withColumn("folder_date", F.date_format("local_date", FOLDER_DATE))
-            .withColumn("date_text", F.date_format("local_date", DISPLAY_DATE))
+        )
+        self.totals.upsert(recounted, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.totals.read().select(
+            "local_date",
+            F.date_format("local_date", FOLDER_DATE).alias("folder_date"),
+            F.date_format("local_date", DISPLAY_DATE).alias("date_text"),
+            "mailings",
+            "candidates_listed",
+            "empty_mailings",
         )
 
 

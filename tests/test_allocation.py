@@ -37,6 +37,20 @@ def test_first_come_is_the_same_in_many_blocks_and_waves(spark, odd_dir):
     assert_same_rows(result, taking_turns(odd_dir, picks=2))
 
 
+def test_first_come_settles_a_market_in_which_every_turn_is_in_another_region(spark, tmp_path):
+    keys = [f"k{number:02d}" for number in range(40)]
+    folder = write_tables(
+        tmp_path,
+        facilities=[facility(key, key, [f"area {place % 2}"]) for place, key in enumerate(keys)],
+        needs=[need("n1", keys, None)],
+        candidates=[candidate(key, None, None) for key in keys],
+        candidate_tags=[tag(key, keys[place : place + 2], [key]) for place, key in enumerate(keys)],
+    )
+    limits = BlockLimits(min_asks=1, max_asks=40)
+    result = first_come_allocation(*read_market_and_tags(spark, folder), picks=1, limits=limits)
+    assert by_key(result, "facility_id", "candidate_id") == dict(zip(keys, keys))
+
+
 def test_coverage_is_the_largest_possible(spark, sample_dir):
     result = rows_of(matches.max_coverage_assignment(spark, sample_dir))
     assert_largest_assignment(result, sample_dir)
