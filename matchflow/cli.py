@@ -62,9 +62,13 @@ class Commands:
         return sheets.update_sheets(self._table("record_pages"), self.args.out)
 
     def _table(self, name: str) -> DataFrame:
+        if self.args.refreshed and name in Records._fields:
+            return getattr(self._records(), name)
         return read_table(self.spark, self.args.data, name)
 
     def _records(self) -> Records:
+        if self.args.refreshed:
+            return refresh.refreshed_records(self.spark, self.args.out)
         return read_records(self.spark, self.args.data)
 
     def _mailing(self) -> tuple[DataFrame, str, RunOptions]:
@@ -105,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         command = add(name, job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--out", required=True, help="the output folder, which also holds earlier runs")
+        command.add_argument("--refreshed", action="store_true", help="use the five tables last refreshed into --out")
         if name in _MAILINGS:
             _add_run_options(command)
         if name == "catch-up":

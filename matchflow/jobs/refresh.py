@@ -14,7 +14,7 @@ from matchflow.scratch import materialize, scratch_scope
 from matchflow.session import run_together
 from matchflow.sinks.editions import Editions, editions_in
 from matchflow.sources.pages import parse_pages, quarantined
-from matchflow.sources.tables import RECORD_TABLES, Records, table_path
+from matchflow.sources.tables import RECORD_TABLES, Records, read_records, table_path
 
 QUARANTINE = "quarantine"
 FETCHED_IDS = "fetched_ids"
@@ -46,6 +46,11 @@ def refresh_tables(stored: Records, pages: DataFrame, out_dir: str) -> str:
     return _publish(editions, {**merge_records(stored, documents)._asdict(), **extras})
 
 
+def refreshed_records(spark: SparkSession, out_dir: str) -> Records:
+    """The tables that `refresh_tables` last published in `out_dir`: the next refresh's starting point."""
+    return read_records(spark, editions_in(spark, out_dir, "tables").latest())
+
+
 def load_table(pages: DataFrame, table: str, out_dir: str) -> str:
     """Write one table's fetched records, and nothing stored, with that table's schema."""
     documents = current_documents(parse_pages(pages.where(F.col("source_table") == table)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import match_keys
 from matchflow.operators import running
 from matchflow.operators.latest import latest_per_key
+from matchflow.operators.leaders import join_leaders
 from matchflow.operators.pairs import tiled_join
 from matchflow.plans.demand import facilities_in_need
 from matchflow.plans.history import sent_pairs
@@ -90,12 +91,10 @@ def _best_unknown(routes: DataFrame, standings: DataFrame, known: DataFrame, per
     """
     standings = materialize(standings)
     taken = known.join(standings, "candidate_id").groupBy("facility_id", "source_region").count()
-    scored = (
-        routes.join(taken, ["facility_id", "source_region"], "left")
-        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.zeroifnull("count") + per_facility - 1)))
-        .join(standings, ["source_region", "rank"])
-        .select(*PAIR, "source_region", (F.col("chance") * F.col("share")).alias("score"))
-    )
+    depth = F.zeroifnull("count") + per_facility
+    askers = routes.join(taken, ["facility_id", "source_region"], "left").withColumn("depth", depth)
+    contenders = join_leaders(askers, standings, "source_region")
+    scored = contenders.selectExpr(*PAIR, "source_region", "chance * share AS score")
     best_first = Window.partitionBy("facility_id").orderBy(F.desc("score"), "candidate_id")
     return (
         latest_per_key(scored, PAIR, ["score", "source_region"])

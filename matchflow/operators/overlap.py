@@ -31,6 +31,10 @@ class Overlap(NamedTuple):
         """The working column for the labels that precede `label` in a list."""
         return f"_before_{self.label}"
 
+    def swapped(self) -> Overlap:
+        """The same condition for a join with its sides exchanged."""
+        return Overlap(self.label, self.right, self.left)
+
 
 def _unnest_in_order(rows: DataFrame, labels: str, overlap: Overlap) -> DataFrame:
     unnested = rows.select("*", F.posexplode(labels).alias("_place", overlap.label))

@@ -105,6 +105,19 @@ def with_match_counts(demand: DataFrame, supply: DataFrame, tags: DataFrame) ->
     return counted.withColumn("match_count", F.expr("by_rule + by_tag - by_both"))
 
 
+def facilities_per_candidate(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each matched candidate's exact number of facilities, `offered_to`, again without listing rule matches."""
+    on, one_each = [REGION.swapped(), PRACTICE.swapped()], [F.count("*").alias("offered_to")]
+    by_rule = overlap_summaries(supply.where("available"), demand, on, "candidate_id", ["nursing_home_only"], one_each)
+    return (
+        _without_nursing_home_conflict(by_rule)
+        .select("candidate_id", "offered_to")
+        .union(tag_only_matches(demand, supply, tags).select("candidate_id", F.lit(1)))
+        .groupBy("candidate_id")
+        .agg(F.sum("offered_to").alias("offered_to"))
+    )
+
+
 def match_lists(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
     """The counts of `with_match_counts` together with each facility's sorted `candidate_ids`.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchflow.allocation import first_come, max_coverage
 from matchflow.analytics import clusters, coverage
 from matchflow.analytics.match_changes import match_changes
+from matchflow.analytics.shortlists import shortlists
 from matchflow.plans import history, matching
 from matchflow.plans.demand import criteria, facilities_in_need, facility_demand, latest_requests
 from matchflow.plans.documents import current_documents
@@ -75,7 +76,8 @@ def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's top ten: new candidates first, then those whom the fewest facilities compete for."""
-    return coverage.shortlists(candidate_matches(spark, data_dir))
+    sent = history.sent_pairs(read_table(spark, data_dir, "tracking"))
+    return shortlists(*read_market_and_tags(spark, data_dir), sent)
 
 
 def match_changes_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,8 @@ class NewCandidateAlerts(StreamJob):
 class LiveMatches(StreamJob):
     """The match table of the `stored` records, kept current under a stream of fetched pages.
 
-    A pair depends only on its facility's rows and its candidate's, so a batch redoes the pairs of
-    the facilities and candidates that its records bear on, and stores only the differences.
-    `stored` must stay as it was when the job first started.
+    A batch redoes the pairs of the facilities and candidates that its records bear on, and stores
+    only the differences. `stored` must stay as it was when the job first started.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored: Records) -> None:

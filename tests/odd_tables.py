@@ -33,6 +33,7 @@ UNREADABLE_TIMES = [
 ]
 TIME_FORMATS = [
     "%Y-%m-%d",
+    "1021-%m-%d",
     "%Y-%m-%dT%H:%M",
     "%Y-%m-%dT%H:%MZ",
     "%Y-%m-%d %H:%M-00:30",

@@ -4,7 +4,7 @@ import pytest
 
 from matchflow.cli import main
 from matchflow.jobs.runs import Run
-from tests.support import by_key
+from tests.support import by_key, defined_rows
 
 
 def test_a_mailing_takes_its_options_from_the_command_line(spark, small_dir, tmp_path, capsys):
@@ -21,6 +21,15 @@ def test_a_query_is_previewed_or_written(spark, small_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10
 
 
+def test_a_mailing_can_start_from_the_last_refresh(spark, odd_dir, odd_merged_dir, tmp_path, capsys):
+    folders = ["--data", odd_dir, "--out", str(tmp_path)]
+    main(["refresh-tables", *folders])
+    main(["send-needs-requests", *folders, "--refreshed"])
+    outcomes = Run(spark, capsys.readouterr().out.split()[-1]).outcomes()
+    expected = defined_rows("send_needs_requests", odd_merged_dir)
+    assert by_key(outcomes, "facility_id", "action") == by_key(expected, "facility_id", "status")
+
+
 def test_a_job_refuses_to_run_without_an_output_folder(small_dir):
     with pytest.raises(SystemExit):
         main(["generate-database", "--data", small_dir])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchflow.operators import running
 from matchflow.operators.components import connected_components
 from matchflow.operators.latest import latest_per_key, patch, upsert
+from matchflow.operators.leaders import join_leaders
 from matchflow.operators.median import exact_median
 from matchflow.operators.overlap import Overlap, overlap_join, overlap_summaries
 from matchflow.operators.pairs import tiled_join, unnest_both
@@ -90,6 +91,13 @@ def test_median_is_exact_for_odd_even_and_tied_groups(spark):
     assert by_key(medians, "key", "median") == {key: statistics.median(values) for key, values in groups.items()}
 
 
+def test_each_asker_meets_exactly_its_depth_of_leaders(spark):
+    askers = spark.range(40).selectExpr("'hot' AS group", "id AS depth")
+    ranked = spark.range(30).selectExpr("'hot' AS group", "id AS rank")
+    expected = [("hot", depth, rank) for depth in range(40) for rank in range(min(depth, 30))]
+    assert tuples(join_leaders(askers, ranked, "group")) == expected
+
+
 def test_tiled_join_is_exact_and_spreads_a_crowded_key(spark):
     left = spark.range(300).selectExpr("if(id < 100, 0, id) AS key", "id AS a")
     right = spark.range(450).selectExpr("if(id < 150, 0, id) AS key", "id AS b")
