@@ -115,7 +115,7 @@ def additional_practice_matches(demand: DataFrame, supply: DataFrame, tags: Data
     return (
         matching.rule_matches(demand, by_additional)
         .where("NOT arrays_overlap(practices, main_practices)")
-        .join(matching.tag_grants(tags), PAIR, "left_anti")
+        .join(matching.tag_pairs(tags), PAIR, "left_anti")
         .join(materialize(had_none), "facility_id", "left")
         .select(*PAIR, "first_slot", F.isnotnull("had_none").alias("facility_had_none"))
     )

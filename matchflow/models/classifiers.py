@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -31,6 +32,8 @@ HIRING_ANSWERS = (
 HIRING_LISTS = ("high_priority_health_care_practice", "certifications", "workday_availability")
 
 FEATURE_SLOTS = 2**15
+# Before any evidence, an effect is expected to be about half a unit of log-odds: 1 / 0.5 ** 2.
+SHRINKAGE = 4.0
 
 
 def hire_propensity(candidates: DataFrame, cutoff: datetime) -> DataFrame:
@@ -42,13 +45,13 @@ def hire_propensity(candidates: DataFrame, cutoff: datetime) -> DataFrame:
         _traits({name: match_keys(values) for name, values in answers.items()}).alias("traits"),
         (F.col("created_at") < cutoff).alias("is_training"),
     )
-    return score_by_traits(examples, "was_hired")
+    return _scores(_with_log_odds(examples, "was_hired"), "candidate_id", "was_hired")
 
 
 def unmet_need_risk(facilities: DataFrame, needs: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance that each request created from `cutoff` on stays unmet, beside whether it did.
 
-    A request is described by what it asks for and by the first facility that it lists.
+    A request is described by what it asks for, and by the kind and the track record of its first facility.
     """
     kinds = facilities.select(F.col("id").alias("facility_id"), match_keys("facility_type").alias("kinds"))
     traits = {
@@ -63,33 +66,45 @@ def unmet_need_risk(facilities: DataFrame, needs: DataFrame, cutoff: datetime) -
         .join(kinds, "facility_id", "left")
         .select(
             F.col("id").alias("need_id"),
+            "facility_id",
             is_unmet().alias("unmet"),
             _traits(traits).alias("traits"),
             (F.col("created_at") < cutoff).alias("is_training"),
         )
     )
-    return score_by_traits(examples, "unmet")
+    return _scores(_with_track_record(_with_log_odds(examples, "unmet"), "unmet", "facility_id"), "need_id", "unmet")
 
 
-def score_by_traits(examples: DataFrame, outcome: str, prior_spread: float = 0.5) -> DataFrame:
-    """Fit `outcome` to the `traits` of the `is_training` rows, and give the others a `probability`.
+def _with_log_odds(examples: DataFrame, outcome: str) -> DataFrame:
+    """Fit `outcome` to the `traits` of the `is_training` rows, and add every row's `log_odds`.
 
     Traits are hashed, so the model has a fixed size and one that is new simply weighs nothing.
-    `prior_spread` is the size of effect, in log-odds, that a trait is expected to have before any evidence.
     """
-    examples = materialize(examples)
-    hashed = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS).transform(examples)
+    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURE_SLOTS)
+    hashed = hasher.transform(materialize(examples))
     training = hashed.where("is_training").select("features", F.col(outcome).cast("double").alias("label"))
-    scored = hashed.where("NOT is_training")
-    kept = [name for name in examples.columns if name not in ("traits", "is_training")]
-
     size, positives = training.select(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, size):
-        return scored.select(*kept, F.lit((positives + 1) / (size + 2)).alias("probability"))
-    learner = LogisticRegression(regParam=1 / (size * prior_spread**2), standardization=False, maxIter=50, tol=1e-4)
+        return hashed.withColumn("log_odds", F.lit(math.log((positives + 1) / (size - positives + 1))))
+    learner = LogisticRegression(regParam=SHRINKAGE / size, standardization=False, maxIter=50, tol=1e-4)
+    return learner.fit(training).transform(hashed).withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
+
+
+def _with_track_record(scored: DataFrame, outcome: str, group: str) -> DataFrame:
+    """Shift each group's `log_odds` by one Newton step towards how its training rows really turned out."""
+    expected = _probability()
+    shift = F.sum(F.col(outcome).cast("double") - expected) / (F.sum(expected * (1 - expected)) + SHRINKAGE)
+    records = materialize(scored.where("is_training").groupBy(group).agg(shift.alias("shift")))
+    return scored.join(records, group, "left").withColumn("log_odds", F.col("log_odds") + F.zeroifnull("shift"))
+
+
+def _probability() -> Column:
+    return 1 / (1 + F.exp(-F.col("log_odds")))
+
+
+def _scores(scored: DataFrame, *columns: str) -> DataFrame:
     # The last digits depend on the order in which tasks finish; without them a rerun gives the same scores.
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return learner.fit(training).transform(scored).select(*kept, probability.alias("probability"))
+    return scored.where("NOT is_training").select(*columns, F.round(_probability(), 6).alias("probability"))
 
 
 def _traits(values: Mapping[str, Column]) -> Column:

@@ -18,7 +18,7 @@ from matchflow.operators.leaders import join_leaders
 from matchflow.operators.pairs import tiled_join
 from matchflow.plans.demand import facilities_in_need
 from matchflow.plans.history import sent_pairs
-from matchflow.plans.matching import PAIR, matches, tag_grants
+from matchflow.plans.matching import PAIR, matches, tag_pairs
 from matchflow.plans.supply import candidate_supply
 from matchflow.scratch import materialize, materialize_together
 from matchflow.sources.tables import Records
@@ -36,7 +36,7 @@ def suggest_candidate_tags(records: Records, per_facility: int = 5) -> DataFrame
 
 def _hand_picks(records: Records, supply: DataFrame, sent: DataFrame) -> DataFrame:
     places = records.facilities.select(F.col("id").alias("facility_id"), match_keys("region").alias("regions"))
-    tagged = tag_grants(records.candidate_tags).select(*PAIR, F.lit(True).alias("tagged"))
+    tagged = tag_pairs(records.candidate_tags).withColumn("tagged", F.lit(True))
     return (
         tagged.union(sent.withColumn("tagged", F.lit(False)))
         .groupBy(*PAIR)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import members
 from matchflow.operators.overlap import Overlap, overlap_join, overlap_summaries
 from matchflow.operators.pairs import unnest_both
+from matchflow.scratch import materialize
+from matchflow.session import run_together
 
 PAIR = ["facility_id", "candidate_id"]
 
@@ -60,19 +62,30 @@ def rule_match_summaries(demand: DataFrame, supply: DataFrame, measures: Sequenc
     return _without_nursing_home_conflict(summaries)
 
 
-def tag_grants(tags: DataFrame) -> DataFrame:
-    """The distinct pairs of ids that tags grant, with `tag_count` and `first_tag_id`. Ids may dangle."""
+def _unnest_tags(tags: DataFrame) -> DataFrame:
     lists = tags.select(
         "id", members("authorized_facilities").alias("facility_id"), members("candidates").alias("candidate_id")
     )
-    return (
-        unnest_both(lists, *PAIR).groupBy(*PAIR).agg(F.count("*").alias("tag_count"), F.min("id").alias("first_tag_id"))
-    )
+    return unnest_both(lists, *PAIR)
+
+
+def tag_grants(tags: DataFrame) -> DataFrame:
+    """The pairs of ids that tags grant, with `tag_count` and `first_tag_id`. Ids may dangle."""
+    return _unnest_tags(tags).groupBy(*PAIR).agg(F.count("*").alias("tag_count"), F.min("id").alias("first_tag_id"))
+
+
+def tag_pairs(tags: DataFrame) -> DataFrame:
+    """The pairs of `tag_grants`, ready to be joined.
+
+    They are materialised because the planner would take them to be as small as the tags, and
+    might broadcast the millions of pairs that one long tag makes.
+    """
+    return materialize(_unnest_tags(tags).select(*PAIR).distinct())
 
 
 def tag_matches(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
     """The tag grants between these facilities and candidates, with the columns of both sides."""
-    return tag_grants(tags).join(demand, "facility_id").join(supply, "candidate_id")
+    return tag_pairs(tags).join(demand, "facility_id").join(supply, "candidate_id")
 
 
 def tag_only_matches(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
@@ -85,8 +98,10 @@ def matches(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
 
     The two parts cannot overlap, so the pairs, by far the largest thing here, are never shuffled.
     """
-    by_tag = tag_only_matches(demand, supply, tags).drop("tag_count", "first_tag_id")
-    return rule_matches(demand, supply).drop("first_slot").unionByName(by_tag)
+    by_rule, by_tag = run_together(
+        demand.sparkSession, [lambda: rule_matches(demand, supply), lambda: tag_only_matches(demand, supply, tags)]
+    )
+    return by_rule.drop("first_slot").unionByName(by_tag)
 
 
 def mark_previously_sent(pairs: DataFrame, sent_pairs: DataFrame) -> DataFrame:
@@ -97,10 +112,13 @@ def mark_previously_sent(pairs: DataFrame, sent_pairs: DataFrame) -> DataFrame:
 
 def with_match_counts(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
     """Add exact `by_rule`, `by_tag`, `by_both` and `match_count` to `demand` without listing rule matches."""
-    by_rule = rule_match_summaries(demand, supply, [F.count("*").alias("by_rule")]).select("facility_id", "by_rule")
-    by_tag = tag_matches(demand, supply, tags).select(
-        "facility_id", F.lit(1).alias("by_tag"), fits_rules().cast("int").alias("by_both")
+    count = [F.count("*").alias("by_rule")]
+    summaries, tagged = run_together(
+        demand.sparkSession,
+        [lambda: rule_match_summaries(demand, supply, count), lambda: tag_matches(demand, supply, tags)],
     )
+    by_rule = summaries.select("facility_id", "by_rule")
+    by_tag = tagged.select("facility_id", F.lit(1).alias("by_tag"), fits_rules().cast("int").alias("by_both"))
     counted = with_totals(demand, by_rule.unionByName(by_tag, allowMissingColumns=True))
     return counted.withColumn("match_count", F.expr("by_rule + by_tag - by_both"))
 

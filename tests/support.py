@@ -48,8 +48,8 @@ def defined_rows(name, folder):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def pairs_in(folder):
-    return {(row["facility_id"], row["candidate_id"]) for row in defined_rows("match_pairs", folder)}
+def pairs_in(folder, name="match_pairs"):
+    return {(row["facility_id"], row["candidate_id"]) for row in defined_rows(name, folder)}
 
 
 def rows_of(result):

@@ -1,14 +1,15 @@
 """The models are accurate on rows that they have not seen, and cannot see those rows' outcomes."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 
 from matchflow.queries import predictions
 from tests.small_market import candidate, facility, mailing, need, tag
-from tests.support import by_key, defined_rows, rows_of, stored_rows, utc, write_tables
+from tests.support import by_key, defined_rows, pairs_in, rows_of, stored_rows, utc, write_tables
 
 CUTOFF = utc(2021, 4, 20)
 
@@ -85,16 +86,45 @@ def test_suggestions_follow_hand_picks_and_skip_known_or_hired_candidates(spark,
     assert by_key(suggested, "place", "candidate_id") == {1: "picked", 2: "neighbour"}
 
 
-def test_suggestions_recover_hidden_tags_far_better_than_chance(spark, large_sample_dir, tmp_path):
+def test_suggestions_are_the_top_of_scoring_every_pair(spark, odd_rows, odd_dir):
+    regions = defaultdict(set)
+    for use in defined_rows("label_uses", odd_dir):
+        if use["role"].endswith("region"):
+            regions[use["id"]].add(use["key"])
+    sent = pairs_in(odd_dir, "send_history")
+    by_hand = {(to, who) for to, who in sent if not regions[to] & regions[who]} | pairs_in(odd_dir, "tagged_matches")
+    flows = defaultdict(Counter, {home: Counter([home]) for homes in regions.values() for home in homes})
+    for to, who in by_hand:
+        for home, source in product(regions[to], regions[who]):
+            flows[home][source] += 1 / len(regions[to]) / len(regions[who])
+    available = [row["id"] for row in odd_rows["candidates"] if row["hired"] is None and row["unavailable"] is None]
+    appeal = {key: 1 + sum(who == key for _, who in by_hand) for key in available}
+    in_region = Counter(source for who in available for source in regions[who] for _ in range(appeal[who]))
+
+    def score(to, who):
+        routes = product(regions[to], regions[who])
+        return max((flows[a][b] / flows[a].total() * appeal[who] / in_region[b] for a, b in routes), default=0)
+
+    known = sent | pairs_in(odd_dir)
+    suggested = sorted(rows_of(predictions.suggest_candidate_tags(spark, odd_dir)), key=lambda row: row["place"])
+    for to in by_key(defined_rows("list_facilities_in_need", odd_dir), "facility_id"):
+        best = sorted(filter(None, (score(to, who) for who in available if (to, who) not in known)), reverse=True)[:5]
+        assert [score(to, row["candidate_id"]) for row in suggested if row["facility_id"] == to] == pytest.approx(best)
+
+
+def test_suggestions_recover_hidden_tags_better_than_the_most_tagged_candidates_do(spark, large_sample_dir, tmp_path):
     tables = stored_rows(large_sample_dir)
     available = {row["id"] for row in tables["candidates"] if row["hired"] is None and row["unavailable"] is None}
-    picked = [(row["facility_id"], row["candidate_id"]) for row in defined_rows("tag_bypass_audit", large_sample_dir)]
+    picked = pairs_in(large_sample_dir, "tag_bypass_audit")
     hidden = set(random.Random(1).sample(sorted({key for key, _ in picked}), 150))
     for table, links in {"candidate_tags": "authorized_facilities", "tracking": "facility"}.items():
         tables[table] = [row | {links: [key for key in row[links] or [] if key not in hidden]} for row in tables[table]]
 
-    suggested = rows_of(predictions.suggest_candidate_tags(spark, write_tables(tmp_path, **tables)))
+    folder = write_tables(tmp_path, **tables)
+    suggested = rows_of(predictions.suggest_candidate_tags(spark, folder))
     assert max(Counter(row["facility_id"] for row in suggested).values()) == 5
     wanted = {pair for pair in picked if pair[0] in hidden and pair[1] in available}
     recall = len(wanted & {(row["facility_id"], row["candidate_id"]) for row in suggested}) / len(wanted)
     assert recall > 100 * 5 / len(available)
+    most_tagged = dict(Counter(who for _, who in pairs_in(folder, "tagged_matches") if who in available).most_common(5))
+    assert recall > sum(who in most_tagged for _, who in wanted) / len(wanted)
