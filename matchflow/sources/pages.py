@@ -9,7 +9,6 @@ from matchflow.functions import json_values
 from matchflow.functions.lists import once
 from matchflow.functions.text import is_blank
 from matchflow.functions.times import parse_instant
-from matchflow.session import shuffle_partitions
 
 PAGE_SCHEMA = "struct<records: array<string>>"
 RECORD_SCHEMA = "struct<id: string, fields: map<string, string>, createdTime: string>"
@@ -23,12 +22,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Rows with a `reason` are unusable and keep their `offending_text`. The others hold `id`,
     `created_at` and `raw_fields`, a map from names as typed to marked values.
     """
-    # Parsing costs far more than a page's size suggests, so the work is spread over the full shuffle width.
-    distinct = pages.dropDuplicates(["page_no"]).repartition(shuffle_partitions(pages.sparkSession), "page_no")
     text = F.col("text")
     is_object = F.isnull("page_fault") & text.startswith("{")
     delivered = (
-        _split_pages(distinct)
+        _split_pages(pages.dropDuplicates(["page_no"]))
         .withColumn("record", once(F.from_json(F.when(is_object, text), RECORD_SCHEMA)))
         .withColumn("id", json_values.as_string(F.col("record.id")))
         .withColumn("created_text", json_values.as_string(F.col("record.createdTime")))

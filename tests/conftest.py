@@ -16,6 +16,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
         # Far from UTC, so that any result that leans on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }
