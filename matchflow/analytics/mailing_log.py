@@ -98,17 +98,10 @@ def volume_rollup(facilities: DataFrame, tracking: DataFrame) -> DataFrame:
 
 def signup_cohort_funnel(candidates: DataFrame, tracking: DataFrame) -> DataFrame:
     """For each week's sign-ups, how many were sent out and hired, and the median wait for the first mailing."""
-    listings = tracking.select(F.explode("candidates").alias("listed_id"), F.col("created_at").alias("listed_at"))
-    wait = F.unix_micros("listed_at") - F.unix_micros("created_at")
-    waits = (
-        listings.join(candidates, F.col("listed_id") == F.col("id"), "left")
-        .groupBy("id")
-        .agg(F.min(F.when(wait >= 0, wait)).alias("wait"))
-    )
+    signups = candidates.select("id", "created_at", "hired", is_available().alias("available"))
+    wait = F.unix_micros("sent_at") - F.unix_micros("created_at")
     people = materialize(
-        candidates.join(materialize(waits), "id", "left").select(
-            week_start("created_at").alias("week_start"), "wait", "hired", is_available().alias("available")
-        )
+        _with_first_mailing(signups, tracking).withColumns({"week_start": week_start("created_at"), "wait": wait})
     )
     cohorts = people.groupBy("week_start").agg(
         F.count("*").alias("signed_up"),
@@ -124,6 +117,21 @@ def signup_cohort_funnel(candidates: DataFrame, tracking: DataFrame) -> DataFram
     )
 
 
+def _with_first_mailing(signups: DataFrame, tracking: DataFrame) -> DataFrame:
+    """Add `sent_at`, the first mailing that lists a candidate and does not predate their sign-up.
+
+    That is nearly always their first mailing of all, which an aggregate finds. Only the listings
+    of the other candidates are joined one by one.
+    """
+    listings = tracking.select(F.explode("candidates").alias("id"), F.col("created_at").alias("listed_at"))
+    earliest = F.min("listed_at").alias("sent_at")
+    people = materialize(signups.join(listings.groupBy("id").agg(earliest), "id", "left"))
+    predated = materialize(people.where("sent_at < created_at").drop("sent_at"))
+    later = materialize(listings.join(predated, "id").where("listed_at >= created_at").select(*listings.columns))
+    corrected = predated.join(later.groupBy("id").agg(earliest), "id", "left")
+    return people.where("sent_at IS NULL OR sent_at >= created_at").unionByName(corrected)
+
+
 def approx_weekly_reach(tracking: DataFrame, precision: int = 14) -> DataFrame:
     """Estimate the different candidates listed in each week and up to its end, to about 1% by default."""
     weekly = tracking.withColumn("week_start", week_start("created_at"))

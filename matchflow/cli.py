@@ -12,6 +12,7 @@ from matchflow.jobs import candidate_lists, needs_requests, refresh, sheets
 from matchflow.options import RunOptions
 from matchflow.queries import named_queries
 from matchflow.session import start_session
+from matchflow.sources.pages import read_page_files
 from matchflow.sources.tables import Records, read_records, read_table
 
 
@@ -64,6 +65,8 @@ class Commands:
     def _table(self, name: str) -> DataFrame:
         if self.args.refreshed and name in Records._fields:
             return getattr(self._records(), name)
+        if self.args.page_files and name == "record_pages":
+            return read_page_files(self.spark, self.args.page_files)
         return read_table(self.spark, self.args.data, name)
 
     def _records(self) -> Records:
@@ -110,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--out", required=True, help="the output folder, which also holds earlier runs")
         command.add_argument("--refreshed", action="store_true", help="use the five tables last refreshed into --out")
+        command.add_argument("--page-files", help="a folder of <table>/<page number>.json to use for record_pages")
         if name in _MAILINGS:
             _add_run_options(command)
         if name == "catch-up":

@@ -13,6 +13,11 @@ def members(values: Column | str) -> Column:
     return F.array_except(F.coalesce(values, F.array()), F.array(F.lit(None)))
 
 
+def count_present(values: Column | str) -> Column:
+    """The number of non-null elements, repeats included; 0 for a null list."""
+    return F.size(F.array_compact(F.coalesce(values, F.array())))
+
+
 def match_keys(labels: Column | str) -> Column:
     """The distinct match keys of a list of labels."""
     return members(F.transform(labels, match_key))

@@ -14,7 +14,7 @@ from matchflow.jobs.runs import Attempt, Run, already_done, finished_runs, start
 from matchflow.options import LISTS_HOUR, LISTS_WEEKDAYS, RunOptions
 from matchflow.plans import mailing, matching, reports
 from matchflow.plans.demand import open_demand
-from matchflow.plans.history import condensed, sent_pairs
+from matchflow.plans.history import as_log, sent_pairs
 from matchflow.plans.mailing import CANDIDATE_LISTS
 from matchflow.plans.messages import CANDIDATE_LIST_SETTINGS, NO_CANDIDATES_SETTINGS, Messages, envelopes
 from matchflow.plans.refresh import apply_flag_updates
@@ -87,7 +87,7 @@ def catch_up(
     times = [datetime.combine(day, time(LISTS_HOUR), timezone.utc) for day in days if day.weekday() in LISTS_WEEKDAYS]
     if not times:
         return {}
-    history = materialize(condensed(records.tracking.where(F.col("created_at") < times[0])))
+    history = materialize(as_log(sent_pairs(records.tracking.where(F.col("created_at") < times[0]))))
     runs = {}
     for run_at in times:
         known = Records(*[table.where(F.col("created_at") < run_at) for table in records])._replace(tracking=history)

@@ -31,9 +31,9 @@ def sent_pairs(tracking: DataFrame) -> DataFrame:
     return sendings(tracking).select("facility_id", "candidate_id").distinct()
 
 
-def condensed(tracking: DataFrame) -> DataFrame:
-    """A far shorter log, of the two link columns only, that has the same `sent_pairs`."""
-    return sent_pairs(tracking).selectExpr("array(facility_id) AS facility", "array(candidate_id) AS candidates")
+def as_log(pairs: DataFrame) -> DataFrame:
+    """Sent pairs as the two link columns of the log, which are all that a mailing run reads of it."""
+    return pairs.selectExpr("array(facility_id) AS facility", "array(candidate_id) AS candidates")
 
 
 def of_known_facilities(rows: DataFrame, facilities: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from matchflow.operators.latest import latest_per_key, patch, upsert
 from matchflow.plans.documents import typed_table
 from matchflow.sources.tables import RECORD_TABLES, Records
 
-FLAG = "suppress_no_candidates_email"
+SUPPRESSION_FLAG = "suppress_no_candidates_email"
 
 
 def merge_table(stored: DataFrame, documents: DataFrame, table: str) -> DataFrame:
@@ -58,5 +58,5 @@ def winning_flag_updates(flag_updates: DataFrame) -> DataFrame:
 
 def apply_flag_updates(facilities: DataFrame, flag_updates: DataFrame) -> DataFrame:
     """Set each facility's suppression flag from its winning update and leave all else alone."""
-    changes = winning_flag_updates(flag_updates).selectExpr("facility_id AS id", f"suppress AS {FLAG}")
+    changes = winning_flag_updates(flag_updates).selectExpr("facility_id AS id", f"suppress AS {SUPPRESSION_FLAG}")
     return patch(facilities, changes, "id")

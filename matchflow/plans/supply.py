@@ -13,12 +13,12 @@ def is_available() -> Column:
     return F.expr("hired IS NULL AND unavailable IS NULL")
 
 
-def candidate_supply(candidates: DataFrame, practices: str = "high_priority_health_care_practice") -> DataFrame:
+def candidate_supply(candidates: DataFrame) -> DataFrame:
     """The candidates, keyed by `candidate_id`, with the columns that matching looks at added."""
     return candidates.withColumnsRenamed({"id": "candidate_id", "created_at": "signed_up_at"}).withColumns(
         {
             "offered_regions": match_keys("regional_availability"),
-            "offered_practices": match_keys(practices),
+            "offered_practices": match_keys("high_priority_health_care_practice"),
             "available": is_available(),
             "nursing_home_ok": F.expr("retirement_home_availability <=> 'Yes'"),
         }

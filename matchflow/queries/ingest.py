@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchflow.analytics import source_profile
 from matchflow.jobs import refresh, sheets
 from matchflow.plans import documents
-from matchflow.plans.refresh import FLAG, merge_outcomes, winning_flag_updates
+from matchflow.plans.refresh import SUPPRESSION_FLAG, merge_outcomes, winning_flag_updates
 from matchflow.plans.supply import is_available
 from matchflow.scratch import scratch_folder
 from matchflow.sources.pages import parse_pages, valid_records
@@ -84,14 +84,14 @@ def suppression_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     facilities, updates = read_tables(spark, data_dir, "facilities", "flag_updates")
     patched = read_table(spark, refresh.patch_facilities(facilities, updates, scratch_folder(spark)), "facilities")
     return (
-        patched.join(facilities.selectExpr("id", f"{FLAG} AS flag_before"), "id")
+        patched.join(facilities.selectExpr("id", f"{SUPPRESSION_FLAG} AS flag_before"), "id")
         .withColumnRenamed("id", "facility_id")
         .join(winning_flag_updates(updates), "facility_id", "left")
         .selectExpr(
             "facility_id",
-            FLAG,
+            SUPPRESSION_FLAG,
             "seq AS applied_seq",
-            f"NOT ({FLAG} <=> flag_before) AS changed",
+            f"NOT ({SUPPRESSION_FLAG} <=> flag_before) AS changed",
             "facility_name",
             "contact_email",
             "approved",

@@ -17,7 +17,7 @@ from matchflow.plans import mailing, matching, messages, reports
 from matchflow.plans.history import mailings
 from matchflow.plans.mailing import CANDIDATE_LISTS, NEEDS_REQUESTS
 from matchflow.plans.messages import Messages
-from matchflow.plans.refresh import FLAG
+from matchflow.plans.refresh import SUPPRESSION_FLAG
 from matchflow.queries.inputs import read_market_and_tags
 from matchflow.scratch import materialize, scratch_folder
 from matchflow.sinks.report_files import read_numbered_reports
@@ -227,7 +227,7 @@ def _content(*columns: str) -> list[Column]:
 
 
 def _flags(records: Records) -> DataFrame:
-    return records.facilities.selectExpr("id AS facility_id", f"{FLAG} AS next_flag")
+    return records.facilities.selectExpr("id AS facility_id", f"{SUPPRESSION_FLAG} AS next_flag")
 
 
 def _ones(rows: DataFrame, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions import json_values
@@ -16,6 +16,17 @@ RECORD_SCHEMA = "struct<id: string, fields: map<string, string>, createdTime: st
 ARRIVAL_ORDER = ["page_no", "record_pos"]
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses saved as they came, `<folder>/<table>/<page number>.json`, as rows of `record_pages`."""
+    path, layout = F.col("_metadata.file_path"), r"/([^/]+)/(\d+)\.json$"
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="[0-9]*.json").select(
+        F.regexp_extract(path, layout, 2).cast("long").alias("page_no"),
+        F.regexp_extract(path, layout, 1).alias("source_table"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per delivered record and one, at position -1, per unusable page. Repeated pages count once.
 

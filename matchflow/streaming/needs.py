@@ -12,29 +12,22 @@ from matchflow.functions.times import MINUTE, SECOND, whole_units
 from matchflow.operators import running
 from matchflow.operators.latest import latest_per_key
 from matchflow.plans.demand import REQUEST_ORDER, requests
-from matchflow.plans.history import mailings, of_known_facilities
+from matchflow.plans.history import mailings
 from matchflow.scratch import materialize
 from matchflow.session import run_together
-from matchflow.streaming.base import AggregateJob, StreamJob
+from matchflow.streaming.base import AggregateJob, KnownFacilitiesJob, StreamJob
 
 
-class NeedsBoard(AggregateJob):
+class NeedsBoard(KnownFacilitiesJob):
     """Each existing facility's latest request, by request time and not by arrival, and whether it is unmet."""
 
     schema = "facility_id string, need_id string, requested_at timestamp, in_need boolean"
     keys = ("facility_id",)
 
-    def __init__(self, spark: SparkSession, folder: str, facilities: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.facilities = facilities
-
     def prepare(self, needs: DataFrame) -> DataFrame:
         arrivals = requests(needs).selectExpr("facility_id", *REQUEST_ORDER, "unmet AS in_need")
         return latest_per_key(arrivals, self.keys, REQUEST_ORDER)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(of_known_facilities(materialize(batch), self.facilities), batch_id)
-
 
 class RepeatSubmissions(AggregateJob):
     """Bursts of two or more requests from one facility with no pause longer than `GAP` between them.

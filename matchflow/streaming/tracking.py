@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.analytics.mailing_log import list_runs, notify_once
+from matchflow.functions.lists import count_present
 from matchflow.functions.times import DISPLAY_DATE, FOLDER_DATE, local_date
 from matchflow.options import DEFAULT_ZONE
-from matchflow.plans.history import MAILING_ORDER, of_known_facilities, sendings
+from matchflow.plans.history import MAILING_ORDER, sendings
 from matchflow.plans.matching import PAIR
 from matchflow.scratch import materialize
 from matchflow.session import run_together
-from matchflow.streaming.base import AggregateJob, StreamJob
+from matchflow.streaming.base import KnownFacilitiesJob, StreamJob
 
 
-class SendHistory(AggregateJob):
-    """Who was sent to which existing facility, first and last. A mailing run can read this in place of the log."""
+class SendHistory(KnownFacilitiesJob):
+    """Who was sent to which existing facility, first and last.
+
+    Passed through `plans.history.as_log`, the result can stand in for the whole log in a mailing run.
+    """
 
     schema = (
         "facility_id string, candidate_id string, first_tracking_id string, "
@@ -24,10 +28,6 @@ class SendHistory(AggregateJob):
     )
     keys = PAIR
 
-    def __init__(self, spark: SparkSession, folder: str, facilities: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.facilities = facilities
-
     def prepare(self, tracking: DataFrame) -> DataFrame:
         return (
             sendings(tracking)
@@ -39,9 +39,6 @@ class SendHistory(AggregateJob):
             )
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply(of_known_facilities(materialize(batch), self.facilities), batch_id)
-
 
 class DailyMailings(StreamJob):
     """Mailing volume per local calendar day.
@@ -58,7 +55,7 @@ class DailyMailings(StreamJob):
         self.totals = self.table("totals", totals, ["local_date"])
 
     def prepare(self, tracking: DataFrame) -> DataFrame:
-        listed = F.size(F.array_compact(F.coalesce("candidates", F.array())))
+        listed = count_present("candidates")
         return tracking.select(local_date("created_at", self.zone).alias("local_date"), "id", listed.alias("listed"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

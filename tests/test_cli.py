@@ -1,8 +1,11 @@
 """The command line, end to end."""
 
+import json
+
 import pytest
 
 from matchflow.cli import main
+from matchflow.jobs.refresh import read_output
 from matchflow.jobs.runs import Run
 from tests.support import by_key, defined_rows
 
@@ -30,6 +33,16 @@ def test_a_mailing_can_start_from_the_last_refresh(spark, odd_dir, odd_merged_di
     assert by_key(outcomes, "facility_id", "action") == by_key(expected, "facility_id", "status")
 
 
+def test_pages_can_come_from_json_files(spark, tmp_path, capsys):
+    (tmp_path / "pages/needs").mkdir(parents=True)
+    for number in (9, 10):
+        page = {"records": [{"id": "n1", "fields": {"Seen On": number}}]}
+        (tmp_path / f"pages/needs/{number}.json").write_text(json.dumps(page, indent=2))
+    main(["generate-database", "--data", str(tmp_path), "--out", str(tmp_path), "--page-files", f"{tmp_path}/pages"])
+    needs = read_output(spark, capsys.readouterr().out.strip(), "needs")
+    assert by_key(needs, "id", "fields") == {"n1": '{"seen_on":10}'}
+
+
 def test_a_job_refuses_to_run_without_an_output_folder(small_dir):
     with pytest.raises(SystemExit):
         main(["generate-database", "--data", small_dir])
