@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import match_keys
-from matchflow.operators.overlap import overlap_summaries
 from matchflow.plans import matching
 from matchflow.plans.demand import criteria
-from matchflow.plans.matching import PAIR, PRACTICE, REGION
+from matchflow.plans.matching import ON_REGION, ON_REGION_AND_PRACTICE, PAIR
 from matchflow.plans.pools import match_pools, rule_pools, tag_pools
 from matchflow.plans.supply import offers
 from matchflow.scratch import materialize
@@ -44,7 +43,7 @@ def nursing_home_exclusions(demand: DataFrame, supply: DataFrame) -> DataFrame:
     }
     homes = demand.where("nursing_home_only")
     measures = [F.count_if(condition).alias(name) for name, condition in answers.items()]
-    fitting = overlap_summaries(homes, supply.where("available"), [REGION, PRACTICE], "facility_id", [], measures)
+    fitting = ON_REGION_AND_PRACTICE.summaries(homes, supply.where("available"), measures)
     return matching.with_totals(homes.select("facility_id"), fitting.select("facility_id", *answers))
 
 
@@ -63,8 +62,8 @@ def no_match_reasons(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> D
     empty = materialize(facilities_without_matches(demand, supply, tags))
     in_region = [F.count("*").alias("in_region")]
     in_practice = [F.count("*").alias("in_practice"), F.count_if("available").alias("still_available")]
-    funnel = overlap_summaries(empty, supply, [REGION], "facility_id", [], in_region).unionByName(
-        overlap_summaries(empty, supply, [REGION, PRACTICE], "facility_id", [], in_practice), allowMissingColumns=True
+    funnel = ON_REGION.summaries(empty, supply, in_region).unionByName(
+        ON_REGION_AND_PRACTICE.summaries(empty, supply, in_practice), allowMissingColumns=True
     )
     stages = ["in_region", "in_practice", "still_available"]
     reason = (

@@ -2,21 +2,26 @@
 
 Both sides are unnested to one row per label. Two rows that share several labels would meet several
 times, so one side remembers which of its labels came earlier and a meeting counts only if the other
-side has none of those. Lists must be free of nulls and repeats.
+side has none of those. That copies a list once per label, so the rare rows with very long lists are
+joined apart and de-duplicated by a shuffle. Lists must be non-null and free of nulls and repeats.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.operators.pairs import tiled_join
 from matchflow.scratch import materialize
+from matchflow.session import run_together
 
 COMMON_LABELS = 64
+LONGEST_COPIED_LIST = 100
 
 
 class Overlap(NamedTuple):
@@ -26,9 +31,14 @@ class Overlap(NamedTuple):
     left: str
     right: str
 
+    @property
+    def place(self) -> str:
+        """The working column for the place of `label` in its list."""
+        return f"_place_of_{self.label}"
+
     @property
     def earlier(self) -> str:
-        """The working column for the labels that precede `label` in a list."""
+        """The working column for the labels that precede `label` in its list."""
         return f"_before_{self.label}"
 
     def swapped(self) -> Overlap:
@@ -36,53 +46,101 @@ class Overlap(NamedTuple):
         return Overlap(self.label, self.right, self.left)
 
 
-def _unnest_in_order(rows: DataFrame, labels: str, overlap: Overlap) -> DataFrame:
-    unnested = rows.select("*", F.posexplode(labels).alias("_place", overlap.label))
-    return unnested.withColumn(overlap.earlier, F.slice(labels, 1, F.col("_place"))).drop("_place")
-
-
-def _first_meetings(joined: DataFrame, labels: str, overlap: Overlap) -> DataFrame:
-    return joined.where(~F.arrays_overlap(overlap.earlier, labels)).drop(overlap.earlier)
-
-
-def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[Overlap], left_id: str, right_id: str) -> DataFrame:
-    """One row per pair for which every overlap holds, with the first shared label of each left list."""
-    for overlap in on:
-        left = _unnest_in_order(left, overlap.left, overlap)
-        right = right.withColumn(overlap.label, F.explode(overlap.right))
-    joined = tiled_join(left, right, [overlap.label for overlap in on], [left_id], [right_id])
-    for overlap in on:
-        joined = _first_meetings(joined, overlap.right, overlap)
-    return joined
-
-
-def overlap_summaries(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[Overlap],
-    left_id: str,
-    by: Sequence[str],
-    measures: Sequence[Column],
-) -> DataFrame:
-    """Join each left row to summaries of its partners, without listing the pairs.
-
-    Right rows that no left row could tell apart are aggregated into `measures` first, split by the
-    columns `by`. Every partner is in exactly one of a left row's summaries, so adding them up is
-    exact. Putting common labels first leaves nothing to remember for a hot label, and all the
-    right rows that have it collapse into a handful.
-    """
-    labels = right.select(F.explode(F.concat(*[overlap.right for overlap in on])).alias("label"))
-    most_used = labels.groupBy("label").count().orderBy(F.desc("count"), "label").take(COMMON_LABELS)
-    common = F.lit([row.label for row in most_used]).cast("array<string>")
-    for overlap in on:
-        ranked = F.array_union(F.array_intersect(common, overlap.right), F.sort_array(overlap.right))
-        right = _unnest_in_order(right.withColumn(overlap.right, ranked), overlap.right, overlap)
-        left = left.withColumn(overlap.label, F.explode(overlap.left))
-
-    keys = [overlap.label for overlap in on]
-    identity = [*(overlap.earlier for overlap in on), *by]
-    summaries = materialize(right.groupBy(*keys, *identity).agg(*measures))
-    joined = tiled_join(left, summaries, keys, [left_id], identity)
-    for overlap in on:
-        joined = _first_meetings(joined, overlap.left, overlap)
-    return joined
+@dataclass(frozen=True)
+class OverlapJoin:
+    """Joins rows, identified by `left_id` and `right_id`, for which every overlap in `on` holds."""
+
+    on: Sequence[Overlap]
+    left_id: str
+    right_id: str
+
+    def swapped(self) -> OverlapJoin:
+        """The same join with its sides exchanged."""
+        return OverlapJoin([overlap.swapped() for overlap in self.on], self.right_id, self.left_id)
+
+    def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """One row per pair, with the first shared label of each left list."""
+        usual, unusual = run_together(
+            left.sparkSession, [lambda: self._short_pairs(left, right), lambda: self._long_pairs(left, right)]
+        )
+        return reduce(DataFrame.unionByName, unusual, usual)
+
+    def summaries(
+        self, left: DataFrame, right: DataFrame, measures: Sequence[Column], by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join each left row to summaries of its partners, without listing the pairs.
+
+        Right rows that no left row could tell apart are aggregated into `measures` first, split by
+        the columns `by`. Every partner is in exactly one of a left row's summaries, so adding them
+        up is exact. Putting common labels first leaves nothing to remember for a hot label, and all
+        the right rows that have it collapse into a handful.
+        """
+        usual, unusual = run_together(
+            left.sparkSession,
+            [lambda: self._short_summaries(left, right, measures, by), lambda: self._long_pairs(left, right)],
+        )
+        summarised = [left.join(pairs.groupBy(self.left_id, *by).agg(*measures), self.left_id) for pairs in unusual]
+        return reduce(DataFrame.unionByName, summarised, usual)
+
+    @property
+    def _labels(self) -> list[str]:
+        return [overlap.label for overlap in self.on]
+
+    def _left_is_short(self) -> Column:
+        return F.expr(" AND ".join(f"size({overlap.left}) <= {LONGEST_COPIED_LIST}" for overlap in self.on))
+
+    def _right_is_short(self) -> Column:
+        return self.swapped()._left_is_short()
+
+    def _unnest_left(self, left: DataFrame) -> DataFrame:
+        for overlap in self.on:
+            left = left.select("*", F.posexplode(overlap.left).alias(overlap.place, overlap.label))
+            left = left.withColumn(overlap.earlier, F.slice(overlap.left, 1, F.col(overlap.place)))
+        return left
+
+    def _unnest_right(self, right: DataFrame) -> DataFrame:
+        for overlap in self.on:
+            right = right.withColumn(overlap.label, F.explode(overlap.right))
+        return right
+
+    def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        unnested = self._unnest_left(left), self._unnest_right(right)
+        return tiled_join(*unnested, self._labels, [self.left_id], [self.right_id])
+
+    def _first_of(self, meetings: DataFrame, is_first: Column | None = None) -> DataFrame:
+        """Keep each pair's first meeting, which by default is told from the remembered labels."""
+        if is_first is None:
+            is_first = F.expr(" AND ".join(f"NOT arrays_overlap({one.earlier}, {one.right})" for one in self.on))
+        working = [name for overlap in self.on for name in (overlap.place, overlap.earlier)]
+        return meetings.withColumn("_is_first", is_first).where("_is_first").drop("_is_first", *working)
+
+    def _short_pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        return self._first_of(self._meetings(left.where(self._left_is_short()), right.where(self._right_is_short())))
+
+    def _long_pairs(self, left: DataFrame, right: DataFrame) -> list[DataFrame]:
+        """The pairs that have a long list on either side, in up to two parts."""
+        long_left, long_right = left.where(~self._left_is_short()), right.where(~self._right_is_short())
+        parts = [] if long_left.isEmpty() else [(long_left, right)]
+        parts += [] if long_right.isEmpty() else [(left.where(self._left_is_short()), long_right)]
+        in_order = Window.partitionBy(self.left_id, self.right_id).orderBy(*[overlap.place for overlap in self.on])
+        return [self._first_of(self._meetings(*sides), F.row_number().over(in_order) == 1) for sides in parts]
+
+    def _short_summaries(
+        self, left: DataFrame, right: DataFrame, measures: Sequence[Column], by: Sequence[str]
+    ) -> DataFrame:
+        # Here it is the right side that remembers its earlier labels.
+        reverse = self.swapped()
+        identity = [*(overlap.earlier for overlap in self.on), *by]
+        unnested = reverse._unnest_left(self._common_labels_first(right.where(self._right_is_short())))
+        groups = materialize(unnested.groupBy(*self._labels, *identity).agg(*measures))
+        askers = reverse._unnest_right(left.where(self._left_is_short()))
+        return reverse._first_of(tiled_join(askers, groups, self._labels, [self.left_id], identity)).drop(*self._labels)
+
+    def _common_labels_first(self, right: DataFrame) -> DataFrame:
+        lists = [overlap.right for overlap in self.on]
+        uses = right.select(F.explode(F.concat(*lists)).alias("label")).groupBy("label").count()
+        most_used = uses.orderBy(F.desc("count"), "label").take(COMMON_LABELS)
+        common = F.lit([row.label for row in most_used]).cast("array<string>")
+        return right.withColumns(
+            {name: F.array_union(F.array_intersect(common, name), F.sort_array(name)) for name in lists}
+        )

@@ -16,15 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import members
-from matchflow.operators.overlap import Overlap, overlap_join, overlap_summaries
+from matchflow.operators.overlap import Overlap, OverlapJoin
 from matchflow.operators.pairs import unnest_both
 from matchflow.scratch import materialize
 from matchflow.session import run_together
 
 PAIR = ["facility_id", "candidate_id"]
 
-REGION = Overlap("region_key", "regions", "offered_regions")
-PRACTICE = Overlap("practice_key", "practices", "offered_practices")
+ON_REGION = OverlapJoin([Overlap("region_key", "regions", "offered_regions")], *PAIR)
+ON_REGION_AND_PRACTICE = OverlapJoin([*ON_REGION.on, Overlap("practice_key", "practices", "offered_practices")], *PAIR)
 
 # Every way in which a pair can fail the rules, as a condition on its demand and supply columns.
 BROKEN_RULES = {
@@ -47,7 +47,7 @@ def _without_nursing_home_conflict(pairs: DataFrame) -> DataFrame:
 
 def rule_matches(demand: DataFrame, supply: DataFrame) -> DataFrame:
     """One row per pair that matches by rule, with the columns of both sides and `first_slot`."""
-    pairs = overlap_join(demand, supply.where("available"), [REGION, PRACTICE], *PAIR)
+    pairs = ON_REGION_AND_PRACTICE.pairs(demand, supply.where("available"))
     return (
         _without_nursing_home_conflict(pairs)
         .withColumn("first_slot", F.array_position("slots", F.col("practice_key")).cast("int"))
@@ -57,8 +57,7 @@ def rule_matches(demand: DataFrame, supply: DataFrame) -> DataFrame:
 
 def rule_match_summaries(demand: DataFrame, supply: DataFrame, measures: Sequence[Column]) -> DataFrame:
     """Rows of `demand` joined to `measures` over disjoint groups that make up their rule matches."""
-    available = supply.where("available")
-    summaries = overlap_summaries(demand, available, [REGION, PRACTICE], "facility_id", ["nursing_home_ok"], measures)
+    summaries = ON_REGION_AND_PRACTICE.summaries(demand, supply.where("available"), measures, by=["nursing_home_ok"])
     return _without_nursing_home_conflict(summaries)
 
 
@@ -125,8 +124,8 @@ def with_match_counts(demand: DataFrame, supply: DataFrame, tags: DataFrame) ->
 
 def facilities_per_candidate(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
     """Each matched candidate's exact number of facilities, `offered_to`, again without listing rule matches."""
-    on, one_each = [REGION.swapped(), PRACTICE.swapped()], [F.count("*").alias("offered_to")]
-    by_rule = overlap_summaries(supply.where("available"), demand, on, "candidate_id", ["nursing_home_only"], one_each)
+    available, count = supply.where("available"), [F.count("*").alias("offered_to")]
+    by_rule = ON_REGION_AND_PRACTICE.swapped().summaries(available, demand, count, by=["nursing_home_only"])
     return (
         _without_nursing_home_conflict(by_rule)
         .select("candidate_id", "offered_to")

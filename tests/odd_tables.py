@@ -100,6 +100,11 @@ def odd_tables(seed):
     maker = _Maker(seed)
     sizes = {"facilities": 60, "needs": 220, "candidates": 90, "candidate_tags": 14, "tracking": 420}
     tables = {name: [maker.row(name, number) for number in range(size)] for name, size in sizes.items()}
+    everywhere = [*REGIONS, *map(str, range(150))]
+    tables["facilities"][3]["region"] = everywhere
+    tables["candidates"][3].update(
+        regional_availability=everywhere, high_priority_health_care_practice=PRACTICES, hired=None, unavailable=None
+    )
     tables["record_pages"] = maker.pages(sizes)
     tables["flag_updates"] = [maker.flag_update(seq) for seq in range(0, 120, 2)]
     for name in ("tracking", "record_pages", "flag_updates"):

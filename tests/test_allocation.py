@@ -24,7 +24,7 @@ def assert_largest_assignment(result, folder):
     chosen = [(row["facility_id"], row["candidate_id"]) for row in rows_of(result) if row["candidate_id"]]
     pairs = pairs_in(folder)
     assert set(chosen) <= pairs
-    assert [len(set(side)) for side in zip(*chosen)] == [len(chosen)] * 2
+    assert len({to for to, _ in chosen}) == len({who for _, who in chosen}) == len(chosen)
     assert len(chosen) == plain.largest_matching_size(pairs)
 
 

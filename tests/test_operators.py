@@ -13,14 +13,14 @@ from matchflow.operators.components import connected_components
 from matchflow.operators.latest import latest_per_key, patch, upsert
 from matchflow.operators.leaders import join_leaders
 from matchflow.operators.median import exact_median
-from matchflow.operators.overlap import Overlap, overlap_join, overlap_summaries
+from matchflow.operators.overlap import Overlap, OverlapJoin
 from matchflow.operators.pairs import tiled_join, unnest_both
 from matchflow.operators.similar_sets import similar_sets
 from tests.support import by_key, frame
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
-OVERLAPS = [Overlap("place", "places", "other_places"), Overlap("skill", "skills", "other_skills")]
+JOIN = OverlapJoin([Overlap("place", "places", "other_places"), Overlap("skill", "skills", "other_skills")], "a", "b")
 
 
 def tuples(result):
@@ -33,8 +33,9 @@ def largest_task_share(result):
 
 
 def labelled_rows(seed, count):
+    """Rows with a few labels each, a third of them with a hot one, after one row with thousands."""
     chance = random.Random(seed)
-    return [
+    return [(-1, [f"p{place}" for place in range(5000)], ["b", "a"])] + [
         (
             number,
             chance.sample([f"p{place}" for place in range(90)], chance.randrange(3)) + ["hot"] * (number % 3 == 0),
@@ -117,14 +118,14 @@ def test_overlap_join_lists_each_pair_once(spark):
     lefts, rights = labelled_rows(1, 90), labelled_rows(2, 200)
     left = frame(spark, "a int, places array<string>, skills array<string>", lefts)
     right = frame(spark, "b int, other_places array<string>, other_skills array<string>", rights)
-    assert tuples(overlap_join(left, right, OVERLAPS, "a", "b").select("a", "b")) == overlapping(lefts, rights)
+    assert tuples(JOIN.pairs(left, right).select("a", "b")) == overlapping(lefts, rights)
 
 
 def test_overlap_summaries_count_exactly_without_listing_the_pairs(spark):
     lefts, rights = labelled_rows(3, 150), labelled_rows(4, 1500)
     left = frame(spark, "a int, places array<string>, skills array<string>", lefts)
     right = frame(spark, "b int, other_places array<string>, other_skills array<string>", rights)
-    summaries = overlap_summaries(left, right, OVERLAPS, "a", [], [F.count("*").alias("partners")]).collect()
+    summaries = JOIN.summaries(left, right, [F.count("*").alias("partners")]).collect()
     counted = Counter()
     for row in summaries:
         counted[row.a] += row.partners
