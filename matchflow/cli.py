@@ -144,6 +144,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     options.add_argument("--dry-run", action="store_true", help="write reports and outcomes only")
     options.add_argument("--zone", help="the zone of the dates in messages and file names")
     options.add_argument("--key-prefix", help="the first part of the reports' storage keys")
+    options.add_argument("--download-base", help="the URL under which those keys are served")
     options.add_argument("--link-lifetime", type=seconds, help="how many seconds download links should last")
     options.add_argument("--redirect-to", help="send every message to this address instead")
     options.add_argument("--reply-to", help="the reply address, if it is not the sender's")

@@ -47,8 +47,8 @@ def prepare_candidate_lists(records: Records, app_settings: DataFrame, out_dir:
     attempt.pending["reports"] = partial(write_reports, rows, rows_per_file=options.rows_per_file)
     attempt.pending["manifest"] = reports.manifest(plan, options).withColumn("location", location).write.parquet
     if not options.dry_run:
-        outgoing = messages.candidate_lists(plan, location).union(messages.no_candidate_notices(plan))
-        attempt.pending["outbox"] = envelopes(outgoing, options).write.parquet
+        lists = messages.candidate_lists(plan, reports.download_url(options, location))
+        attempt.pending["outbox"] = envelopes(lists.union(messages.no_candidate_notices(plan)), options).write.parquet
     return attempt
 
 

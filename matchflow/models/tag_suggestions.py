@@ -8,6 +8,8 @@ A candidate's score for a facility is the probability of the likeliest such rout
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,57 +17,86 @@ from matchflow.functions.lists import match_keys
 from matchflow.operators import running
 from matchflow.operators.latest import latest_per_key
 from matchflow.operators.leaders import join_leaders
-from matchflow.operators.pairs import tiled_join
 from matchflow.plans.demand import facilities_in_need
 from matchflow.plans.history import sent_pairs
-from matchflow.plans.matching import PAIR, matches, tag_pairs
+from matchflow.plans.matching import PAIR, fits_rules, tag_grants
 from matchflow.plans.supply import candidate_supply
 from matchflow.scratch import materialize, materialize_together
+from matchflow.session import run_together
 from matchflow.sources.tables import Records
 
+FIRST_DEPTH = 40
+DEEPENING = 8
+
 
 def suggest_candidate_tags(records: Records, per_facility: int = 5) -> DataFrame:
-    """The best available candidates for each facility in need that it neither matches nor was ever sent."""
+    """The best available candidates for each facility in need that it neither matches nor was ever sent.
+
+    Not every pair is scored. The facilities of a region share one ranking, and each reads down it,
+    deeper with every pass, until it has met enough new candidates. The result is the exact top.
+    """
     supply = candidate_supply(records.candidates)
-    in_need = facilities_in_need(records.facilities, records.needs)
-    demand, sent = materialize_together(in_need, sent_pairs(records.tracking))
-    matched_or_sent = matches(demand, supply, records.candidate_tags).select(*PAIR).union(sent).distinct()
-    known, picks = materialize_together(matched_or_sent, _hand_picks(records, supply, sent))
-    return _best_unknown(_routes(demand, picks), _standings(supply, picks), known, per_facility)
+    demand, known = materialize_together(facilities_in_need(records.facilities, records.needs), _known_pairs(records))
+    picks = materialize(_hand_picks(known, records.facilities, supply))
+    readers = demand.select("facility_id", F.explode("regions").alias("region"))
+    routes, standings = run_together(
+        demand.sparkSession, [lambda: _routes(readers, picks), lambda: _standings(supply, picks)]
+    )
 
+    found, depth = [], FIRST_DEPTH
+    while not found or not readers.isEmpty():
+        judged = (
+            _leading_candidates(readers.withColumn("depth", F.lit(depth)), routes, standings)
+            .join(demand, "facility_id")
+            .join(supply, "candidate_id")
+            .join(known, PAIR, "left")
+            .withColumn("is_new", F.isnull("tagged") & ~fits_rules())
+        )
+        read = materialize(judged.select(*PAIR, "region", "source_region", "score", "is_new"))
+        found.append(read.where("is_new"))
+        wants_more = (F.count("*") == depth) & (F.count_if("is_new") < per_facility)
+        readers = read.groupBy("facility_id", "region").agg(wants_more.alias("more")).where("more").drop("more")
+        depth *= DEEPENING
 
-def _hand_picks(records: Records, supply: DataFrame, sent: DataFrame) -> DataFrame:
-    places = records.facilities.select(F.col("id").alias("facility_id"), match_keys("region").alias("regions"))
-    tagged = tag_pairs(records.candidate_tags).withColumn("tagged", F.lit(True))
+    best_first = Window.partitionBy("facility_id").orderBy(F.desc("score"), "candidate_id")
     return (
-        tagged.union(sent.withColumn("tagged", F.lit(False)))
-        .groupBy(*PAIR)
-        .agg(F.max("tagged").alias("tagged"))
-        .join(places, "facility_id")
+        latest_per_key(reduce(DataFrame.union, found), PAIR, ["score", "source_region"])
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= per_facility)
+        .select("facility_id", "place", "candidate_id", "source_region", "score")
+    )
+
+
+def _known_pairs(records: Records) -> DataFrame:
+    """The pairs that were ever mailed or are `tagged`."""
+    tagged = tag_grants(records.candidate_tags).select(*PAIR, F.lit(True).alias("tagged"))
+    sent = sent_pairs(records.tracking).withColumn("tagged", F.lit(False))
+    return tagged.union(sent).groupBy(*PAIR).agg(F.max("tagged").alias("tagged"))
+
+
+def _hand_picks(known: DataFrame, facilities: DataFrame, supply: DataFrame) -> DataFrame:
+    places = facilities.select(F.col("id").alias("facility_id"), match_keys("region").alias("regions"))
+    return (
+        known.join(places, "facility_id")
         .join(supply, "candidate_id")
         .where("tagged OR NOT arrays_overlap(regions, offered_regions)")
         .select("candidate_id", "regions", "offered_regions")
     )
 
 
-def _routes(demand: DataFrame, picks: DataFrame) -> DataFrame:
-    """For each facility, the `chance` that staff turn to each `source_region`."""
+def _routes(readers: DataFrame, picks: DataFrame) -> DataFrame:
+    """The `chance` that staff turn from a facility's `region` to each `source_region`."""
     observed = (
         picks.withColumn("region", F.explode("regions"))
         .withColumn("source_region", F.explode("offered_regions"))
         .selectExpr("region", "source_region", "1 / size(regions) / size(offered_regions) AS weight")
     )
-    homes = demand.select("facility_id", F.explode("regions").alias("region"))
     # One imagined pick at home gives a region without any history somewhere to look.
-    imagined = homes.selectExpr("region", "region AS source_region", "1D AS weight").distinct()
-    evidence = observed.union(imagined)
+    evidence = observed.union(readers.selectExpr("region", "region AS source_region", "1D AS weight").distinct())
     flows = materialize(evidence.groupBy("region", "source_region").agg(F.sum("weight").alias("weight")))
-    chances = flows.join(flows.groupBy("region").agg(F.sum("weight").alias("total")), "region")
-    return (
-        tiled_join(homes, chances, ["region"], ["facility_id"], ["source_region"])
-        .groupBy("facility_id", "source_region")
-        .agg(F.max(F.round(F.col("weight") / F.col("total"), 9)).alias("chance"))
-    )
+    totals = materialize(flows.groupBy("region").agg(F.sum("weight").alias("total")))
+    # Single precision hides the order of summation, so that ties break the same way in every run.
+    return flows.join(totals, "region").selectExpr("region", "source_region", "float(weight / total) AS chance")
 
 
 def _standings(supply: DataFrame, picks: DataFrame) -> DataFrame:
@@ -74,32 +105,22 @@ def _standings(supply: DataFrame, picks: DataFrame) -> DataFrame:
         supply.where("available")
         .join(picks.groupBy("candidate_id").count(), "candidate_id", "left")
         .selectExpr("explode(offered_regions) AS source_region", "candidate_id", "zeroifnull(count) + 1 AS appeal")
-        .withColumn("best_first", -F.col("appeal"))
     )
     totals = materialize(listed.groupBy("source_region").agg(F.sum("appeal").alias("total")))
-    ranked = running.with_earlier(listed, ["source_region"], ["best_first", "candidate_id"], rank=running.row_count())
-    return ranked.join(totals, "source_region").selectExpr(
-        "source_region", "candidate_id", "rank", "appeal / total AS share"
-    )
+    ranked = _ranked(listed, "source_region", "appeal").join(totals, "source_region")
+    return materialize(ranked.selectExpr("source_region", "candidate_id", "rank", "appeal / total AS share"))
 
 
-def _best_unknown(routes: DataFrame, standings: DataFrame, known: DataFrame, per_facility: int) -> DataFrame:
-    """Each facility's exact top scores without scoring every pair.
-
-    Within a region the order is the same for all facilities, so a facility's best lie among that
-    region's first `per_facility` plus as many as it already knows there.
-    """
-    standings = materialize(standings)
-    taken = known.join(standings, "candidate_id").groupBy("facility_id", "source_region").count()
-    depth = F.zeroifnull("count") + per_facility
-    askers = routes.join(taken, ["facility_id", "source_region"], "left").withColumn("depth", depth)
-    contenders = join_leaders(askers, standings, "source_region")
-    scored = contenders.selectExpr(*PAIR, "source_region", "chance * share AS score")
-    best_first = Window.partitionBy("facility_id").orderBy(F.desc("score"), "candidate_id")
-    return (
-        latest_per_key(scored, PAIR, ["score", "source_region"])
-        .join(known, PAIR, "left_anti")
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= per_facility)
-        .select("facility_id", "place", "candidate_id", "source_region", "score")
+def _leading_candidates(readers: DataFrame, routes: DataFrame, standings: DataFrame) -> DataFrame:
+    """Each reader with the top `depth` of its region, who are all among the top `depth` of their source region."""
+    travelled = routes.join(readers.select("region", "depth").distinct(), "region")
+    scored = join_leaders(travelled, standings, "source_region").selectExpr(
+        "region", "candidate_id", "source_region", "chance * share AS score"
     )
+    best_routes = latest_per_key(scored, ["region", "candidate_id"], ["score", "source_region"])
+    return join_leaders(readers, _ranked(best_routes, "region", "score"), "region")
+
+
+def _ranked(rows: DataFrame, group: str, merit: str) -> DataFrame:
+    ordered = rows.withColumn("best_first", -F.col(merit))
+    return running.with_earlier(ordered, [group], ["best_first", "candidate_id"], rank=running.row_count())

@@ -28,6 +28,7 @@ class RunOptions:
         zone: The zone whose calendar dates appear in messages and file names.
         dry_run: Write reports and outcomes, but no message, tracking row or flag.
         key_prefix: The first part of each report's storage key.
+        download_base: The URL under which those keys are served. Without it, messages name the stored report.
         link_lifetime: How long a report's download link should stay valid.
         redirect_to: An address that receives every message in place of the facilities.
         reply_to: The reply address, if it is not the sender's.
@@ -38,6 +39,7 @@ class RunOptions:
     zone: str = DEFAULT_ZONE
     dry_run: bool = False
     key_prefix: str = "out"
+    download_base: str | None = None
     link_lifetime: timedelta = timedelta(hours=12)
     redirect_to: str | None = None
     reply_to: str | None = None

@@ -87,6 +87,14 @@ def object_key(options: RunOptions) -> Column:
     return F.concat_ws("/", *folder, file_name(options))
 
 
+def download_url(options: RunOptions, location: Column | None = None) -> Column:
+    """The report's key under the run's `download_base`; failing that, its `location` or its bare key."""
+    if not options.download_base:
+        return object_key(options) if location is None else location
+    encoded = F.replace(F.url_encode(object_key(options)), F.lit("+"), F.lit("%20"))
+    return F.concat(F.lit(f"{options.download_base.rstrip('/')}/"), F.replace(encoded, F.lit("%2F"), F.lit("/")))
+
+
 def manifest(plan: DataFrame, options: RunOptions) -> DataFrame:
     """The name, storage key and link expiry under which each mailed report is to be offered."""
     return plan.where("action = 'candidate_list'").select(

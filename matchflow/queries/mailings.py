@@ -172,7 +172,7 @@ def candidate_list_messages(spark: SparkSession, data_dir: str, options: RunOpti
     content = _content(
         "contact_name", "facility_name", "date_text", "feedback_form_url", "candidate_count_string", "download_url"
     )
-    composed = composer.candidate_lists(_plan(spark, data_dir), reports.object_key(options))
+    composed = composer.candidate_lists(_plan(spark, data_dir), reports.download_url(options))
     return composed.select("facility_id", *_ENVELOPE, *content)
 
 
@@ -189,7 +189,7 @@ def outbox_envelopes(spark: SparkSession, data_dir: str, options: RunOptions = D
     composer = _composer(spark, data_dir, REQUIRED_KEYS, options)
     plan = materialize(_plan(spark, data_dir))
     composed = (
-        composer.candidate_lists(plan, reports.object_key(options))
+        composer.candidate_lists(plan, reports.download_url(options))
         .union(composer.no_candidate_notices(plan))
         .union(composer.needs_requests(mailing.plan_needs_requests(read_table(spark, data_dir, "facilities"))))
     )

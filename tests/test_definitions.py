@@ -1,17 +1,33 @@
 """Every query that has a SQL definition gives exactly the rows that the definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from matchflow.queries import definitions, named_queries
-from tests.support import assert_same_rows, defined_rows
+from tests.support import assert_same_rows, defined_rows, rows_of
 
 DEFINED = {name: query for name, query in named_queries().items() if name in definitions.names()}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the queries of the selected tests four at a time, since small ones leave most cores idle."""
+
+    def run(name, folder):
+        return rows_of(DEFINED[name](spark, folder))
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [(case["name"], request.getfixturevalue(case["tables"])) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, *job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_query_agrees_with_its_definition(spark, request, tables, name):
+def test_query_agrees_with_its_definition(results, request, tables, name):
     folder = request.getfixturevalue(tables)
     expected = defined_rows(name, folder)
     assert expected, "the tables should give this query something to find"
-    assert_same_rows(DEFINED[name](spark, folder), expected)
+    assert_same_rows(results[name, folder].result(), expected)

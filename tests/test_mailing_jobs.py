@@ -71,6 +71,13 @@ def test_the_manifest_dates_and_names_each_report(run):
     assert manifest["f1"]["expires_at"] == utc(2020, 4, 7, 15)
 
 
+def test_with_a_download_base_the_link_is_the_encoded_storage_key(spark, small_dir):
+    messages = mailings.candidate_list_messages(spark, small_dir, replace(RUN, download_base="https://files.example/"))
+    assert by_key(messages, "facility_id", "download_url")["f1"] == (
+        "https://files.example/out/candidates/2020/04/06/f1/General%20-%202020-04-06.csv"
+    )
+
+
 def test_the_run_records_handled_facilities_and_changed_flags(run):
     tracked = {row["facility"][0]: row["candidate_count"] for row in rows_of(run.table("tracking"))}
     assert tracked == {"f1": 4, "f2": 2, "f3": 3, "f5": 1, "f6": 0, "f7": 0}

@@ -86,7 +86,8 @@ def test_suggestions_follow_hand_picks_and_skip_known_or_hired_candidates(spark,
     assert by_key(suggested, "place", "candidate_id") == {1: "picked", 2: "neighbour"}
 
 
-def test_suggestions_are_the_top_of_scoring_every_pair(spark, odd_rows, odd_dir):
+def test_suggestions_are_the_top_of_scoring_every_pair(spark, odd_rows, odd_dir, monkeypatch):
+    monkeypatch.setattr("matchflow.models.tag_suggestions.FIRST_DEPTH", 2)
     regions = defaultdict(set)
     for use in defined_rows("label_uses", odd_dir):
         if use["role"].endswith("region"):
