@@ -68,8 +68,19 @@ def _open_one_level(values: Column, _level: Column) -> Column:
     return F.flatten(F.transform(values, open_list))
 
 
+def _object_text(value: Column) -> Column:
+    """Compact JSON. Spark hands nested text back with emoji and the like escaped, which is undone here."""
+
+    def unescape(part: Column) -> Column:
+        character = F.from_json(F.format_string('["%s"]', part), "array<string>")[0]
+        return F.when(part.startswith("\\uD"), character).otherwise(part)
+
+    parts = F.regexp_extract_all(_unmark(value), F.lit(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++"), 0)
+    return F.array_join(F.transform(parts, unescape), "")
+
+
 def _flat_text(value: Column) -> Column:
-    return as_string(value).when(value.startswith("{"), _unmark(value)).otherwise(F.btrim(value, F.lit(":")))
+    return as_string(value).when(value.startswith("{"), _object_text(value)).otherwise(F.btrim(value, F.lit(":")))
 
 
 def as_text(value: Column) -> Column:

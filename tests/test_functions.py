@@ -12,7 +12,7 @@ from tests import plain
 from tests.odd_tables import UNREADABLE_TIMES
 from tests.support import frame, rows_of, utc
 
-JSON_TEXT = st.text(alphabet='ab1-:,"\\[]{} \né', max_size=6)
+JSON_TEXT = st.text(alphabet='ab1-:,"\\[]{} \né😀uD', max_size=6)
 JSON_VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | JSON_TEXT,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(JSON_TEXT, inner, max_size=3),
@@ -82,6 +82,11 @@ def test_numbers_keep_their_spelling(spark):
     )
 
 
+def test_objects_keep_their_characters_and_their_backslashes(spark):
+    value = {"😀": ["é😀", "\\uD83D\\uDE00"]}
+    assert read_json(spark, json_values.as_text, [json.dumps(value)]) == [plain.value_text(value)]
+
+
 def test_text_that_looks_like_another_kind_stays_a_string(spark):
     lookalikes = ['"5"', '"true"', '"[1]"', '"{}"', '"null"', '"5:"', '""']
     assert set(read_json(spark, json_values.kind, lookalikes)) == {"string"}
