@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,16 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute `value` once and hand it to `body`, where a lambda would otherwise compute it per element."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
+def sum_of(values: Column) -> Column:
+    """The sum of a list of whole numbers; 0 for an empty one."""
+    return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
+
+
 def pieces(values: Column, length: int) -> Column:
     """Cut a list into consecutive lists of at most `length` elements."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(length))

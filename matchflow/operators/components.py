@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.operators.lookup import lookup
 from matchflow.operators.union_find import flatten_edges
-from matchflow.scratch import materialize
+from matchflow.scratch import materialize, release
 
 
 def star_edges(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Connect the members of each group through its least member, with one edge each."""
-    centres = materialize(rows.groupBy(group).agg(F.min(member).alias("_centre"), F.count("*").alias("_size")))
-    return rows.join(centres.where("_size > 1"), group).select(member, "_centre")
+    centres = rows.groupBy(group).agg(F.min(member).alias("_centre"), F.count("*").alias("_size"))
+    centred = lookup(rows, materialize(centres.where("_size > 1")), [group], load="_size")
+    return centred.select(member, "_centre").dropna()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,12 +29,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns
     edges = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    superseded: list[DataFrame] = []
     while True:
-        edges = materialize(edges.where("high <> low").distinct().mapInPandas(flatten_edges, edges.schema))
-        parents = materialize(_least_neighbours(edges))
+        flat = materialize(edges.where("high <> low").distinct().mapInArrow(flatten_edges, edges.schema))
+        release(*superseded)
+        parents = materialize(_least_neighbours(flat))
         if _is_star_forest(parents):
+            release(flat)
             return parents.select("node", F.col("parent").alias("component"))
-        edges = _small_star(_large_star(edges, parents))
+        lowered = _large_star(flat, parents)
+        least = materialize(_least_neighbours(lowered))
+        edges, superseded = _small_star(lowered, least), [flat, parents, least]
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -53,8 +60,7 @@ def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
     """Attach every node, and all of its lesser neighbours, to the least of them."""
-    parents = materialize(_least_neighbours(edges))
     siblings = edges.join(parents.withColumnRenamed("node", "high"), "high").select("low", "parent")
     return siblings.union(parents.select("node", "parent")).toDF("high", "low")

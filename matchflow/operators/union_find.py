@@ -1,38 +1,46 @@
-"""Shortens the chains among the edges that happen to share a task."""
+"""Shortens the chains among the edges that happen to share a task, with whole-array steps."""
 
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Ship these functions with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_NODES_IN_MEMORY = 1_000_000
+EDGES_AT_A_TIME = 1_000_000
 
 
-def flatten_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace `(high, low)` edges by edges from each node to the least node they connect it to."""
-    parent = {}
-
-    def root(node):
-        while node in parent:
-            parent[node] = parent.get(parent[node], parent[node])
-            node = parent[node]
-        return node
+def least_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to `size` - 1, the least node that the edges `(one, other)` connect it to."""
+    parent = np.arange(size)
+    while len(one):
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[one] != parent[other]
+        one, other = parent[one[apart]], parent[other[apart]]
+    return parent
 
-    def drain():
-        stars = pd.DataFrame([(node, root(node)) for node in parent], columns=["high", "low"])
-        parent.clear()
-        return stars
 
+def flatten_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `(high, low)` edges by edges from each node to the least node they connect it to."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        for ends in zip(batch["high"], batch["low"]):
-            low, high = sorted(map(root, ends))
-            if low != high:
-                parent[high] = low
-        if len(parent) >= MAX_NODES_IN_MEMORY:
-            yield drain()
-    if parent:
-        yield drain()
+        held.append(batch)
+        if sum(map(len, held)) >= EDGES_AT_A_TIME:
+            yield _stars(pa.Table.from_batches(held))
+            held = []
+    if held:
+        yield _stars(pa.Table.from_batches(held))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    nodes = pc.unique(pa.chunked_array(edges["high"].chunks + edges["low"].chunks)).sort()
+    high, low = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+    least = least_connected(high, low, len(nodes))
+    moved = np.flatnonzero(least != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(moved), nodes.take(least[moved])], schema=edges.schema)

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from matchflow.session import is_local, run_together
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_homes: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,16 +27,20 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that the whole cluster shares")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="matchflow-"))
+    spark.sparkContext.setCheckpointDir(TemporaryFolder(spark, tempfile.gettempdir()).path)
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
+    return _new_folder(spark).path
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.discard)
-    return folder.path
+    return folder
 
 
 @contextmanager
@@ -52,9 +58,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     and it lets adaptive execution split a hot key in a join with it, which Spark does not do
     when the other side comes straight out of an aggregate.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder.path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    _homes[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Discard tables that `materialize` returned, once no plan will read them again. Others are left alone."""
+    for table in tables:
+        if folder := _homes.pop(table, None):
+            folder.discard()
 
 
 def materialize_together(*tables: DataFrame) -> list[DataFrame]:
