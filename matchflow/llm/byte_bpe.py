@@ -9,9 +9,7 @@ A text that fits one chunk is a single piece and is never shuffled.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
-from array import array
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.lists import let
 from matchflow.llm.columns import document_key, restore, set_aside, whole_text
+from matchflow.llm.pair_merging import PairMerger, ranked_pairs
 from matchflow.llm.words import limit_batch_bytes
 
 # The pre-token pattern that goes with the rank files.
@@ -49,12 +48,13 @@ def encode(
     Null and empty texts have no tokens. Of equal pairs the leftmost merges first. Repeated rows and
     null ids are encoded like any other. The result does not depend on `chunk` and `overlap`, which
     count characters: where two chunks share no boundary, the rest of the text is one piece.
-    `ranks` must hold every single byte. `pattern` must match all text and not look behind.
+    `ranks` must hold every single byte, and merges must lead to its other tokens. `pattern` must
+    match all text and not look behind.
     """
     if not 0 < overlap <= chunk // 2:
         raise ValueError("the overlap must be positive and at most half a chunk")
     limit_batch_bytes(docs.sparkSession)
-    encode_piece = _piece_encoder(docs.sparkSession.sparkContext.broadcast(dict(ranks)), pattern)
+    encode_piece = _piece_encoder(docs.sparkSession.sparkContext.broadcast((dict(ranks), ranked_pairs(ranks))), pattern)
     rows = set_aside(docs, "doc_id", "text").withColumn("text", whole_text())
     fits = F.length("text") <= chunk
     short = rows.where(fits).withColumn("token_ids", encode_piece("text", F.lit(0), F.length("text")))
@@ -121,57 +121,22 @@ def stitch_chunks(texts: DataFrame, chunk: int, overlap: int, pattern: str = SPL
     )
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one pre-token: merge the neighbours whose union ranks first, until no union has a rank."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # The parts as a linked list over byte offsets; a part that was swallowed ends at 0.
-    end, before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-    heapq.heapify(pairs)
-    while pairs:
-        _, start, stop = heapq.heappop(pairs)
-        middle = end[start]
-        if middle and end[middle] == stop:
-            end[start], end[middle], before[stop] = stop, 0, start
-            if start and (rank := rank_of(piece[before[start] : stop])) is not None:
-                heapq.heappush(pairs, (rank, before[start], stop))
-            if stop < size and (rank := rank_of(piece[start : end[stop]])) is not None:
-                heapq.heappush(pairs, (rank, start, end[stop]))
-    return [ranks[piece[start:stop]] for start, stop in enumerate(end[:size]) if stop]
-
-
-class _PackedIds(dict):
-    """A bounded cache from pre-tokens to their ids as packed 32-bit numbers."""
-
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self.ranks = ranks
-
-    def __missing__(self, pre_token: str) -> bytes:
-        if len(self) >= _CACHED_PRE_TOKENS:
-            self.clear()
-        packed = array("i", merge_bytes(pre_token.encode(), self.ranks)).tobytes()
-        if len(pre_token) <= 64:
-            self[pre_token] = packed
-        return packed
-
-
-def _piece_encoder(ranks: Broadcast, pattern: str) -> Callable[..., Column]:
+def _piece_encoder(vocabulary: Broadcast, pattern: str) -> Callable[..., Column]:
     @F.arrow_udf("array<int>")
     def encode_piece(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        split, known = regex.compile(pattern).findall, _PackedIds(ranks.value)
+        find_all, merger = regex.compile(pattern).findall, PairMerger(*vocabulary.value)
 
-        def packed_ids(text: str, start: int, stop: int) -> bytes:
-            pre_tokens, surplus = split(text, start), len(text) - stop
+        def split(text: str, start: int, stop: int) -> list[str]:
+            pre_tokens, surplus = find_all(text, start, concurrent=False), len(text) - stop
             while surplus > 0:
                 surplus -= len(pre_tokens.pop())
-            return b"".join(map(known.__getitem__, pre_tokens))
+            return pre_tokens
 
         for columns in batches:
-            packed = list(map(packed_ids, *(column.to_pylist() for column in columns)))
-            offsets = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+            pieces = pa.array(map(split, *(column.to_pylist() for column in columns)), pa.list_(pa.string()))
+            distinct = pieces.values.dictionary_encode()
+            ids = merger.merge(distinct.dictionary).take(distinct.indices)
+            yield pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
     return encode_piece
 

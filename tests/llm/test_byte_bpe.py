@@ -1,11 +1,13 @@
 """Encoding against the tiktoken library, and decoding as an exact round trip."""
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchflow.llm import byte_bpe
+from matchflow.llm.pair_merging import PairMerger, ranked_pairs
 from matchflow.llm.queries import token_round_trip
 from tests.llm.support import ODD_TEXTS, Prose, sha256, write_corpus
 from tests.support import assert_same_rows, frame, rows_of
@@ -23,12 +25,13 @@ def library(ranks, pattern=byte_bpe.SPLIT_PATTERN):
 
 
 def test_merging_equals_the_library(ranks):
-    unsplit = library(ranks, "(?s).+")
+    unsplit, merger = library(ranks, "(?s).+"), PairMerger(ranks, ranked_pairs(ranks))
+    assert merger.merge(pa.array(list(ranks))).to_pylist() == [[rank] for rank in ranks.values()]
 
     @settings(deadline=None, max_examples=300, database=None)
-    @given(st.text("aeth no.=é😀", min_size=1, max_size=60) | st.text(min_size=1))
-    def check(text):
-        assert byte_bpe.merge_bytes(text.encode(), ranks) == unsplit(text)
+    @given(st.lists(st.text("aeth no.=é😀", min_size=1, max_size=60) | st.text(min_size=1)))
+    def check(texts):
+        assert merger.merge(pa.array(texts, pa.string())).to_pylist() == list(map(unsplit, texts))
 
     check()
 
