@@ -40,6 +40,13 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def split_words(text: Column) -> Column:
+    """The runs between ASCII white space. Splitting at one character is several times faster than at a pattern."""
+    for control in "\t\n\x0b\x0c\r":
+        text = F.replace(text, F.lit(control), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def document_key() -> Column:
     """What findings are joined back on: never null, and different for different texts under one id."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))

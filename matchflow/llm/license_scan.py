@@ -8,7 +8,6 @@ So neighbouring diagonals are merged into a span, which is verified against its
 
 from __future__ import annotations
 
-import re
 import string
 from collections.abc import Sequence
 
@@ -16,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchflow.functions.lists import once
 from matchflow.llm.columns import document_key, restore, set_aside, whole_text
 from matchflow.llm.license_templates import TEMPLATES, Template
+from matchflow.llm.words import NOT_ALPHANUMERIC
+from matchflow.scratch import materialize
 
 GRAM = 3
 MAX_TEMPLATE_CHARS = 2_000_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Capitals and their small letters, then all that parts words and a space for each.
+_PLAIN = string.ascii_uppercase + NOT_ALPHANUMERIC.decode(), string.ascii_lowercase + " " * len(NOT_ALPHANUMERIC)
 # How many words in a row a loose match may add or drop.
 _MAX_DRIFT = 8
 
@@ -42,10 +42,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """
     known = _template_table(docs.sparkSession, templates)
     rows = set_aside(docs, "doc_id", "text").withColumn("key", document_key())
-    spans = _best_per_place(_verify(_merge_diagonals(_vote(rows, known)), known))
+    votes = materialize(_vote(rows, known))
+    spans = _best_per_place(_verify(_merge_diagonals(votes.dropna(subset=["template"])), known))
     span = F.struct("first_word", "stop_word", "label", "template", "score")
     found = spans.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("licenses"))
-    counted = rows.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD_IN_ANY_CASE)).cast("long"))
+    counted = rows.join(votes.groupBy("key").agg(F.max("n_words").cast("long").alias("n_words")), "key")
     scanned = counted.join(found, "key", "left").withColumn("licenses", F.coalesce("licenses", F.array()))
     return restore(scanned, docs, "n_words", "licenses")
 
@@ -55,26 +56,28 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
         raise ValueError(f"there must be templates, of at most {MAX_TEMPLATE_CHARS} characters together")
     if len({template.name for template in templates}) < len(templates):
         raise ValueError("the templates' names must differ")
-    if any(len(re.findall(_WORD_IN_ANY_CASE, template.text)) < GRAM for template in templates):
+    if any(len(template.text.translate(str.maketrans(*_PLAIN)).encode().split()) < GRAM for template in templates):
         raise ValueError(f"a template needs at least {GRAM} words")
     table = spark.createDataFrame(pa.Table.from_pylist([template._asdict() for template in templates]))
     return table.select(F.col("name").alias("template"), "label", "min_score", _words().alias("words"))
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.array_remove(F.split(F.translate(whole_text(), *_PLAIN), " "), "")
 
 
 def _with_grams(rows: DataFrame) -> DataFrame:
-    """One row per run of `GRAM` of the `words`, with its `place` and its hash, `gram`."""
+    """One row per run of `GRAM` of the `words`, with its `place` and its hash, `gram`; one if there is no run."""
     places = F.when(F.size("words") >= GRAM, F.sequence(F.lit(0), F.size("words") - GRAM))
     run = [F.get("words", F.col("place") + step) for step in range(GRAM)]
-    return rows.withColumn("place", F.explode(places)).withColumn("gram", F.xxhash64(*run))
+    return rows.withColumn("place", F.explode_outer(places)).withColumn("gram", F.xxhash64(*run))
 
 
 def _vote(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The votes on each diagonal. A vote carries the words up to where the next may be, so no text is shuffled."""
+    """Every vote with its diagonal, and for each text a row with its `n_words` even if it has no vote.
+
+    A vote carries the words up to where the next may be, so that no text has to be shuffled.
+    """
     is_loose = F.col("min_score") < 1
     drift = F.when(is_loose, F.least(F.floor(F.size("words") / 4), F.lit(_MAX_DRIFT))).otherwise(0)
     index = _with_grams(known).select(
@@ -89,20 +92,22 @@ def _vote(rows: DataFrame, known: DataFrame) -> DataFrame:
     vote = F.struct("place", F.slice("words", F.col("place") + 1, GRAM + F.col("drift")).alias("words"))
     return (
         _with_grams(texts)
-        .join(F.broadcast(index), "gram")
-        .withColumns({"diagonal": F.col("place") - F.col("offset"), "vote": once(vote)})
-        .groupBy("key", "template", "drift", "quorum", "diagonal")
-        .agg(F.collect_set("vote").alias("votes"))
-        .where(F.size("votes") >= F.col("quorum"))
+        .join(F.broadcast(index), "gram", "left")
+        .where(F.col("template").isNotNull() | (F.zeroifnull("place") == 0))
+        .withColumns({"diagonal": F.col("place") - F.col("offset"), "vote": vote, "n_words": F.size("words")})
+        .select("key", "n_words", "template", "drift", "quorum", "diagonal", "vote")
     )
 
 
-def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
-    """Join diagonals that lie within the template's drift, and put each span's words back together."""
+def _merge_diagonals(votes: DataFrame) -> DataFrame:
+    """Count the votes by diagonal, join diagonals within the template's drift, and put each span's words together."""
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     opens_band = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("drift")
     bands = (
-        diagonals.withColumn("opens_band", opens_band)
+        votes.groupBy("key", "template", "drift", "quorum", "diagonal")
+        .agg(F.collect_set("vote").alias("votes"))
+        .where(F.size("votes") >= F.col("quorum"))
+        .withColumn("opens_band", opens_band)
         .withColumn("band", F.count_if("opens_band").over(in_order))
         .groupBy("key", "template", "band")
         .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))

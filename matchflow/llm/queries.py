@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.llm import byte_bpe
+from matchflow.llm.columns import split_words
 from matchflow.llm.decontamination import find_leaks
 from matchflow.llm.language_id import UNDETERMINED, fit_dictionaries, identify_languages
 from matchflow.llm.license_scan import scan_licenses
@@ -37,7 +38,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and a digest of the rest."""
-    kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.concat_ws(" ", split_words(F.col("kept_text")))
     cleaned = remove_repeated_passages(_texts(spark, data_dir), window=50)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
