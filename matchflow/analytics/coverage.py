@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import match_keys
+from matchflow.operators.lookup import lookup
 from matchflow.plans import matching
 from matchflow.plans.demand import criteria
 from matchflow.plans.matching import ON_REGION, ON_REGION_AND_PRACTICE, PAIR
@@ -134,7 +135,8 @@ def approx_match_volume(demand: DataFrame, supply: DataFrame, precision: int = 1
     pools = rule_pools(demand, supply)
     sketches = pools.offers.groupBy("pool").agg(F.hll_sketch_agg(F.xxhash64("candidate_id"), precision).alias("sketch"))
     estimates = (
-        pools.asks.join(materialize(sketches), "pool")
+        lookup(pools.asks, materialize(sketches), ["pool"])
+        .dropna()
         .groupBy("facility_id")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimated_matches"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import match_keys, members
 from matchflow.functions.times import HOUR, week_start
 from matchflow.operators import running
+from matchflow.operators.lookup import lookup
 from matchflow.operators.median import exact_median
 from matchflow.plans.history import MAILING_ORDER, list_mailings, mailings
 from matchflow.plans.mailing import list_action
@@ -87,7 +88,7 @@ def volume_rollup(facilities: DataFrame, tracking: DataFrame) -> DataFrame:
     )
     measures = {"mailings": "mailing", "facilities_served": "facility", "candidates_reached": "candidate"}
     return (
-        counted.join(regions, "facility_id")
+        lookup(materialize(counted), regions, ["facility_id"])
         .withColumn("region", F.explode("regions"))
         .select(levels, "unit", "id")
         .distinct()

@@ -11,6 +11,7 @@ from matchflow.functions.lists import match_keys, members
 from matchflow.functions.text import is_blank
 from matchflow.functions.times import at_utc_hour, seconds_between, utc_date
 from matchflow.operators import running
+from matchflow.operators.lookup import lookup
 from matchflow.options import LISTS_HOUR, LISTS_WEEKDAYS, REMINDERS_HOUR, REMINDERS_WEEKDAYS
 from matchflow.plans.demand import PRACTICE_AREAS, REQUEST_ORDER, facilities_in_need, requests
 from matchflow.plans.history import list_mailings, mailings, of_known_facilities
@@ -77,8 +78,7 @@ def stale_open_needs(
     entered = needs.selectExpr("id AS need_id", "created_at AS entered_at")
     open_needs = facilities_in_need(facilities, needs).select("facility_id", "need_id").join(entered, "need_id")
     return (
-        mailings(tracking)
-        .join(materialize(open_needs), "facility_id")
+        lookup(mailings(tracking), materialize(open_needs), ["facility_id"])
         .where(F.unix_micros("created_at") - F.unix_micros("entered_at") > shelf_life // timedelta(microseconds=1))
         .withColumn("candidate_id", F.explode(members("candidates")))
         .groupBy("facility_id", "need_id", "entered_at")

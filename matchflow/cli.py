@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow.jobs import candidate_lists, needs_requests, refresh, sheets
+from matchflow.layouts import DEFAULT_LAYOUT
 from matchflow.options import RunOptions
 from matchflow.queries import named_queries
 from matchflow.session import start_session
@@ -44,7 +45,12 @@ class Commands:
 
     def generate_candidate_sheets(self) -> str:
         """write the reports without sending or recording anything"""
-        return candidate_lists.generate_candidate_sheets(self._records(), self.args.out)
+        layout = getattr(self.args, "layout", DEFAULT_LAYOUT)
+        return candidate_lists.generate_candidate_sheets(self._records(), self.args.out, layout)
+
+    def write_store_requests(self) -> str:
+        """write the requests that tell the record store of a run"""
+        return candidate_lists.write_store_requests(self._records(), self.args.out, self._options())
 
     def generate_database(self) -> str:
         """build a snapshot of JSON documents from the fetched pages"""
@@ -55,9 +61,13 @@ class Commands:
         return refresh.refresh_tables(self._records(), self._table("record_pages"), self.args.out)
 
     def patch_flags(self) -> str:
-        """apply the pending suppression-flag updates"""
+        """apply the pending suppression-flag updates, also to the next mailing in --out"""
         return refresh.patch_facilities(self._table("facilities"), self._table("flag_updates"), self.args.out)
 
+    def merge_duplicate_signups(self) -> str:
+        """keep one record per person, in a new version of the stored tables"""
+        return refresh.merge_duplicate_signups(self._records()._asdict(), self.args.out)
+
     def update_sheets(self) -> str:
         """export four tables as flat CSV sheets"""
         return sheets.update_sheets(self._table("record_pages"), self.args.out)
@@ -75,12 +85,17 @@ class Commands:
         return read_records(self.spark, self.args.data)
 
     def _mailing(self) -> tuple[DataFrame, str, RunOptions]:
+        return self._table("app_settings"), self.args.out, self._options()
+
+    def _options(self) -> RunOptions:
         given = {name: value for name, value in vars(self.args).items() if name in RunOptions.__dataclass_fields__}
-        return self._table("app_settings"), self.args.out, RunOptions(**given)
+        return RunOptions(**given)
 
 
-_MAILINGS = ["send-candidate-lists", "refresh-and-send-lists", "send-needs-requests", "catch-up"]
-_OTHER_JOBS = ["generate-candidate-sheets", "generate-database", "refresh-tables", "patch-flags", "update-sheets"]
+_LIST_MAILINGS = ["send-candidate-lists", "refresh-and-send-lists", "catch-up"]
+_RUNS = [*_LIST_MAILINGS, "send-needs-requests", "write-store-requests"]
+_REPORT_WRITERS = [*_LIST_MAILINGS, "generate-candidate-sheets"]
+_TABLE_JOBS = ["generate-database", "refresh-tables", "patch-flags", "merge-duplicate-signups", "update-sheets"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -107,15 +122,25 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         return command
 
-    for name in _MAILINGS + _OTHER_JOBS:
+    for name in dict.fromkeys(_RUNS + _REPORT_WRITERS + _TABLE_JOBS):
         job = getattr(Commands, name.replace("-", "_"))
         command = add(name, job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("--out", required=True, help="the output folder, which also holds earlier runs")
         command.add_argument("--refreshed", action="store_true", help="use the five tables last refreshed into --out")
         command.add_argument("--page-files", help="a folder of <table>/<page number>.json to use for record_pages")
-        if name in _MAILINGS:
+        if name in _RUNS:
             _add_run_options(command)
+        if name in _REPORT_WRITERS:
+            command.add_argument(
+                "--column",
+                nargs=2,
+                action="append",
+                dest="layout",
+                default=argparse.SUPPRESS,
+                metavar=("FIELD", "LABEL"),
+                help="a column of the reports, once for each in order (default: the 29 usual ones)",
+            )
         if name == "catch-up":
             command.add_argument("--first", type=date.fromisoformat, required=True)
             command.add_argument("--last", type=date.fromisoformat, required=True)

@@ -9,46 +9,60 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.jobs.refresh import refresh_tables
+from matchflow.jobs.refresh import published_patches, refresh_tables
 from matchflow.jobs.runs import Attempt, Run, already_done, finished_runs, start_attempt, write_outcomes
+from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.options import LISTS_HOUR, LISTS_WEEKDAYS, RunOptions
-from matchflow.plans import mailing, matching, reports
+from matchflow.plans import flags, mailing, matching, reports
 from matchflow.plans.demand import open_demand
 from matchflow.plans.history import as_log, sent_pairs
 from matchflow.plans.mailing import CANDIDATE_LISTS
 from matchflow.plans.messages import CANDIDATE_LIST_SETTINGS, NO_CANDIDATES_SETTINGS, Messages, envelopes
-from matchflow.plans.refresh import apply_flag_updates
 from matchflow.plans.supply import candidate_supply
 from matchflow.scratch import materialize, scratch_scope
 from matchflow.session import run_together
 from matchflow.sinks.editions import editions_in
-from matchflow.sinks.report_files import report_location, write_reports
+from matchflow.sinks.report_files import report_locations, write_reports
 from matchflow.sources.settings import load_settings
 from matchflow.sources.tables import SCHEMAS, Records, read_folders, read_records
 
 
+class RunConflict(RuntimeError):
+    """A mailing was asked for at a run time that is in the history without one."""
+
+
 @scratch_scope()
 def send_candidate_lists(records: Records, app_settings: DataFrame, out_dir: str, options: RunOptions) -> Run:
     """Match, report, notify and record, publishing all of it at once.
 
-    History and flags are those of `records` plus what earlier runs left in `out_dir`. A run that
-    stopped halfway can be started again, and starting a finished run returns it untouched.
+    History is that of `records` plus what earlier runs left in `out_dir`, and flags carry over as
+    `plans.flags` describes. A run that stopped halfway can be started again, and starting a finished
+    run returns it untouched. Raises `RunConflict` if that run was only recorded.
     """
-    finished = already_done(app_settings.sparkSession, out_dir, CANDIDATE_LISTS, options)
+    finished = _already_sent(app_settings.sparkSession, out_dir, options)
     return finished or prepare_candidate_lists(records, app_settings, out_dir, options).finish()
 
 
-def prepare_candidate_lists(records: Records, app_settings: DataFrame, out_dir: str, options: RunOptions) -> Attempt:
-    """Check the settings and work out a run, leaving its outputs for the attempt to write."""
+def prepare_candidate_lists(
+    records: Records, app_settings: DataFrame, out_dir: str, options: RunOptions, unrefreshed: DataFrame | None = None
+) -> Attempt:
+    """Check the settings and work out a run, leaving its outputs for the attempt to write.
+
+    `unrefreshed` is the facilities before a refresh, by which a first run tells the flags that staff edited.
+    """
     messages = Messages(load_settings(app_settings, CANDIDATE_LIST_SETTINGS + NO_CANDIDATES_SETTINGS), options)
-    attempt, plan, matches = _plan_run(records, out_dir, options)
-    location = report_location(f"{attempt.folder}/reports")
-    rows = reports.report_rows(mailing.mailed_matches(plan, matches), candidate_supply(records.candidates))
-    attempt.pending["reports"] = partial(write_reports, rows, rows_per_file=options.rows_per_file)
-    attempt.pending["manifest"] = reports.manifest(plan, options).withColumn("location", location).write.parquet
+    attempt, plan, matches = _plan_run(records, out_dir, options, unrefreshed)
+    rows = reports.report_rows(mailing.mailed_matches(plan, matches), records.candidates, options.layout)
+
+    def write_reports_and_manifest(folder: str) -> None:
+        write_reports(rows, plan.where("action = 'candidate_list'"), options.layout, folder)
+        locations = report_locations(plan.sparkSession, folder)
+        reports.manifest(plan, options).join(locations, "facility_id").write.parquet(f"{attempt.folder}/manifest")
+
+    attempt.pending["reports"] = write_reports_and_manifest
     if not options.dry_run:
-        lists = messages.candidate_lists(plan, reports.download_url(options, location))
-        attempt.pending["outbox"] = envelopes(lists.union(messages.no_candidate_notices(plan)), options).write.parquet
+        composed = messages.candidate_lists(plan).union(messages.no_candidate_notices(plan))
+        attempt.pending["outbox"] = envelopes(composed, options).write.parquet
     return attempt
 
 
@@ -62,16 +76,39 @@ def record_candidate_lists(records: Records, out_dir: str, options: RunOptions)
     return attempt.finish()
 
 
+@scratch_scope()
 def refresh_and_send_lists(
     stored: Records, pages: DataFrame, app_settings: DataFrame, out_dir: str, options: RunOptions
 ) -> Run:
     """The morning job: merge the fetched pages into the stored tables, then mail from the result."""
     spark = pages.sparkSession
-    finished = already_done(spark, out_dir, CANDIDATE_LISTS, options)
+    finished = _already_sent(spark, out_dir, options)
     if finished:
         return finished
     merged = read_records(spark, refresh_tables(stored, pages, f"{out_dir}/dry_runs" if options.dry_run else out_dir))
-    return send_candidate_lists(merged, app_settings, out_dir, options)
+    return prepare_candidate_lists(merged, app_settings, out_dir, options, stored.facilities).finish()
+
+
+@scratch_scope()
+def write_store_requests(records: Records, out_dir: str, options: RunOptions) -> str:
+    """Write, once per run, the flag updates and log entries for the record store, and return their folder.
+
+    They follow the finished run in `out_dir` if there is one, and otherwise what a run on `records`
+    would do. Nothing is sent.
+    """
+    if options.dry_run:
+        raise ValueError("a dry run changes nothing in the record store")
+    spark = records.facilities.sparkSession
+    editions = editions_in(spark, out_dir, "store_requests")
+    if options.run_id not in editions.published():
+        if run := already_done(spark, out_dir, CANDIDATE_LISTS, options):
+            plan, tracked = run.outcomes(), run.table("tracking")
+        else:
+            _, plan, matches = _plan_run(records, out_dir, options)
+            tracked = mailing.tracking_rows(plan, matches, options)
+        with editions.writing(options.run_id) as folder:
+            mailing.store_requests(plan, tracked).write.parquet(folder)
+    return editions.published()[options.run_id]
 
 
 @scratch_scope()
@@ -97,7 +134,7 @@ def catch_up(
 
 
 @scratch_scope()
-def generate_candidate_sheets(records: Records, out_dir: str, rows_per_file: int = RunOptions.rows_per_file) -> str:
+def generate_candidate_sheets(records: Records, out_dir: str, layout: Layout = DEFAULT_LAYOUT) -> str:
     """Write the report of every facility with matches, whatever its contact details; send and record nothing.
 
     Returns the new version's folder, which holds `reports` and the `match_counts` of all facilities in need.
@@ -106,47 +143,76 @@ def generate_candidate_sheets(records: Records, out_dir: str, rows_per_file: int
     with editions_in(spark, out_dir, "candidate_sheets").writing() as folder:
         counted, matches = _find_lists(records)
         counts = counted.select("facility_id", "facility_name", "match_count")
-        rows = reports.report_rows(matches.join(counts, "facility_id"), candidate_supply(records.candidates))
+        rows = reports.report_rows(matches, records.candidates, layout)
         writes = [
-            partial(write_reports, rows, f"{folder}/reports", rows_per_file),
+            partial(write_reports, rows, matches.select("facility_id").distinct(), layout, f"{folder}/reports"),
             partial(counts.write.parquet, f"{folder}/match_counts"),
         ]
         run_together(spark, writes)
     return folder
 
 
-def with_earlier_runs(records: Records, out_dir: str, before: str | None = None) -> Records:
-    """Lay the history and flags of finished runs over the tables; only of those before a run id, if given."""
-    spark = records.tracking.sparkSession
-    return records._replace(
-        facilities=apply_flag_updates(records.facilities, recorded(spark, out_dir, "flag_updates", before)),
-        tracking=records.tracking.unionByName(recorded(spark, out_dir, "tracking", before), allowMissingColumns=True),
-    )
+def recorded_mailings(spark: SparkSession, out_dir: str, before: str | None = None) -> DataFrame:
+    """The rows that finished runs added to the mailing log; only those before a run id, if given."""
+    folders = [f"{run.folder}/tracking" for run in _earlier_runs(spark, out_dir, before).values()]
+    return read_folders(spark, SCHEMAS["tracking"], folders)
+
 
+def current_flags(
+    facilities: DataFrame, out_dir: str, options: RunOptions | None = None, unrefreshed: DataFrame | None = None
+) -> DataFrame:
+    """The suppression flags that the run of `options` starts from; by default, a run after all that has happened."""
+    spark = facilities.sparkSession
+    patches = published_patches(spark, out_dir)
+    if options:
+        patches = patches.where(F.col("updated_at") < options.run_at)
+    earlier = _earlier_runs(spark, out_dir, options and options.run_id)
+    if earlier:
+        run_id, run = earlier.popitem()
+        return flags.after_edits(run.table("flags"), facilities, patches, since=datetime.fromisoformat(run_id))
+    as_stored = flags.as_stored(facilities.limit(0) if unrefreshed is None else unrefreshed)
+    return flags.after_edits(as_stored, facilities, patches)
 
-def recorded(spark: SparkSession, out_dir: str, table: str, before: str | None = None) -> DataFrame:
-    """The rows that finished runs added to 'tracking' or 'flag_updates'; only those before a run id, if given."""
+
+def _earlier_runs(spark: SparkSession, out_dir: str, before: str | None) -> dict[str, Run]:
     runs = finished_runs(spark, out_dir, CANDIDATE_LISTS)
-    folders = [f"{run.folder}/{table}" for run_id, run in runs.items() if before is None or run_id < before]
-    return read_folders(spark, SCHEMAS[table], folders)
+    return {run_id: run for run_id, run in runs.items() if before is None or run_id < before}
+
+
+def _already_sent(spark: SparkSession, out_dir: str, options: RunOptions) -> Run | None:
+    run = already_done(spark, out_dir, CANDIDATE_LISTS, options)
+    if run and not run.has("outbox"):
+        raise RunConflict(f"run {options.run_id} was recorded without messages; give the mailing another run time")
+    return run
 
 
-def _plan_run(records: Records, out_dir: str, options: RunOptions) -> tuple[Attempt, DataFrame, DataFrame]:
+def _plan_run(
+    records: Records, out_dir: str, options: RunOptions, unrefreshed: DataFrame | None = None
+) -> tuple[Attempt, DataFrame, DataFrame]:
     """An attempt with the run's outcomes and new state pending, and the plan and matches behind them."""
-    attempt = start_attempt(records.tracking.sparkSession, out_dir, CANDIDATE_LISTS, options)
-    counted, matches = _find_lists(with_earlier_runs(records, out_dir, options.run_id))
-    plan = mailing.plan_candidate_lists(counted)
+    spark = records.tracking.sparkSession
+    attempt = start_attempt(spark, out_dir, CANDIDATE_LISTS, options)
+    log = records.tracking.unionByName(recorded_mailings(spark, out_dir, options.run_id), allowMissingColumns=True)
+    (counted, matches), carried = run_together(
+        spark,
+        [
+            partial(_find_lists, records._replace(tracking=log)),
+            partial(current_flags, records.facilities, out_dir, options, unrefreshed),
+        ],
+    )
+    edited = carried.selectExpr("facility_id", "staff_edit", "flag AS flag_before")
+    plan = materialize(mailing.plan_candidate_lists(counted.drop("flag_before").join(edited, "facility_id")))
     attempt.pending["outcomes"] = partial(write_outcomes, plan)
     if not options.dry_run:
         attempt.pending["tracking"] = mailing.tracking_rows(plan, matches, options).write.parquet
-        attempt.pending["flag_updates"] = mailing.flag_changes(plan, options).write.parquet
+        attempt.pending["flags"] = flags.after_run(carried, plan).write.parquet
     return attempt, plan, matches
 
 
 def _find_lists(records: Records) -> tuple[DataFrame, DataFrame]:
     """The facilities in need with `match_count` and `new_count`, and their matches as marked pairs of ids."""
-    demand = open_demand(records.facilities, records.needs)
-    pairs = matching.matches(demand, candidate_supply(records.candidates), records.candidate_tags)
-    matches = materialize(matching.mark_previously_sent(pairs.select(*matching.PAIR), sent_pairs(records.tracking)))
+    demand, supply = open_demand(records.facilities, records.needs), candidate_supply(records.candidates)
+    pairs = matching.labelled_matches(demand, supply, records.candidate_tags, records.tracking)
+    matches = materialize(pairs.select(*matching.PAIR, "previously_sent"))
     ones = matches.selectExpr("facility_id", "1 AS match_count", "int(previously_sent = 'No') AS new_count")
-    return materialize(matching.with_totals(demand, ones)), matches
+    return matching.with_totals(demand, ones), matches

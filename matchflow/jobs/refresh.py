@@ -1,39 +1,50 @@
-"""Loading fetched pages. Each job publishes a new version and returns its folder."""
+"""Loading and mending the stored tables. Each job publishes a new version and returns its folder."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.plans.documents import DOCUMENT_KEY, current_documents, to_snapshot, typed_table
-from matchflow.plans.refresh import apply_flag_updates, merge_records
+from matchflow.analytics.clusters import superseded_signups
+from matchflow.plans.documents import DOCUMENT_KEY, SNAPSHOT_SCHEMA, current_documents, to_snapshot, typed_table
+from matchflow.plans.refresh import apply_flag_updates, merge_records, repoint
 from matchflow.scratch import materialize, scratch_scope
 from matchflow.session import run_together
 from matchflow.sinks.editions import Editions, editions_in
 from matchflow.sources.pages import parse_pages, quarantined
-from matchflow.sources.tables import RECORD_TABLES, Records, read_records, table_path
+from matchflow.sources.tables import RECORD_TABLES, SCHEMAS, Records, read_folders, read_records, table_path
 
 QUARANTINE = "quarantine"
 FETCHED_IDS = "fetched_ids"
+REMOVED_SIGNUPS = "removed_signups"
+
+_SNAPSHOT = "snapshot"
+_PATCHED = "patched_facilities"
 
 
 @scratch_scope()
 def generate_database(pages: DataFrame, out_dir: str) -> str:
     """Build a snapshot from the pages alone: five tables of `id` and JSON `fields`, and a quarantine."""
-    editions = editions_in(pages.sparkSession, out_dir, "database")
-    parsed = materialize(parse_pages(pages))
-    snapshot = materialize(to_snapshot(current_documents(parsed)))
-    tables = {name: snapshot.where(F.col("source_table") == name).drop("source_table") for name in RECORD_TABLES}
-    return _publish(editions, {**tables, QUARANTINE: quarantined(parsed)})
+    with editions_in(pages.sparkSession, out_dir, "database").writing() as folder:
+        parsed = materialize(parse_pages(pages))
+        by_table = to_snapshot(current_documents(parsed)).write.partitionBy("source_table")
+        writes = [
+            partial(by_table.parquet, table_path(folder, _SNAPSHOT)),
+            partial(quarantined(parsed).write.parquet, table_path(folder, QUARANTINE)),
+        ]
+        run_together(pages.sparkSession, writes)
+    return folder
 
 
-def read_database(spark: SparkSession, folder: str) -> DataFrame:
-    """The five tables of one version of `generate_database` as one, told apart by `source_table`."""
-    tables = [read_output(spark, folder, name).withColumn("source_table", F.lit(name)) for name in RECORD_TABLES]
-    return reduce(DataFrame.union, tables)
+def read_database(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """One table of a version of `generate_database` by its name, or all five, told apart by `source_table`."""
+    if table not in (None, *RECORD_TABLES):
+        raise ValueError(f"there is no table {table!r}")
+    snapshot = spark.read.schema(SNAPSHOT_SCHEMA).parquet(table_path(folder, _SNAPSHOT))
+    return snapshot.where(F.col("source_table") == table).drop("source_table") if table else snapshot
 
 
 @scratch_scope()
@@ -64,9 +75,36 @@ def quarantine_pages(pages: DataFrame, out_dir: str) -> str:
 
 
 def patch_facilities(facilities: DataFrame, flag_updates: DataFrame, out_dir: str) -> str:
-    """Write the facilities with the pending suppression-flag updates applied."""
-    editions = editions_in(facilities.sparkSession, out_dir, "patched_facilities")
-    return _publish(editions, {"facilities": apply_flag_updates(facilities, flag_updates)})
+    """Write the facilities with the pending suppression-flag updates applied.
+
+    The updates are kept beside them, and take effect in the next candidate mailing in `out_dir`.
+    """
+    editions = editions_in(facilities.sparkSession, out_dir, _PATCHED)
+    patched = apply_flag_updates(facilities, flag_updates)
+    return _publish(editions, {"facilities": patched, "flag_updates": flag_updates})
+
+
+def published_patches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All flag updates that `patch_facilities` has been given in `out_dir`."""
+    folders = editions_in(spark, out_dir, _PATCHED).published().values()
+    return read_folders(spark, SCHEMAS["flag_updates"], [table_path(folder, "flag_updates") for folder in folders])
+
+
+@scratch_scope()
+def merge_duplicate_signups(tables: Mapping[str, DataFrame], out_dir: str) -> str:
+    """Keep each person's newest sign-up, and point tags and mailing history at it.
+
+    `tables` has 'candidates', 'candidate_tags' and 'tracking'; any others are carried into the new
+    version as they are. Beside them goes the `survivor_id` of each `candidate_id` that was removed.
+    """
+    candidates = tables["candidates"]
+    editions = editions_in(candidates.sparkSession, out_dir, "tables")
+    removed = materialize(superseded_signups(candidates))
+    merged = {
+        "candidates": candidates.join(removed.selectExpr("candidate_id AS id"), "id", "left_anti"),
+        **{name: repoint(tables[name], "candidates", removed) for name in ("candidate_tags", "tracking")},
+    }
+    return _publish(editions, {**tables, **merged, REMOVED_SIGNUPS: removed})
 
 
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:

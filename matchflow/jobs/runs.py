@@ -4,9 +4,9 @@
         outcomes/       one row per facility, with skipped and rejected ones in folders of their own
         outbox/         the messages, for a mail sender to deliver
         reports/        one CSV file per facility with candidates
-        manifest/       the name, key and expiry of each report
+        manifest/       the name, key, link, expiry and file of each report
         tracking/       the run's rows of the mailing log
-        flag_updates/   the suppression flags that it changed
+        flags/          every facility's suppression flag, for the next run to go on from
 
 Dry runs are numbered versions under `<out_dir>/dry_runs/<job>`, where real runs never look.
 """
@@ -20,12 +20,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow import files
+from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.options import RunOptions
 from matchflow.session import run_together
 from matchflow.sinks.editions import Editions, editions_in
 from matchflow.sinks.report_files import read_reports
 
-# The columns of `outcomes`. Reminders leave the last four null.
+# The columns of `outcomes`. Reminders leave those from `match_count` on null.
 OUTCOME_COLUMNS = {
     "status": "string",
     "facility_id": "string",
@@ -36,6 +38,8 @@ OUTCOME_COLUMNS = {
     "match_count": "bigint",
     "new_count": "bigint",
     "tracked_email": "string",
+    "staff_edit": "string",
+    "flag_before": "boolean",
     "flag_after": "boolean",
 }
 
@@ -48,16 +52,20 @@ class Run:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """The run's 'outbox', 'manifest', 'tracking' or 'flag_updates'."""
+        """The run's 'outbox', 'manifest', 'tracking' or 'flags'."""
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether the run wrote an output. Dry runs and runs that were only recorded lack some."""
+        return name in files.list_names(self.spark, self.folder)
+
     def outcomes(self) -> DataFrame:
         """What happened to each facility."""
         return read_outcomes(self.spark, f"{self.folder}/outcomes")
 
-    def reports(self) -> DataFrame:
-        """The rows of all report files."""
-        return read_reports(self.spark, f"{self.folder}/reports")
+    def reports(self, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+        """The rows of all report files, given the layout that they were written in."""
+        return read_reports(self.spark, f"{self.folder}/reports", layout)
 
 
 @dataclass

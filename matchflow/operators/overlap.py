@@ -118,10 +118,11 @@ class OverlapJoin:
         return self._first_of(self._meetings(left.where(self._left_is_short()), right.where(self._right_is_short())))
 
     def _long_pairs(self, left: DataFrame, right: DataFrame) -> list[DataFrame]:
-        """The pairs that have a long list on either side, in up to two parts."""
+        """The pairs that have a long list on either side, in two parts; none if there is no such list."""
         long_left, long_right = left.where(~self._left_is_short()), right.where(~self._right_is_short())
-        parts = [] if long_left.isEmpty() else [(long_left, right)]
-        parts += [] if long_right.isEmpty() else [(left.where(self._left_is_short()), long_right)]
+        if long_left.select(F.lit(0)).union(long_right.select(F.lit(0))).isEmpty():
+            return []
+        parts = [(long_left, right), (left.where(self._left_is_short()), long_right)]
         in_order = Window.partitionBy(self.left_id, self.right_id).orderBy(*[overlap.place for overlap in self.on])
         return [self._first_of(self._meetings(*sides), F.row_number().over(in_order) == 1) for sides in parts]
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import pieces
-from matchflow.scratch import materialize
 from matchflow.session import shuffle_partitions
 
 TILE_SIDE = 500
@@ -28,29 +28,30 @@ def tiled_join(
     Adaptive execution judges skew by input bytes and so misses a key that is small on both sides
     but multiplies. A left row goes to one row of its key's grid, chosen by `left_identity`, and a
     right row to one column, so every pair meets in exactly one tile. The grids of the
-    `MAX_TILED_KEYS` most crowded keys are broadcast; all other keys join as a single tile.
+    `MAX_TILED_KEYS` most crowded keys are broadcast; any other key makes at most
+    1 / `MAX_TILED_KEYS` of the pairs and joins as a single tile.
     """
     width = shuffle_partitions(left.sparkSession)
     key_hash = F.xxhash64(*keys).alias("_key")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
-    crowded = (
+    most_crowded = (
         sides.groupBy("_key")
         .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
         .withColumn("pairs", F.col("lefts").cast("double") * F.col("rights"))
         .where(F.col("pairs") > tile_side**2)
-    )
-    if crowded.isEmpty():
-        return left.join(right, list(keys))
-
-    grids = materialize(
-        crowded.orderBy(F.desc("pairs"))
+        .orderBy(F.desc("pairs"))
         .limit(MAX_TILED_KEYS)
         .select(
             "_key",
             F.least(F.ceil(F.col("lefts") / tile_side), F.lit(width)).alias("_rows"),
             F.least(F.ceil(F.col("rights") / tile_side), F.lit(width)).alias("_columns"),
         )
+        .collect()
     )
+    if not most_crowded:
+        return left.join(right, list(keys))
+
+    grids = left.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in most_crowded]))
     tile = [*keys, "_row", "_column"]
 
     def place(side: DataFrame, identity: Sequence[str], own: str, other: str) -> DataFrame:
@@ -68,14 +69,16 @@ def tiled_join(
     return joined.drop("_row", "_column")
 
 
-def unnest_both(rows: DataFrame, first: str, second: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Replace two list columns by every combination of their elements.
-
-    Long lists are cut into pieces and shuffled first, so one huge row is unnested by many tasks.
-    """
-    tiles = (
+def cut_into_tiles(rows: DataFrame, first: str, second: str, tile_side: int = TILE_SIDE) -> DataFrame:
+    """One row per combination of a piece of the list `first` and a piece of `second`, spread over tasks."""
+    return (
         rows.withColumn(first, F.explode(pieces(F.col(first), tile_side)))
         .withColumn(second, F.explode(pieces(F.col(second), tile_side)))
         .repartition(shuffle_partitions(rows.sparkSession))
     )
+
+
+def unnest_both(rows: DataFrame, first: str, second: str, tile_side: int = TILE_SIDE) -> DataFrame:
+    """Replace two list columns by every combination of their elements. Many tasks unnest one huge row."""
+    tiles = cut_into_tiles(rows, first, second, tile_side)
     return tiles.withColumn(first, F.explode(first)).withColumn(second, F.explode(second))

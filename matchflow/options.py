@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchflow.functions.times import local_date
+from matchflow.layouts import DEFAULT_LAYOUT, Layout
 
 DEFAULT_ZONE = "US/Central"
 
@@ -28,22 +29,22 @@ class RunOptions:
         zone: The zone whose calendar dates appear in messages and file names.
         dry_run: Write reports and outcomes, but no message, tracking row or flag.
         key_prefix: The first part of each report's storage key.
-        download_base: The URL under which those keys are served. Without it, messages name the stored report.
+        download_base: The URL under which those keys are served.
         link_lifetime: How long a report's download link should stay valid.
         redirect_to: An address that receives every message in place of the facilities.
         reply_to: The reply address, if it is not the sender's.
-        rows_per_file: Where a report continues in a further file; about what a spreadsheet can open.
+        layout: The reports' columns.
     """
 
     run_at: datetime
     zone: str = DEFAULT_ZONE
     dry_run: bool = False
     key_prefix: str = "out"
-    download_base: str | None = None
+    download_base: str = "/reports"
     link_lifetime: timedelta = timedelta(hours=12)
     redirect_to: str | None = None
     reply_to: str | None = None
-    rows_per_file: int = 1_000_000
+    layout: Layout = DEFAULT_LAYOUT
 
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,12 @@ def latest_requests(needs: DataFrame) -> DataFrame:
 
 
 def facility_demand(facilities: DataFrame, needs: DataFrame) -> DataFrame:
-    """One row per facility that has ever made a request, with the criteria of its latest one.
+    """One row per facility that has ever made a request, with the criteria of its latest one."""
+    return demand_under(facilities, latest_requests(needs))
+
+
+def demand_under(facilities: DataFrame, in_force: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The criteria of each of these rows of `requests` whose facility exists, followed by its columns in `keep`.
 
     `regions` and `practices` are match keys. `slots` has the three practice keys in their places.
     A request without a first practice area asks for no practice at all.
@@ -47,7 +54,7 @@ def facility_demand(facilities: DataFrame, needs: DataFrame) -> DataFrame:
     slots = F.when(F.isnotnull(PRACTICE_AREAS[0]), F.array(*map(match_key, PRACTICE_AREAS)))
     return (
         facilities.withColumnRenamed("id", "facility_id")
-        .join(latest_requests(needs), "facility_id")
+        .join(in_force, "facility_id")
         .select(
             "facility_id",
             "facility_name",
@@ -61,6 +68,7 @@ def facility_demand(facilities: DataFrame, needs: DataFrame) -> DataFrame:
             members(slots).alias("practices"),
             slots.alias("slots"),
             F.expr("facility_type <=> array('Nursing Home')").alias("nursing_home_only"),
+            *keep,
         )
     )
 

@@ -18,6 +18,7 @@ from matchflow.sources.pages import ARRIVAL_ORDER, valid_records
 from matchflow.sources.tables import FLAG, INTEGER, LIST, RECORD_TABLES, SCHEMAS, TEXT
 
 DOCUMENT_KEY = ["source_table", "id"]
+SNAPSHOT_SCHEMA = "source_table string, id string, fields string, created_at timestamp, page_no bigint, record_pos int"
 
 _READERS = {
     TEXT: json_values.as_text,

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import members
+from matchflow.operators.lookup import lookup
+from matchflow.operators.pairs import cut_into_tiles
 
 LIST_MAILING = "Candidate List"
 MAILING_ORDER = ["created_at", "tracking_id"]
 
+_FEW_FACILITIES = 8
+
 
 def list_mailings(tracking: DataFrame) -> DataFrame:
     """The rows that the candidate mailing logged, as opposed to manual sends and follow-ups."""
@@ -21,14 +25,32 @@ def mailings(tracking: DataFrame) -> DataFrame:
     return tracking.withColumnRenamed("id", "tracking_id").withColumn("facility_id", F.explode(members("facility")))
 
 
-def sendings(tracking: DataFrame) -> DataFrame:
-    """One row per row of `mailings` and non-null element of its candidates, repeats included."""
-    return mailings(tracking).withColumn("candidate_id", F.explode("candidates")).where("candidate_id IS NOT NULL")
+def sendings(tracking: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """One row per row of `mailings` and non-null element of its candidates, repeats included.
+
+    With `of`, only for its distinct values of `facility_id`; the lists of others are never unnested.
+    Rows that list many facilities are cut into tiles first, so that no task multiplies two long lists.
+    """
+    is_wide = F.size("facility") > _FEW_FACILITIES
+    wide = tracking.where(is_wide)
+    if tracking.isStreaming or not wide.isEmpty():
+        tiles = cut_into_tiles(wide.withColumn("facility", members("facility")), "facility", "candidates")
+        tracking = tracking.where(~is_wide).union(tiles)
+    mailed = mailings(tracking)
+    if of is not None:
+        wanted = of.select("facility_id", F.lit(True).alias("_wanted"))
+        mailed = lookup(mailed, wanted, ["facility_id"]).where("_wanted").drop("_wanted")
+    return mailed.withColumn("candidate_id", F.explode("candidates")).where("candidate_id IS NOT NULL")
+
+
+def sent_pairs(tracking: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """The distinct pairs of `sendings`: who was listed to whom in any mailing, of any type or age."""
+    return sendings(tracking, of).select("facility_id", "candidate_id").distinct()
 
 
-def sent_pairs(tracking: DataFrame) -> DataFrame:
-    """The distinct facility and candidate pairs that any mailing, of any type or age, lists together."""
-    return sendings(tracking).select("facility_id", "candidate_id").distinct()
+def each_listing_once(tracking: DataFrame) -> DataFrame:
+    """The log without its repeated rows, and without repeats in their lists of candidates."""
+    return tracking.dropDuplicates(["id"]).withColumn("candidates", members("candidates"))
 
 
 def as_log(pairs: DataFrame) -> DataFrame:
@@ -44,7 +66,7 @@ def of_known_facilities(rows: DataFrame, facilities: DataFrame) -> DataFrame:
 def send_history(facilities: DataFrame, tracking: DataFrame) -> DataFrame:
     """How often and when each existing facility was sent each candidate."""
     pairs = (
-        sendings(tracking.dropDuplicates(["id"]).withColumn("candidates", members("candidates")))
+        sendings(each_listing_once(tracking))
         .groupBy("facility_id", "candidate_id")
         .agg(
             F.count("*").alias("times_sent"),

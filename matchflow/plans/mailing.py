@@ -57,27 +57,19 @@ def plan_needs_requests(facilities: DataFrame) -> DataFrame:
 
 
 def mailed_matches(plan: DataFrame, matches: DataFrame) -> DataFrame:
-    """The matches of the facilities that are sent a list, with their `match_count`."""
-    return matches.join(plan.where("action = 'candidate_list'").select("facility_id", "match_count"), "facility_id")
+    """The matches of the facilities that are sent a list."""
+    return matches.join(plan.where("action = 'candidate_list'"), "facility_id", "left_semi")
 
 
 def tracking_rows(plan: DataFrame, matches: DataFrame, options: RunOptions) -> DataFrame:
-    """The run's rows for the mailing log: one per handled facility, with the candidates it was given.
-
-    A list too long for one report file is logged in as many rows, so that no row is unbounded.
-    """
-    parts = F.ceil(F.col("match_count") / options.rows_per_file)
-    lists = (
-        mailed_matches(plan, matches)
-        .groupBy("facility_id", F.pmod(F.xxhash64("candidate_id"), parts).alias("part"))
-        .agg(F.sort_array(F.collect_list("candidate_id")).alias("candidates"))
-    )
+    """The run's rows for the mailing log: one per handled facility, with all the candidates it was given."""
+    lists = matches.groupBy("facility_id").agg(F.sort_array(F.collect_list("candidate_id")).alias("candidates"))
     candidates = F.coalesce("candidates", F.array())
     return (
         plan.where("status = 'handled'")
-        .join(lists, "facility_id", "left")
+        .join(lists.hint("merge"), "facility_id", "left")
         .select(
-            F.concat_ws("-", F.lit(f"run-{options.run_id}"), F.zeroifnull("part"), "facility_id").alias("id"),
+            F.concat(F.lit(f"run-{options.run_id}-"), "facility_id").alias("id"),
             F.array("facility_id").alias("facility"),
             F.lit(LIST_MAILING).alias("mailing_type"),
             F.col("tracked_email").alias("email_address"),
@@ -88,12 +80,37 @@ def tracking_rows(plan: DataFrame, matches: DataFrame, options: RunOptions) -> D
     )
 
 
-def flag_changes(plan: DataFrame, options: RunOptions) -> DataFrame:
-    """The suppression flags that the run changes, in the shape of the `flag_updates` table."""
-    run_at = F.lit(options.run_at)
-    return plan.where("NOT (flag_after <=> flag_before)").select(
-        F.unix_micros(run_at).alias("seq"),
+def store_requests(plan: DataFrame, tracked: DataFrame) -> DataFrame:
+    """What the record store must be told of a run, from its plan and its `tracking_rows`, in order per facility.
+
+    A list clears the flag and is then logged. A notice is logged and then sets the flag. A silent run is only logged.
+    """
+    has_list = F.col("action") == "candidate_list"
+    # The fields under the names that they have in the store.
+    flag = F.struct((~has_list).alias("Suppress No Candidates Email"))
+    entry = F.struct(
+        F.col("facility").alias("Facility"),
+        F.col("mailing_type").alias("Mailing Type"),
+        F.col("email_address").alias("Email Address"),
+        F.col("candidates").alias("Candidates"),
+        F.col("candidate_count").alias("Count"),
+    )
+    updates = plan.where("action IN ('candidate_list', 'no_candidates')").select(
         "facility_id",
-        F.col("flag_after").alias("suppress"),
-        run_at.alias("updated_at"),
+        F.when(has_list, 1).otherwise(2).alias("request_no"),
+        F.lit("update").alias("operation"),
+        F.lit("facilities").alias("target_table"),
+        F.col("facility_id").alias("record_id"),
+        (~has_list).alias("flag_value"),
+        F.lit(None).cast("long").alias("candidate_count"),
+        F.to_json(flag).alias("fields_json"),
+    )
+    inserts = tracked.select(
+        F.get("facility", 0).alias("facility_id"),
+        F.when(F.col("candidate_count") > 0, 2).otherwise(1).alias("request_no"),
+        F.lit("insert").alias("operation"),
+        F.lit("tracking").alias("target_table"),
+        "candidate_count",
+        F.to_json(entry).alias("fields_json"),
     )
+    return updates.unionByName(inserts, allowMissingColumns=True)

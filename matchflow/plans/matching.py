@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import members
 from matchflow.operators.overlap import Overlap, OverlapJoin
 from matchflow.operators.pairs import unnest_both
+from matchflow.plans import history
 from matchflow.scratch import materialize
 from matchflow.session import run_together
 
@@ -62,10 +63,8 @@ def rule_match_summaries(demand: DataFrame, supply: DataFrame, measures: Sequenc
 
 
 def _unnest_tags(tags: DataFrame) -> DataFrame:
-    lists = tags.select(
-        "id", members("authorized_facilities").alias("facility_id"), members("candidates").alias("candidate_id")
-    )
-    return unnest_both(lists, *PAIR)
+    lists = {"facility_id": members("authorized_facilities"), "candidate_id": members("candidates")}
+    return unnest_both(tags.withColumns(lists), *PAIR)
 
 
 def tag_grants(tags: DataFrame) -> DataFrame:
@@ -73,6 +72,11 @@ def tag_grants(tags: DataFrame) -> DataFrame:
     return _unnest_tags(tags).groupBy(*PAIR).agg(F.count("*").alias("tag_count"), F.min("id").alias("first_tag_id"))
 
 
+def tagged_since(tags: DataFrame) -> DataFrame:
+    """The pairs of `tag_grants` with `tagged_at`, when the first of their tags was made."""
+    return _unnest_tags(tags).groupBy(*PAIR).agg(F.min("created_at").alias("tagged_at"))
+
+
 def tag_pairs(tags: DataFrame) -> DataFrame:
     """The pairs of `tag_grants`, ready to be joined.
 
@@ -104,9 +108,18 @@ def matches(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def mark_previously_sent(pairs: DataFrame, sent_pairs: DataFrame) -> DataFrame:
-    """Add `previously_sent`, 'Yes' or 'No'. History labels candidates and removes none."""
+    """Add `previously_sent`, 'Yes' or 'No'. History labels candidates and removes none.
+
+    The sent pairs are never broadcast: the planner takes them to be as small as the log rows that list them.
+    """
     marked = sent_pairs.select(*PAIR, F.lit("Yes").alias("previously_sent"))
-    return pairs.join(marked, PAIR, "left").fillna("No", ["previously_sent"])
+    return pairs.join(marked.hint("merge"), PAIR, "left").fillna("No", ["previously_sent"])
+
+
+def labelled_matches(demand: DataFrame, supply: DataFrame, tags: DataFrame, tracking: DataFrame) -> DataFrame:
+    """`matches` with `previously_sent`, from the history of these facilities alone."""
+    steps = [lambda: matches(demand, supply, tags), lambda: history.sent_pairs(tracking, of=demand)]
+    return mark_previously_sent(*run_together(demand.sparkSession, steps))
 
 
 def with_match_counts(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:

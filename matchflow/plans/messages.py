@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.text import count_phrase, fold, form_link
 from matchflow.functions.times import DISPLAY_DATE
 from matchflow.options import RunOptions
+from matchflow.plans.reports import download_url
 
 # The settings that each kind of message is built from.
 _SHARED_SETTINGS = ("send_email_from", "unsubscribe_group_id", "feedback_form_url")
@@ -26,8 +27,8 @@ class Messages:
         self.settings = settings
         self.options = options
 
-    def candidate_lists(self, plan: DataFrame, download_url: Column) -> DataFrame:
-        """Tell each facility with matches how many there are and where its report lies."""
+    def candidate_lists(self, plan: DataFrame) -> DataFrame:
+        """Tell each facility with matches how many there are and where to download them."""
         return self._compose(
             plan.where("action = 'candidate_list'"),
             "candidate_list",
@@ -35,7 +36,7 @@ class Messages:
             fold("contact_email"),
             facility_name=F.col("facility_name"),
             candidate_count_string=count_phrase(F.col("match_count")),
-            download_url=download_url,
+            download_url=download_url(self.options),
         )
 
     def no_candidate_notices(self, plan: DataFrame) -> DataFrame:

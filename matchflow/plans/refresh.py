@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.functions.lists import let
 from matchflow.operators.latest import latest_per_key, patch, upsert
+from matchflow.operators.lookup import lookup
 from matchflow.plans.documents import typed_table
 from matchflow.sources.tables import RECORD_TABLES, Records
 
@@ -51,6 +53,23 @@ def _outcomes(table: str, before: DataFrame, after: DataFrame, fetched_ids: Data
     return touched.union(kept).select(F.lit(table).alias("source_table"), "*")
 
 
+def repoint(rows: DataFrame, links: str, successors: DataFrame) -> DataFrame:
+    """Replace ids in the list `links` by way of `successors`, an old and a new id per row. All else stays as it is."""
+    listed = rows.select("id", F.posexplode(links).alias("place", "old_id"))
+    replaced = lookup(listed, successors.toDF("old_id", "link"), ["old_id"]).dropna(subset=["link"])
+    change = F.struct("place", F.lit(False).alias("is_old"), "link")
+    changes = replaced.groupBy("id").agg(F.collect_set(change).alias("_changes"))
+
+    def entry(link: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), F.lit(True).alias("is_old"), link.alias("link"))
+
+    def first_at_each_place(entries: Column) -> Column:
+        return F.filter(entries, lambda one, at: ~one["place"].eqNullSafe(F.get(entries, at - 1)["place"]))["link"]
+
+    merged = let(F.sort_array(F.concat("_changes", F.transform(links, entry))), first_at_each_place)
+    return rows.join(changes, "id", "left").withColumn(links, F.coalesce(merged, links)).select(*rows.columns)
+
+
 def winning_flag_updates(flag_updates: DataFrame) -> DataFrame:
     """Each facility's update with the greatest `seq`."""
     return latest_per_key(flag_updates.select("facility_id", "seq", "suppress"), ["facility_id"], ["seq"])

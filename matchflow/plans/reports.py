@@ -1,77 +1,63 @@
-"""The candidate report that a facility receives: its layout, column widths and manifest entry."""
+"""The candidate report that a facility receives: its cells, column widths and manifest entry."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from matchflow.functions.text import strip
 from matchflow.functions.times import FILE_DATE, FOLDER_DATE
+from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.options import RunOptions
-from matchflow.plans.matching import rule_match_summaries, tag_matches
-from matchflow.sources.tables import LIST, SCHEMAS
-
-# The report's columns and their header labels, in order.
-REPORT_LAYOUT = {
-    "name": "Name",
-    "previously_sent": "Previously Sent",
-    "phone_number": "Phone Number",
-    "email_address": "Email Address",
-    "high_priority_health_care_practice": "High Priority Practice",
-    "additional_practice_areas": "Additional Practice Areas",
-    "regional_availability": "Regional Availability",
-    "practice_recency": "Practice Recency",
-    "license_status": "License Status",
-    "license_number": "License Number",
-    "out_of_state_license": "Out of State License",
-    "certifications": "Certifications",
-    "ft_v_pt": "Full-time or Part-time?",
-    "workday_availability": "Shift Preference",
-    "available_on_weekdays": "Weekday Availability",
-    "date_available": "Date Available",
-    "notes_about_availability": "Notes about Availability",
-    "covid_comfort": "Comfortable working with CoVid patients?",
-    "critical_care_comfort": "Comfortable working in critical care settings?",
-    "retirement_home_availability": "Willing to work at nursing homes?",
-    "telehealth_availability": "Open to a telehealth role?",
-    "mrc_member": "Is an Medical Reserve Corps Member?",
-    "need_housing": "Would need housing?",
-    "over_18": "Over 18?",
-    "street_address": "Street Address",
-    "city": "City",
-    "zip_code": "Zip Code",
-    "state": "State",
-    "interest_and_ability": "Interest and Ability",
-}
-
-_ANSWERS = [name for name in REPORT_LAYOUT if name != "previously_sent"]
-
-
-def _cell(name: str) -> str:
-    text = f"array_join({name}, ', ')" if SCHEMAS["candidates"][name].dataType == LIST else name
-    return f"coalesce({text}, '')"
-
-
-def report_rows(matches: DataFrame, supply: DataFrame) -> DataFrame:
-    """Attach the candidates' answers, as text cells, to pairs that have `previously_sent`."""
-    cells = supply.selectExpr("candidate_id", *[f"{_cell(name)} AS {name}" for name in _ANSWERS])
-    return matches.join(cells, "candidate_id")
+from matchflow.plans.matching import PAIR, rule_match_summaries, tag_matches
+from matchflow.sources.tables import INSTANT
+
+_SENT = "previously_sent"
+
+
+def cell_names(layout: Layout) -> list[str]:
+    """The columns that hold a report's cells. They are numbered, because fields and labels may repeat."""
+    if not layout:
+        raise ValueError("a layout needs at least one column")
+    return [f"cell_{number}" for number in range(1, len(layout) + 1)]
+
+
+def _cell(field: str, schema: StructType) -> str:
+    if field not in schema.names:
+        return "''"
+    value = "`{}`".format(field.replace("`", "``"))
+    if isinstance(schema[field].dataType, ArrayType):
+        value = f"array_join({value}, ', ')"
+    elif schema[field].dataType == INSTANT:
+        value = f"timestampadd(MICROSECOND, unix_micros({value}), TIMESTAMP_NTZ '1970-01-01')"
+    return f"coalesce(string({value}), '')"
+
+
+def report_rows(matches: DataFrame, candidates: DataFrame, layout: Layout) -> DataFrame:
+    """Add the text cells of `cell_names` to pairs that have `previously_sent`. Times are written in UTC."""
+    fields = dict(zip(cell_names(layout), (field for field, _ in layout)))
+    answers = [f"{_cell(field, candidates.schema)} AS {name}" for name, field in fields.items() if field != _SENT]
+    cells = [f"{_SENT} AS {name}" if field == _SENT else name for name, field in fields.items()]
+    joined = matches.join(candidates.selectExpr("id AS candidate_id", *answers), "candidate_id")
+    return joined.selectExpr(*PAIR, _SENT, *cells)
 
 
 def column_widths(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
-    """For every report and column, the length of its label or of its longest cell."""
-    lengths = supply.selectExpr("*", *[f"length({_cell(name)}) AS length_{name}" for name in _ANSWERS])
-    longest = [F.expr(f"max(length_{name}) AS length_{name}") for name in _ANSWERS]
+    """For every report and column of the default layout, the length of its label or of its longest cell."""
+    answers = [field for field, _ in DEFAULT_LAYOUT if field != _SENT]
+    lengths = supply.selectExpr("*", *[f"length({_cell(name, supply.schema)}) AS length_{name}" for name in answers])
+    longest = [F.expr(f"max(length_{name}) AS length_{name}") for name in answers]
     columns = ", ".join(
         f"{number}, '{name}', greatest({len(label)}, length_{name})"
-        for number, (name, label) in enumerate(REPORT_LAYOUT.items(), start=1)
+        for number, (name, label) in enumerate(DEFAULT_LAYOUT, start=1)
     )
     return (
         rule_match_summaries(demand, lengths, longest)
         .unionByName(tag_matches(demand, lengths, tags), allowMissingColumns=True)
         .groupBy("facility_id")
         .agg(*longest, F.lit(len("Yes")).alias("length_previously_sent"))
-        .selectExpr("facility_id", f"stack({len(REPORT_LAYOUT)}, {columns}) AS (column_no, column_name, width)")
+        .selectExpr("facility_id", f"stack({len(DEFAULT_LAYOUT)}, {columns}) AS (column_no, column_name, width)")
     )
 
 
@@ -87,16 +73,16 @@ def object_key(options: RunOptions) -> Column:
     return F.concat_ws("/", *folder, file_name(options))
 
 
-def download_url(options: RunOptions, location: Column | None = None) -> Column:
-    """The report's key under the run's `download_base`; failing that, its `location` or its bare key."""
-    if not options.download_base:
-        return object_key(options) if location is None else location
-    encoded = F.replace(F.url_encode(object_key(options)), F.lit("+"), F.lit("%20"))
-    return F.concat(F.lit(f"{options.download_base.rstrip('/')}/"), F.replace(encoded, F.lit("%2F"), F.lit("/")))
+def download_url(options: RunOptions) -> Column:
+    """The link to a report: its key under the run's `download_base`, and the run, since a day may have several."""
+    path = F.url_encode(object_key(options))
+    for form_spelling, path_spelling in {"+": "%20", "*": "%2A", "%7E": "~", "%2F": "/"}.items():
+        path = F.replace(path, F.lit(form_spelling), F.lit(path_spelling))
+    return F.concat(F.lit(f"{options.download_base.rstrip('/')}/"), path, F.lit(f"?run={options.run_id}"))
 
 
 def manifest(plan: DataFrame, options: RunOptions) -> DataFrame:
-    """The name, storage key and link expiry under which each mailed report is to be offered."""
+    """The name, storage key, link and expiry under which each mailed report is to be offered."""
     return plan.where("action = 'candidate_list'").select(
         "facility_id",
         file_name(options).alias("file_name"),
@@ -104,4 +90,5 @@ def manifest(plan: DataFrame, options: RunOptions) -> DataFrame:
         F.lit("text/csv").alias("content_type"),
         F.col("match_count").alias("row_count"),
         F.lit(options.links_expire_at).alias("expires_at"),
+        download_url(options).alias("download_url"),
     )

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from matchflow.functions.lists import match_keys
 
+# The columns of a candidate's supply that the matching rules read.
+OFFER_COLUMNS = ["offered_regions", "offered_practices", "nursing_home_ok", "available", "hired", "unavailable"]
+
 
 def is_available() -> Column:
     """Staff mark candidates by filling `hired` or `unavailable`, so any text counts, even 'false'."""

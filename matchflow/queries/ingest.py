@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.analytics import source_profile
+from matchflow.analytics.clusters import survivor_report
 from matchflow.jobs import refresh, sheets
 from matchflow.plans import documents
 from matchflow.plans.refresh import SUPPRESSION_FLAG, merge_outcomes, winning_flag_updates
 from matchflow.plans.supply import is_available
 from matchflow.scratch import scratch_folder
-from matchflow.sources.pages import parse_pages, valid_records
+from matchflow.sources.pages import distinct_pages, parse_pages, valid_records
 from matchflow.sources.settings import resolve_settings
 from matchflow.sources.tables import read_records, read_table, read_tables
 
@@ -21,7 +22,7 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_records(parse_pages(_pages(spark, data_dir)))
+    return valid_records(parse_pages(distinct_pages(_pages(spark, data_dir))))
 
 
 def scan_record_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +100,15 @@ def suppression_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_duplicate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one record per person, repoint tags and history to it, and show what then refers to each survivor."""
+    names = ("candidates", "candidate_tags", "tracking")
+    stored = {name: read_table(spark, data_dir, name) for name in names}
+    folder = refresh.merge_duplicate_signups(stored, scratch_folder(spark))
+    removed = refresh.read_output(spark, folder, refresh.REMOVED_SIGNUPS)
+    return survivor_report(*read_tables(spark, folder, *names), removed)
+
+
 def settings_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per setting, with a null for each one that the mailings need and lack."""
     return resolve_settings(read_table(spark, data_dir, "app_settings"))

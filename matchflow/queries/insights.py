@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.analytics import audits, clusters, mailing_log, timeline
+from matchflow.analytics import audits, clusters, mailing_log, replay, timeline
 from matchflow.plans import history
 from matchflow.sources.tables import read_records, read_table, read_tables
 
@@ -65,6 +65,11 @@ def need_in_force_at_mailing(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.need_in_force_at_mailing(*read_tables(spark, data_dir, "needs", "tracking"))
 
 
+def replay_logged_mailings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute every logged list from the records of its time, and count and explain the differences."""
+    return replay.replay_mailings(read_records(spark, data_dir))
+
+
 def stale_open_needs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facilities that went on receiving candidates on a request more than a week old."""
     return timeline.stale_open_needs(*read_tables(spark, data_dir, "facilities", "needs", "tracking"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,25 +11,36 @@ from pyspark.sql import functions as F
 
 from matchflow.analytics.coverage import facilities_without_matches
 from matchflow.jobs import candidate_lists, needs_requests
+from matchflow.jobs.links import resolve_links
+from matchflow.jobs.refresh import patch_facilities
 from matchflow.jobs.runs import Run, read_outcomes, write_outcomes
+from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.options import RunOptions
 from matchflow.plans import mailing, matching, messages, reports
 from matchflow.plans.history import mailings
 from matchflow.plans.mailing import CANDIDATE_LISTS, NEEDS_REQUESTS
 from matchflow.plans.messages import Messages
-from matchflow.plans.refresh import SUPPRESSION_FLAG
 from matchflow.queries.inputs import read_market_and_tags
 from matchflow.scratch import materialize, scratch_folder
-from matchflow.sinks.report_files import read_numbered_reports
+from matchflow.sinks.report_files import read_report_lines, read_reports
 from matchflow.sources.settings import REQUIRED_KEYS, load_settings
-from matchflow.sources.tables import Records, read_records, read_table, read_tables
+from matchflow.sources.tables import SCHEMAS, Records, read_folders, read_records, read_table, read_tables
 
 # The run times that these queries use unless they are given others.
 DEFAULT_RUN = RunOptions(datetime(2021, 4, 27, 3, tzinfo=timezone.utc))
 DEFAULT_MORNINGS = tuple(RunOptions(datetime(2021, 4, day, 13, tzinfo=timezone.utc)) for day in (26, 27))
+EDITED_MORNINGS = (RunOptions(datetime(2021, 4, 23, 13, tzinfo=timezone.utc)), *DEFAULT_MORNINGS)
 DEFAULT_WEEK = (date(2021, 4, 19), date(2021, 4, 23))
 
 REHEARSAL_ADDRESS = "qa@matching.example"
+BRIEF_LAYOUT = (
+    ("zip_code", "Zip No."),
+    ("name", "Name, in full"),
+    ("previously_sent", 'Seen "before"?'),
+    ("certifications", "Formación"),
+    ("languages_spoken", "Languages"),
+    ("hired", "Hired"),
+)
 
 _RUN_SUMMARY = ["facility_id", "action", "match_count", "new_count", "tracked_email", "flag_after"]
 _ENVELOPE = ["to_email", "from_email", "template_id", "group_id"]
@@ -62,7 +73,32 @@ def send_needs_requests(spark: SparkSession, data_dir: str, options: RunOptions
 def generate_candidate_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every facility's report without sending or recording anything, and show their rows."""
     folder = candidate_lists.generate_candidate_sheets(read_records(spark, data_dir), scratch_folder(spark))
-    return read_numbered_reports(spark, f"{folder}/reports")
+    return read_reports(spark, f"{folder}/reports").drop("file")
+
+
+def custom_layout_reports(spark: SparkSession, data_dir: str, layout: Layout = BRIEF_LAYOUT) -> DataFrame:
+    """Write every facility's report in a layout of the caller's choice, and show their lines, headers included."""
+    folder = candidate_lists.generate_candidate_sheets(read_records(spark, data_dir), scratch_folder(spark), layout)
+    return read_report_lines(spark, f"{folder}/reports", layout).drop("file")
+
+
+def follow_report_links(
+    spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_RUN, after: timedelta = timedelta(hours=11)
+) -> DataFrame:
+    """Run the candidate mailing, follow each message's link some time later, and measure the file that it leads to."""
+    out_dir = scratch_folder(spark)
+    run = candidate_lists.send_candidate_lists(*_inputs(spark, data_dir), out_dir, options)
+    links = run.table("outbox").where("kind = 'candidate_list'").select("facility_id", *_content("download_url"))
+    files = run.reports().groupBy(F.col("file").alias("file_location"))
+    contents = files.agg(
+        F.count("*").alias("report_rows"),
+        F.count_if(F.col("previously_sent") == "No").alias("new_rows"),
+        F.sum(F.length(F.concat(*dict(DEFAULT_LAYOUT)))).alias("cell_characters"),
+    )
+    resolved = resolve_links(links, out_dir, options.run_at + after).withColumnRenamed("location", "file_location")
+    return resolved.join(contents, "file_location", "left").select(
+        "facility_id", "download_url", "object_key", "file_location", "expires_at", *contents.columns[1:]
+    )
 
 
 def mailing_dry_run(spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_RUN) -> DataFrame:
@@ -77,8 +113,8 @@ def mailing_dry_run(spark: SparkSession, data_dir: str, options: RunOptions = DE
     }
     return (
         _stack("job", planned)
-        .join(_flags(candidate_lists.with_earlier_runs(records, out_dir)), "facility_id")
-        .selectExpr("job", "facility_id", "action AS planned", "report_rows", "next_flag AS flag_after")
+        .join(candidate_lists.current_flags(records.facilities, out_dir), "facility_id")
+        .selectExpr("job", "facility_id", "action AS planned", "report_rows", "flag AS flag_after")
     )
 
 
@@ -91,12 +127,29 @@ def mailing_two_cycles(
     return _stack("run_no", dict(enumerate(map(Run.outcomes, runs), start=1))).select("run_no", *_RUN_SUMMARY)
 
 
+def mailing_with_staff_edits(
+    spark: SparkSession, data_dir: str, mornings: tuple[RunOptions, ...] = EDITED_MORNINGS
+) -> DataFrame:
+    """Patch, refresh and mail on several mornings, and show how staff's edits to the flags bear on each run."""
+    stored, settings = _inputs(spark, data_dir)
+    pages, pending = read_tables(spark, data_dir, "record_pages", "flag_updates")
+    out_dir, outcomes = scratch_folder(spark), {}
+    for options in mornings:
+        issued = F.col("updated_at") < options.run_at
+        patch_facilities(stored.facilities, pending.where(issued), out_dir)
+        fetched = pages.where(F.col("fetched_at") < options.run_at)
+        run = candidate_lists.refresh_and_send_lists(stored, fetched, settings, out_dir, options)
+        outcomes[options.run_at], pending = run.outcomes(), pending.where(~issued)
+    columns = ["run_at", "facility_id", "staff_edit", "flag_before", "action", "match_count", "new_count", "flag_after"]
+    return _stack("run_at", outcomes).select(*columns).fillna(False)
+
+
 def mailing_restart(spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_RUN) -> DataFrame:
     """A recovery drill: abandon a run halfway, start it twice more, and count what readers then see."""
     records, settings = _inputs(spark, data_dir)
     out_dir = scratch_folder(spark)
     abandoned = candidate_lists.prepare_candidate_lists(records, settings, out_dir, options)
-    abandoned.write("outbox", "tracking", "flag_updates")
+    abandoned.write("outbox", "tracking", "flags")
     candidate_lists.send_candidate_lists(records, settings, out_dir, options)
     run = candidate_lists.send_candidate_lists(records, settings, out_dir, options)
 
@@ -104,13 +157,13 @@ def mailing_restart(spark: SparkSession, data_dir: str, options: RunOptions = DE
     seen = [
         report_files.selectExpr("facility_id", "1 AS reports", "new AS new_in_report"),
         _ones(run.table("outbox"), "messages"),
-        _ones(mailings(candidate_lists.recorded(spark, out_dir, "tracking")), "tracking_rows"),
+        _ones(mailings(candidate_lists.recorded_mailings(spark, out_dir)), "tracking_rows"),
     ]
     counts = ["reports", "messages", "tracking_rows", "new_in_report"]
     return (
         reduce(matching.with_totals, seen, run.outcomes())
-        .join(_flags(candidate_lists.with_earlier_runs(records, out_dir)), "facility_id")
-        .selectExpr("facility_id", "action", *counts, "next_flag AS flag_after")
+        .join(candidate_lists.current_flags(records.facilities, out_dir), "facility_id")
+        .selectExpr("facility_id", "action", *counts, "flag AS flag_after")
     )
 
 
@@ -125,7 +178,7 @@ def tracking_append(spark: SparkSession, data_dir: str, options: RunOptions = DE
     """Record a run in the mailing history, and show the rows that it added."""
     out_dir = scratch_folder(spark)
     candidate_lists.record_candidate_lists(read_records(spark, data_dir), out_dir, options)
-    return mailings(candidate_lists.recorded(spark, out_dir, "tracking")).select(
+    return mailings(candidate_lists.recorded_mailings(spark, out_dir)).select(
         "facility_id",
         "mailing_type",
         "email_address",
@@ -136,6 +189,14 @@ def tracking_append(spark: SparkSession, data_dir: str, options: RunOptions = DE
     )
 
 
+def store_write_back(spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_RUN) -> DataFrame:
+    """Write the flag updates and log entries by which the record store learns of a run, and show them."""
+    market = read_tables(spark, data_dir, "facilities", "needs", "candidates", "candidate_tags")
+    # History only labels candidates, and the requests do not hold those labels.
+    records = Records(*market, tracking=read_folders(spark, SCHEMAS["tracking"], []))
+    return spark.read.parquet(candidate_lists.write_store_requests(records, scratch_folder(spark), options))
+
+
 def mailing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next candidate mailing would do for each facility in need, without listing or writing anything."""
     return _plan(spark, data_dir).select("facility_id", "action", "reason", "match_count", "flag_before", "flag_after")
@@ -158,7 +219,7 @@ def report_manifest(spark: SparkSession, data_dir: str, options: RunOptions = DE
     """Write the file name, dated storage key and link expiry of each report that a run mails."""
     folder = f"{scratch_folder(spark)}/manifest"
     reports.manifest(_plan(spark, data_dir), options).write.parquet(folder)
-    return spark.read.parquet(folder)
+    return spark.read.parquet(folder).drop("download_url")
 
 
 def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +228,12 @@ def report_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_list_messages(spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_RUN) -> DataFrame:
-    """The message that tells each facility about its candidates, linking to the report's storage key."""
+    """The message that tells each facility about its candidates and links to its report."""
     composer = _composer(spark, data_dir, messages.CANDIDATE_LIST_SETTINGS, options)
     content = _content(
         "contact_name", "facility_name", "date_text", "feedback_form_url", "candidate_count_string", "download_url"
     )
-    composed = composer.candidate_lists(_plan(spark, data_dir), reports.download_url(options))
+    composed = composer.candidate_lists(_plan(spark, data_dir))
     return composed.select("facility_id", *_ENVELOPE, *content)
 
 
@@ -189,7 +250,7 @@ def outbox_envelopes(spark: SparkSession, data_dir: str, options: RunOptions = D
     composer = _composer(spark, data_dir, REQUIRED_KEYS, options)
     plan = materialize(_plan(spark, data_dir))
     composed = (
-        composer.candidate_lists(plan, reports.download_url(options))
+        composer.candidate_lists(plan)
         .union(composer.no_candidate_notices(plan))
         .union(composer.needs_requests(mailing.plan_needs_requests(read_table(spark, data_dir, "facilities"))))
     )
@@ -226,10 +287,6 @@ def _content(*columns: str) -> list[Column]:
     return [F.col("template_data")[_TEMPLATE_KEYS.get(name, name)].alias(name) for name in columns]
 
 
-def _flags(records: Records) -> DataFrame:
-    return records.facilities.selectExpr("id AS facility_id", f"{SUPPRESSION_FLAG} AS next_flag")
-
-
 def _ones(rows: DataFrame, name: str) -> DataFrame:
     return rows.select("facility_id", F.lit(1).alias(name))
 

@@ -58,8 +58,8 @@ def tagged_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates that each facility in need should receive, marked by whether it had them before."""
-    pairs = matching.matches(*read_market_and_tags(spark, data_dir)).select(*PAIR, "facility_name", "name")
-    return matching.mark_previously_sent(pairs, history.sent_pairs(read_table(spark, data_dir, "tracking")))
+    pairs = matching.labelled_matches(*read_market_and_tags(spark, data_dir), read_table(spark, data_dir, "tracking"))
+    return pairs.select(*PAIR, "facility_name", "name", "previously_sent")
 
 
 def previously_sent_compat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +76,8 @@ def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's top ten: new candidates first, then those whom the fewest facilities compete for."""
-    sent = history.sent_pairs(read_table(spark, data_dir, "tracking"))
-    return shortlists(*read_market_and_tags(spark, data_dir), sent)
+    demand, supply, tags = read_market_and_tags(spark, data_dir)
+    return shortlists(demand, supply, tags, history.sent_pairs(read_table(spark, data_dir, "tracking"), of=demand))
 
 
 def match_changes_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""One ordered CSV report per facility, in `<folder>/facility=<URL-encoded id>/`."""
+"""One ordered CSV report per facility, however long, in `<folder>/facility=<URL-encoded id>/`."""
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchflow.plans.reports import REPORT_LAYOUT
-from matchflow.scratch import materialize
+from matchflow.layouts import DEFAULT_LAYOUT, Layout
+from matchflow.plans.reports import cell_names
 from matchflow.session import shuffle_partitions, using_settings
 from matchflow.sinks.csv_files import csv_writer, read_csv
 
@@ -22,50 +24,62 @@ _MANY_SMALL_FILES = {
 }
 
 
-def report_location(folder: str) -> Column:
-    """Where the report of a row's `facility_id` lies."""
-    # Spark escapes '%' and '*' in partition folders, the only such characters that URL-encoding leaves.
-    escaped = F.expr("replace(replace(url_encode(facility_id), '%', '%25'), '*', '%2A')")
-    return F.concat(F.lit(f"{folder}/facility="), F.when(escaped == "", _EMPTY_PARTITION).otherwise(escaped))
-
+def write_reports(rows: DataFrame, recipients: DataFrame, layout: Layout, folder: str) -> None:
+    """Write `plans.reports.report_rows`, new candidates first. `recipients` has each of their facilities once.
 
-def write_reports(rows: DataFrame, folder: str, rows_per_file: int) -> None:
-    """Write `plans.reports.report_rows` that have a `match_count`, new candidates first.
-
-    A report of up to `rows_per_file` rows is one file. A longer one is shared out among tasks by
-    ranges of its rows and continues through its folder's files in the order of their names.
+    The header is written as a row, which sorts first, so that labels need not be valid column names.
     """
-    overflow = F.when(F.col("match_count") > rows_per_file, F.struct(*_ROW_ORDER))
+    labels = [F.lit(label).alias(name) for name, (_, label) in zip(cell_names(layout), layout)]
     ordered = (
-        rows.withColumn("facility", F.url_encode("facility_id"))
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), "facility", overflow)
+        rows.unionByName(recipients.select("facility_id", *labels), allowMissingColumns=True)
+        .withColumn("facility", F.url_encode("facility_id"))
+        .repartition(shuffle_partitions(rows.sparkSession), "facility")
         .sortWithinPartitions("facility", *_ROW_ORDER)
-        .select("facility", *REPORT_LAYOUT)
-        .withColumnsRenamed(REPORT_LAYOUT)
+        .select("facility", *cell_names(layout))
     )
-    writer = csv_writer(ordered).options(maxRecordsPerFile=rows_per_file, **_MANY_SMALL_FILES)
+    writer = csv_writer(ordered).options(header=False, maxRecordsPerFile=0, **_MANY_SMALL_FILES)
     writer.partitionBy("facility").save(folder)
 
 
-def read_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all reports: `facility_id`, the `file` they are in, and the report's columns."""
+def report_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The `location` of each `facility_id`'s report file. No file is opened."""
+    with _few_listing_tasks(spark):
+        listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    name = F.regexp_extract("path", "/facility=([^/]*)/[^/]*$", 1)
+    named = listing.withColumn("facility", _unescaped(F.nullif(name, F.lit(_EMPTY_PARTITION))))
+    return named.select(_facility_id(), _file().alias("location"))
+
+
+def read_report_lines(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The lines of all reports: `facility_id`, their `file`, `row_no`, which is 0 for the header, and the cells."""
+    with _few_listing_tasks(spark):
+        lines = read_csv(spark, folder, [*cell_names(layout), "facility"], skip_header=False)
+    # A file is read by one task, so the ids rise from line to line.
+    placed = lines.select("*", _facility_id(), _file().alias("file"), F.monotonically_increasing_id().alias("line"))
+    row_no = F.row_number().over(Window.partitionBy("facility_id").orderBy("line")).cast("long") - 1
+    return placed.select("facility_id", "file", row_no.alias("row_no"), *cell_names(layout))
+
+
+def read_reports(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """`read_report_lines` without the headers, and with the cells named for their fields."""
+    lines = read_report_lines(spark, folder, layout).where("row_no > 0")
+    return lines.toDF("facility_id", "file", "row_no", *[field for field, _ in layout])
+
+
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     # Left alone, Spark starts one listing task for every facility.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
-    with using_settings(spark, listing):
-        cells = read_csv(spark, folder, [*REPORT_LAYOUT.values(), "facility"])
-    return cells.toDF(*REPORT_LAYOUT, "facility").select(
-        F.url_decode("facility").alias("facility_id"), F.input_file_name().alias("file"), *REPORT_LAYOUT
-    )
+    width = shuffle_partitions(spark)
+    return using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": width})
 
 
-def read_numbered_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all reports with `row_no`, their place in the report as it was written."""
-    # A file is read by one task, so the ids within it are consecutive.
-    rows = materialize(read_reports(spark, folder).withColumn("line", F.monotonically_increasing_id()))
-    earlier_files = Window.partitionBy("facility_id").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        rows.groupBy("facility_id", "file")
-        .agg(F.min("line").alias("first_line"), F.count("*").alias("lines"))
-        .select("file", (F.zeroifnull(F.sum("lines").over(earlier_files)) - F.col("first_line")).alias("shift"))
-    )
-    return rows.join(shifts, "file").select("facility_id", F.expr("line + shift + 1 AS row_no"), *REPORT_LAYOUT)
+def _facility_id() -> Column:
+    return F.url_decode(F.coalesce("facility", F.lit(""))).alias("facility_id")
+
+
+def _file() -> Column:
+    """The path of the file that is being read, spelled as Spark's readers take it and not as a URI."""
+    return _unescaped(F.input_file_name())
+
+
+def _unescaped(path: Column) -> Column:
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -14,6 +14,8 @@ PAGE_SCHEMA = "struct<records: array<string>>"
 RECORD_SCHEMA = "struct<id: string, fields: map<string, string>, createdTime: string>"
 
 ARRIVAL_ORDER = ["page_no", "record_pos"]
+# Pages that are saved as files are numbered within their table.
+ARRIVAL_KEY = ["source_table", *ARRIVAL_ORDER]
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,8 +29,13 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each page once. Loads can do without this shuffle, since they keep one version of each record anyway."""
+    return pages.dropDuplicates(["source_table", "page_no"])
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per delivered record and one, at position -1, per unusable page. Repeated pages count once.
+    """One row per delivered record and one, at position -1, per unusable page.
 
     Rows with a `reason` are unusable and keep their `offending_text`. The others hold `id`,
     `created_at` and `raw_fields`, a map from names as typed to marked values.
@@ -36,7 +43,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     text = F.col("text")
     is_object = F.isnull("page_fault") & text.startswith("{")
     delivered = (
-        _split_pages(pages.dropDuplicates(["page_no"]))
+        _split_pages(pages)
         .withColumn("record", once(F.from_json(F.when(is_object, text), RECORD_SCHEMA)))
         .withColumn("id", json_values.as_string(F.col("record.id")))
         .withColumn("created_text", json_values.as_string(F.col("record.createdTime")))
@@ -62,8 +69,8 @@ def valid_records(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined(parsed: DataFrame) -> DataFrame:
-    """The unusable pages and records of `parse_pages`, with what is needed to fetch them again."""
-    return parsed.where("reason IS NOT NULL").drop("id", "created_at", "raw_fields")
+    """The unusable pages and records of `parse_pages`, each once, with what is needed to fetch them again."""
+    return parsed.where("reason IS NOT NULL").drop("id", "created_at", "raw_fields").dropDuplicates(ARRIVAL_KEY)
 
 
 def _split_pages(pages: DataFrame) -> DataFrame:

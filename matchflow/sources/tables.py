@@ -116,9 +116,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_folders(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:
-    """Read Parquet folders as one table, which is empty if there are none."""
+    """Read the Parquet files in and below folders as one table, which is empty if there are none."""
     if folders:
-        return spark.read.schema(schema).parquet(*folders)
+        return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
 
 

@@ -5,9 +5,11 @@ import json
 import pytest
 
 from matchflow.cli import main
-from matchflow.jobs.refresh import read_output
+from matchflow.jobs.refresh import read_database, read_output
 from matchflow.jobs.runs import Run
-from tests.support import by_key, defined_rows
+from matchflow.sources.tables import RECORD_TABLES
+from tests.small_market import TABLES
+from tests.support import by_key, defined_rows, utc, write_tables
 
 
 def test_a_mailing_takes_its_options_from_the_command_line(spark, small_dir, tmp_path, capsys):
@@ -33,14 +35,30 @@ def test_a_mailing_can_start_from_the_last_refresh(spark, odd_dir, odd_merged_di
     assert by_key(outcomes, "facility_id", "action") == by_key(expected, "facility_id", "status")
 
 
-def test_pages_can_come_from_json_files(spark, tmp_path, capsys):
-    (tmp_path / "pages/needs").mkdir(parents=True)
-    for number in (9, 10):
-        page = {"records": [{"id": "n1", "fields": {"Seen On": number}}]}
-        (tmp_path / f"pages/needs/{number}.json").write_text(json.dumps(page, indent=2))
+def test_pages_can_come_from_json_files_that_each_table_numbers_apart(spark, tmp_path, capsys):
+    for table in RECORD_TABLES:
+        (folder := tmp_path / "pages" / table).mkdir(parents=True)
+        (folder / "2.json").write_text("made up to be unreadable")
+        for number, key in {1: "r1", 9: "r2", 10: "r2"}.items():
+            page = {"records": [{"id": key, "fields": {"Seen On": number}}]}
+            (folder / f"{number}.json").write_text(json.dumps(page, indent=2))
     main(["generate-database", "--data", str(tmp_path), "--out", str(tmp_path), "--page-files", f"{tmp_path}/pages"])
-    needs = read_output(spark, capsys.readouterr().out.strip(), "needs")
-    assert by_key(needs, "id", "fields") == {"n1": '{"seen_on":10}'}
+    version = capsys.readouterr().out.strip()
+    for table in RECORD_TABLES:
+        documents = by_key(read_database(spark, version, table), "id", "fields")
+        assert documents == {"r1": '{"seen_on":1}', "r2": '{"seen_on":10}'}
+    assert sorted(row.source_table for row in read_output(spark, version, "quarantine").collect()) == sorted(RECORD_TABLES)
+
+
+def test_a_patch_reaches_the_next_mailing_which_takes_a_layout(spark, tmp_path, capsys):
+    reset = {"seq": 1, "facility_id": "f7", "suppress": False, "updated_at": utc(2020, 4, 1)}
+    folders = ["--data", write_tables(tmp_path, **TABLES, flag_updates=[reset]), "--out", str(tmp_path / "out")]
+    main(["patch-flags", *folders])
+    main(["send-candidate-lists", *folders, "--column", "name", "Who", "--column", "hired", "Hired?"])
+    run = Run(spark, capsys.readouterr().out.split()[-1])
+    assert by_key(run.outcomes(), "facility_id", "action")["f7"] == "no_candidates"
+    (report,) = tmp_path.glob("out/candidate_lists/*/reports/facility=f5/*")
+    assert report.read_text() == '"Who","Hired?"\n"C4","true"\n'
 
 
 def test_a_job_refuses_to_run_without_an_output_folder(small_dir):

@@ -2,25 +2,28 @@
 
 import csv
 import json
-from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchflow.jobs import candidate_lists
+from matchflow.jobs.links import resolve_links
 from matchflow.jobs.needs_requests import send_needs_requests
 from matchflow.jobs.runs import finished_runs
+from matchflow.layouts import DEFAULT_LAYOUT
 from matchflow.options import RunOptions
-from matchflow.plans.reports import REPORT_LAYOUT
 from matchflow.queries import mailings
-from matchflow.sinks.report_files import read_numbered_reports
+from matchflow.session import using_settings
+from matchflow.sinks.report_files import write_reports
 from matchflow.sources.settings import SettingsError
 from matchflow.sources.tables import RECORD_TABLES, read_records, read_table
 from tests.odd_tables import settings_rows
 from tests.small_market import TABLES, candidate, facility, mailing, need
-from tests.support import assert_same_rows, by_key, defined_rows, rows_of, utc, write_tables
+from tests.support import assert_same_rows, by_key, defined_rows, frame, rows_of, utc, write_tables
 
 RUN = RunOptions(utc(2020, 4, 7, 3))
 
@@ -34,8 +37,7 @@ def files_in(folder):
 
 
 def report_lines(location):
-    (file,) = Path(location).glob("*.csv")
-    with file.open(newline="", encoding="utf-8") as text:
+    with Path(location.removeprefix("file:")).open(newline="", encoding="utf-8") as text:
         return list(csv.reader(text))
 
 
@@ -58,8 +60,8 @@ def test_the_message_links_to_an_ordered_report(run):
     content = dict(message["template_data"])
     assert (message["to_email"], content["date"]) == ("ops@general.example", "April 6, 2020")
     assert content["candidate_count_string"] == "are 4 candidates"
-    header, *lines = report_lines(content["download_url"])
-    assert header == list(REPORT_LAYOUT.values())
+    header, *lines = report_lines(by_key(run.table("manifest"), "download_url", "location")[content["download_url"]])
+    assert header == [label for _, label in DEFAULT_LAYOUT]
     assert [line[:2] for line in lines] == [["C2", "No"], ["C3", "No"], ["C1", "Yes"], ["C7", "Yes"]]
 
 
@@ -74,15 +76,90 @@ def test_the_manifest_dates_and_names_each_report(run):
 def test_with_a_download_base_the_link_is_the_encoded_storage_key(spark, small_dir):
     messages = mailings.candidate_list_messages(spark, small_dir, replace(RUN, download_base="https://files.example/"))
     assert by_key(messages, "facility_id", "download_url")["f1"] == (
-        "https://files.example/out/candidates/2020/04/06/f1/General%20-%202020-04-06.csv"
+        "https://files.example/out/candidates/2020/04/06/f1/General%20-%202020-04-06.csv?run=20200407T030000Z"
     )
 
 
-def test_the_run_records_handled_facilities_and_changed_flags(run):
+def test_the_run_records_handled_facilities_and_their_flags(run):
     tracked = {row["facility"][0]: row["candidate_count"] for row in rows_of(run.table("tracking"))}
     assert tracked == {"f1": 4, "f2": 2, "f3": 3, "f5": 1, "f6": 0, "f7": 0}
-    flags = by_key(run.table("flag_updates"), "facility_id", "suppress")
-    assert flags == {"f1": False, "f2": False, "f3": False, "f5": False, "f6": True}
+    flags = by_key(run.table("flags").dropna(subset=["flag"]), "facility_id", "flag")
+    assert flags == {"f1": False, "f2": False, "f3": False, "f5": False, "f6": True, "f7": True}
+
+
+def test_links_are_refused_when_unknown_or_expired(spark, run):
+    link = by_key(run.table("manifest"), "facility_id", "download_url")["f1"]
+    links = frame(spark, "download_url string", [(link,), (link.replace("f1", "f2"),), (None,)])
+
+    def answers(at):
+        resolved = resolve_links(links, str(Path(run.folder).parents[1]), at)
+        return sorted((row.refusal or "", row.location is not None) for row in resolved.collect())
+
+    assert answers(RUN.links_expire_at - timedelta(seconds=1)) == [("", True), ("unknown", False), ("unknown", False)]
+    assert answers(RUN.links_expire_at)[0] == ("expired", False)
+
+
+def test_every_link_leads_to_the_one_file_with_the_whole_report(spark, odd_dir):
+    followed = by_key(mailings.follow_report_links(spark, odd_dir), "facility_id")
+    messages = by_key(defined_rows("candidate_list_messages", odd_dir), "facility_id", "download_url")
+    assert {key: row["download_url"] for key, row in followed.items()} == messages
+    rows = sorted(defined_rows("generate_candidate_sheets", odd_dir), key=lambda row: row["row_no"])
+    for key, link in followed.items():
+        lines = [[row[field] for field, _ in DEFAULT_LAYOUT] for row in rows if row["facility_id"] == key]
+        assert link["object_key"] in unquote(link["download_url"])
+        assert report_lines(link["file_location"])[1:] == lines
+        assert (link["report_rows"], link["new_rows"]) == (len(lines), sum(line[1] == "No" for line in lines))
+        assert link["cell_characters"] == sum(len(cell) for line in lines for cell in line)
+
+
+def test_any_layout_can_be_chosen_and_facilities_without_matches_are_counted(spark, small_dir, tmp_path):
+    layout = [("id", "facility"), ("created_at", "a.b"), ("id", "a.b"), ("unheard of", ""), ("previously_sent", '"?\n')]
+    folder = candidate_lists.generate_candidate_sheets(read_records(spark, small_dir), str(tmp_path), layout)
+    (file,) = Path(folder).glob("reports/facility=f5/*")
+    assert report_lines(str(file)) == [[label for _, label in layout], ["c4", "2020-03-01 00:00:00", "c4", "", "Yes"]]
+    counts = by_key(spark.read.parquet(f"{folder}/match_counts"), "facility_id", "match_count")
+    assert counts == {"f1": 4, "f2": 2, "f3": 3, "f5": 1, "f6": 0, "f7": 0, "f8": 1, "fa": 1}
+    assert len(list(Path(folder).glob("reports/*/*"))) == 6
+
+
+def test_a_run_that_stopped_inside_its_report_write_is_redone_whole(spark, small_dir, run, tmp_path, monkeypatch):
+    def write_some_then_crash(rows, *others):
+        write_reports(rows.where(F.col("candidate_id") == "c1"), *others)
+        raise OSError("made-up crash")
+
+    arguments = (*inputs(spark, small_dir), str(tmp_path), RUN)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up crash"):
+        patched.setattr(candidate_lists, "write_reports", write_some_then_crash)
+        candidate_lists.send_candidate_lists(*arguments)
+    assert not finished_runs(spark, str(tmp_path), "candidate_lists")
+    again = candidate_lists.send_candidate_lists(*arguments)
+    assert_same_rows(again.reports().drop("file"), run.reports().drop("file"))
+    assert_same_rows(candidate_lists.recorded_mailings(spark, str(tmp_path)), run.table("tracking"))
+
+
+def test_a_recorded_run_is_written_back_once_but_cannot_pass_for_a_mailing(spark, small_dir, tmp_path):
+    records, settings = inputs(spark, small_dir)
+    candidate_lists.record_candidate_lists(records, str(tmp_path), RUN)
+    with pytest.raises(candidate_lists.RunConflict, match="recorded without messages"):
+        candidate_lists.send_candidate_lists(records, settings, str(tmp_path), RUN)
+    (folder,) = {candidate_lists.write_store_requests(records, str(tmp_path), RUN) for _ in range(2)}
+    assert spark.read.parquet(folder).count() == 11
+
+
+def test_store_requests_come_in_order_and_carry_the_log_entries(spark, odd_dir):
+    actions = by_key(defined_rows("mailing_plan", odd_dir), "facility_id", "action")
+    expected = {}
+    for key, row in by_key(defined_rows("tracking_append", odd_dir), "facility_id").items():
+        count, flag = row["candidate_count"], not row["candidate_count"]
+        entry = {"Facility": [key], "Mailing Type": "Candidate List", "Email Address": row["email_address"]}
+        entry |= {"Candidates": row["candidate_ids"].split(",") if count else [], "Count": count}
+        insert = ("insert", "tracking", None, None, count, entry)
+        update = ("update", "facilities", key, flag, None, {"Suppress No Candidates Email": flag})
+        steps = {"candidate_list": [update, insert], "no_candidates": [insert, update], "suppressed": [insert]}
+        expected |= {(key, number): step for number, step in enumerate(steps[actions[key]], start=1)}
+    requests = mailings.store_write_back(spark, odd_dir).collect()
+    assert len(requests) == len(expected)
+    assert {row[:2]: (*row[2:-1], json.loads(row.fields_json)) for row in requests} == expected
 
 
 def test_abandoned_attempts_and_dry_runs_leave_no_trace_in_the_real_run(spark, small_dir, run, tmp_path):
@@ -131,10 +208,11 @@ def test_any_facility_id_gets_a_report_folder_of_its_own(spark, tmp_path):
     )
     run = candidate_lists.send_candidate_lists(*inputs(spark, folder), str(tmp_path / "out"), RUN)
     assert sorted(row.facility_id for row in run.reports().collect()) == sorted(ids)
-    assert all(len(report_lines(row.location)) == 2 for row in run.table("manifest").collect())
+    assert [len(report_lines(row.location)) for row in run.table("manifest").collect()] == [2] * len(ids)
 
 
-def test_a_huge_list_continues_over_several_files_and_log_rows(spark, tmp_path):
+@pytest.mark.usefixtures("spread_out")
+def test_a_list_found_by_many_tasks_is_one_ordered_file_and_one_log_row(spark, tmp_path):
     keys = [f"c{number:03d}" for number in range(300)]
     folder = write_tables(
         tmp_path,
@@ -144,17 +222,14 @@ def test_a_huge_list_continues_over_several_files_and_log_rows(spark, tmp_path):
         tracking=[mailing("k1", "big", keys[::2])],
         app_settings=settings_rows(),
     )
-    options = replace(RUN, rows_per_file=50)
-    run = candidate_lists.send_candidate_lists(*inputs(spark, folder), str(tmp_path / "out"), options)
-
-    lines = read_numbered_reports(spark, f"{run.folder}/reports").where("facility_id = 'big'")
-    assert by_key(lines, "row_no", "name") == dict(enumerate(map(str.upper, keys[1::2] + keys[::2]), start=1))
-    sizes = Counter((row.facility_id, row.file) for row in run.reports().collect())
-    assert max(sizes.values()) <= 50
-    assert [size for (key, _), size in sizes.items() if key == "small"] == [40]
-    logged = [row for row in rows_of(run.table("tracking")) if row["facility"] == ["big"]]
-    assert len({row["id"] for row in logged}) == len(logged) == 6
-    assert sorted(key for row in logged for key in row["candidates"]) == keys
+    with using_settings(spark, {"spark.sql.files.maxRecordsPerFile": 50}):
+        run = candidate_lists.send_candidate_lists(*inputs(spark, folder), str(tmp_path / "out"), RUN)
+
+    assert len(list(Path(run.folder).glob("reports/*/*"))) == 2
+    _, *lines = report_lines(by_key(run.table("manifest"), "facility_id", "location")["big"])
+    assert [line[0] for line in lines] == list(map(str.upper, keys[1::2] + keys[::2]))
+    logged = sorted((row.facility, row.candidates, row.candidate_count) for row in run.table("tracking").collect())
+    assert logged == [(["big"], keys, 300), (["small"], keys[:40], 40)]
 
 
 def test_catching_up_equals_running_each_morning_by_hand(spark, odd_rows, odd_dir, tmp_path):

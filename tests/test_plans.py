@@ -3,8 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchflow.operators.lookup import BUSIEST_KEYS
+from matchflow.plans.history import sendings
 from matchflow.queries import ingest, matches, named_queries
+from matchflow.session import shuffle_partitions
+from matchflow.sources.tables import read_table
+from tests.small_market import TABLES, mailing
+from tests.support import frame, write_tables
 
 
 def plan_of(result, capsys):
@@ -12,11 +19,30 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
-@pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize("name", ["candidate_matches", "mailing_plan", "notify_once", "normalize_field_names"])
-def test_core_plans_have_no_cross_join_forced_broadcast_single_task_or_python(spark, small_dir, capsys, name):
-    plan = plan_of(named_queries()[name](spark, small_dir), capsys)
-    assert not re.findall("CartesianProduct|Broadcast|SinglePartition|Python|Pandas", plan)
+def test_core_plans_have_no_cross_join_unbounded_broadcast_single_task_or_python(spark, small_dir, capsys, name):
+    result = named_queries()[name](spark, small_dir)
+    assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas", plan_of(result, capsys))
+    result.explain(extended=True)
+    analysed = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
+    assert analysed.count("strategy=broadcast") <= 2 * analysed.count(f"GlobalLimit {BUSIEST_KEYS}")
+
+
+def test_a_log_row_of_two_long_lists_is_spread_over_tasks_and_never_broadcast(spark, tmp_path, capsys):
+    facilities, candidates = ([f"{kind}{number}" for number in range(3000)] for kind in "fc")
+    folder = write_tables(tmp_path, **TABLES | {"tracking": [mailing("k1", None, candidates) | {"facility": facilities}]})
+    tracking = read_table(spark, folder, "tracking")
+    per_task = [row["count"] for row in sendings(tracking).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 9_000_000
+    assert max(per_task) <= 2 * 9_000_000 / shuffle_partitions(spark)
+    assert sendings(tracking, of=frame(spark, "facility_id string", [("f1",)])).count() == 3000
+
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    labelled = matches.candidate_matches(spark, folder)
+    assert {row.previously_sent for row in labelled.collect() if row.facility_id in facilities} == {"Yes"}
+    labelled.explain()
+    pair_joins = re.findall(r"(\w+Join) \[facility_id#\d+, candidate_id#\d+\]", capsys.readouterr().out)
+    assert set(pair_joins) == {"SortMergeJoin"}
 
 
 def test_matching_reads_only_what_it_needs_and_never_aggregates_its_pairs(spark, small_dir, capsys):

@@ -10,6 +10,7 @@ from matchflow.jobs import refresh, sheets
 from matchflow.queries import ingest, mailings, matches
 from matchflow.sources.tables import RECORD_TABLES, SCHEMAS, read_records, read_table
 from tests import plain
+from tests.small_market import candidate, mailing, tag
 from tests.support import assert_same_rows, by_key, defined_rows, frame, pairs_in, rows_of, utc, write_tables
 
 
@@ -78,10 +79,10 @@ def test_snapshot_keeps_json_kinds_and_the_last_of_colliding_names(spark, tmp_pa
     fields = '{"A b":1,"n":1.50,"s":"1.50","a  B":2,"A b":null,"l":[true,"x\\"",{"k":1e3}]}'
     pages = pages_of(spark, body(r1={"gone": 1}), '{"records":[{"id":"r1","fields":%s}]}' % fields)
     folder = refresh.generate_database(pages, str(tmp_path))
-    assert by_key(refresh.read_output(spark, folder, "needs"), "id", "fields") == {
+    assert by_key(refresh.read_database(spark, folder, "needs"), "id", "fields") == {
         "r1": '{"n":1.50,"s":"1.50","a_b":null,"l":[true,"x\\"",{"k":1e3}]}'
     }
-    assert refresh.read_output(spark, folder, "tracking").isEmpty()
+    assert refresh.read_database(spark, folder, "tracking").isEmpty()
 
 
 def test_snapshot_needs_an_output_folder(spark):
@@ -118,3 +119,23 @@ def test_a_new_export_replaces_the_old_one_and_keeps_empty_lines(spark, tmp_path
         with file.open(newline="", encoding="utf-8") as text:
             in_files += list(csv.reader(text))[1:]
     assert sorted(in_files) == [[""], [""], [' a,"b"\\\r\n']]
+
+
+def test_merging_signups_keeps_the_newest_repoints_lists_in_place_and_can_be_repeated(spark, tmp_path):
+    def links(old, mid):
+        logged = mailing("k1", "f", [old, None, "gone", "new", mid, old])
+        return {"candidate_tags": [tag("t1", ["old"], ["other", mid]), tag("t2", None, None)], "tracking": [logged] * 2}
+
+    signups = [
+        candidate("old", ["ICU"], None, email_address="A@x.example"),
+        candidate("mid", None, None, email_address=" a@x.example", phone_number="555-010-0001"),
+        candidate("new", None, None, phone_number="1 (555) 010 0001", created_at=utc(2021, 1, 1)),
+        candidate("other", None, None, email_address="n/a"),
+    ]
+    folder = write_tables(tmp_path / "stored", candidates=signups, **links("old", "mid"))
+    expected = write_tables(tmp_path / "expected", candidates=signups[2:], **links("new", "new"))
+    names = ["candidates", "candidate_tags", "tracking"]
+    for _ in range(2):
+        folder = refresh.merge_duplicate_signups({name: read_table(spark, folder, name) for name in names}, str(tmp_path))
+        for name in names:
+            assert_same_rows(refresh.read_output(spark, folder, name), read_table(spark, expected, name))
