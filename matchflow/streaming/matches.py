@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from matchflow.operators.latest import upsert
 from matchflow.plans import matching
-from matchflow.plans.demand import facilities_in_need
+from matchflow.plans.demand import facilities_in_need, open_demand
 from matchflow.plans.documents import current_documents, typed_table
-from matchflow.plans.history import sendings, sent_pairs
+from matchflow.plans.history import each_listing_once, sendings, sent_pairs
 from matchflow.plans.incremental import listing, matches_involving
 from matchflow.plans.matching import PAIR
 from matchflow.plans.supply import candidate_supply
 from matchflow.scratch import materialize, materialize_together
 from matchflow.session import run_together
-from matchflow.sources.pages import ARRIVAL_ORDER, parse_pages, quarantined
+from matchflow.sources.pages import ARRIVAL_KEY, ARRIVAL_ORDER, parse_pages, quarantined
 from matchflow.sources.tables import RECORD_TABLES, SCHEMAS, Records
 from matchflow.streaming.base import StreamJob
-from matchflow.streaming.keyed_table import INITIAL_LOAD
+from matchflow.streaming.keyed_table import INITIAL_LOAD, by_hash
 from matchflow.streaming.records import ARRIVAL_SCHEMA, QUARANTINE_SCHEMA
 
 # The list by which a row of each table bears on facilities' matches.
@@ -34,7 +34,8 @@ class NewCandidateAlerts(StreamJob):
         self, spark: SparkSession, folder: str, facilities: DataFrame, needs: DataFrame, tracking: DataFrame
     ) -> None:
         super().__init__(spark, folder)
-        self.demand, self.sent = materialize_together(facilities_in_need(facilities, needs), sent_pairs(tracking))
+        self.demand = open_demand(facilities, needs)
+        self.sent = materialize(sent_pairs(tracking, of=self.demand))
         schema = "facility_id string, candidate_id string, need_id string, signed_up_at timestamp"
         self.alerts = self.table("alerts", schema, PAIR)
 
@@ -54,13 +55,14 @@ class LiveMatches(StreamJob):
     """The match table of the `stored` records, kept current under a stream of fetched pages.
 
     A batch redoes the pairs of the facilities and candidates that its records bear on, and stores
-    only the differences. `stored` must stay as it was when the job first started.
+    only the differences. The log is unnested once, into a count per pair, which later batches adjust
+    by the mailings that they add or replace. `stored` must stay as it was when the job first started.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored: Records) -> None:
         super().__init__(spark, folder)
         self.stored = stored
-        self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA, ARRIVAL_ORDER)
+        self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA, ARRIVAL_KEY)
         self.fetched = {
             name: self.table(name, f"{SCHEMAS[name].toDDL()}, {ARRIVAL_SCHEMA}", ["id"], ARRIVAL_ORDER)
             for name in RECORD_TABLES
@@ -68,14 +70,17 @@ class LiveMatches(StreamJob):
         # A facility that is no longer in need, and a withdrawn pair, keep their key with null values.
         criteria = "regions array<string>, practices array<string>, slots array<string>, nursing_home_only boolean"
         self.demand = self.table("demand", f"facility_id string, {criteria}", ["facility_id"])
-        self.matches = self.table("matches", "facility_id string, candidate_id string, previously_sent string", PAIR)
+        pair, by_facility = "facility_id string, candidate_id string", by_hash("facility_id", self.buckets)
+        self.matches = self.table("matches", f"{pair}, previously_sent string", PAIR, split=by_facility)
+        self.sent = self.table("sent", f"{pair}, times_sent bigint", PAIR, split=by_facility)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         if self.matches.is_new():
             stored = self.stored
             self.demand.upsert(facilities_in_need(stored.facilities, stored.needs), INITIAL_LOAD)
             pairs = matching.matches(self.demand.read(), candidate_supply(stored.candidates), stored.candidate_tags)
-            self.matches.upsert(matching.mark_previously_sent(pairs, sent_pairs(stored.tracking)), INITIAL_LOAD)
+            self.sent.upsert(_times_sent(_tallies(stored.tracking, 1)), INITIAL_LOAD)
+            self.matches.upsert(matching.mark_previously_sent(pairs, self.sent.read()), INITIAL_LOAD)
         return pages
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -83,19 +88,31 @@ class LiveMatches(StreamJob):
         before, now = self._records_before(batch_id), self._records_before(batch_id + 1)
         facilities = materialize(_facilities_affected(edits, before))
         candidates = edits.candidates.select(F.col("id").alias("candidate_id"))
+        steps = [
+            partial(self._rematch, now, facilities, candidates, batch_id),
+            partial(self._recount_history, edits.tracking.select("id"), before.tracking, now.tracking, batch_id),
+        ]
+        fresh, _ = run_together(self.spark, steps)
+        sent = self.sent.read(batch_id + 1, fresh).where("times_sent > 0")
+        stale = self.matches.read(batch_id, facilities, candidates)
+        self.matches.upsert(_differences(stale, matching.mark_previously_sent(fresh, sent)), batch_id)
 
+    def read(self) -> DataFrame:
+        return self.matches.read().dropna(subset=["previously_sent"])
+
+    def _rematch(self, now: Records, facilities: DataFrame, candidates: DataFrame, batch_id: int) -> DataFrame:
+        """Store the demand of the affected facilities, and return all current pairs of them and of the candidates."""
         in_need = facilities_in_need(now.facilities, listing(now.needs, "facility", facilities))
         self.demand.upsert(facilities.join(in_need, "facility_id", "left"), batch_id)
         demand = materialize(self.demand.read(batch_id + 1).dropna(subset=["regions"]))
-
         supply = candidate_supply(now.candidates)
-        fresh = materialize(matches_involving(demand, supply, now.candidate_tags, facilities, candidates))
-        sent = sendings(now.tracking).join(fresh, PAIR, "left_semi").select(*PAIR).distinct()
-        stale = self.matches.read(batch_id, only=facilities).union(self.matches.read(batch_id, only=candidates))
-        self.matches.upsert(_differences(stale.distinct(), matching.mark_previously_sent(fresh, sent)), batch_id)
+        return materialize(matches_involving(demand, supply, now.candidate_tags, facilities, candidates))
 
-    def read(self) -> DataFrame:
-        return self.matches.read().dropna(subset=["previously_sent"])
+    def _recount_history(self, edited_ids: DataFrame, old_log: DataFrame, new_log: DataFrame, batch_id: int) -> None:
+        """Take the edited mailings' old versions out of the counts, and put their new ones in."""
+        old, new = materialize_together(*[log.join(edited_ids, "id", "left_semi") for log in (old_log, new_log)])
+        changes = materialize(_times_sent(_tallies(old, -1).union(_tallies(new, 1))).where("times_sent <> 0"))
+        self.sent.upsert(_times_sent(changes.union(self.sent.read(batch_id, changes.select(*PAIR)))), batch_id)
 
     def _store_edits(self, pages: DataFrame, batch_id: int) -> Records:
         """Upsert a batch's records into the fetched tables, and return them as typed rows."""
@@ -122,6 +139,14 @@ def _facilities_affected(edits: Records, before: Records) -> DataFrame:
     return reduce(DataFrame.union, affected).dropna().distinct()
 
 
+def _tallies(tracking: DataFrame, sign: int) -> DataFrame:
+    return sendings(each_listing_once(tracking)).select(*PAIR, F.lit(sign).alias("times_sent"))
+
+
+def _times_sent(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*PAIR).agg(F.sum("times_sent").alias("times_sent"))
+
+
 def _differences(stale: DataFrame, fresh: DataFrame) -> DataFrame:
     compared = fresh.join(stale.withColumnRenamed("previously_sent", "was"), PAIR, "full")
     return compared.where("NOT (previously_sent <=> was)")

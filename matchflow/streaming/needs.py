@@ -16,6 +16,7 @@ from matchflow.plans.history import mailings
 from matchflow.scratch import materialize
 from matchflow.session import run_together
 from matchflow.streaming.base import AggregateJob, KnownFacilitiesJob, StreamJob
+from matchflow.streaming.keyed_table import Partitioning
 
 
 class NeedsBoard(KnownFacilitiesJob):
@@ -90,8 +91,10 @@ class NeedResponses(StreamJob):
         super().__init__(spark, folder)
         self.patience = patience // timedelta(microseconds=1)
         event = "facility_id string, period bigint, at bigint, id string"
-        self.mailings = self.table("mailings", event, self.EVENT)
-        self.responses = self.table("responses", f"{event}, response struct<at: bigint, id: string>", self.EVENT)
+        answered = f"{event}, response struct<at: bigint, id: string>"
+        by_time = Partitioning("period", F.floor(F.col("period") / 4))
+        self.mailings = self.table("mailings", event, self.EVENT, split=by_time)
+        self.responses = self.table("responses", answered, self.EVENT, split=by_time)
 
     def prepare(self, needs: DataFrame, tracking: DataFrame) -> DataFrame:
         asked = requests(needs).where("unmet")
@@ -110,8 +113,8 @@ class NeedResponses(StreamJob):
             shifted = arrivals.withColumn("shift", F.explode(F.lit(list(shifts))))
             return shifted.selectExpr("facility_id", "period + shift AS period").distinct()
 
-        waiting = self.responses.read(batch_id, only=periods(-1, 0)).select(*self.EVENT, F.lit(True))
-        mailed = self.mailings.read(batch_id, only=periods(-1, 0, 1)).select(*self.EVENT, F.lit(False))
+        waiting = self.responses.read(batch_id, periods(-1, 0)).select(*self.EVENT, F.lit(True))
+        mailed = self.mailings.read(batch_id, periods(-1, 0, 1)).select(*self.EVENT, F.lit(False))
         writes = [
             lambda: self.responses.upsert(self._respond(arrivals.union(waiting).union(mailed).distinct()), batch_id),
             lambda: self.mailings.upsert(arrivals.where("NOT is_need").distinct(), batch_id),

@@ -14,6 +14,7 @@ from matchflow.plans.matching import PAIR
 from matchflow.scratch import materialize
 from matchflow.session import run_together
 from matchflow.streaming.base import KnownFacilitiesJob, StreamJob
+from matchflow.streaming.keyed_table import Partitioning, by_hash
 
 
 class SendHistory(KnownFacilitiesJob):
@@ -50,7 +51,9 @@ class DailyMailings(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> None:
         super().__init__(spark, folder)
         self.zone = zone
-        self.seen = self.table("seen", "local_date date, id string, listed int", ["local_date", "id", "listed"])
+        by_week = Partitioning("local_date", F.floor(F.unix_date("local_date") / 7))
+        seen = "local_date date, id string, listed int"
+        self.seen = self.table("seen", seen, ["local_date", "id", "listed"], split=by_week)
         totals = "local_date date, mailings bigint, candidates_listed bigint, empty_mailings bigint"
         self.totals = self.table("totals", totals, ["local_date"])
 
@@ -62,7 +65,7 @@ class DailyMailings(StreamJob):
         self.seen.upsert(batch.distinct(), batch_id)
         days = self.seen.changes(batch_id).select("local_date").distinct()
         recounted = (
-            self.seen.read(batch_id + 1, only=days)
+            self.seen.read(batch_id + 1, days)
             .groupBy("local_date")
             .agg(
                 F.count("*").alias("mailings"),
@@ -93,9 +96,11 @@ class DrySpells(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         run = "facility_id string, created_at timestamp, tracking_id string, had_any boolean"
-        self.runs = self.table("runs", run, ["facility_id", "tracking_id"])
+        by_facility = by_hash("facility_id", self.buckets)
+        self.runs = self.table("runs", run, ["facility_id", "tracking_id"], split=by_facility)
         # A facility's totals, beside the columns of its last run.
-        self.totals = self.table("totals", f"{run}, runs bigint, notices bigint, silenced bigint", ["facility_id"])
+        totals = f"{run}, runs bigint, notices bigint, silenced bigint"
+        self.totals = self.table("totals", totals, ["facility_id"], split=by_facility)
 
     def prepare(self, tracking: DataFrame) -> DataFrame:
         return tracking.drop("candidates", "email_address")
@@ -116,11 +121,11 @@ class DrySpells(StreamJob):
     def _new_totals(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         position = F.struct(*MAILING_ORDER)
         stored = materialize(
-            self.totals.read(batch_id)
+            self.totals.read(batch_id, arrivals.select("facility_id").distinct())
             .join(arrivals.groupBy("facility_id").agg(F.min(position).alias("first_arrival")), "facility_id")
             .withColumn("continues", F.col("first_arrival") > position)
         )
-        recounted = self.runs.read(batch_id, only=stored.where("NOT continues").select("facility_id"))
+        recounted = self.runs.read(batch_id, stored.where("NOT continues").select("facility_id"))
         # A stored row takes part as its facility's first run, weighing as much as all that it sums up.
         carried = stored.where("continues").drop("first_arrival", "continues")
         runs = arrivals.union(recounted).distinct().unionByName(carried, allowMissingColumns=True)
