@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import match_keys, members
+from matchflow.operators.lookup import lookup
 from matchflow.plans.demand import PRACTICE_AREAS, is_unmet
 from matchflow.scratch import materialize
 
@@ -51,7 +52,7 @@ def hire_propensity(candidates: DataFrame, cutoff: datetime) -> DataFrame:
 def unmet_need_risk(facilities: DataFrame, needs: DataFrame, cutoff: datetime) -> DataFrame:
     """The chance that each request created from `cutoff` on stays unmet, beside whether it did.
 
-    A request is described by what it asks for, and by the kind and the track record of its first facility.
+    A request is described by what it asks for, and by the kinds and track records of all its facilities.
     """
     kinds = facilities.select(F.col("id").alias("facility_id"), match_keys("facility_type").alias("kinds"))
     traits = {
@@ -61,18 +62,20 @@ def unmet_need_risk(facilities: DataFrame, needs: DataFrame, cutoff: datetime) -
         "kind": members("kinds"),
         "kinds": F.array(F.concat_ws("+", F.sort_array("kinds"))),
     }
+    links = materialize(needs.select(F.col("id").alias("need_id"), F.explode(members("facility")).alias("facility_id")))
+    all_kinds = F.array_distinct(F.flatten(F.collect_set("kinds"))).alias("kinds")
+    kinds_by_need = lookup(links, kinds, ["facility_id"]).dropna().groupBy("need_id").agg(all_kinds)
     examples = (
-        needs.withColumn("facility_id", F.get(members("facility"), 0))
-        .join(kinds, "facility_id", "left")
+        needs.withColumnRenamed("id", "need_id")
+        .join(kinds_by_need, "need_id", "left")
         .select(
-            F.col("id").alias("need_id"),
-            "facility_id",
+            "need_id",
             is_unmet().alias("unmet"),
             _traits(traits).alias("traits"),
             (F.col("created_at") < cutoff).alias("is_training"),
         )
     )
-    return _scores(_with_track_record(_with_log_odds(examples, "unmet"), "unmet", "facility_id"), "need_id", "unmet")
+    return _scores(_with_track_records(_with_log_odds(examples, "unmet"), links), "need_id", "unmet")
 
 
 def _with_log_odds(examples: DataFrame, outcome: str) -> DataFrame:
@@ -90,12 +93,17 @@ def _with_log_odds(examples: DataFrame, outcome: str) -> DataFrame:
     return learner.fit(training).transform(hashed).withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
 
 
-def _with_track_record(scored: DataFrame, outcome: str, group: str) -> DataFrame:
-    """Shift each group's `log_odds` by one Newton step towards how its training rows really turned out."""
+def _with_track_records(scored: DataFrame, links: DataFrame) -> DataFrame:
+    """Shift each request's `log_odds` by the mean track record of those of its facilities that have one.
+
+    A track record is one Newton step towards how the facility's training requests really turned out.
+    """
     expected = _probability()
-    shift = F.sum(F.col(outcome).cast("double") - expected) / (F.sum(expected * (1 - expected)) + SHRINKAGE)
-    records = materialize(scored.where("is_training").groupBy(group).agg(shift.alias("shift")))
-    return scored.join(records, group, "left").withColumn("log_odds", F.col("log_odds") + F.zeroifnull("shift"))
+    shift = F.sum(F.col("unmet").cast("double") - expected) / (F.sum(expected * (1 - expected)) + SHRINKAGE)
+    past = scored.where("is_training").join(links, "need_id")
+    records = materialize(past.groupBy("facility_id").agg(shift.alias("shift")))
+    shifts = lookup(links, records, ["facility_id"]).groupBy("need_id").agg(F.avg("shift").alias("shift"))
+    return scored.join(shifts, "need_id", "left").withColumn("log_odds", F.col("log_odds") + F.zeroifnull("shift"))
 
 
 def _probability() -> Column:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import match_keys
@@ -13,15 +14,16 @@ from matchflow.plans.demand import PRACTICE_AREAS
 from matchflow.scratch import materialize
 
 WEEK = 7
-MIN_TREND_WEEKS = 4
+# Added to the spread of the weeks, so that a history too short to show a trend gives none.
+SLOPE_SHRINKAGE = 0.1
 
 
-def practice_demand_forecast(needs: DataFrame, first_day: date, trend_weeks: int = 10) -> DataFrame:
+def practice_demand_forecast(needs: DataFrame, first_day: date, discount: float = 0.85) -> DataFrame:
     """Forecast the seven days from `first_day` from the requests before it, beside what really came.
 
-    Each practice's weekly total follows the straight line through its last `trend_weeks` weeks.
-    The total is spread over the days by one weekday pattern for all practices, because it is the
-    reminders, not the practices, that make some days busy.
+    Each practice's weekly total follows a straight line through all its weeks, where a week weighs
+    `discount` times as much as the next. The total is spread over the days by one weekday pattern
+    for all practices, because it is the reminders, not the practices, that make some days busy.
     """
     daily = materialize(
         needs.select(
@@ -35,10 +37,9 @@ def practice_demand_forecast(needs: DataFrame, first_day: date, trend_weeks: int
     weekdays = past.groupBy(F.pmod("day", F.lit(WEEK))).agg(F.sum("requests"), F.min("day")).collect()
     volume = {weekday: requests for weekday, requests, _ in weekdays}
     shares = [(volume.get(day, 0) + 1) / (sum(volume.values()) + WEEK) for day in range(WEEK)]
-    full_weeks = -min((earliest for _, _, earliest in weekdays), default=0) // WEEK
+    days_seen = -min((earliest for _, _, earliest in weekdays), default=-1)
 
-    weights = F.lit(_trend_weights(max(1, min(trend_weeks, full_weeks))))
-    weight = F.try_element_at(weights, F.ceil(-F.col("day") / WEEK).cast("int"))
+    weight = _trend_weight(F.ceil(-F.col("day") / WEEK), days_seen / WEEK, discount)
     return (
         past.groupBy("practice_key")
         .agg(F.greatest(F.sum(weight * F.col("requests")), F.lit(0.0)).alias("next_week"))
@@ -53,10 +54,11 @@ def practice_demand_forecast(needs: DataFrame, first_day: date, trend_weeks: int
     )
 
 
-def _trend_weights(weeks: int) -> list[float]:
-    """Weights on the totals of 1, 2, ... weeks ago whose sum extends their least-squares line to now."""
-    if weeks < MIN_TREND_WEEKS:
-        return [1 / weeks] * weeks
-    middle = (weeks + 1) / 2
-    spread = sum((age - middle) ** 2 for age in range(1, weeks + 1))
-    return [1 / weeks - middle * (age - middle) / spread for age in range(1, weeks + 1)]
+def _trend_weight(age: Column, weeks_seen: float, discount: float) -> Column:
+    """What a request of `age` weeks ago adds to the weighted least-squares line at the coming week."""
+    ages = np.arange(1, np.ceil(weeks_seen) + 1)
+    # The oldest week counts only as far as the history reaches into it.
+    weights = discount**ages * np.minimum(weeks_seen - ages + 1, 1)
+    middle = float(np.average(ages, weights=weights))
+    spread = float(weights @ (ages - middle) ** 2) + SLOPE_SHRINKAGE
+    return F.pow(F.lit(discount), age) * (1 / float(weights.sum()) - middle * (age - middle) / spread)

@@ -3,7 +3,9 @@
 A hand pick is a pair that a tag grants, or that was mailed although the two share no region. The
 model explains a pick in two steps: staff turn from a facility's region to some region of
 candidates, and there choose someone, the likelier the more often that person was picked before.
-A candidate's score for a facility is the probability of the likeliest such route.
+Now and then they look among all candidates instead, a route that needs no region on either side.
+A candidate's score for a facility is the probability of the likeliest route, raised if they offer a
+practice that the facility asked for.
 """
 
 from __future__ import annotations
@@ -17,45 +19,50 @@ from matchflow.functions.lists import match_keys
 from matchflow.operators import running
 from matchflow.operators.latest import latest_per_key
 from matchflow.operators.leaders import join_leaders
+from matchflow.operators.lookup import lookup
 from matchflow.plans.demand import facilities_in_need
 from matchflow.plans.history import sent_pairs
 from matchflow.plans.matching import PAIR, fits_rules, tag_grants
-from matchflow.plans.supply import candidate_supply
-from matchflow.scratch import materialize, materialize_together
+from matchflow.plans.supply import OFFER_COLUMNS, candidate_supply
+from matchflow.scratch import materialize, materialize_together, release
 from matchflow.session import run_together
 from matchflow.sources.tables import Records
 
 FIRST_DEPTH = 40
 DEEPENING = 8
+CHANCE_OF_ANYWHERE = 0.1
+PRACTICE_WEIGHT = 2.0
 
 
 def suggest_candidate_tags(records: Records, per_facility: int = 5) -> DataFrame:
     """The best available candidates for each facility in need that it neither matches nor was ever sent.
 
-    Not every pair is scored. The facilities of a region share one ranking, and each reads down it,
-    deeper with every pass, until it has met enough new candidates. The result is the exact top.
+    Not every pair is scored. The facilities with a region and a practice in common share one ranking,
+    and each reads down its rankings, deeper with every pass, until it has met enough new candidates.
+    The result is the exact top. `source_region` is null for the route that needs no region.
     """
     supply = candidate_supply(records.candidates)
     demand, known = materialize_together(facilities_in_need(records.facilities, records.needs), _known_pairs(records))
     picks = materialize(_hand_picks(known, records.facilities, supply))
-    readers = demand.select("facility_id", F.explode("regions").alias("region"))
+    readers = _with_groups(demand, "regions", "practices", "home").select("facility_id", "home")
     routes, standings = run_together(
         demand.sparkSession, [lambda: _routes(readers, picks), lambda: _standings(supply, picks)]
     )
 
     found, depth = [], FIRST_DEPTH
     while not found or not readers.isEmpty():
+        leading = materialize(_leading_candidates(readers.withColumn("depth", F.lit(depth)), routes, standings))
         judged = (
-            _leading_candidates(readers.withColumn("depth", F.lit(depth)), routes, standings)
+            lookup(leading, supply.select("candidate_id", *OFFER_COLUMNS), ["candidate_id"])
             .join(demand, "facility_id")
-            .join(supply, "candidate_id")
             .join(known, PAIR, "left")
             .withColumn("is_new", F.isnull("tagged") & ~fits_rules())
         )
-        read = materialize(judged.select(*PAIR, "region", "source_region", "score", "is_new"))
+        read = materialize(judged.select(*PAIR, "home", "source_region", "score", "is_new"))
+        release(leading)
         found.append(read.where("is_new"))
         wants_more = (F.count("*") == depth) & (F.count_if("is_new") < per_facility)
-        readers = read.groupBy("facility_id", "region").agg(wants_more.alias("more")).where("more").drop("more")
+        readers = read.groupBy("facility_id", "home").agg(wants_more.alias("more")).where("more").drop("more")
         depth *= DEEPENING
 
     best_first = Window.partitionBy("facility_id").orderBy(F.desc("score"), "candidate_id")
@@ -84,41 +91,56 @@ def _hand_picks(known: DataFrame, facilities: DataFrame, supply: DataFrame) -> D
     )
 
 
+def _with_groups(rows: DataFrame, regions: str, practices: str, name: str) -> DataFrame:
+    """One row per `(region, practice)` that a row belongs to, where null stands for any."""
+    return (
+        rows.withColumn("region", F.explode(F.array_append(regions, None)))
+        .withColumn("practice", F.explode(F.array_append(practices, None)))
+        .withColumn(name, F.struct("region", "practice"))
+    )
+
+
 def _routes(readers: DataFrame, picks: DataFrame) -> DataFrame:
-    """The `chance` that staff turn from a facility's `region` to each `source_region`."""
+    """The `chance` that staff turn from each `home` group to a `source` group with the same practice."""
     observed = (
         picks.withColumn("region", F.explode("regions"))
         .withColumn("source_region", F.explode("offered_regions"))
         .selectExpr("region", "source_region", "1 / size(regions) / size(offered_regions) AS weight")
     )
+    homes = readers.select("home", "home.*").distinct()
     # One imagined pick at home gives a region without any history somewhere to look.
-    evidence = observed.union(readers.selectExpr("region", "region AS source_region", "1D AS weight").distinct())
+    evidence = observed.union(homes.selectExpr("region", "region AS source_region", "1D AS weight").distinct())
     flows = materialize(evidence.groupBy("region", "source_region").agg(F.sum("weight").alias("weight")))
-    totals = materialize(flows.groupBy("region").agg(F.sum("weight").alias("total")))
+    totals = flows.groupBy("region").agg(F.sum("weight").alias("total"))
     # Single precision hides the order of summation, so that ties break the same way in every run.
-    return flows.join(totals, "region").selectExpr("region", "source_region", "float(weight / total) AS chance")
+    chance = F.coalesce(F.expr("float(weight / total)"), F.lit(CHANCE_OF_ANYWHERE))
+    return homes.join(flows.join(totals, "region"), "region", "left").select(
+        "home",
+        F.struct(F.col("source_region").alias("region"), "practice").alias("source"),
+        (chance * F.when(F.isnull("practice"), 1).otherwise(PRACTICE_WEIGHT)).alias("chance"),
+    )
 
 
 def _standings(supply: DataFrame, picks: DataFrame) -> DataFrame:
-    """For each region, its available candidates' `share` of the picks there and their `rank` by it, from 0."""
+    """For each `source` group, its available candidates' `share` of their region's picks, and their `rank` from 0."""
+    counted = supply.where("available").join(picks.groupBy("candidate_id").count(), "candidate_id", "left")
+    grouped = _with_groups(counted, "offered_regions", "offered_practices", "source")
     listed = materialize(
-        supply.where("available")
-        .join(picks.groupBy("candidate_id").count(), "candidate_id", "left")
-        .selectExpr("explode(offered_regions) AS source_region", "candidate_id", "zeroifnull(count) + 1 AS appeal")
+        grouped.selectExpr("source", "array(region) AS area", "candidate_id", "zeroifnull(count) + 1 AS appeal")
     )
-    totals = materialize(listed.groupBy("source_region").agg(F.sum("appeal").alias("total")))
-    ranked = _ranked(listed, "source_region", "appeal").join(totals, "source_region")
-    return materialize(ranked.selectExpr("source_region", "candidate_id", "rank", "appeal / total AS share"))
+    totals = listed.where("source.practice IS NULL").groupBy("area").agg(F.sum("appeal").alias("total"))
+    ranked = lookup(_ranked(listed, "source", "appeal"), totals, ["area"], load="total")
+    return materialize(ranked.selectExpr("source", "candidate_id", "rank", "appeal / total AS share"))
 
 
 def _leading_candidates(readers: DataFrame, routes: DataFrame, standings: DataFrame) -> DataFrame:
-    """Each reader with the top `depth` of its region, who are all among the top `depth` of their source region."""
-    travelled = routes.join(readers.select("region", "depth").distinct(), "region")
-    scored = join_leaders(travelled, standings, "source_region").selectExpr(
-        "region", "candidate_id", "source_region", "chance * share AS score"
+    """Each reader with the top `depth` of its home group, who are all among the top `depth` of their source."""
+    travelled = routes.join(readers.select("home", "depth").distinct(), "home")
+    scored = join_leaders(travelled, standings, "source").selectExpr(
+        "home", "candidate_id", "source.region AS source_region", "chance * share AS score"
     )
-    best_routes = latest_per_key(scored, ["region", "candidate_id"], ["score", "source_region"])
-    return join_leaders(readers, _ranked(best_routes, "region", "score"), "region")
+    best_routes = latest_per_key(scored, ["home", "candidate_id"], ["score", "source_region"])
+    return join_leaders(readers, materialize(_ranked(best_routes, "home", "score")), "home")
 
 
 def _ranked(rows: DataFrame, group: str, merit: str) -> DataFrame:

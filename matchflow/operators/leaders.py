@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.operators.pairs import tiled_join
+
 
 def join_leaders(askers: DataFrame, ranked: DataFrame, group: str) -> DataFrame:
     """Join each asker to the members of its `group` whose `rank`, counted from 0, is below its `depth`.
 
     A join on the group alone would test every member. Here ranks are also cut into bands by their
     square root, so an asker is copied only a few times and meets few members beyond its depth.
+    A group with very many askers is spread over tasks.
     """
     bands = F.sequence(F.lit(0), F.floor(F.sqrt(F.col("depth") - 1)))
-    return (
-        askers.where("depth > 0")
-        .withColumn("_band", F.explode(bands))
-        .join(ranked.withColumn("_band", F.floor(F.sqrt("rank"))), [group, "_band"])
-        .where("rank < depth")
-        .drop("_band")
-    )
+    asking = askers.where("depth > 0").withColumn("_band", F.explode(bands))
+    banded = ranked.withColumn("_band", F.floor(F.sqrt("rank")))
+    return tiled_join(asking, banded, [group, "_band"], askers.columns, ["rank"]).where("rank < depth").drop("_band")

@@ -68,6 +68,28 @@ def test_forecast_extends_a_trend_and_ignores_the_week_it_predicts(spark, tmp_pa
     assert days[date(2021, 4, 19)]["forecast_requests"] == pytest.approx(200, rel=0.02)
 
 
+def test_forecast_gives_weight_to_the_oldest_week(spark, tmp_path):
+    needs = [need(f"n{week}", None, None, "ICU", "Lab", created_at=CUTOFF - timedelta(weeks=week)) for week in range(1, 31)]
+    needs.append(need("oldest", None, None, "ICU", created_at=CUTOFF - timedelta(weeks=30)))
+    days = predictions.practice_demand_forecast(spark, write_tables(tmp_path, needs=needs)).toArrow().to_pandas()
+    weekly = days.groupby("practice_key")["forecast_requests"].sum()
+    assert weekly["lab"] == pytest.approx(1, rel=0.02)
+    assert 1e-4 < abs(weekly["icu"] - weekly["lab"]) < 0.1
+
+
+def test_risk_draws_on_every_listed_facility(spark, tmp_path):
+    outcomes = {"short": "No", "served": "Yes"}
+    past = [need(f"{key}{n}", [key], None, "ICU", needs_met=met) for key, met in outcomes.items() for n in range(40)]
+    listed = {"short": ["short"], "behind a dangling id": ["gone", "short"], "both": ["served", "short"], "served": ["served"]}
+    folder = write_tables(
+        tmp_path,
+        facilities=[facility(key, key, None, facility_type=[key]) for key in outcomes],
+        needs=past + [need(key, links, None, "ICU", created_at=CUTOFF) for key, links in listed.items()],
+    )
+    risk = by_key(predictions.unmet_need_risk(spark, folder, CUTOFF), "need_id", "probability")
+    assert risk["behind a dangling id"] == risk["short"] > risk["both"] > risk["served"]
+
+
 def test_suggestions_follow_hand_picks_and_skip_known_or_hired_candidates(spark, tmp_path):
     folder = write_tables(
         tmp_path,
@@ -83,15 +105,30 @@ def test_suggestions_follow_hand_picks_and_skip_known_or_hired_candidates(spark,
         tracking=[mailing("k1", "new", ["already sent"])],
     )
     suggested = predictions.suggest_candidate_tags(spark, folder)
-    assert by_key(suggested, "place", "candidate_id") == {1: "picked", 2: "neighbour"}
+    assert by_key(suggested, "place", "candidate_id") == {1: "picked", 2: "neighbour", 3: "far away"}
+
+
+def test_a_facility_without_a_region_is_offered_the_practice_that_it_asked_for_first(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        facilities=[facility("f", "Nowhere", None)],
+        needs=[need("n1", ["f"], None, "ER", "ICU")],
+        candidates=[candidate("a", ["Lab"], ["South"]), candidate("b", ["icu"], None)],
+    )
+    assert by_key(predictions.suggest_candidate_tags(spark, folder), "place", "candidate_id") == {1: "b", 2: "a"}
 
 
 def test_suggestions_are_the_top_of_scoring_every_pair(spark, odd_rows, odd_dir, monkeypatch):
     monkeypatch.setattr("matchflow.models.tag_suggestions.FIRST_DEPTH", 2)
-    regions = defaultdict(set)
+    regions, practices = defaultdict(set), defaultdict(set)
     for use in defined_rows("label_uses", odd_dir):
         if use["role"].endswith("region"):
             regions[use["id"]].add(use["key"])
+        elif use["role"] == "candidate_practice":
+            practices[use["id"]].add(use["key"])
+    for request in defined_rows("latest_need", odd_dir):
+        areas = [request[f"practice_area_{slot}"] for slot in "123" if request["practice_area_1"] is not None]
+        practices[request["facility_id"]] = {area.strip(" ").encode().lower().decode() for area in set(areas) - {None}}
     sent = pairs_in(odd_dir, "send_history")
     by_hand = {(to, who) for to, who in sent if not regions[to] & regions[who]} | pairs_in(odd_dir, "tagged_matches")
     flows = defaultdict(Counter, {home: Counter([home]) for homes in regions.values() for home in homes})
@@ -104,7 +141,8 @@ def test_suggestions_are_the_top_of_scoring_every_pair(spark, odd_rows, odd_dir,
 
     def score(to, who):
         routes = product(regions[to], regions[who])
-        return max((flows[a][b] / flows[a].total() * appeal[who] / in_region[b] for a, b in routes), default=0)
+        chances = [flows[a][b] / flows[a].total() / in_region[b] for a, b in routes]
+        return max([0.1 / sum(appeal.values()), *chances]) * appeal[who] * (2 if practices[to] & practices[who] else 1)
 
     known = sent | pairs_in(odd_dir)
     suggested = sorted(rows_of(predictions.suggest_candidate_tags(spark, odd_dir)), key=lambda row: row["place"])
