@@ -6,9 +6,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.operators.pairs import tiled_join
 from matchflow.plans.pools import Pools
 from matchflow.scratch import materialize
 from matchflow.session import shuffle_partitions
@@ -19,22 +20,16 @@ class BlockLimits:
     """How many pool memberships a task is given. These affect speed and memory, never correctness.
 
     Attributes:
-        min_asks: Below this, a further block costs more in coordination than it saves.
         max_asks: About the most facility memberships in a block.
         max_offers: The most candidate memberships that a block is shown at a time.
     """
 
-    min_asks: int = 2_000
     max_asks: int = 200_000
     max_offers: int = 1_000_000
 
-    def fewest_blocks(self, asks: int) -> int:
-        """The number of blocks that `asks` memberships need."""
-        return max(1, math.ceil(asks / self.max_asks))
-
-    def parallel_blocks(self, asks: int, spark: SparkSession) -> int:
-        """The number of blocks that also keeps the session's tasks busy."""
-        return max(self.fewest_blocks(asks), min(shuffle_partitions(spark), math.ceil(asks / self.min_asks)))
+    def blocks(self, asks: DataFrame) -> int:
+        """The number of blocks for these memberships: one per task of a shuffle, or more if they would be too full."""
+        return max(2, shuffle_partitions(asks.sparkSession), math.ceil(asks.count() / self.max_asks))
 
 
 def with_few_pools_each(pools: Pools, limits: BlockLimits) -> Pools:
@@ -62,4 +57,4 @@ def area() -> Column:
 
 def offers_by_block(asks: DataFrame, offers: DataFrame) -> DataFrame:
     """Each offer once for every block that has a facility in its pool."""
-    return offers.join(materialize(asks.select("pool", "block").distinct()), "pool")
+    return tiled_join(offers, asks.select("pool", "block").distinct(), ["pool"], offers.columns, ["block"])

@@ -3,14 +3,12 @@
 The definition is sequential, but both sides agree on their order, so it has the same result as
 deferred acceptance, where choices are provisional and can be made side by side. Each block settles
 its own facilities; a candidate chosen in several blocks stays with the earliest facility, and the
-other blocks choose again.
+other blocks choose again. The passes are as many as the longest chain of such losses across blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +17,9 @@ from matchflow.allocation.blocks import BlockLimits, area, in_blocks, offers_by_
 from matchflow.allocation.within_block import take_turns
 from matchflow.operators import running
 from matchflow.plans.pools import match_pools
-from matchflow.scratch import materialize
+from matchflow.scratch import materialize, release
 
 _TIME_DIGITS = 19
-_USUAL_PASSES = 5
-
-
-class _Unsettled(Exception):
-    """The blocks still disagree after the passes that they were given."""
 
 
 def first_come_allocation(
@@ -39,14 +32,7 @@ def first_come_allocation(
     seniority = supply.select("candidate_id", _place_in_line("signed_up_at", "candidate_id").alias("seniority"))
     offers = pools.offers.join(seniority, "candidate_id").select("pool", "seniority")
 
-    # Regional blocks agree after a few passes unless most of the market hangs together. Blocks of
-    # consecutive turns need at most one pass each in any market, so they take over beyond that.
-    size = pools.asks.count()
-    regional = in_blocks(asks, ["area", "turn"], limits.parallel_blocks(size, demand.sparkSession))
-    try:
-        taken = _settle_in_waves(regional, offers, limits, range(limits.fewest_blocks(size) + _USUAL_PASSES))
-    except _Unsettled:
-        taken = _settle_in_waves(in_blocks(asks, ["turn"], limits.fewest_blocks(size)), offers, limits, count())
+    taken = _settle_in_waves(in_blocks(asks, ["area", "turn"], limits.blocks(pools.asks)), offers, limits)
     return taken.select(
         _id_in("seniority").alias("candidate_id"),
         _id_in("turn").alias("facility_id"),
@@ -64,16 +50,18 @@ def _id_in(place: str) -> Column:
     return F.substr(place, F.lit(_TIME_DIGITS + 1))
 
 
-def _settle_in_waves(asks: DataFrame, offers: DataFrame, limits: BlockLimits, passes: Iterable[int]) -> DataFrame:
-    """All picks. A junior candidate never affects a senior one, so too many for a block go in several waves."""
+def _settle_in_waves(asks: DataFrame, offers: DataFrame, limits: BlockLimits) -> DataFrame:
+    """All picks. A junior candidate never affects a senior one, so they can come in waves that fit a block."""
     waves = []
     while True:
         shown = materialize(offers_by_block(asks, offers))
         horizon = _horizon(shown, limits.max_offers)
+        waves.append(_settle(asks, shown.where(F.col("seniority") <= horizon) if horizon else shown))
         if horizon is None:
-            return reduce(DataFrame.union, waves, _settle(asks, shown, passes))
-        waves.append(_settle(asks, shown.where(F.col("seniority") <= horizon), passes))
-        asks = materialize(_with_room_left(asks, waves[-1]))
+            release(asks, shown)
+            return reduce(DataFrame.union, waves)
+        served, asks = asks, materialize(_with_room_left(asks, waves[-1]))
+        release(served, shown)
         offers = offers.where(F.col("seniority") > horizon)
 
 
@@ -85,17 +73,17 @@ def _horizon(shown: DataFrame, max_offers: int) -> str | None:
     return placed.where(F.col("place") == max_offers - 1).agg(F.min("seniority")).first()[0]
 
 
-def _settle(asks: DataFrame, shown: DataFrame, passes: Iterable[int]) -> DataFrame:
+def _settle(asks: DataFrame, shown: DataFrame) -> DataFrame:
     """Let all blocks choose until no candidate is chosen twice. Claims only ever move to earlier turns."""
-    offered = shown.withColumn("claim", F.lit(None).cast("string"))
-    for _ in passes:
+    offered, superseded = shown.withColumn("claim", F.lit(None).cast("string")), []
+    while True:
         blocks = asks.groupBy("block").cogroup(offered.groupBy("block"))
         picks = materialize(blocks.applyInPandas(take_turns, "turn string, seniority string"))
-        claims = materialize(picks.groupBy("seniority").agg(F.min("turn").alias("claim"), F.count("*").alias("rivals")))
+        release(*superseded)
+        claims = picks.groupBy("seniority").agg(F.min("turn").alias("claim"), F.count("*").alias("rivals"))
         if claims.where("rivals > 1").isEmpty():
             return picks
-        offered = shown.join(claims.drop("rivals"), "seniority", "left")
-    raise _Unsettled
+        offered, superseded = shown.join(claims.drop("rivals"), "seniority", "left"), [picks]
 
 
 def _with_room_left(asks: DataFrame, picks: DataFrame) -> DataFrame:

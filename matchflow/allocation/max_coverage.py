@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from matchflow.allocation.blocks import BlockLimits, area, in_blocks, offers_by_block, with_few_pools_each
 from matchflow.allocation.within_block import maximum_matching
 from matchflow.operators.latest import latest_per_key, upsert
+from matchflow.operators.lookup import lookup
 from matchflow.plans.pools import Pools, two_sided
-from matchflow.scratch import materialize
-
-_NO_MOVES = "cast(array() AS array<struct<facility_id: string, candidate_id: string>>)"
+from matchflow.scratch import as_one_table, materialize, release
 
 
 def maximum_assignment(pools: Pools, demand: DataFrame, limits: BlockLimits = BlockLimits()) -> DataFrame:
@@ -24,7 +23,9 @@ def maximum_assignment(pools: Pools, demand: DataFrame, limits: BlockLimits = Bl
     pools = two_sided(with_few_pools_each(pools, limits))
     assigned = _assign_within_blocks(pools, demand, limits)
     while (moves := _find_moves(pools, assigned)) is not None:
-        assigned = materialize(upsert(assigned, moves, "facility_id"))
+        changes = as_one_table(moves).select(*assigned.columns)
+        earlier, assigned = assigned, materialize(upsert(assigned, changes, "facility_id"))
+        release(earlier, *moves)
     return assigned
 
 
@@ -34,7 +35,7 @@ def _assign_within_blocks(pools: Pools, demand: DataFrame, limits: BlockLimits)
     Candidates that an overfull block has no room for stay free, and the search assigns them.
     """
     placed = pools.asks.join(demand.select("facility_id", area()), "facility_id")
-    asks = in_blocks(placed, ["area", "facility_id"], limits.parallel_blocks(pools.asks.count(), demand.sparkSession))
+    asks = in_blocks(placed, ["area", "facility_id"], limits.blocks(pools.asks))
     shown = materialize(offers_by_block(asks, pools.offers))
     overload = materialize(shown.groupBy("block").agg(F.ceil(F.count("*") / limits.max_offers).alias("overload")))
     lot = F.xxhash64("candidate_id", "block")
@@ -46,50 +47,65 @@ def _assign_within_blocks(pools: Pools, demand: DataFrame, limits: BlockLimits)
     )
     lent = shown.join(loans, ["candidate_id", "block"], "left_semi")
     blocks = asks.groupBy("block").cogroup(lent.groupBy("block"))
-    return materialize(blocks.applyInPandas(maximum_matching, "facility_id string, candidate_id string"))
+    assigned = materialize(blocks.applyInPandas(maximum_matching, "facility_id string, candidate_id string"))
+    release(asks, shown, overload)
+    return assigned
 
 
-def _find_moves(pools: Pools, assigned: DataFrame) -> DataFrame | None:
+def _find_moves(pools: Pools, assigned: DataFrame) -> list[DataFrame] | None:
     """Grow a tree from every uncovered facility at once; return the moves of those that reach a free candidate.
 
-    Each candidate joins one tree only, so the chains found cannot get in each other's way.
+    Each candidate joins one tree only, so the chains found cannot get in each other's way. A level's
+    rows point to their parents: the `facility_id` that wants a candidate is a `holder` one level up.
     """
     holders = assigned.selectExpr("candidate_id", "facility_id AS holder")
     uncovered = pools.asks.select("facility_id").distinct().join(assigned, "facility_id", "left_anti")
-    roots = materialize(uncovered.selectExpr("facility_id", "facility_id AS root", f"{_NO_MOVES} AS moves"))
-    reached = level = materialize(_reach(roots, pools).join(holders, "candidate_id", "left"))
-    while not (frontier := _displaced_holders(level)).isEmpty():
-        further = _reach(frontier, pools).join(reached, "candidate_id", "left_anti")
-        level = materialize(further.join(holders, "candidate_id", "left"))
-        reached = reached.union(level)
-    free = reached.where("holder IS NULL")
-    return None if free.isEmpty() else latest_per_key(free, ["root"], ["candidate_id"]).select(F.inline("moves"))
+    frontier, levels = uncovered.selectExpr("facility_id", "facility_id AS root"), []
+    while not frontier.isEmpty():
+        levels.append(_next_level(frontier, pools, holders, levels))
+        frontier = _displaced_holders(levels[-1])
+
+    moves: list[DataFrame] = []
+    for level in reversed(levels):
+        # A tree stops growing at the level where it finds a free candidate.
+        steps = latest_per_key(level.where("holder IS NULL"), ["root"], ["candidate_id"])
+        if moves:
+            steps = steps.unionByName(level.join(moves[-1].selectExpr("facility_id AS holder"), "holder", "left_semi"))
+        if moves or not steps.isEmpty():
+            moves.append(materialize(steps))
+        release(level)
+    return moves or None
 
 
 def _displaced_holders(level: DataFrame) -> DataFrame:
     """The facilities that would have to move on next, in the trees that have found no free candidate yet."""
-    succeeded = level.where("holder IS NULL").select("root").distinct()
-    return level.join(succeeded, "root", "left_anti").selectExpr("holder AS facility_id", "root", "moves")
+    trees = level.groupBy("root").agg(F.count("*").alias("size"), F.count("holder").alias("held"))
+    return lookup(level, trees, ["root"], load="size").where("held = size").selectExpr("holder AS facility_id", "root")
 
 
-def _reach(frontier: DataFrame, pools: Pools) -> DataFrame:
-    """Every candidate in the frontier's pools, once, with the `root` and `moves` of a facility that wants them.
+def _next_level(frontier: DataFrame, pools: Pools, holders: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Every new candidate in the frontier's pools, once, with a facility that wants them, its `root` and the `holder`.
 
     A pool's candidates are dealt out among its askers by hash instead of being paired with them all.
     """
     askers = frontier.join(pools.asks, "facility_id").select("pool", F.struct(*frontier.columns).alias("asker"))
-    opened = materialize(askers.groupBy("pool").agg(F.count("*").alias("hands"), F.min("asker").alias("first_asker")))
+    askers = materialize(askers)
+    opened = askers.groupBy("pool").agg(F.count("*").alias("hands"), F.min("asker").alias("first_asker"))
     hands = (
-        askers.join(opened.select("pool", "hands"), "pool")
+        lookup(askers, opened, ["pool"], load="hands")
         .groupBy("pool", F.pmod(F.xxhash64("asker.facility_id"), F.col("hands")).alias("hand"))
         .agg(F.min("asker").alias("asker"))
     )
     dealt = (
-        pools.offers.join(opened, "pool")
+        lookup(pools.offers, opened, ["pool"])
+        .where("hands IS NOT NULL")
         .withColumn("hand", F.pmod(F.xxhash64("candidate_id"), F.col("hands")))
         .join(hands, ["pool", "hand"], "left")
         .groupBy("candidate_id")
         .agg(F.min_by(F.coalesce("asker", "first_asker"), F.xxhash64("pool", "candidate_id")).alias("asker"))
     )
-    move = F.struct("asker.facility_id", "candidate_id")
-    return dealt.select("candidate_id", "asker.root", F.array_append("asker.moves", move).alias("moves"))
+    if levels:
+        dealt = dealt.join(as_one_table(levels), "candidate_id", "left_anti")
+    level = materialize(dealt.select("candidate_id", "asker.*").join(holders, "candidate_id", "left"))
+    release(askers)
+    return level

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -65,6 +65,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def as_one_table(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of tables that `materialize` returned, in a single scan however many they are."""
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*[_homes[table].path for table in tables])
+
+
 def release(*tables: DataFrame) -> None:
     """Discard tables that `materialize` returned, once no plan will read them again. Others are left alone."""
     for table in tables:

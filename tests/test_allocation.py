@@ -1,16 +1,19 @@
 """Both allocations against sequential brute force, with blocks so small that rivals are kept apart."""
 
-from matchflow.allocation.blocks import BlockLimits
+from pathlib import Path
+
+from matchflow.allocation.blocks import BlockLimits, in_blocks
 from matchflow.allocation.first_come import first_come_allocation
 from matchflow.allocation.max_coverage import maximum_assignment
 from matchflow.plans.pools import match_pools
 from matchflow.queries import matches
 from matchflow.queries.inputs import read_market_and_tags
+from matchflow.scratch import shared_folder
 from tests import plain
 from tests.small_market import candidate, facility, need, tag
 from tests.support import assert_same_rows, by_key, defined_rows, pairs_in, rows_of, stored_rows, write_tables
 
-TINY = BlockLimits(min_asks=1, max_asks=30, max_offers=60)
+TINY = BlockLimits(max_asks=30, max_offers=60)
 
 
 def taking_turns(folder, picks=3):
@@ -32,6 +35,19 @@ def test_first_come_equals_taking_turns(spark, sample_dir):
     assert_same_rows(matches.first_come_allocation(spark, sample_dir), taking_turns(sample_dir))
 
 
+def test_even_a_small_market_is_settled_in_several_blocks_and_leaves_little_scratch(spark, odd_dir, monkeypatch):
+    def counting_blocks(*arguments):
+        asks = in_blocks(*arguments)
+        assert asks.select("block").distinct().count() > 1
+        return asks
+
+    monkeypatch.setattr("matchflow.allocation.first_come.in_blocks", counting_blocks)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    assert_same_rows(matches.first_come_allocation(spark, odd_dir), taking_turns(odd_dir))
+    assert len(set(scratch.iterdir()) - before) <= 3
+
+
 def test_first_come_is_the_same_in_many_blocks_and_waves(spark, odd_dir):
     result = first_come_allocation(*read_market_and_tags(spark, odd_dir), picks=2, limits=TINY)
     assert_same_rows(result, taking_turns(odd_dir, picks=2))
@@ -46,7 +62,7 @@ def test_first_come_settles_a_market_in_which_every_turn_is_in_another_region(sp
         candidates=[candidate(key, None, None) for key in keys],
         candidate_tags=[tag(key, keys[place : place + 2], [key]) for place, key in enumerate(keys)],
     )
-    limits = BlockLimits(min_asks=1, max_asks=40)
+    limits = BlockLimits(max_asks=40)
     result = first_come_allocation(*read_market_and_tags(spark, folder), picks=1, limits=limits)
     assert by_key(result, "facility_id", "candidate_id") == dict(zip(keys, keys))
 
@@ -74,7 +90,7 @@ def test_coverage_shifts_a_whole_chain_and_fills_an_oversubscribed_pool(spark, t
         candidate_tags=[tag(key, [key], chain[place : place + 2]) for place, key in enumerate(chain)],
     )
     demand, supply, tags = read_market_and_tags(spark, folder)
-    limits = BlockLimits(min_asks=1, max_asks=4, max_offers=20)
+    limits = BlockLimits(max_asks=4, max_offers=20)
     assert_largest_assignment(maximum_assignment(match_pools(demand, supply, tags), demand, limits), folder)
 
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from matchflow.scratch import materialize_together, scratch_folder, scratch_scope, shared_folder
+from matchflow.scratch import materialize_together, release, scratch_folder, scratch_scope, shared_folder
 from matchflow.sinks.csv_files import csv_writer, read_csv
 from matchflow.sinks.editions import Editions
 from tests.support import frame
@@ -53,3 +53,10 @@ def test_csv_files_give_back_any_text(spark, tmp_path):
     rows = [tuple("".join(chance.choices(alphabet, k=chance.randrange(5))) for _ in "abc") for _ in range(3000)]
     csv_writer(frame(spark, "a string, b string, c string", rows)).save(str(tmp_path / "out"))
     assert sorted(map(tuple, read_csv(spark, str(tmp_path / "out"), "abc").collect())) == sorted(rows)
+
+
+def test_release_discards_only_what_materialize_made(spark):
+    kept, dropped = materialize_together(spark.range(3), spark.range(4))
+    files = [local(table.inputFiles()[0]) for table in (kept, dropped)]
+    release(dropped, spark.read.parquet(str(files[0].parent)))
+    assert [file.exists() for file in files] == [True, False]
