@@ -1,62 +1,82 @@
-"""An exact Jaccard self-join by prefix filtering.
+"""A Jaccard self-join: MinHash bands propose pairs, and each is then measured exactly.
 
-See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). With every set
-sorted rarest member first, two similar sets must share one of their first few members. Only those
-are joined, so the members that many sets have in common bring no pairs together.
+See Broder, "On the resemblance and containment of documents" (1997). Two sets of similarity `s` agree
+on a band of three MinHashes with probability `s ** 3`, so sets that merely draw on one common pool are
+seldom compared. There are enough bands that a pair right at the threshold is missed once in a
+thousand times, and a more similar one far less often.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.operators import running
+from matchflow.operators.lookup import lookup
 from matchflow.operators.pairs import tiled_join
-from matchflow.scratch import materialize, materialize_together
+from matchflow.scratch import materialize
+
+BAND_HASHES = 3
+MISS_CHANCE = 0.001
+SLICE_MEMBERS = 5_000
 
-# Keeps a bound that is an exact integer from being pushed up by floating-point error.
-_SLACK = 1e-6
+_BANDS_PER_ROW = 8
 
 
 def similar_sets(rows: DataFrame, owner: str, member: str, min_similarity: float, min_shared: int) -> DataFrame:
-    """From distinct `(owner, member)` rows, all owners `a < b` with enough `shared` members and `similarity`."""
-
-    def needed(size: Column, other_size: Column) -> Column:
-        by_similarity = F.ceil((size + other_size) * (min_similarity / (1 + min_similarity)) - _SLACK)
-        return F.greatest(by_similarity, F.lit(min_shared))
-
-    sets = _rank_by_rarity(rows.select(F.col(owner).alias("owner"), F.col(member).alias("member")))
-    size = F.col("size")
-    # The first member that two sets share is followed by all the others that they share.
-    smaller = sets.where(F.col("remaining") >= needed(size, size))
-    larger = sets.where(F.col("remaining") >= needed(size, size * min_similarity)).selectExpr(
-        "member", "owner AS other", "size AS other_size", "remaining AS other_remaining"
+    """From distinct `(owner, member)` rows, the owners `a < b` with enough `shared` members and `similarity`."""
+    rows = materialize(rows.select(F.col(owner).alias("owner"), F.col(member).alias("member")))
+    return (
+        _with_shared(materialize(candidate_pairs(rows, min_similarity, min_shared)), rows)
+        .selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS similarity")
+        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
     )
-    plausible = (
-        tiled_join(smaller, larger, ["member"], ["owner"], ["other"])
-        .where("size < other_size OR (size = other_size AND owner < other)")
-        .where(F.least("remaining", "other_remaining") >= needed(size, F.col("other_size")))
-        .select("owner", "other", "other_size")
-        .distinct()
+
+
+def candidate_pairs(rows: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
+    """The values `a < b` of `owner` that agree on a band and whose `size_a` and `size_b` allow a match."""
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    bands = math.ceil(-math.log(MISS_CHANCE) / min_similarity**BAND_HASHES)
+
+    def band(number: int) -> str:
+        least = [f"min(xxhash64(seed, {number * BAND_HASHES + step}))" for step in range(BAND_HASHES)]
+        return f"xxhash64({', '.join(least)})"
+
+    signatures = materialize(
+        rows.select("owner", F.explode(F.sequence(F.lit(0), F.lit(bands // _BANDS_PER_ROW))).alias("row"), "member")
+        .withColumn("seed", F.xxhash64("row", "member"))
+        .groupBy("owner", "row")
+        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(map(band, range(_BANDS_PER_ROW)))}) AS bands"))
+        .where(F.col("size") >= min_shared)
+        .select(F.explode("bands").alias("band"), "owner", "size")
     )
+    sides = [signatures.toDF("band", side, f"size_{side}") for side in "ab"]
     return (
-        tiled_join(materialize(plausible), sets, ["owner"], ["other"], ["member"])
-        .join(sets.selectExpr("owner AS other", "member"), ["other", "member"], "left_semi")
-        .groupBy("owner", "other", "size", "other_size")
-        .agg(F.count("*").alias("shared"))
-        .withColumn("similarity", F.expr("shared / (size + other_size - shared)"))
-        .where((F.col("shared") >= min_shared) & (F.col("similarity") >= min_similarity))
-        .selectExpr("least(owner, other) AS a", "greatest(owner, other) AS b", "shared", "similarity")
+        tiled_join(*sides, ["band"], ["a"], ["b"])
+        .where("a < b")
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
+        .drop("band")
+        .distinct()
     )
 
 
-def _rank_by_rarity(rows: DataFrame) -> DataFrame:
-    """The members that some other set has too, with their set's `size` and how many of them remain from here on."""
-    rows = materialize(rows)
-    sizes, owners = materialize_together(
-        rows.groupBy("owner").agg(F.count("*").alias("size")),
-        rows.groupBy("member").agg((-F.count("*")).alias("commonest_first")),
+def _with_shared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add `shared` by intersecting lists. Large sets are cut into slices by hash, which are intersected apart."""
+    slices = F.pow(F.lit(2), F.ceil(F.log2(F.ceil(F.greatest("size_a", "size_b") / SLICE_MEMBERS)))).cast("long")
+    sliced = pairs.withColumn("slices", slices)
+    cuts = sliced.select(F.explode(F.array("a", "b")).alias("owner"), "slices").distinct()
+    lists = materialize(
+        lookup(rows, cuts.groupBy("owner").agg(F.collect_list("slices").alias("slices")), ["owner"])
+        .withColumn("slices", F.explode("slices"))
+        .groupBy("owner", "slices", F.pmod(F.xxhash64("member"), F.col("slices")).alias("slice"))
+        .agg(F.collect_list("member").alias("members"))
     )
-    shareable = rows.join(owners.where("commonest_first < -1"), "member")
-    ranked = running.with_earlier(shareable, ["owner"], ["commonest_first", "member"], commoner=running.row_count())
-    return materialize(ranked.join(sizes, "owner").selectExpr("owner", "member", "size", "commoner + 1 AS remaining"))
+    compared = sliced.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    for side in "ab":
+        # On disk the lists look far smaller than they are.
+        members = lists.toDF(side, "slices", "slice", f"members_{side}").hint("merge")
+        compared = compared.join(members, [side, "slices", "slice"])
+    shared = F.sum(F.size(F.array_intersect("members_a", "members_b")))
+    return compared.groupBy(*pairs.columns).agg(shared.alias("shared"))

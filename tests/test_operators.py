@@ -12,11 +12,12 @@ from matchflow.operators import running
 from matchflow.operators.components import connected_components
 from matchflow.operators.latest import latest_per_key, patch, upsert
 from matchflow.operators.leaders import join_leaders
+from matchflow.operators.lookup import lookup
 from matchflow.operators.median import exact_median
 from matchflow.operators.overlap import Overlap, OverlapJoin
 from matchflow.operators.pairs import tiled_join, unnest_both
-from matchflow.operators.similar_sets import similar_sets
-from tests.support import by_key, frame
+from matchflow.operators.similar_sets import candidate_pairs, similar_sets
+from tests.support import assert_same_rows, by_key, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -141,7 +142,8 @@ def test_components_follow_a_long_chain_and_a_large_star(spark):
     assert by_key(connected_components(frame(spark, "a int, b int", edges)), "node", "component") == expected
 
 
-def test_similar_sets_finds_every_pair_at_or_over_the_thresholds(spark):
+def test_similar_sets_finds_every_pair_at_or_over_the_thresholds(spark, monkeypatch):
+    monkeypatch.setattr("matchflow.operators.similar_sets.SLICE_MEMBERS", 16)
     chance = random.Random(6)
     sets = {
         owner: {-1, -2, *chance.sample(range(owner // 10 * 15, owner // 10 * 15 + 30), chance.randrange(1, 25))}
@@ -154,3 +156,24 @@ def test_similar_sets_finds_every_pair_at_or_over_the_thresholds(spark):
     expected = [pair for pair in scored if pair[2] >= 10 and pair[3] >= 0.3]
     assert (100, 101, 12, 0.3) in expected
     assert tuples(similar_sets(rows, "owner", "item", 0.3, 10)) == expected
+
+
+def test_sets_from_one_pool_are_seldom_compared(spark):
+    chance = random.Random(6)
+    sets = [chance.sample(range(600), 40) for _ in range(300)]
+    sets += [items[:25] + list(range(600, 615)) for items in sets[:5]]
+    rows = frame(spark, "owner int, member int", [(owner, item) for owner, items in enumerate(sets) for item in items])
+    compared = {(row.a, row.b) for row in candidate_pairs(rows, 0.3, 10).collect()}
+    assert {(owner, 300 + owner) for owner in range(5)} <= compared
+    assert len(compared) < 0.05 * 305 * 304 / 2
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("load", [None, "uses"])
+def test_lookup_is_a_left_join_that_spreads_a_hot_key(spark, monkeypatch, load):
+    monkeypatch.setattr("matchflow.operators.lookup.BUSIEST_KEYS", 2)
+    rows = spark.range(0, 6000, numPartitions=40).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 500, 1)) AS key")
+    table = rows.groupBy("key").agg(F.count("*").alias("uses")).where("key < 400")
+    found = rows_of(lookup(rows, table, ["key"], load).withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row.pop("task") for row in found).values()) < 2000
+    assert_same_rows(found, rows.join(table, "key", "left").select("id", "key", "uses"))
