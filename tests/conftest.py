@@ -34,13 +34,18 @@ def spread_out(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the folder of the samples")
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(samples):
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,24 +10,26 @@ from tests.support import assert_same_rows, defined_rows, rows_of
 DEFINED = {name: query for name, query in named_queries().items() if name in definitions.names()}
 
 
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, folder):
     """Run the queries of the selected tests four at a time, since small ones leave most cores idle."""
 
-    def run(name, folder):
+    def run(name):
         return rows_of(DEFINED[name](spark, folder))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    jobs = [(case["name"], request.getfixturevalue(case["tables"])) for case in cases]
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(run, *job) for job in jobs}
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-def test_query_agrees_with_its_definition(results, request, tables, name):
-    folder = request.getfixturevalue(tables)
+def test_query_agrees_with_its_definition(results, folder, name):
     expected = defined_rows(name, folder)
     assert expected, "the tables should give this query something to find"
-    assert_same_rows(results[name, folder].result(), expected)
+    assert_same_rows(results[name].result(), expected)
