@@ -16,7 +16,6 @@ from matchflow.llm.secret_scan import scan_secrets
 from matchflow.llm.sharding import ShardTree, assign_shards
 from matchflow.llm.simhash import group_near_duplicates
 from matchflow.llm.substring_dedup import remove_repeated_passages
-from matchflow.session import run_together
 from tests.llm.support import ODD_TEXTS, Prose, write_corpus
 from tests.support import frame, rows_of
 
@@ -50,8 +49,8 @@ def with_and_without_rows(step, docs):
         result = step(rows)
         return result.dtypes, rows_of(result)
 
-    (types, rows), empty = run_together(docs.sparkSession, [lambda: run(docs), lambda: run(docs.where("false"))])
-    assert empty == (types, [])
+    types, rows = run(docs)
+    assert run(docs.where("false")) == (types, [])
     return types, rows
 
 
