@@ -69,15 +69,16 @@ def test_recall_against_an_exhaustive_search_in_a_space_smaller_than_the_benchma
     assert {pair for pair in planted.items() if pair[0] % 2 == 0} <= found
 
 
-def test_an_answer_confirms_a_loose_paraphrase(spark):
+def test_an_answer_confirms_a_loose_paraphrase_and_a_long_quote_needs_none(spark):
     prose = Prose(2)
     question = [f"term{number}" for number in range(30)]
     loose = [word if at % 2 else "other" for at, word in enumerate(question)]
     texts = [buried(prose, [*loose, "Answer:", ending]) for ending in ("Forty-two.", "forty-twofold", "unknown")]
+    texts += [buried(prose, question[5 : 5 + length]) for length in (12, 13)]
     benchmark = frame(spark, "item_id string, text string, answer string", [("q1", " ".join(question), "forty two")])
     leaks = by_key(find_leaks(documents(spark, [*texts, prose.text(400)]), benchmark), "doc_id", "leaks")
     assert [(leak["item_id"], leak["has_answer"]) for leak in leaks[0]] == [("q1", True)]
-    assert leaks[1] == leaks[2] == leaks[3] == []
+    assert [len(leaks[doc_id]) for doc_id in range(1, 6)] == [0, 0, 0, 1, 0]
 
 
 def test_blocks_odd_items_case_punctuation_and_the_end_of_a_long_text(spark):
@@ -88,7 +89,7 @@ def test_blocks_odd_items_case_punctuation_and_the_end_of_a_long_text(spark):
     texts = [" ".join(prose.words(50_000) + items[1]), "“" + "”, “".join(items[0] + items[4]).upper(), "the of", None]
     docs, search = documents(spark, texts), LeakSearch(block_bytes=500)
     leaks = by_key(find_leaks(docs, benchmark, search), "doc_id", "leaks")
-    spans = {at: [(leak["item_id"], leak["first_word"], leak["stop_word"]) for leak in found] for at, found in leaks.items()}
+    spans = {at: [(leak["item_id"], leak["first_word"], leak["stop_word"]) for leak in leaks[at]] for at in leaks}
     assert spans == {0: [(1, 50_000, 50_030)], 1: [(None, 0, 30), (4, 30, 60)], 2: [], 3: []}
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
 
