@@ -2,7 +2,7 @@
 
 See Cormode and Muthukrishnan, "An improved data stream summary" (2005). The counters are laid out
 in small blocks, and all counters of a key lie in one block, so one join answers a query. Blocks are
-grouped in shards, each of which one task merges. Neither the driver nor any task holds the whole.
+grouped in shards, each of which one task merges. No single process ever holds the whole.
 """
 
 from __future__ import annotations

@@ -112,7 +112,7 @@ def _fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
 def _buckets(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """Deal fingerprints into buckets: those that show one `pattern` under one `mask`.
 
-    Every round fixes more bits, and a bucket with `k` free bits holds at most `2 ** k` fingerprints.
+    Every split fixes more bits, and a bucket with `k` free bits holds at most `2 ** k` fingerprints.
     """
     crowded, masks, settled = prints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
     while masks:
@@ -121,7 +121,7 @@ def _buckets(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
         dealt = crowded.select("fingerprint", F.explode(narrower[F.col("mask")]).alias("mask"))
         dealt = dealt.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = materialize(dealt.groupBy(*_BUCKET).count().where(F.col("count") > max_bucket))
-        # There are at most (radius + 1) ** rounds different masks, whatever the data.
+        # There are at most (radius + 1) ** splits different masks, whatever the data.
         masks = [row.mask for row in sizes.select("mask").distinct().collect()]
         if masks:
             sized = materialize(lookup(dealt, sizes, _BUCKET, load="count"))

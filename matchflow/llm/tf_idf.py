@@ -74,7 +74,7 @@ class Passages:
 def inverse_frequencies(texts: DataFrame, length: int) -> np.ndarray:
     """The smoothed IDF of every term over all passages of the column `text`.
 
-    Each task counts its own passages. The driver receives at most one total per term.
+    Each task counts its own passages. What is collected is at most one total per term.
     """
     counted = texts.mapInArrow(partial(_count_passages, length=length), "term int, passages long")
     totals = counted.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()

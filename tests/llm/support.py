@@ -53,7 +53,7 @@ def documents(spark, texts, partitions=3):
 def write_corpus(folder, texts, langs=None, benchmark=()):
     """A folder with `documents` numbered from 0, in two files, and a `benchmark`."""
     rows = [
-        {"doc_id": number, "text": text, "lang": langs and langs[number], "n_chars": None if text is None else len(text)}
+        dict(doc_id=number, text=text, lang=langs and langs[number], n_chars=None if text is None else len(text))
         for number, text in enumerate(texts)
     ]
     (parts := Path(folder, "documents.parquet")).mkdir(parents=True)

@@ -39,9 +39,10 @@ def test_merging_equals_the_library(ranks):
 def test_report_equals_the_library(spark, tmp_path, ranks):
     long = Prose(1).text(900)
     texts = [*ODD_TEXTS, "<|endoftext|>", long, long, long[:16_384], long[:16_385], "ab" * 20_000 + long, "😀é" * 20_000]
+    read = [text or "" for text in texts]
     expected = [
-        dict(doc_id=at, n_tokens=len(ids), ids_sha256=sha256(" ".join(map(str, ids))), decoded_sha256=sha256(texts[at] or ""))
-        for at, ids in enumerate(map(library(ranks), [text or "" for text in texts]))
+        dict(doc_id=at, n_tokens=len(ids), ids_sha256=sha256(" ".join(map(str, ids))), decoded_sha256=sha256(read[at]))
+        for at, ids in enumerate(map(library(ranks), read))
     ]
     assert_same_rows(token_round_trip(spark, write_corpus(tmp_path, texts)), expected)
 
@@ -63,7 +64,8 @@ def test_stitching_is_exact_wherever_chunks_are_cut(spark, ranks, chunk, overlap
 
 def test_prose_resynchronises_at_every_chunk(spark):
     text = Prose(4).text(40)[:4_950]
-    pieces = rows_of(byte_bpe.stitch_chunks(frame(spark, "key int, text string", [(1, text)]), 100, 40).orderBy("piece"))
+    texts = frame(spark, "key int, text string", [(1, text)])
+    pieces = rows_of(byte_bpe.stitch_chunks(texts, chunk=100, overlap=40).orderBy("piece"))
     assert len(pieces) == 50
     assert "".join(piece["text"][piece["start"] : piece["stop"]] for piece in pieces) == text
 

@@ -70,7 +70,7 @@ def test_transcript_and_mask(spark):
 
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     long = Prose(2).text(5_000)
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     rows += [(None, turn, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, long])]
     turns = frame(spark, TURNS, rows).withColumns({name: F.lit("?") for name in ("seq", "kind", "unit", "formatted")})
     expected = [
@@ -82,8 +82,8 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
 
 
 def test_events_with_null_fields_and_tied_sequence_numbers(spark):
-    events = [(None, None, None, None, "user", "x"), (5, "delta", None, "b"), (5, "delta", None, "a"), (5, "edit", None, "y")]
-    rows = [(1, 0, None, *event[-4:]) for event in events] + [(1, 1, None, None, "delta", None, None)]
+    events = [(None, None, "user", "x"), (5, "delta", None, "b"), (5, "delta", None, "a"), (5, "edit", None, "y")]
+    rows = [(1, 0, None, *event) for event in events] + [(1, 1, None, None, "delta", None, None)]
     (row,) = rows_of(format_chats(frame(spark, EVENTS, rows)))
     assert row["formatted"] == "<s>[INST]user[/INST]yab</s><s>[INST][/INST]</s>"
 

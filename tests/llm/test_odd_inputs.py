@@ -75,7 +75,7 @@ def test_stages_keep_the_columns_that_they_are_given(spark, tmp_path, odd_docs,
 
 
 def test_built_in_operators_run_no_python_and_quality_rules_no_shuffle(odd_docs, capsys):
-    turns = odd_docs.select(F.col("doc_id").alias("conv_id"), F.lit(0).alias("turn"), F.col("lang").alias("role"), "text")
+    turns = odd_docs.selectExpr("doc_id AS conv_id", "0 AS turn", "lang AS role", "text")
     assess_quality(odd_docs).explain()
     assert not re.search("Python|Arrow|Pandas|Exchange", capsys.readouterr().out)
     scan_secrets(odd_docs).explain()

@@ -62,7 +62,8 @@ def test_each_line_fails_by_its_own_rule(spark):
 def test_documents_are_cleaned_and_rejected_by_what_they_lose(spark):
     body, menu = Prose(2).line(30)[:149] + ".", "Home | News | " + "x" * 136
     rows = [(1, f"{menu}\n{body}\n\n", 0), (2, f"{menu}x\n{body}", 0), (3, body, None), (4, None, 0)]
-    kept = keep_clean_text(frame(spark, "doc_id long, text string, n_chars long", rows), QualityRules(max_lost_share=0.5))
+    docs = frame(spark, "doc_id long, text string, n_chars long", rows)
+    kept = keep_clean_text(docs, QualityRules(max_lost_share=0.5))
     assert_same_rows(kept, [dict(doc_id=1, text=f"{body}\n\n", n_chars=152), dict(doc_id=3, text=body, n_chars=None)])
 
 

@@ -31,7 +31,8 @@ def core_spans(text):
 @pytest.mark.usefixtures("spread_out")
 def test_core_spans_equal_pythons(spark, tmp_path):
     prose = Prose(1)
-    bits = ["token", "API_KEY", "Secret", "=", " = ", ': "', " ", "\n\n", "😀é", "AKIA", "ABCDEFG", "deadbeef", "0123", "x"]
+    bits = ["token", "API_KEY", "Secret", "=", " = ", ': "', " ", "\n\n", "😀é"]
+    bits += ["AKIA", "ABCDEFG", "deadbeef", "0123", "x"]
     texts = [*ODD_TEXTS, "token=secret: abcdefghijklmn", "ſecret=abcdefghijklmn", f"é {'0a' * 8} user=me " * 3_000]
     texts += ["".join(prose.choices(bits, k=150)) for _ in range(80)]
     result = by_key(secret_spans(spark, write_corpus(tmp_path, texts)), "doc_id")

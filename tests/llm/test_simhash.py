@@ -78,7 +78,7 @@ def test_report_equals_brute_force(spark, tmp_path):
 
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     first, second, third, fourth = (Prose(seed).line(40) for seed in range(4))
-    rows = [(None, first), (9, first), (5, first), (5, first), (5, second), (None, third), (None, third), (None, fourth)]
+    rows = [(None, first), (9, first), *[(5, first), (None, third)] * 2, (5, second), (None, fourth)]
     kept = drop_near_duplicates(frame(spark, "doc_id long, text string", [*rows, (7, None), (8, "")]))
     expected = [(5, first), (5, second), (None, third), (None, fourth), (7, None)]
     assert_same_rows(kept, [dict(doc_id=doc_id, text=text) for doc_id, text in expected])
