@@ -31,7 +31,7 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on a single machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -47,7 +47,8 @@ def test_pages_can_come_from_json_files_that_each_table_numbers_apart(spark, tmp
     for table in RECORD_TABLES:
         documents = by_key(read_database(spark, version, table), "id", "fields")
         assert documents == {"r1": '{"seen_on":1}', "r2": '{"seen_on":10}'}
-    assert sorted(row.source_table for row in read_output(spark, version, "quarantine").collect()) == sorted(RECORD_TABLES)
+    quarantine = read_output(spark, version, "quarantine").collect()
+    assert sorted(row.source_table for row in quarantine) == sorted(RECORD_TABLES)
 
 
 def test_a_patch_reaches_the_next_mailing_which_takes_a_layout(spark, tmp_path, capsys):

@@ -69,8 +69,9 @@ def test_forecast_extends_a_trend_and_ignores_the_week_it_predicts(spark, tmp_pa
 
 
 def test_forecast_gives_weight_to_the_oldest_week(spark, tmp_path):
-    needs = [need(f"n{week}", None, None, "ICU", "Lab", created_at=CUTOFF - timedelta(weeks=week)) for week in range(1, 31)]
-    needs.append(need("oldest", None, None, "ICU", created_at=CUTOFF - timedelta(weeks=30)))
+    times = [CUTOFF - timedelta(weeks=age) for age in range(1, 31)]
+    needs = [need(str(at), None, None, "ICU", "Lab", created_at=at) for at in times]
+    needs.append(need("oldest", None, None, "ICU", created_at=times[-1]))
     days = predictions.practice_demand_forecast(spark, write_tables(tmp_path, needs=needs)).toArrow().to_pandas()
     weekly = days.groupby("practice_key")["forecast_requests"].sum()
     assert weekly["lab"] == pytest.approx(1, rel=0.02)
@@ -80,14 +81,14 @@ def test_forecast_gives_weight_to_the_oldest_week(spark, tmp_path):
 def test_risk_draws_on_every_listed_facility(spark, tmp_path):
     outcomes = {"short": "No", "served": "Yes"}
     past = [need(f"{key}{n}", [key], None, "ICU", needs_met=met) for key, met in outcomes.items() for n in range(40)]
-    listed = {"short": ["short"], "behind a dangling id": ["gone", "short"], "both": ["served", "short"], "served": ["served"]}
+    listed = {"short": ["short"], "dangling": ["gone", "short"], "both": ["served", "short"], "served": ["served"]}
     folder = write_tables(
         tmp_path,
         facilities=[facility(key, key, None, facility_type=[key]) for key in outcomes],
         needs=past + [need(key, links, None, "ICU", created_at=CUTOFF) for key, links in listed.items()],
     )
     risk = by_key(predictions.unmet_need_risk(spark, folder, CUTOFF), "need_id", "probability")
-    assert risk["behind a dangling id"] == risk["short"] > risk["both"] > risk["served"]
+    assert risk["dangling"] == risk["short"] > risk["both"] > risk["served"]
 
 
 def test_suggestions_follow_hand_picks_and_skip_known_or_hired_candidates(spark, tmp_path):

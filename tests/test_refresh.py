@@ -136,6 +136,7 @@ def test_merging_signups_keeps_the_newest_repoints_lists_in_place_and_can_be_rep
     expected = write_tables(tmp_path / "expected", candidates=signups[2:], **links("new", "new"))
     names = ["candidates", "candidate_tags", "tracking"]
     for _ in range(2):
-        folder = refresh.merge_duplicate_signups({name: read_table(spark, folder, name) for name in names}, str(tmp_path))
+        tables = {name: read_table(spark, folder, name) for name in names}
+        folder = refresh.merge_duplicate_signups(tables, str(tmp_path))
         for name in names:
             assert_same_rows(refresh.read_output(spark, folder, name), read_table(spark, expected, name))

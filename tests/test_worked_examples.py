@@ -66,7 +66,7 @@ def test_a_mailing_is_due_only_for_records_from_before_one_o_clock_on_a_weekday(
 
 def test_a_response_counts_from_five_o_clock_until_just_under_a_day_later(check):
     reminder, deadline = april(5, 17), april(6, 17)
-    answered = {"before": reminder - TICK, "sharp": reminder, "last": deadline - TICK, "late": deadline, "new": reminder}
+    answered = dict(before=reminder - TICK, sharp=reminder, last=deadline - TICK, late=deadline, new=reminder)
     check(
         insights.reminder_response_rates,
         [(reminder, 4, 2, 1, 0.5)],
@@ -110,7 +110,9 @@ def test_a_request_is_in_force_from_its_very_second(check):
 
 def test_subtotals_count_distinct_things_and_weeks_start_on_monday(check):
     sunday = mailing("k1", "f", ["a", "b"], created_at=april(12) - TICK)
-    by_region = [("region_week", "2021-04-05", 1, 1, 2), ("region_week", "2021-04-12", 1, 1, 1), ("region", "(all)", 2, 1, 2)]
+    by_region = [("region_week", "2021-04-05", 1, 1, 2), ("region_week", "2021-04-12", 1, 1, 1)]
+    by_region.append(("region", "(all)", 2, 1, 2))
+    monday = [mailing(to, to, listed, created_at=april(12)) for to, listed in dict(f=["a"], g=[], gone=["z"]).items()]
     check(
         insights.mailing_volume_rollup,
         [
@@ -122,13 +124,12 @@ def test_subtotals_count_distinct_things_and_weeks_start_on_monday(check):
             ("total", "(all)", "(all)", 3, 2, 2),
         ],
         facilities=[facility("f", "F", ["North", " north", "South"]), facility("g", "G", [None])],
-        tracking=[sunday, sunday]
-        + [mailing(to, to, listed, created_at=april(12)) for to, listed in {"f": ["a"], "g": [], "gone": ["z"]}.items()],
+        tracking=[sunday, sunday, *monday],
     )
 
 
 def test_the_first_rule_that_empties_a_list_is_its_reason(check):
-    regions = {"a": ["North"], "b": [None], "c": ["Void"], "d": ["South"], "e": ["West"], "f": ["North"], "g": ["North"]}
+    regions = dict(a=["North"], b=[None], c=["Void"], d=["South"], e=["West"], f=["North"], g=["North"])
     check(
         matches.no_match_reasons,
         [
@@ -201,7 +202,8 @@ def test_each_fault_of_the_log_is_named_once(check):
         "address_changed": {"email_address": "F@x.example"},
     }
     log = [sound | {"id": fault} | change for fault, change in faults.items()]
-    tables = dict(facilities=[facility("f", "F", None, contact_email=" F@X.example\xa0")], tracking=[sound, log[0], *log])
+    padded = facility("f", "F", None, contact_email=" F@X.example\xa0")
+    tables = dict(facilities=[padded], tracking=[sound, log[0], *log])
     check(insights.tracking_log_audit, [(fault, fault, sound["created_at"]) for fault in faults], **tables)
 
 
