@@ -7,7 +7,6 @@ See Benedetto et al., "Language trees and zipping" (2002).
 from __future__ import annotations
 
 import string
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -24,6 +23,8 @@ MAX_MODEL_CHARS = 64_000_000
 
 # A long text would soon draw on itself rather than on the dictionary, so it is compressed in pieces.
 _PIECE_BYTES = 2048
+# Without something sure to shrink, a short piece would be stored as it is under every dictionary.
+_PADDING = bytes(48)
 _NOT_LETTERS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters)
 _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 _VERDICT = pa.struct([("best_lang", pa.string()), ("margin", pa.float64())])
@@ -35,7 +36,8 @@ def fit_dictionaries(labelled: DataFrame, texts_per_language: int = 400, excerpt
 
     The sample is a language's `texts_per_language` distinct texts with the least hashes, and of each
     the `excerpt_chars` characters in the middle. It does not depend on ids, order or copies. Texts
-    without a letter are left out. Raises `ValueError` if it could exceed `MAX_MODEL_CHARS`.
+    without a letter are left out. The languages with the most texts come first. Raises `ValueError`
+    if the sample could exceed `MAX_MODEL_CHARS`.
     """
     rows = (
         set_aside(labelled, "text", "lang")
@@ -46,7 +48,8 @@ def fit_dictionaries(labelled: DataFrame, texts_per_language: int = 400, excerpt
     draws = materialize(rows.select("lang", "draw").distinct())
     most_languages = MAX_MODEL_CHARS // (texts_per_language * excerpt_chars)
     sizes = materialize(draws.groupBy("lang").count())
-    if sizes.count() > most_languages:
+    excerpts = {row.lang: [] for row in sizes.orderBy(F.desc("count"), "lang").take(most_languages + 1)}
+    if len(excerpts) > most_languages:
         raise ValueError(f"over {most_languages} languages need a smaller sample each")
 
     # Draws are uniform, so the least ones lie in a known range and only a few rows need ranking.
@@ -55,7 +58,6 @@ def fit_dictionaries(labelled: DataFrame, texts_per_language: int = 400, excerpt
     chosen = draws.join(F.broadcast(sizes), "lang").where(likely).withColumn("rank", rank)
     sample = rows.join(F.broadcast(chosen.where(F.col("rank") <= texts_per_language)), ["lang", "draw"], "left_semi")
     middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
-    excerpts = defaultdict(list)
     for row in sorted(sample.select("lang", "draw", F.substring("text", middle, excerpt_chars)).distinct().collect()):
         excerpts[row.lang].append(_letters(row[2]))
     return {lang: b"".join(texts) for lang, texts in excerpts.items()}
@@ -66,7 +68,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
     Adds these columns:
 
-    - `best_lang`: the language with the smallest output; of equals, the first by name.
+    - `best_lang`: the language with the smallest output; of equals, the first in `dictionaries`.
     - `margin`: by what share, 0 to 1, that output is smaller than the runner-up's, which may also be
       the output without any dictionary.
     - `language`: `best_lang`, or `und` if the margin is under `min_margin`.
@@ -108,11 +110,12 @@ def _verdict(
     if not compressors or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     data = _letters(text)
-    pieces = [data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES)]
+    pieces = [data[start : start + _PIECE_BYTES] + _PADDING for start in range(0, len(data), _PIECE_BYTES)]
 
     def size(compressor: zstandard.ZstdCompressor) -> int:
         return sum(map(len, map(compressor.compress, pieces)))
 
-    (smallest, best), *others = sorted((size(compressor), lang) for lang, compressor in compressors.items())
-    runner_up = min([size(unaided), *(other for other, _ in others)])
-    return best, max(1 - smallest / runner_up, 0.0)
+    sizes = {lang: size(compressor) for lang, compressor in compressors.items()}
+    best, *others = sorted(sizes, key=sizes.get)
+    runner_up = min([size(unaided), *map(sizes.get, others)])
+    return best, max(1 - sizes[best] / runner_up, 0.0)
