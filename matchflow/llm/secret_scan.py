@@ -70,7 +70,7 @@ DETECTORS = (
         "weak_password",
         SECRET,
         r"password|passwd|(?<![a-z])pwd|(?<![a-z])pass|secret|token",
-        r"""(?![A-Za-z0-9+/_.=-]{12,}+(?![^\s"',;]))[^\s"',;\[<${][^\s"',;]*+""",
+        r"""(?![A-Za-z0-9+/_.=-]{12,128}+(?![^\s"',;]))[^\s"',;\[<${][^\s"',;]*+""",
         lengths=(4, 128),
         is_weak=True,
     ),

@@ -34,6 +34,7 @@ def test_core_spans_equal_pythons(spark, tmp_path):
     bits = ["token", "API_KEY", "Secret", "=", " = ", ': "', " ", "\n\n", "😀é"]
     bits += ["AKIA", "ABCDEFG", "deadbeef", "0123", "x"]
     texts = [*ODD_TEXTS, "token=secret: abcdefghijklmn", "ſecret=abcdefghijklmn", f"é {'0a' * 8} user=me " * 3_000]
+    texts += ["token=" * 100_000, "secret" + " " * 500_000, "Aa" * 300_000]
     texts += ["".join(prose.choices(bits, k=150)) for _ in range(80)]
     result = by_key(secret_spans(spark, write_corpus(tmp_path, texts)), "doc_id")
     assert len(result) == len(texts)
