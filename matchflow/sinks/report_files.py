@@ -9,20 +9,12 @@ from pyspark.sql import functions as F
 
 from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.plans.reports import cell_names
-from matchflow.session import shuffle_partitions, using_settings
+from matchflow.session import is_local, shuffle_partitions, using_settings
 from matchflow.sinks.csv_files import csv_writer, read_csv
 
 _ROW_ORDER = ["previously_sent", "candidate_id"]
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_MANY_SMALL_FILES = {
-    # Tasks move their own files into place; a single process would take hours over millions of folders.
-    "mapreduce.fileoutputcommitter.algorithm.version": 2,
-    # On a local or mounted disk, put no checksum file beside every report.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
 
 def write_reports(rows: DataFrame, recipients: DataFrame, layout: Layout, folder: str) -> None:
     """Write `plans.reports.report_rows`, new candidates first. `recipients` has each of their facilities once.
@@ -37,7 +29,7 @@ def write_reports(rows: DataFrame, recipients: DataFrame, layout: Layout, folder
         .sortWithinPartitions("facility", *_ROW_ORDER)
         .select("facility", *cell_names(layout))
     )
-    writer = csv_writer(ordered).options(header=False, maxRecordsPerFile=0, **_MANY_SMALL_FILES)
+    writer = csv_writer(ordered).options(header=False, maxRecordsPerFile=0, **_many_small_files(rows.sparkSession))
     writer.partitionBy("facility").save(folder)
 
 
@@ -66,6 +58,17 @@ def read_reports(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYO
     return lines.toDF("facility_id", "file", "row_no", *[field for field, _ in layout])
 
 
+def _many_small_files(spark: SparkSession) -> dict[str, object]:
+    return {
+        # On a cluster, tasks move their own files into place; a single process would take hours over
+        # millions of folders. On one machine, renaming whole folders is cheaper than making each twice.
+        "mapreduce.fileoutputcommitter.algorithm.version": 1 if is_local(spark) else 2,
+        # On a local or mounted disk, put no checksum file beside every report.
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": True,
+    }
+
+
 def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     # Left alone, Spark starts one listing task for every facility.
     width = shuffle_partitions(spark)

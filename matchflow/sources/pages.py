@@ -40,6 +40,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Rows with a `reason` are unusable and keep their `offending_text`. The others hold `id`,
     `created_at` and `raw_fields`, a map from names as typed to marked values.
     """
+    # Parsing costs far more than moving, so pages from too few files to occupy all tasks are dealt out first.
+    if len(pages.inputFiles()) < (tasks := pages.sparkSession.sparkContext.defaultParallelism):
+        pages = pages.repartition(tasks)
     text = F.col("text")
     is_object = F.isnull("page_fault") & text.startswith("{")
     delivered = (
