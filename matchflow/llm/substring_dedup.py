@@ -4,8 +4,9 @@
    least hash of the shorter word runs inside it. Equal windows have equal anchors, so no count comes
    out too low. Neighbouring windows mostly share their anchor, and such a stretch is counted once,
    which makes the sketch and its lookups about eighteen times smaller.
-2. Only the stretches estimated to occur twice or more are cut out of the texts. Their windows are
-   grouped by a 128-bit digest of the words themselves, to find the first document that holds each.
+2. Only the stretches estimated to occur twice or more are cut out of the texts. Equal ones are
+   collapsed, however many copies there are. The windows of the rest are grouped by a 128-bit digest
+   of the words themselves, to find the first document that holds each.
 3. The windows of all later documents are merged into spans and removed.
 """
 
@@ -55,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, keys_per_block:
     limit_batch_bytes(docs.sparkSession)
     rows = set_aside(docs, "doc_id", "text").withColumn("key", document_key())
     with using_settings(docs.sparkSession, _FREE_SHUFFLES):
-        suspects = _suspect_passages(rows.select("key", whole_text().alias("text")), window, keys_per_block)
+        suspects = _suspect_stretches(rows.select("key", whole_text().alias("text")), window, keys_per_block)
         removals = _later_copies(suspects, window)
         release(suspects)
 
@@ -69,33 +70,55 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, keys_per_block:
     return restore(results, docs, "n_words", "n_removed", "removed_spans", "kept_text")
 
 
-def _suspect_passages(texts: DataFrame, window: int, keys_per_block: int) -> DataFrame:
-    """The passages whose windows the sketch estimates to be repeated, with their `first` word's place."""
+def _suspect_stretches(texts: DataFrame, window: int, keys_per_block: int) -> DataFrame:
+    """The stretches that the sketch estimates to be repeated, with their `text`."""
     schema = f"{_KEY}, anchor long, first int, stop int"
     stretches = materialize(texts.mapInArrow(partial(_anchored_stretches, window=window), schema))
     sketch = CountMinSketch.count(stretches, "anchor", keys_per_block)
     repeated = sketch.with_estimates(stretches, "anchor").where("estimate > 1")
     wanted = materialize(repeated.groupBy("key").agg(_sorted_list(F.struct("first", "stop")).alias("stretches")))
+    release(stretches, sketch.blocks)
     cut_out = partial(_cut_out_stretches, window=window)
-    suspects = materialize(texts.join(wanted, "key").mapInArrow(cut_out, f"{_KEY}, first int, text string"))
-    release(stretches, sketch.blocks, wanted)
+    suspects = materialize(texts.join(wanted, "key").mapInArrow(cut_out, f"{_KEY}, first int, stop int, text string"))
+    release(wanted)
     return suspects
 
 
 def _later_copies(suspects: DataFrame, window: int) -> DataFrame:
-    """Group the suspects' windows exactly, and list per document the spans that an earlier one holds."""
-    schema = f"{_KEY}, place int, digest_high long, digest_low long"
-    windows = suspects.mapInArrow(partial(_digest_windows, window=window), schema)
-    rank = F.coalesce("key.doc_id", F.lit(_LAST_ID))
+    """List per document the spans that an earlier one holds.
+
+    Of equal stretches, all but the first lose every window. The first loses those that a different
+    stretch of a still earlier document has.
+    """
+    rank, wording = F.coalesce("key.doc_id", F.lit(_LAST_ID)), F.unhex(F.sha2("text", 256)).alias("wording")
+    collapsed = suspects.groupBy("text").agg(F.min(rank).alias("holder"), F.count("*").alias("copies"))
+    wordings = materialize(collapsed.withColumn("number", F.monotonically_increasing_id()))
+    held_earlier = _windows_held_earlier(wordings.select("number", "holder", "text"), window)
+    verdicts = materialize(wordings.select(wording, "number", "holder", "copies").join(held_earlier, "number", "left"))
+    release(wordings, held_earlier)
+
+    last = F.col("stop") - 1
+    all_over = F.array_append(F.sequence("first", last, F.lit(window)), last)
+    lost = F.when(rank > F.col("holder"), all_over).otherwise(F.transform("places", lambda at: F.col("first") + at))
+    judged = lookup(suspects.select("key", "first", "stop", wording), verdicts, ["wording"], load="copies")
+    spans = let(_sorted_list(F.col("place")), lambda places: _covered_spans(places, window)).alias("removed_spans")
+    removals = materialize(judged.select("key", F.explode(lost).alias("place")).groupBy("key").agg(spans))
+    release(verdicts)
+    return removals
+
+
+def _windows_held_earlier(wordings: DataFrame, window: int) -> DataFrame:
+    """Group the windows exactly. Returns, by `number`, the `places` of those that a lesser `holder` has too."""
+    schema = "number long, holder long, place int, digest_high long, digest_low long"
+    windows = wordings.mapInArrow(partial(_digest_windows, window=window), schema)
     groups = windows.groupBy(*_DIGEST).agg(
-        F.min(rank).alias("owner"), F.max(rank).alias("latest"), F.count("*").alias("copies")
+        F.min("holder").alias("owner"), F.max("holder").alias("latest"), F.count("*").alias("uses")
     )
     owners = materialize(groups.where("owner < latest").drop("latest"))
-    copies = lookup(windows, owners, _DIGEST, load="copies").where(rank > F.col("owner"))
-    spans = let(_sorted_list(F.col("place")), lambda places: _covered_spans(places, window))
-    removals = materialize(copies.groupBy("key").agg(spans.alias("removed_spans")))
+    later = lookup(windows, owners, _DIGEST, load="uses").where("holder > owner")
+    places = materialize(later.groupBy("number").agg(F.collect_list("place").alias("places")))
     release(owners)
-    return removals
+    return places
 
 
 def _sorted_list(value: Column) -> Column:
@@ -132,16 +155,13 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _cut_out_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The words under each chain of adjoining stretches."""
     for batch in batches:
         words = Words.split(batch["text"])
         text = pc.list_parent_indices(batch["stretches"]).to_numpy()
-        first, stop = (words.bounds[text] + ends.to_numpy() for ends in batch["stretches"].flatten().flatten())
-        apart = np.concatenate([[True], (first[1:] != stop[:-1]) | (text[1:] != text[:-1]), [True]])
-        text, first, stop = text[apart[:-1]], first[apart[:-1]], stop[apart[1:]]
-        passages = pa.array(words.joined(first, stop + window - 1), pa.binary()).cast(batch["text"].type)
-        places = (first - words.bounds[text]).astype(np.int32)
-        yield pa.record_batch([batch["key"].take(text), places, passages], ["key", "first", "text"])
+        first, stop = (ends.to_numpy() for ends in batch["stretches"].flatten().flatten())
+        covered = words.joined(words.bounds[text] + first, words.bounds[text] + stop + window - 1)
+        passages = pa.array(covered, pa.binary()).cast(batch["text"].type)
+        yield pa.record_batch([batch["key"].take(text), first, stop, passages], ["key", "first", "stop", "text"])
 
 
 def _digest_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -149,9 +169,9 @@ def _digest_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         words = Words.split(batch["text"])
         text, first = words.windows(window)
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.joined(first, first + window))), np.int64)
-        places = (batch["first"].to_numpy()[text] + first - words.bounds[text]).astype(np.int32)
-        columns = [batch["key"].take(text), places, digests[::2], digests[1::2]]
-        yield pa.record_batch(columns, ["key", "place", *_DIGEST])
+        carried = {name: batch[name].take(text) for name in ("number", "holder")}
+        place = (first - words.bounds[text]).astype(np.int32)
+        yield pa.record_batch({**carried, "place": place, "digest_high": digests[::2], "digest_low": digests[1::2]})
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
