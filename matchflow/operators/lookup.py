@@ -13,9 +13,9 @@ BUSIEST_KEYS = 10_000
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str | None = None) -> DataFrame:
     """Left-join `rows` to a narrow `table` that has one row per key.
 
-    The entries of the `BUSIEST_KEYS` most used keys are broadcast, and their rows are salted so
-    that they pass the shuffle spread out. Every other key holds at most 1 / `BUSIEST_KEYS` of the
-    rows. This does not depend on adaptive execution. `table` is read twice.
+    A key is busy if it has more than 1 / `BUSIEST_KEYS` of the rows, so there are fewer than
+    `BUSIEST_KEYS` of them. Their entries are broadcast, and their rows are salted to pass the
+    shuffle spread out. This does not depend on adaptive execution. `table` is read more than once.
 
     Args:
         load: A column of `table` that says how many rows have the key. Without it, they are counted.
@@ -23,10 +23,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str | N
     keys, values = list(keys), [name for name in table.columns if name not in keys]
     entry = F.struct(*values)
     if load:
-        busiest = table.orderBy(F.desc(load), *keys).limit(BUSIEST_KEYS)
+        busiest = _busy(table, load)
     else:
-        most_used = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(BUSIEST_KEYS)
-        busiest = table.join(F.broadcast(most_used), keys, "left_semi")
+        busiest = table.join(F.broadcast(_busy(rows.groupBy(*keys).count(), "count")), keys, "left_semi")
 
     answered = rows.join(F.broadcast(busiest.select(*keys, entry.alias("_busy"))), keys, "left")
     salt = F.when(F.col("_busy").isNull(), 0).otherwise(F.spark_partition_id() + 1)
@@ -34,3 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str | N
     unsalted = table.select(*keys, F.pmod(F.hash(*keys), F.lit(1)).alias("_salt"), entry.alias("_entry"))
     joined = answered.withColumn("_salt", salt).join(unsalted, [*keys, "_salt"], "left")
     return joined.select(*rows.columns, *[F.coalesce("_busy", "_entry")[name].alias(name) for name in values])
+
+
+def _busy(counted: DataFrame, load: str) -> DataFrame:
+    return counted.where(F.col(load) > counted.select(F.sum(load) / BUSIEST_KEYS).scalar())

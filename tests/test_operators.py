@@ -171,7 +171,7 @@ def test_sets_from_one_pool_are_seldom_compared(spark):
 @pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize("load", [None, "uses"])
 def test_lookup_is_a_left_join_that_spreads_a_hot_key(spark, monkeypatch, load):
-    monkeypatch.setattr("matchflow.operators.lookup.BUSIEST_KEYS", 2)
+    monkeypatch.setattr("matchflow.operators.lookup.BUSIEST_KEYS", 3)
     rows = spark.range(0, 6000, numPartitions=40).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 500, 1)) AS key")
     table = rows.groupBy("key").agg(F.count("*").alias("uses")).where("key < 400")
     found = rows_of(lookup(rows, table, ["key"], load).withColumn("task", F.spark_partition_id()))

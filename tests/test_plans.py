@@ -22,15 +22,18 @@ def plan_of(result, capsys):
 @pytest.mark.parametrize("name", ["candidate_matches", "mailing_plan", "notify_once", "normalize_field_names"])
 def test_core_plans_have_no_cross_join_unbounded_broadcast_single_task_or_python(spark, small_dir, capsys, name):
     result = named_queries()[name](spark, small_dir)
-    assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas", plan_of(result, capsys))
+    # The only subqueries are the totals by which busy keys are told.
+    plan = plan_of(result, capsys).split("===== Subqueries")[0]
+    assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas", plan)
     result.explain(extended=True)
     analysed = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
-    assert analysed.count("strategy=broadcast") <= 2 * analysed.count(f"GlobalLimit {BUSIEST_KEYS}")
+    assert analysed.count("strategy=broadcast") == 2 * analysed.count(f"cast({BUSIEST_KEYS} as double)")
 
 
 def test_a_log_row_of_two_long_lists_is_spread_over_tasks_and_never_broadcast(spark, tmp_path, capsys):
     facilities, candidates = ([f"{kind}{number}" for number in range(3000)] for kind in "fc")
-    folder = write_tables(tmp_path, **TABLES | {"tracking": [mailing("k1", None, candidates) | {"facility": facilities}]})
+    log = [mailing("k1", None, candidates) | {"facility": facilities}]
+    folder = write_tables(tmp_path, **TABLES | {"tracking": log})
     tracking = read_table(spark, folder, "tracking")
     per_task = [row["count"] for row in sendings(tracking).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 9_000_000
