@@ -31,7 +31,6 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # A boundary this close to a chunk's end may depend on what was cut off.
 _LOOKAHEAD = 3
-_CACHED_PRE_TOKENS = 500_000
 
 
 def read_ranks(folder: str | None = None, name: str = DEFAULT_RANK_FILE) -> dict[bytes, int]:
@@ -60,7 +59,7 @@ def encode(
     short = rows.where(fits).withColumn("token_ids", encode_piece("text", F.lit(0), F.length("text")))
 
     long = rows.where(~fits).withColumn("key", document_key())
-    pieces = stitch_chunks(long.select("key", "text"), chunk, overlap, pattern).repartition("key", "piece")
+    pieces = stitch_chunks(long.select("key", "text"), chunk, overlap, pattern)
     encoded = pieces.select("key", F.struct("piece", encode_piece("text", "start", "stop").alias("ids")).alias("part"))
     whole = encoded.groupBy("key").agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]).alias("token_ids"))
     return restore(short, docs, "token_ids").union(restore(long.join(whole, "key"), docs, "token_ids"))
@@ -103,22 +102,27 @@ def stitch_chunks(texts: DataFrame, chunk: int, overlap: int, pattern: str = SPL
         return F.transform(bodies, lambda body, at: F.concat_ws("", body, F.get(bodies, at + 1).substr(1, overlap)))
 
     bodies = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk}}}+"), 0)
-    chunks = texts.select("key", F.posexplode(let(bodies, with_overlaps)).alias("number", "text")).distinct()
+    cut = texts.select("key", F.posexplode(let(bodies, with_overlaps)).alias("number", "text"))
+    chunks = cut.groupBy("key", "number").agg(F.first("text").alias("text"))
 
+    # Only the boundaries of a text come together; its chunks stay where they are.
     number, seam, in_order = F.col("number"), F.col("seam"), Window.partitionBy("key").orderBy("number")
-    seamed = (
-        chunks.withColumn("ends", shared_boundaries("text"))
+    seams = (
+        chunks.select("key", "number", shared_boundaries("text").alias("ends"))
         .withColumn("seam", F.array_min(F.array_intersect("ends.tail", F.lead("ends.head").over(in_order))))
         .withColumn("start", F.zeroifnull(F.lag(seam).over(in_order)))
         .withColumn("piece", F.coalesce(F.min(F.when(seam.isNull(), number)).over(in_order), number))
         .withColumn("stop", F.when(number == F.col("piece"), chunk + seam))
     )
-    part = F.when(F.col("stop").isNotNull(), F.col("text")).otherwise(F.substring("text", 1, chunk))
-    return seamed.groupBy("key", "piece").agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct(number, part.alias("text"))))["text"], "").alias("text"),
-        F.min_by("start", number).alias("start"),
-        F.coalesce(F.max("stop"), F.sum(F.length(part))).alias("stop"),
+    seamed = chunks.join(seams, ["key", "number"])
+    bodies_in_order = F.sort_array(F.collect_list(F.struct(number, F.substring("text", 1, chunk).alias("body"))))
+    last_pieces = (
+        seamed.where("stop IS NULL")
+        .groupBy("key", "piece")
+        .agg(F.array_join(bodies_in_order["body"], "").alias("text"), F.min_by("start", number).alias("start"))
+        .withColumn("stop", F.length("text"))
     )
+    return seamed.where("stop IS NOT NULL").select(*last_pieces.columns).union(last_pieces)
 
 
 def _piece_encoder(vocabulary: Broadcast, pattern: str) -> Callable[..., Column]:
