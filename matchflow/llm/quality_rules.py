@@ -7,18 +7,21 @@ al., "The RefinedWeb dataset" (2023).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import let, sum_of
-from matchflow.llm.columns import restore, restore_with_text, set_aside, whole_text
+from matchflow.llm.columns import restore, restore_with_text, set_aside, split_words, whole_text
 
 LINE_RULES = ("navigation", "boilerplate", "punctuation")
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOL = r"[#*$%&|<>]"
-_MENU_SEPARATOR = r"[|»›·•]|\s[>/]\s"
+_SYMBOLS = "[#*$%&|<>]"
+_REPEATED_MARKS = "[!?](?=[!?])"
+_MENU_SEPARATORS = r"[|»›·•]|\s[>/]\s"
+# A line without any of these, as most are, needs none of the three searches above.
+_ANY_MARK = "[#*$%&|<>!?»›·•/]"
 _SENTENCE_END = r"""[.!?…。！？؟।]["'”’»)\]]*+"""
 
 
@@ -86,30 +89,32 @@ def keep_clean_text(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 
 def _assess(rows: DataFrame, rules: QualityRules) -> DataFrame:
-    words = F.regexp_extract_all(whole_text(), F.lit(_WORD), 0)
-    lines = F.transform(F.split(whole_text(), "\n"), lambda line: _judge_line(line, rules))
-    # A generator computes each group of measures once, however many filters and columns use them.
-    measured = rows.select("*", F.inline(F.transform(F.array(words), lambda found: _word_measures(found, rules))))
-    cleaned = measured.select("*", F.inline(F.transform(F.array(lines), _line_measures)))
+    def measures(lines: Column) -> Column:
+        words = let(F.flatten(lines["words"]), lambda found: _word_measures(found, rules.repeat_window))
+        return F.struct(words.alias("of_words"), _line_measures(lines).alias("of_lines"))
+
+    judged = F.transform(F.split(whole_text(), "\n"), lambda line: _judge_line(line, rules))
+    # A generator computes the measures once, however many filters and columns use them.
+    measured = rows.select("*", F.inline(F.transform(F.array(judged), measures)))
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return (
-        cleaned.withColumn("n_symbols", _count(whole_text(), _SYMBOL).cast("long"))
+        measured.select(*rows.columns, "of_words.*", "of_lines.*")
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))
     )
 
 
-def _judge_line(line: Column, rules: QualityRules) -> Column:
-    """The line's `text`, whether it `has_words`, and the `fault` that removes it, if any."""
+def _judge_line(text: Column, rules: QualityRules) -> Column:
+    """The line's `text`, `words` and counted `marks`, and the `fault` that removes it, if any."""
 
-    def verdict(n_words: Column) -> Column:
-        cuts = _count(line, _MENU_SEPARATOR)
-        is_menu = (cuts >= 2) & (n_words - cuts <= rules.menu_item_words * (cuts + 1))
+    def with_fault(line: Column) -> Column:
+        n_words, marks = F.size(line["words"]), line["marks"]
+        is_menu = (marks["cuts"] >= 2) & (n_words - marks["cuts"] <= rules.menu_item_words * (marks["cuts"] + 1))
         phrases = F.array(*map(F.lit, rules.boilerplate))
-        is_stock = let(F.lower(line), lambda lowered: F.exists(phrases, lambda phrase: lowered.contains(phrase)))
-        is_noisy = _count(line, f"{_SYMBOL}|[!?](?=[!?])") > 2 + rules.marks_per_word * n_words
-        is_prose = line.rlike(rf"{_SENTENCE_END}\s*+\z") | (
-            (n_words >= rules.open_ended_words) & line.rlike(rf"{_SENTENCE_END}\s")
+        is_stock = let(F.lower(text), lambda lowered: F.exists(phrases, lambda phrase: lowered.contains(phrase)))
+        is_noisy = marks["symbols"] + marks["repeated"] > 2 + rules.marks_per_word * n_words
+        is_prose = F.get(line["words"], n_words - 1).rlike(rf"{_SENTENCE_END}\z") | (
+            (n_words >= rules.open_ended_words) & text.rlike(rf"{_SENTENCE_END}\s")
         )
         fault = (
             F.when(n_words == 0, None)
@@ -117,13 +122,16 @@ def _judge_line(line: Column, rules: QualityRules) -> Column:
             .when((n_words <= rules.boilerplate_words) & is_stock, "boilerplate")
             .when(is_noisy | ~is_prose, "punctuation")
         )
-        return F.struct(line.alias("text"), (n_words > 0).alias("has_words"), fault.alias("fault"))
+        return line.withField("fault", fault)
 
-    return let(_count(line, _WORD), verdict)
+    patterns = {"symbols": _SYMBOLS, "repeated": _REPEATED_MARKS, "cuts": _MENU_SEPARATORS}
+    counts = F.struct(*[F.regexp_count(text, F.lit(pattern)).alias(name) for name, pattern in patterns.items()])
+    found = F.when(text.rlike(_ANY_MARK), counts).otherwise(F.struct(*[F.lit(0).alias(name) for name in patterns]))
+    return let(F.struct(text.alias("text"), split_words(text).alias("words"), found.alias("marks")), with_fault)
 
 
 def _line_measures(lines: Column) -> Column:
-    worded = F.filter(lines, lambda line: line["has_words"])["text"]
+    worded = F.filter(lines, lambda line: F.size(line["words"]) > 0)["text"]
     failed = F.filter(lines, lambda line: line["fault"].isNotNull())
     passed = F.filter(lines, lambda line: line["fault"].isNull())
 
@@ -134,29 +142,45 @@ def _line_measures(lines: Column) -> Column:
         return F.size(F.filter(lines, lambda line: line["fault"] == rule)).cast("long").alias(f"n_{rule}_lines")
 
     return F.struct(
+        sum_of(lines["marks"]["symbols"]).alias("n_symbols"),
         (F.size(worded) - F.size(F.array_distinct(worded))).cast("long").alias("n_dup_lines"),
         *map(failures, LINE_RULES),
-        F.zeroifnull(F.try_divide(characters(failed["text"]), characters(worded))).alias("lost_share"),
+        F.when(F.size(failed) > 0, characters(failed["text"]) / characters(worded)).otherwise(0).alias("lost_share"),
         F.array_join(passed["text"], "\n").alias("clean_text"),
     )
 
 
-def _word_measures(words: Column, rules: QualityRules) -> Column:
-    length = rules.repeat_window
-    windows = F.transform(
-        F.slice(words, 1, F.greatest(F.size(words) - length + 1, F.lit(0))),
-        lambda word, at: F.concat_ws(" ", word, *[F.get(words, at + step) for step in range(1, length)]),
-    )
+def _word_measures(words: Column, window: int) -> Column:
+    repeats = F.when(_may_repeat(words, window), _words_in_repeats(words, window)).otherwise(0)
     return F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        let(windows, lambda runs: _words_in_repeats(runs, length)).alias("n_repeat_words"),
+        repeats.alias("n_repeat_words"),
     )
 
 
-def _words_in_repeats(windows: Column, length: int) -> Column:
+def _may_repeat(words: Column, length: int) -> Column:
+    """Whether two windows agree in a hash of every other word. Most texts are cleared by this cheaper test."""
+    steps = range(1, length, 2)
+
+    def signatures(hashes: Column) -> Column:
+        def signature(head: Column, at: Column) -> Column:
+            return reduce(lambda mixed, step: F.shiftleft(mixed, 3).bitwiseXOR(F.get(hashes, at + step)), steps, head)
+
+        return F.transform(_window_heads(hashes, length), signature)
+
+    signed = let(F.transform(words, lambda word: F.xxhash64(word)), signatures)
+    return F.size(F.array_distinct(signed)) <= F.size(words) - length
+
+
+def _words_in_repeats(words: Column, length: int) -> Column:
     """Sort the windows so that equal ones are neighbours, and count the words under those that have a twin."""
 
+    def window(head: Column, at: Column) -> Column:
+        # Inside a lambda, `slice` would copy all the words for every window.
+        run = F.array(head, *[F.get(words, at + step) for step in range(1, length)])
+        return F.struct(F.array_join(run, " ").alias("words"), at.alias("place"))
+
     def places_of_twins(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
             return entry["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
@@ -166,10 +190,8 @@ def _words_in_repeats(windows: Column, length: int) -> Column:
     def covered(places: Column) -> Column:
         return sum_of(F.transform(places, lambda place, at: F.least(F.get(places, at + 1) - place, F.lit(length))))
 
-    ordered = F.sort_array(F.transform(windows, lambda run, at: F.struct(run.alias("words"), at.alias("place"))))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(ordered, places_of_twins), covered))
+    return let(let(F.sort_array(F.transform(_window_heads(words, length), window)), places_of_twins), covered)
 
 
-def _count(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern))
+def _window_heads(values: Column, length: int) -> Column:
+    return F.slice(values, 1, F.greatest(F.size(values) - length + 1, F.lit(0)))
