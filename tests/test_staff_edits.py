@@ -62,7 +62,7 @@ def test_three_mornings_with_fetched_and_patched_flags(spark, tmp_path, monkeypa
 
 def test_a_late_patch_counts_once_and_a_facility_left_out_of_a_run_keeps_its_flag(spark):
     state = [(key, True, None, 5) for key in ("late", "outdated", "known", "left out")]
-    patches = [(6, "late"), (4, "outdated"), (5, "known")]
+    patches = [(6, "late"), (4, "outdated"), (5, "known"), (7, "new")]
     edited = flags.after_edits(
         frame(spark, "facility_id string, flag boolean, source_flag boolean, patch_seq long", state),
         frame(spark, "id string, suppress_no_candidates_email boolean", [(key, None) for _, key in patches]),
@@ -73,4 +73,5 @@ def test_a_late_patch_counts_once_and_a_facility_left_out_of_a_run_keeps_its_fla
         ),
         since=utc(2021, 4, 2),
     )
-    assert by_key(edited, "facility_id", "flag") == {"late": False, "outdated": True, "known": True, "left out": True}
+    expected = {"late": False, "outdated": True, "known": True, "left out": True, "new": None}
+    assert by_key(edited, "facility_id", "flag") == expected
