@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """Rename all columns by position, and repeat the `needed` ones under their own names."""
@@ -49,7 +51,8 @@ def split_words(text: Column) -> Column:
 
 def document_key() -> Column:
     """What findings are joined back on: never null, and different for different texts under one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # With the very type that it has when read back from Parquet, a join needs no cast and no second shuffle.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE)
 
 
 def _kept(place: int) -> str:
