@@ -33,8 +33,11 @@ from matchflow.session import using_settings
 _KEY = "key struct<doc_id: long, text_hash: long>"
 _DIGEST = ["digest_high", "digest_low"]
 _LAST_ID = 2**63 - 1
-# Each step ends in a written table, after which its shuffle files only take up disk.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARE_THE_DISK = {
+    # Each step ends in a written table, after which its shuffle files are of no more use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50, keys_per_block: int = 16) -> DataFrame:
@@ -55,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, keys_per_block:
         raise ValueError("a window has at least one word")
     limit_batch_bytes(docs.sparkSession)
     rows = set_aside(docs, "doc_id", "text").withColumn("key", document_key())
-    with using_settings(docs.sparkSession, _FREE_SHUFFLES):
+    with using_settings(docs.sparkSession, _SPARE_THE_DISK):
         suspects = _suspect_stretches(rows.select("key", whole_text().alias("text")), window, keys_per_block)
         removals = _later_copies(suspects, window)
         release(suspects)
