@@ -23,14 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import let
-from matchflow.llm.columns import document_key, restore, set_aside, whole_text
+from matchflow.llm.columns import KEY_TYPE, document_key, restore, set_aside, whole_text
 from matchflow.llm.count_min import CountMinSketch
 from matchflow.llm.words import WHITE_SPACE, Words, gram_hashes, limit_batch_bytes, run_starts
 from matchflow.operators.lookup import lookup
 from matchflow.scratch import materialize, release
 from matchflow.session import using_settings
 
-_KEY = "key struct<doc_id: long, text_hash: long>"
+_KEY = f"key {KEY_TYPE}"
 _DIGEST = ["digest_high", "digest_low"]
 _LAST_ID = 2**63 - 1
 _SPARE_THE_DISK = {
