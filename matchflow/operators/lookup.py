@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,20 +17,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str | N
 
     A key is busy if it has more than 1 / `BUSIEST_KEYS` of the rows, so there are fewer than
     `BUSIEST_KEYS` of them. Their entries are broadcast, and their rows are salted to pass the
-    shuffle spread out. This does not depend on adaptive execution. `table` is read more than once.
+    shuffle spread out, as are rows with a null key. This does not depend on adaptive execution.
+    `table` is read more than once.
 
     Args:
-        load: A column of `table` that says how many rows have the key. Without it, they are counted.
+        load: A column of `table` that says how many rows have the key, for a table that lacks no busy
+            key. Without it the rows are counted, and a busy key is spread whether or not it has an entry.
     """
     keys, values = list(keys), [name for name in table.columns if name not in keys]
-    entry = F.struct(*values)
+    entry, has_key = F.struct(*values), reduce(and_, [F.col(key).isNotNull() for key in keys])
     if load:
         busiest = _busy(table, load)
     else:
-        busiest = table.join(F.broadcast(_busy(rows.groupBy(*keys).count(), "count")), keys, "left_semi")
+        busy_keys = _busy(rows.where(has_key).groupBy(*keys).count(), "count").select(*keys)
+        busiest = busy_keys.join(F.broadcast(table.join(F.broadcast(busy_keys), keys, "left_semi")), keys, "left")
 
     answered = rows.join(F.broadcast(busiest.select(*keys, entry.alias("_busy"))), keys, "left")
-    salt = F.when(F.col("_busy").isNull(), 0).otherwise(F.spark_partition_id() + 1)
+    salt = F.when(has_key & F.col("_busy").isNull(), 0).otherwise(F.spark_partition_id() + 1)
     # A literal 0 would be folded into the join condition and drop out of the shuffle key.
     unsalted = table.select(*keys, F.pmod(F.hash(*keys), F.lit(1)).alias("_salt"), entry.alias("_entry"))
     joined = answered.withColumn("_salt", salt).join(unsalted, [*keys, "_salt"], "left")

@@ -177,3 +177,13 @@ def test_lookup_is_a_left_join_that_spreads_a_hot_key(spark, monkeypatch, load):
     found = rows_of(lookup(rows, table, ["key"], load).withColumn("task", F.spark_partition_id()))
     assert max(Counter(row.pop("task") for row in found).values()) < 2000
     assert_same_rows(found, rows.join(table, "key", "left").select("id", "key", "uses"))
+
+
+@pytest.mark.parametrize("hot", ["999", "NULL"])
+def test_lookup_spreads_a_hot_key_that_the_table_lacks(spark, monkeypatch, hot):
+    monkeypatch.setattr("matchflow.operators.lookup.BUSIEST_KEYS", 3)
+    rows = spark.range(0, 6000, numPartitions=40).selectExpr("id", f"if(id % 2 = 0, {hot}, id % 500) AS key")
+    table = spark.range(400).selectExpr("id AS key", "id * 10 AS value")
+    found = rows_of(lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row.pop("task") for row in found).values()) < 2000
+    assert_same_rows(found, rows.join(table, "key", "left").select("id", "key", "value"))
