@@ -37,9 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if _is_star_forest(parents):
             release(flat)
             return parents.select("node", F.col("parent").alias("component"))
-        lowered = _large_star(flat, parents)
+        lowered = materialize(_large_star(flat, parents))
+        release(flat, parents)
         least = materialize(_least_neighbours(lowered))
-        edges, superseded = _small_star(lowered, least), [flat, parents, least]
+        edges, superseded = _small_star(lowered, least), [lowered, least]
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
@@ -55,12 +56,15 @@ def _is_star_forest(parents: DataFrame) -> bool:
 
 
 def _large_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """Move the low end of every edge to that end's least neighbour."""
-    joined = edges.join(parents.withColumnRenamed("node", "low"), "low", "left")
+    """Move the low end of every edge to that end's least neighbour. A large component's centre is a hot key."""
+    joined = lookup(edges, parents.select(F.col("node").alias("low"), "parent"), ["low"])
     return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame, parents: DataFrame) -> DataFrame:
-    """Attach every node, and all of its lesser neighbours, to the least of them."""
+    """Attach every node, and all of its lesser neighbours, to the least of them.
+
+    No high end is hot: flattening leaves a node one lesser neighbour in each batch of edges.
+    """
     siblings = edges.join(parents.withColumnRenamed("node", "high"), "high").select("low", "parent")
     return siblings.union(parents.select("node", "parent")).toDF("high", "low")
