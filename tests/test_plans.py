@@ -27,7 +27,9 @@ def test_core_plans_have_no_cross_join_unbounded_broadcast_single_task_or_python
     assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas", plan)
     result.explain(extended=True)
     analysed = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
-    assert analysed.count("strategy=broadcast") == 2 * analysed.count(f"cast({BUSIEST_KEYS} as double)")
+    # A lookup states its bound twice, and broadcasts the busy keys, their entries and the join of both.
+    lookups = analysed.count(f"cast({BUSIEST_KEYS} as double)") / 2
+    assert analysed.count("strategy=broadcast") == 3 * lookups
 
 
 def test_a_log_row_of_two_long_lists_is_spread_over_tasks_and_never_broadcast(spark, tmp_path, capsys):
