@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,15 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, "2m")
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices with about `size` bytes of `text` each. No text is cut."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
+        starts = run_starts((np.cumsum(lengths) - lengths) // size).tolist()
+        for start, stop in zip(starts, [*starts[1:], len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts, numbered through the whole batch.
@@ -59,6 +69,11 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
+    def array(self) -> pa.Array:
+        """The words as Arrow values, each with its space, without a copy."""
+        buffers = [None, pa.py_buffer(self.starts), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_string(), len(self.starts) - 1, buffers)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         lengths = np.diff(self.starts) - 1
@@ -104,6 +119,11 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(grams)
 
 
+def row_hashes(*columns: np.ndarray) -> np.ndarray:
+    """A hash of each row of these columns of hashes."""
+    return mix(reduce(lambda so_far, hashes: so_far * _STEP + hashes, columns))
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The places at which any of the columns differs from the row before, the first row included."""
     changed = np.arange(len(columns[0])) == 0
