@@ -20,3 +20,8 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """`conv_id`, `turn`, `role` and `text`."""
     return spark.read.parquet(table_path(data_dir, "conversations"))
+
+
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`doc_id`, `quality` and `toxic`, each 0 or 1, for some of the documents."""
+    return spark.read.parquet(table_path(data_dir, "labels"))
