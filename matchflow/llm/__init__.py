@@ -5,6 +5,7 @@ They share these conventions:
 - Documents are rows with a `text` and, where rows are compared or placed, an integer `doc_id`.
 - An operator returns every input row, as often as it came, with all its columns and the results
   appended. An input column that has a result's name is replaced; no other name can clash.
+  Phrase mining and search return rankings instead, and ignore the columns that they do not need.
 - A null text is read as an empty one. An empty table gives an empty result with the same columns.
 """
 

@@ -1,6 +1,6 @@
 """Reports on a whole corpus, one per operator: counts and digests by which runs can be compared.
 
-Each takes a session and the folder of the tables, and returns one row per document.
+Each takes a session and the folder of the tables. All but the two rankings return one row per document.
 """
 
 from __future__ import annotations
@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.llm import byte_bpe
+from matchflow.llm.collocations import mine_collocations
 from matchflow.llm.columns import split_words
 from matchflow.llm.decontamination import find_leaks
+from matchflow.llm.inverted_index import build_index
 from matchflow.llm.language_id import UNDETERMINED, fit_dictionaries, identify_languages
+from matchflow.llm.lexical_search import Ranking, search
 from matchflow.llm.license_scan import scan_licenses
 from matchflow.llm.license_templates import CORE_PHRASES
 from matchflow.llm.quality_rules import LINE_RULES, assess_quality
@@ -19,9 +22,11 @@ from matchflow.llm.secret_scan import scan_secrets
 from matchflow.llm.sharding import ShardTree, assign_shards
 from matchflow.llm.simhash import group_near_duplicates
 from matchflow.llm.substring_dedup import remove_repeated_passages
-from matchflow.llm.tables import read_benchmark, read_documents
+from matchflow.llm.tables import read_benchmark, read_documents, read_labels
+from matchflow.llm.toxicity import fit_toxicity, score_toxicity
 
 CORE_SECRET_KINDS = ("assign", "access", "hex")
+TOXIC_FROM = 0.7
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +144,29 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times."""
+    return mine_collocations(read_documents(spark, data_dir), min_count=100, max_words=5, top=2000, nested_percent=100)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of a held-out third, and whether it counts as toxic."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(True))
+    docs = _texts(spark, data_dir)
+    model = fit_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that score highest for the terms of each benchmark item."""
+    ranking = Ranking(top=50, k1_tenths=20, b_percent=50)
+    return search(build_index(_texts(spark, data_dir)), read_benchmark(spark, data_dir), ranking)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from matchflow.llm import byte_bpe, chat_format
+from matchflow.llm.collocations import mine_collocations
 from matchflow.llm.decontamination import find_leaks
+from matchflow.llm.inverted_index import build_index
 from matchflow.llm.language_id import fit_dictionaries, identify_languages
+from matchflow.llm.lexical_search import search
 from matchflow.llm.license_scan import scan_licenses
 from matchflow.llm.quality_rules import assess_quality
 from matchflow.llm.secret_scan import scan_secrets
 from matchflow.llm.sharding import ShardTree, assign_shards
 from matchflow.llm.simhash import group_near_duplicates
 from matchflow.llm.substring_dedup import remove_repeated_passages
+from matchflow.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, Prose, write_corpus
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 ITEM = Prose(1).line(30)
 OPERATORS = {
@@ -30,8 +34,14 @@ OPERATORS = {
     "fingerprint": group_near_duplicates,
     "licenses": scan_licenses,
     "findings": scan_secrets,
+    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id > 5 AS toxic"))),
+}
+RANKINGS = {
+    "collocations": lambda docs: mine_collocations(docs, min_count=20),
+    "search": lambda docs: search(build_index(docs), docs.withColumnRenamed("doc_id", "item_id")),
 }
 INNER_NAMES = ["key", "words", "count", "first", "start", "position", "gaps", "_salt", "_slice", "_column_0", "a.b c"]
+INNER_NAMES += ["score", "rank", "term", "phrase", "tag", "row", "label", "size"]
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +75,13 @@ def test_operators_return_every_row_and_replace_only_their_results(odd_docs, res
     assert all(row[result] != "mine" for row in rows)
 
 
+@pytest.mark.parametrize("name", RANKINGS)
+def test_rankings_ignore_other_columns(odd_docs, name):
+    _, rows = with_and_without_rows(RANKINGS[name], odd_docs)
+    assert rows
+    assert_same_rows(RANKINGS[name](odd_docs.select("doc_id", "text", "lang")), rows)
+
+
 @pytest.mark.parametrize("stage, n_rows", list(zip(dict(corpus_pipeline.STAGES), [8, 10, 18, 22, 22])))
 def test_stages_keep_the_columns_that_they_are_given(spark, tmp_path, odd_docs, stage, n_rows):
     folder = write_corpus(tmp_path, [], benchmark=[ITEM])
