@@ -67,7 +67,7 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir).select(
         "doc_id", (F.length(data).cast("long") + 1).alias("size"), F.crc32(data).alias("text_crc32")
     )
-    grown = tree.grown().place(F.col("doc_id"))["shard"].alias("grown_shard")
+    grown = ShardTree.even(9).place(F.col("doc_id"))["shard"].alias("grown_shard")
     return assign_shards(docs, tree).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack"
     )

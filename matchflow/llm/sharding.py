@@ -4,28 +4,33 @@ At each level every child draws a waiting time from a hash of the document's id
 shorter the greater its weight, and the shortest wins. See Weil et al., "CRUSH" (2006). A child gets
 rows in proportion to its weight. Its draws do not depend on its siblings, so when weights change,
 rows move only into or out of the subtrees whose weights changed.
+
+A region that is still being built keeps the weight of its vacant places. A row that descends to one
+draws again, with its waiting time for that region running on. Filling the place changes no draw, so
+it takes its fair share of the rows and no other row moves.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from operator import attrgetter
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.lists import let
 from matchflow.llm.columns import restore, set_aside
+from matchflow.llm.words import mix
 from matchflow.operators.running import row_count, with_earlier
 
 LEVELS = ("region", "rack", "shard")
 
+_PLACE = pa.struct({"region": pa.string(), "rack": pa.string(), "shard": pa.int32()})
+
 
 class Shard(NamedTuple):
     """A leaf of the tree. A shard with weight 0 is drained."""
@@ -36,43 +41,61 @@ class Shard(NamedTuple):
     weight: float = 1.0
 
 
+class _Node(NamedTuple):
+    """A region, rack or shard: the hash of its name, its weight, and its children or its number among the leaves."""
+
+    name: int
+    weight: float
+    below: list[_Node] | int
+
+
 @dataclass(frozen=True)
 class ShardTree:
-    """Shards and where they stand. A rack or region weighs as much as its shards together."""
+    """Shards, and `vacant` places for more. A rack or region weighs as much as its shards and places together."""
 
     shards: Sequence[Shard]
+    vacant: Sequence[Shard] = ()
 
     def __post_init__(self) -> None:
-        weights = [leaf.weight for leaf in self.shards]
-        if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
-            raise ValueError("weights must be finite and not negative, and one must be positive")
-        if len({leaf.shard for leaf in self.shards}) < len(weights):
+        leaves = [*self.shards, *self.vacant]
+        if not all(0 <= leaf.weight < math.inf for leaf in leaves) or not any(leaf.weight for leaf in self.shards):
+            raise ValueError("weights must be finite and not negative, and one shard's must be positive")
+        if len({leaf.shard for leaf in leaves}) < len(leaves):
             raise ValueError("shard numbers must differ")
 
     @classmethod
     def even(cls, count: int, shards_per_rack: int = 2, racks_per_region: int = 2) -> ShardTree:
-        """Shards 0 to `count` - 1 of equal weight, filling one rack and region after the other."""
-        racks = [(number // shards_per_rack, number) for number in range(count)]
-        return cls([Shard(f"region-{rack // racks_per_region}", f"rack-{rack}", number) for rack, number in racks])
+        """Shards 0 to `count` - 1 of equal weight, filling one rack and region after the other.
 
-    def grown(self, weight: float = 1.0) -> ShardTree:
-        """The tree with one more shard, in a region of its own, so that rows move only into that shard.
-
-        A shard added to an existing rack would also draw some rows to the others in its region.
+        The rest of the last region is vacant. So for every `count`, one more shard takes rows only into itself.
         """
-        number = max(leaf.shard for leaf in self.shards) + 1
-        return ShardTree([*self.shards, Shard(f"annex-{number}", f"annex-{number}", number, weight)])
+        per_region = shards_per_rack * racks_per_region
+        numbers = range(math.ceil(count / per_region) * per_region)
+        leaves = [Shard(f"region-{at // per_region}", f"rack-{at // shards_per_rack}", at) for at in numbers]
+        return cls(leaves[:count], leaves[count:])
 
     def place(self, key: Column) -> Column:
-        """The `region`, `rack` and `shard` of a key, as a struct. All null keys get one place."""
-        schema = "struct<region: string, rack: string, shard: int>"
-        for _ in LEVELS:
-            schema = f"array<struct<name: string, weight: double, below: {schema}>>"
-        in_use = sorted(leaf for leaf in self.shards if leaf.weight)
-        node = F.from_json(F.lit(json.dumps(_nested(in_use, LEVELS))), schema)
-        for level in LEVELS:
-            node = let(node, partial(_draw, seed=F.xxhash64(F.lit(level), key.cast("long"))))
-        return node
+        """The `region`, `rack` and `shard` of a key, as a struct. A null key goes where 0 does."""
+
+        @F.arrow_udf("struct<region: string, rack: string, shard: int>")
+        def places(keys: pa.Array) -> pa.Array:
+            leaves = pa.array([leaf[: len(LEVELS)] for leaf in self.shards], _PLACE)
+            return leaves.take(self._leaves_of(mix(keys.fill_null(0).to_numpy().view(np.uint64))))
+
+        return places(key.cast("long"))
+
+    def _leaves_of(self, seeds: np.ndarray) -> np.ndarray:
+        regions = _nodes({at: leaf for at, leaf in enumerate([*self.shards, *self.vacant]) if leaf.weight}, LEVELS)
+        clocks = _waiting_times(seeds, regions)
+        tries, found = np.zeros(clocks.shape, np.uint64), np.full(len(seeds), len(self.shards))
+        while len(pending := np.flatnonzero(found >= len(self.shards))):
+            soonest = clocks[pending].argmin(axis=1)
+            for at in np.unique(soonest):
+                rows = pending[soonest == at]
+                found[rows] = _descend(seeds[rows] + tries[rows, at], regions[at])
+                tries[rows, at] += 1
+                clocks[rows, at] += _waiting_times(seeds[rows] + tries[rows, at], [regions[at]])[:, 0]
+        return found
 
 
 def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
@@ -105,24 +128,33 @@ def moves(docs: DataFrame, before: ShardTree, after: ShardTree) -> DataFrame:
 def _placed(docs: DataFrame, tree: ShardTree) -> DataFrame:
     key = F.col("doc_id").cast("long")
     rows = set_aside(docs, "doc_id").withColumn("position", F.xxhash64(F.lit("slot"), key))
-    return rows.select("*", F.inline(F.array(tree.place(key))))
+    return rows.withColumn("place", tree.place(key)).select("*", "place.*").drop("place")
 
 
-def _nested(shards: list[Shard], levels: Sequence[str]) -> list | dict:
+def _nodes(leaves: dict[int, Shard], levels: Sequence[str]) -> list[_Node] | int:
     if not levels:
-        return shards[0]._asdict()
-    groups = [(name, list(group)) for name, group in groupby(shards, attrgetter(levels[0]))]
+        return min(leaves)
+    groups: dict[int, dict[int, Shard]] = {}
+    for at, leaf in leaves.items():
+        groups.setdefault(xxhash.xxh64_intdigest(f"{levels[0]} {getattr(leaf, levels[0])}".encode()), {})[at] = leaf
     return [
-        {"name": str(name), "weight": math.fsum(leaf.weight for leaf in group), "below": _nested(group, levels[1:])}
-        for name, group in groups
+        _Node(name, sum(leaf.weight for leaf in held.values()), _nodes(held, levels[1:]))
+        for name, held in groups.items()
     ]
 
 
-def _draw(children: Column, seed: Column) -> Column:
-    """What lies below the child with the shortest exponential waiting time."""
+def _waiting_times(seeds: np.ndarray, nodes: list[_Node]) -> np.ndarray:
+    """For each seed and node an exponential draw, shorter the heavier the node."""
+    hashes = mix(mix(seeds)[:, None] ^ np.array([node.name for node in nodes], np.uint64))
+    return -np.log(((hashes >> 12) + 0.5) / 2.0**52) / [node.weight for node in nodes]
 
-    def wait(child: Column, index: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(seed, child["name"]), 12) + 0.5) / 2.0**52
-        return F.struct((-F.log(uniform) / child["weight"]).alias("time"), index.alias("index"))
 
-    return F.get(children, F.array_min(F.transform(children, wait))["index"])["below"]
+def _descend(seeds: np.ndarray, node: _Node) -> np.ndarray | int:
+    """The leaves below `node` that the shortest waiting times lead to."""
+    if isinstance(node.below, int):
+        return node.below
+    soonest = _waiting_times(seeds, node.below).argmin(axis=1)
+    leaves = np.empty(len(seeds), np.int64)
+    for at in np.unique(soonest):
+        leaves[soonest == at] = _descend(seeds[soonest == at], node.below[at])
+    return leaves
