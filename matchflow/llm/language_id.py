@@ -9,17 +9,18 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.columns import restore, set_aside, whole_text
-from matchflow.llm.words import limit_batch_bytes
-from matchflow.scratch import materialize, scratch_scope
+from matchflow.llm.sampling import lot, sample_texts
+from matchflow.llm.words import in_slices
 
 UNDETERMINED = "und"
-MAX_MODEL_CHARS = 64_000_000
+MAX_MODEL_BYTES = 64_000_000
 
 # A long text would soon draw on itself rather than on the dictionary, so it is compressed in pieces.
 _PIECE_BYTES = 2048
@@ -30,37 +31,20 @@ _TO_SPACES = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 _VERDICT = pa.struct([("best_lang", pa.string()), ("margin", pa.float64())])
 
 
-@scratch_scope()
-def fit_dictionaries(labelled: DataFrame, texts_per_language: int = 400, excerpt_chars: int = 500) -> dict[str, bytes]:
-    """Build a dictionary for each non-null `lang` from a bounded sample of its rows' `text`.
+def fit_dictionaries(
+    labelled: DataFrame, texts_per_language: int = 400, bytes_per_language: int = 300_000
+) -> dict[str, bytes]:
+    """Build a dictionary for each non-null `lang` from a bounded sample of its rows' whole `text`.
 
-    The sample is a language's `texts_per_language` distinct texts with the least hashes, and of each
-    the `excerpt_chars` characters in the middle. It does not depend on ids, order or copies. Texts
-    without a letter are left out. The languages with the most texts come first. Raises `ValueError`
-    if the sample could exceed `MAX_MODEL_CHARS`.
+    The sample is a language's distinct texts with the least hashes, at most `texts_per_language` and
+    `bytes_per_language` of them; fewer where so many languages would exceed `MAX_MODEL_BYTES`. It does
+    not depend on ids, order or copies. Texts without a letter are left out. The languages with the
+    most texts come first.
     """
-    rows = (
-        set_aside(labelled, "text", "lang")
-        .select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
-    )
-    draws = materialize(rows.select("lang", "draw").distinct())
-    most_languages = MAX_MODEL_CHARS // (texts_per_language * excerpt_chars)
-    sizes = materialize(draws.groupBy("lang").count())
-    excerpts = {row.lang: [] for row in sizes.orderBy(F.desc("count"), "lang").take(most_languages + 1)}
-    if len(excerpts) > most_languages:
-        raise ValueError(f"over {most_languages} languages need a smaller sample each")
-
-    # Draws are uniform, so the least ones lie in a known range and only a few rows need ranking.
-    likely = F.col("draw") / 2.0**63 * F.col("count") <= 2 * texts_per_language + 50
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    chosen = draws.join(F.broadcast(sizes), "lang").where(likely).withColumn("rank", rank)
-    sample = rows.join(F.broadcast(chosen.where(F.col("rank") <= texts_per_language)), ["lang", "draw"], "left_semi")
-    middle = F.greatest((F.length("text") - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
-    for row in sorted(sample.select("lang", "draw", F.substring("text", middle, excerpt_chars)).distinct().collect()):
-        excerpts[row.lang].append(_letters(row[2]))
-    return {lang: b"".join(texts) for lang, texts in excerpts.items()}
+    rows = set_aside(labelled, "text", "lang").select(F.col("lang").cast("string"), whole_text().alias("text"))
+    lots = rows.where(F.col("text").rlike(r"\p{L}")).select(F.col("lang").alias("label"), *lot())
+    sample = sample_texts(rows, lots, texts_per_language, bytes_per_language, MAX_MODEL_BYTES)
+    return {lang: b"".join(map(_letters, texts)) for lang, texts in sample.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
@@ -76,14 +60,12 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     A null text, one without a letter, or an empty set of dictionaries gives `und` twice and margin 0.
     Nothing but `text` is read, so repeated rows get the same result.
     """
-    limit_batch_bytes(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
     @F.arrow_udf("struct<best_lang: string, margin: double>")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors, unaided = {lang: _compressor(sample) for lang, sample in shared.value.items()}, _compressor(b"")
-        for texts in batches:
-            yield pa.array([_verdict(text, compressors, unaided) for text in texts.to_pylist()], _VERDICT)
+        for some in in_slices(pa.record_batch({"text": texts}) for texts in batches):
+            yield pa.array(_verdicts(some["text"].to_pylist(), shared.value), _VERDICT)
 
     rows = set_aside(docs, "text").withColumn("verdict", classify(whole_text())).select("*", "verdict.*")
     language = F.when(F.col("margin") >= min_margin, F.col("best_lang")).otherwise(UNDETERMINED)
@@ -104,18 +86,21 @@ def _compressor(sample: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _verdict(
-    text: str, compressors: Mapping[str, zstandard.ZstdCompressor], unaided: zstandard.ZstdCompressor
-) -> tuple[str, float]:
-    if not compressors or not any(map(str.isalpha, text)):
-        return UNDETERMINED, 0.0
-    data = _letters(text)
-    pieces = [data[start : start + _PIECE_BYTES] + _PADDING for start in range(0, len(data), _PIECE_BYTES)]
-
-    def size(compressor: zstandard.ZstdCompressor) -> int:
-        return sum(map(len, map(compressor.compress, pieces)))
-
-    sizes = {lang: size(compressor) for lang, compressor in compressors.items()}
-    best, *others = sorted(sizes, key=sizes.get)
-    runner_up = min([size(unaided), *map(sizes.get, others)])
-    return best, max(1 - sizes[best] / runner_up, 0.0)
+def _verdicts(texts: list[str], dictionaries: Mapping[str, bytes]) -> list[tuple[str, float]]:
+    """One dictionary is at work at a time, so memory does not grow with the number of languages."""
+    pieces = [
+        [data[start : start + _PIECE_BYTES] + _PADDING for start in range(0, len(data), _PIECE_BYTES)]
+        for data in map(_letters, texts)
+    ]
+
+    def sizes(sample: bytes) -> np.ndarray:
+        compress = _compressor(sample).compress
+        return np.array([sum(map(len, map(compress, some))) for some in pieces], float)
+
+    best, least, runner_up = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), np.inf), sizes(b"")
+    for lang, sample in dictionaries.items():
+        size = sizes(sample)
+        best[size < least] = lang
+        least, runner_up = np.minimum(size, least), np.minimum(runner_up, np.maximum(size, least))
+    verdicts = zip(texts, best, np.maximum(1 - least / runner_up, 0))
+    return [(lang, margin) if any(map(str.isalpha, text)) else (UNDETERMINED, 0.0) for text, lang, margin in verdicts]
