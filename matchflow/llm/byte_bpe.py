@@ -3,6 +3,7 @@
 A text is cut into overlapping chunks, which tasks pre-tokenise side by side. A chunk may start inside
 a pre-token and split wrongly at first, but from the first boundary that it shares with the chunk before,
 both agree. The chunks are stitched at those seams, and the pieces between seams are encoded apart.
+Where two chunks share no boundary, as in a long ruler, they stay joined up to the next seam that is an anchor.
 A text that fits one chunk is a single piece and is never shuffled.
 """
 
@@ -27,6 +28,8 @@ from matchflow.llm.words import limit_batch_bytes
 
 # The pre-token pattern that goes with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# By pattern, its anchors: the places where a pre-token ends no matter where it began.
+ANCHORS = {SPLIT_PATTERN: r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=\S)(?=\s)"}
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # A boundary this close to a chunk's end may depend on what was cut off.
@@ -46,9 +49,9 @@ def encode(
 
     Null and empty texts have no tokens. Of equal pairs the leftmost merges first. Repeated rows and
     null ids are encoded like any other. The result does not depend on `chunk` and `overlap`, which
-    count characters: where two chunks share no boundary, the rest of the text is one piece.
-    `ranks` must hold every single byte, and merges must lead to its other tokens. `pattern` must
-    match all text and not look behind.
+    count characters. `ranks` must hold every single byte, and merges must lead to its other tokens.
+    `pattern` must match all text and not look behind. If it has no entry in `ANCHORS`, a text is one
+    piece from where two chunks share no boundary.
     """
     if not 0 < overlap <= chunk // 2:
         raise ValueError("the overlap must be positive and at most half a chunk")
@@ -93,10 +96,10 @@ def stitch_chunks(texts: DataFrame, chunk: int, overlap: int, pattern: str = SPL
     attached, because the pattern looks ahead.
     """
 
-    @F.arrow_udf("struct<head: array<int>, tail: array<int>>")
+    @F.arrow_udf("struct<head: array<int>, tail: array<int>, anchors: array<int>>")
     def shared_boundaries(chunks: pa.Array) -> pa.Array:
         ends = [_boundaries_in_overlaps(text, chunk, overlap, pattern) for text in chunks.to_pylist()]
-        return pa.array(ends, pa.struct([("head", pa.list_(pa.int32())), ("tail", pa.list_(pa.int32()))]))
+        return pa.array(ends, pa.struct(dict.fromkeys(["head", "tail", "anchors"], pa.list_(pa.int32()))))
 
     def with_overlaps(bodies: Column) -> Column:
         return F.transform(bodies, lambda body, at: F.concat_ws("", body, F.get(bodies, at + 1).substr(1, overlap)))
@@ -107,22 +110,28 @@ def stitch_chunks(texts: DataFrame, chunk: int, overlap: int, pattern: str = SPL
 
     # Only the boundaries of a text come together; its chunks stay where they are.
     number, seam, in_order = F.col("number"), F.col("seam"), Window.partitionBy("key").orderBy("number")
+    next_head = F.lead("ends.head").over(in_order)
+    # An anchor is a true boundary. Any other seam is one only if the chunk before it began at one.
+    proof = F.when(F.col("anchor").isNotNull(), True).when(seam.isNull(), False)
     seams = (
         chunks.select("key", "number", shared_boundaries("text").alias("ends"))
-        .withColumn("seam", F.array_min(F.array_intersect("ends.tail", F.lead("ends.head").over(in_order))))
-        .withColumn("start", F.zeroifnull(F.lag(seam).over(in_order)))
-        .withColumn("piece", F.coalesce(F.min(F.when(seam.isNull(), number)).over(in_order), number))
-        .withColumn("stop", F.when(number == F.col("piece"), chunk + seam))
+        .withColumn("anchor", F.array_min(F.array_intersect("ends.anchors", next_head)))
+        .withColumn("seam", F.coalesce("anchor", F.array_min(F.array_intersect("ends.tail", next_head))))
+        .select("key", "number", F.when(F.last(proof, ignorenulls=True).over(in_order), seam).alias("seam"))
+        .withColumn("start", F.lag(seam, default=0).over(in_order))
+        .withColumn("piece", F.max(F.when(F.col("start").isNotNull(), number)).over(in_order))
+        .withColumn("stop", (number - F.col("piece") + 1) * chunk + seam)
     )
-    seamed = chunks.join(seams, ["key", "number"])
-    bodies_in_order = F.sort_array(F.collect_list(F.struct(number, F.substring("text", 1, chunk).alias("body"))))
-    last_pieces = (
-        seamed.where("stop IS NULL")
+    seamed, stands_alone = chunks.join(seams, ["key", "number"]), F.expr("start IS NOT NULL AND stop IS NOT NULL")
+    body = F.when(seam.isNull(), F.substring("text", 1, chunk)).otherwise(F.col("text")).alias("body")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(number, body)))["body"], "").alias("text")
+    joined = (
+        seamed.where(~stands_alone)
         .groupBy("key", "piece")
-        .agg(F.array_join(bodies_in_order["body"], "").alias("text"), F.min_by("start", number).alias("start"))
-        .withColumn("stop", F.length("text"))
+        .agg(text, F.max("start").alias("start"), F.max("stop").alias("stop"))
+        .withColumn("stop", F.coalesce("stop", F.length("text")))
     )
-    return seamed.where("stop IS NOT NULL").select(*last_pieces.columns).union(last_pieces)
+    return seamed.where(stands_alone).select(*joined.columns).union(joined)
 
 
 def _piece_encoder(vocabulary: Broadcast, pattern: str) -> Callable[..., Column]:
@@ -145,8 +154,13 @@ def _piece_encoder(vocabulary: Broadcast, pattern: str) -> Callable[..., Column]
     return encode_piece
 
 
-def _boundaries_in_overlaps(text: str, chunk: int, overlap: int, pattern: str) -> tuple[list[int], list[int]]:
-    """A chunk's pre-token boundaries where it overlaps the previous and the next, each from that overlap's start."""
+def _boundaries_in_overlaps(text: str, chunk: int, overlap: int, pattern: str) -> tuple[list[int], ...]:
+    """A chunk's pre-token boundaries where it overlaps the previous and the next, and the anchors among the latter.
+
+    Each is counted from the start of its overlap.
+    """
     boundaries = np.cumsum([0, *map(len, regex.findall(pattern, text))])
     sure = boundaries[boundaries <= len(text) - _LOOKAHEAD]
-    return sure[sure <= overlap].tolist(), (sure[sure >= chunk] - chunk).tolist()
+    matches = regex.finditer(ANCHORS[pattern], text, pos=chunk) if pattern in ANCHORS else ()
+    anchors = [match.start() - chunk for match in matches]
+    return sure[sure <= overlap].tolist(), (sure[sure >= chunk] - chunk).tolist(), anchors

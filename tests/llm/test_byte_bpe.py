@@ -70,6 +70,16 @@ def test_prose_resynchronises_at_every_chunk(spark):
     assert "".join(piece["text"][piece["start"] : piece["stop"]] for piece in pieces) == text
 
 
+def test_stitching_resumes_after_a_ruler_across_a_border(spark, ranks):
+    prose = Prose(5).text(7000)[:1_000_000]
+    text = prose[:16_300] + "=" * 400 + prose[16_700:]
+    pieces = rows_of(byte_bpe.stitch_chunks(frame(spark, "key int, text string", [(1, text)]), 16_384, 256))
+    assert (len(text), len(pieces)) == (1_000_000, 61)
+    assert max(len(piece["text"]) for piece in pieces) == 2 * 16_384 + 256
+    (row,) = rows_of(byte_bpe.encode(frame(spark, "doc_id long, text string", [(1, text)]), ranks))
+    assert row["token_ids"] == library(ranks)(text)
+
+
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, ranks):
     lists = [[], None, [ranks[b"\xf0"], ranks[b"a"]], [10**6], [-1], [None], [ranks[b" the"]]]
     decoded = byte_bpe.decode(frame(spark, "token_ids array<int>", [(ids,) for ids in lists]).coalesce(1), ranks)
