@@ -12,19 +12,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.words import NOT_ALPHANUMERIC, Words, unfold
+from matchflow.llm.words import NOT_ALPHANUMERIC, Words, in_slices, unfold
 
 TERM_BITS = 20
 # Fills up a passage that is shorter than the others, and weighs nothing.
 NO_TERM = 2**TERM_BITS
 
-# Spaces and marks beyond ASCII: the Latin-1, general and CJK punctuation.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Spaces and marks beyond ASCII: the Latin-1, general, CJK and full-width punctuation.
+_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """The lower-cased words of a batch, without punctuation."""
-    return Words.split(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), NOT_ALPHANUMERIC)
+    """The lower-cased words of a batch, without punctuation. In a script without spaces, each character is a word."""
+    unmarked = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
+    return Words.split(pc.replace_substring_regex(unmarked, _UNSPACED, r" \0 "), NOT_ALPHANUMERIC)
 
 
 @dataclass(frozen=True)
@@ -71,8 +74,8 @@ class Passages:
         return weights / np.linalg.norm(weights, axis=1, keepdims=True)
 
 
-def inverse_frequencies(texts: DataFrame, length: int) -> np.ndarray:
-    """The smoothed IDF of every term over all passages of the column `text`.
+def inverse_frequencies(texts: DataFrame, length: int) -> tuple[np.ndarray, int]:
+    """The smoothed IDF of every term over all passages of the column `text`, and the number of those.
 
     Each task counts its own passages. What is collected is at most one total per term.
     """
@@ -80,13 +83,14 @@ def inverse_frequencies(texts: DataFrame, length: int) -> np.ndarray:
     totals = counted.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
     passages = np.zeros(NO_TERM + 1)
     passages[totals["term"].to_numpy()] = totals["passages"].to_numpy()
-    return np.append(1 + np.log((1 + passages[NO_TERM]) / (1 + passages[:NO_TERM])), 0).astype(np.float32)
+    idf = 1 + np.log((1 + passages[NO_TERM]) / (1 + passages[:NO_TERM]))
+    return np.append(idf, 0).astype(np.float32), int(passages[NO_TERM])
 
 
 def _count_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """How many passages hold each term, and under `NO_TERM` how many there are."""
     totals = np.zeros(NO_TERM + 1, np.int64)
-    for batch in batches:
+    for batch in in_slices(batches):
         passages = Passages.cut(batch["text"], length)
         totals[:NO_TERM] += np.bincount(passages.terms[passages.counts > 0], minlength=NO_TERM)[:NO_TERM]
         totals[NO_TERM] += len(passages.terms)

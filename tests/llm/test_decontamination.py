@@ -1,15 +1,21 @@
 """Leaks planted in made-up prose are found and clean texts are not; the parts against brute force."""
 
+from difflib import SequenceMatcher
+from itertools import batched, product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchflow.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
+from matchflow.llm.latent_space import fit_space, sample_passages
 from matchflow.llm.queries import benchmark_leaks
 from matchflow.llm.randomised_svd import right_singular_vectors
 from matchflow.llm.subsequence import common_subsequence
-from tests.llm.support import ODD_TEXTS, Prose, documents, stored
+from matchflow.llm.tf_idf import Passages, inverse_frequencies
+from tests.llm.support import ODD_TEXTS, STOP_WORDS, Prose, documents, stored
 from tests.support import by_key, frame
 
 ITEMS = "item_id long, text string"
@@ -69,6 +75,65 @@ def test_recall_against_an_exhaustive_search_in_a_space_smaller_than_the_benchma
     assert {pair for pair in planted.items() if pair[0] % 2 == 0} <= found
 
 
+def plain_search(texts, items):
+    """The pairs that share thirteen words in a row, or 55% of the item in order or in runs of three words."""
+
+    def runs(words, size):
+        return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
+
+    def leaks(words, item):
+        if len({*words} & {*item} - {*STOP_WORDS}) < 3:
+            return False
+        held = set(runs(words, 3))
+        moved = {at + step for at, run in enumerate(runs(item, 3)) if run in held for step in range(3)}
+        stretches = (words[at : at + 2 * len(item)] for at in range(0, len(words), 5))
+        blocks = (SequenceMatcher(None, item, some, autojunk=False).get_matching_blocks() for some in stretches)
+        in_order = max(sum(block.size for block in found) for found in blocks)
+        return set(runs(words, 13)) & set(runs(item, 13)) or max(len(moved), in_order) >= 0.55 * len(item)
+
+    pairs = product(enumerate(map(str.split, texts)), enumerate(items))
+    return {(doc, at) for (doc, words), (at, item) in pairs if leaks(words, item)}
+
+
+def test_recall_at_the_defaults_against_a_plain_search_for_quotes_rewording_and_moved_clauses(spark):
+    prose = Prose(4)
+    items = [prose.words(prose.randrange(20, 60)) for _ in range(60)]
+    planted = [
+        *[item[5:18] for item in items],
+        *[reworded(prose, item, 0.25) for item in items],
+        *[sum(list(batched(item, prose.randint(3, 10)))[::-1], ()) for item in items],
+    ]
+    texts = [buried(prose, words) for words in [*planted, *[[]] * 60]]
+    benchmark = frame(spark, ITEMS, [(number, " ".join(words)) for number, words in enumerate(items)])
+    found, expected = leaked_pairs(find_leaks(documents(spark, texts), benchmark)), plain_search(texts, items)
+    assert found <= {(doc_id, doc_id % 60) for doc_id in range(180)}
+    for kind in range(3):
+        of_kind = {pair for pair in expected if pair[0] // 60 == kind}
+        assert len(of_kind) >= 58 and len(found & of_kind) >= 0.9 * len(of_kind)
+
+
+def test_short_items_are_matched_whole_and_unspaced_ones_by_their_characters(spark):
+    prose, question = Prose(5), "What is the capital of the state"
+    passage = "川は山から海へ流れます。魚はどこに住んでいますか。答えは湖です。"
+    texts = [buried(prose, [words]) for words in (f"{question.upper()}?", "What is the capital of a state", passage)]
+    texts += [f"昨日の話です、{passage.replace('魚', '鳥')}以上。", "今日は晴れです。明日は雨が降りますか。", "what is", "the capital of the state"]
+    benchmark = frame(spark, ITEMS, [(0, question), (1, passage)])
+    assert leaked_pairs(find_leaks(documents(spark, texts, partitions=1), benchmark)) == {(0, 0), (2, 1), (3, 1)}
+
+
+def test_a_word_that_only_documents_use_lies_near_the_item_words_that_it_goes_with(spark):
+    prose = Prose(6)
+    topics = [[f"{topic}{number}" for number in range(12)] for topic in ("sea", "law", "art")]
+    texts = [" ".join(prose.sample(topic, 6)) for topic in topics for _ in range(40)]
+    corpus, items = documents(spark, texts), documents(spark, [" ".join(topic[:6]) for topic in topics])
+    idf = spark.sparkContext.broadcast(inverse_frequencies(corpus, 8)[0])
+    space = fit_space(*(sample_passages(side, idf, 8, 100, 1) for side in (items, corpus)), idf.value, rank=3)
+    cut = Passages.cut(pa.array(["sea9 sea10", "sea0 sea1", "law0 law1"]), 8)
+    vectors = space.project(space.rows_of_terms()[cut.terms], cut.weights(idf.value))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert unit[1:] @ unit[0] == pytest.approx([1, 0], abs=0.05)
+
+
 def test_an_answer_confirms_a_loose_paraphrase_and_a_long_quote_needs_none(spark):
     prose = Prose(2)
     question = [f"term{number}" for number in range(30)]
@@ -91,6 +156,7 @@ def test_blocks_odd_items_case_punctuation_and_the_end_of_a_long_text(spark):
     leaks = by_key(find_leaks(docs, benchmark, search), "doc_id", "leaks")
     spans = {at: [(leak["item_id"], leak["first_word"], leak["stop_word"]) for leak in leaks[at]] for at in leaks}
     assert spans == {0: [(1, 50_000, 50_030)], 1: [(None, 0, 30), (4, 30, 60)], 2: [], 3: []}
+    assert by_key(find_leaks(docs, benchmark), "doc_id", "leaks") == leaks
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 4
 
 
