@@ -29,7 +29,7 @@ class Detector(NamedTuple):
     Attributes:
         pattern: A Java regular expression that ends with the value.
         value_group: The group that holds the value; 0 for the whole match.
-        lengths: The least and most characters of the value. Other matches are dropped.
+        min_length: The least characters of the value. Shorter matches are dropped; none is too long.
         is_weak: Whether it needs a complementary part to be reported.
         hints: Texts of which every match holds one, so that other documents are passed over cheaply.
     """
@@ -38,7 +38,7 @@ class Detector(NamedTuple):
     role: str | None
     pattern: str
     value_group: int = 0
-    lengths: tuple[int, int] = (1, 2**31 - 1)
+    min_length: int = 1
     is_weak: bool = False
     hints: tuple[str, ...] = ("",)
 
@@ -46,13 +46,18 @@ class Detector(NamedTuple):
 def _setting(kind: str, role: str, names: str, value: str, **options) -> Detector:
     """A detector for `name = value` and `name: value`, in either case and with optional quotes."""
     pattern = rf"""(?i)({names})["']?\x20*[:=]\x20*["']?({value})"""
-    return Detector(kind, role, pattern, value_group=2, hints=(":", "="), **options)
+    return Detector(kind, role, pattern, value_group=2, hints=(":", "="))._replace(**options)
 
 
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?"
+
 DETECTORS = (
-    _setting("assign", SECRET, "password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+", lengths=(12, 2**31 - 1)),
+    _setting("assign", SECRET, _SECRET_NAMES, "[A-Za-z0-9+/_.=-]+", min_length=12),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", hints=("AKIA",)),
     Detector("hex", SECRET, "[0-9a-f]{16,}"),
+    # What follows where an assigned value goes on with other characters, as in a password with a "!".
+    _setting("assign_rest", SECRET, _SECRET_NAMES, r"""[A-Za-z0-9+/_.=-]{12,}+([^\s"',;]*+)""", value_group=3),
     Detector(
         "vendor_token",
         SECRET,
@@ -62,23 +67,23 @@ DETECTORS = (
     Detector(
         "private_key",
         SECRET,
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\\\s]++-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        f"-----BEGIN {_KEY_LABEL}-----(?:[^-]++|-(?!----))++-----END {_KEY_LABEL}-----",
         hints=("PRIVATE KEY",),
     ),
     Detector("url_password", SECRET, r"(?<=://)[^\s:/@]++:([^\s/@]++)(?=@)", value_group=1, hints=("://",)),
     _setting(
         "weak_password",
         SECRET,
-        r"password|passwd|(?<![a-z])pwd|(?<![a-z])pass|secret|token",
-        r"""(?![A-Za-z0-9+/_.=-]{12,128}+(?![^\s"',;]))[^\s"',;\[<${][^\s"',;]*+""",
-        lengths=(4, 128),
+        rf"""(?:{_SECRET_NAMES})(?!["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]{{12}})|(?<![a-z])p(?:wd|ass)""",
+        r"""[^\s"',;\[<${][^\s"',;]*+""",
+        min_length=4,
         is_weak=True,
     ),
     Detector(
         "bare_key",
         SECRET,
         r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{32})(?=[a-z0-9+/]*+[A-Z])(?=[A-Z0-9+/]*+[a-z])[A-Za-z0-9+/]++={0,2}",
-        lengths=(32, 128),
+        min_length=32,
         is_weak=True,
     ),
     _setting(
@@ -86,7 +91,7 @@ DETECTORS = (
         IDENTIFIER,
         r"user(?:_?name|_?id)?|login|(?:client|key|app|account)_?s?id",
         "[A-Za-z0-9_.@-]+",
-        lengths=(2, 128),
+        min_length=2,
         is_weak=True,
     ),
     _setting("host", ENDPOINT, r"host(?:name)?|server|endpoint", r"[a-z0-9.-]++(?!://)(?::\d++)?", is_weak=True),
@@ -194,7 +199,7 @@ def _matches(detector: Detector, number: int) -> Column:
             F.lit(detector.role).cast("string").alias("role"),
             F.lit(detector.is_weak).alias("is_weak"),
             at.alias("number"),
-            F.length(piece["value"]).between(*detector.lengths).alias("passes"),
+            (F.length(piece["value"]) >= detector.min_length).alias("passes"),
             (F.length(piece["gap"]) + F.length(piece["match"])).alias("step"),
             (F.octet_length(piece["gap"]) + F.octet_length(piece["match"])).alias("step_bytes"),
             F.length(piece["match"]).alias("length"),

@@ -69,6 +69,19 @@ def test_weak_parts_are_reported_only_with_a_complement_in_scope_and_reach(spark
     )
 
 
+def test_no_secret_is_too_long_or_too_odd_to_be_masked_whole(spark):
+    body = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00AA\n\n" + "made-up " * 20_000
+    cases = {
+        f"{ACCESS_ID} {BARE_KEY * 125} end": "[REDACTED] [REDACTED] end",
+        f"user=bob pwd={'Made-Up!' * 700} end": "user=[REDACTED] pwd=[REDACTED] end",
+        "user=bob pwd=madeupmadeupmadeup end": "user=[REDACTED] pwd=[REDACTED] end",
+        "password=MadeUpMadeUp!tailtail, end": "password=[REDACTED], end",
+        f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----.": "[REDACTED].",
+    }
+    redacted = by_key(redact_secrets(documents(spark, cases)), "doc_id", "text")
+    assert redacted == dict(enumerate(cases.values()))
+
+
 def test_redaction_masks_values_once_and_leaves_the_rest(spark):
     cases = {
         None: None,
