@@ -152,7 +152,9 @@ def _search_segment(rows: pa.Table, n_docs: int, n_terms: int, ranking: Ranking)
     )
 
 
-def _term_gains(rows: pa.RecordBatch, lengths: list[int], n_docs: int, n_terms: int, ranking: Ranking) -> list[TermGains]:
+def _term_gains(
+    rows: pa.RecordBatch, lengths: list[int], n_docs: int, n_terms: int, ranking: Ranking
+) -> list[TermGains]:
     share = ranking.b_percent
     norms = ranking.k1_tenths * np.array([100 - share + share * length * n_docs // n_terms for length in lengths])
     places, tfs = (rows[name].flatten().to_numpy().astype(np.int64) for name in ("places", "tfs"))

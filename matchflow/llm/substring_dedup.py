@@ -52,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, keys_per_block:
 
     A null text stays null and has no words. Repeats within a document stay, and so do those between
     rows with one id. A null id ranks after all others. `keys_per_block` trades the sketch's size
-    against needless work in the second pass; the result does not depend on it.
+    against needless work in the second pass; the result does not depend on it. A very long text is read
+    whole, and takes some thirty times its size in one task.
     """
     if window < 1:
         raise ValueError("a window has at least one word")

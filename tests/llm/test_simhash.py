@@ -65,6 +65,7 @@ def test_report_equals_brute_force(spark, tmp_path):
         for _ in range(25):
             words[prose.randrange(length)] = prose.words(1)[0]
             texts.append(" ".join(words))
+    texts += [" ".join(prose.words(40_000))] * 2
     prose.shuffle(texts)
     prints = list(map(fingerprint, texts))
     links = [(i, j) for i, j in combinations(range(len(texts)), 2) if (prints[i] ^ prints[j]).bit_count() <= 2]
