@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.operators import running
+from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
 from matchflow.operators.lookup import lookup
 from matchflow.operators.pairs import tiled_join
 from matchflow.plans.demand import PRACTICE_AREAS, REQUEST_ORDER, demand_under, requests
@@ -87,8 +88,9 @@ def _judge_logged_ids(log: DataFrame, sent: DataFrame, supply: DataFrame, tagged
         .otherwise("unexplained")
     )
     logged = sendings(each_listing_once(log)).select(*_MAILING, "candidate_id")
+    busy = busy_keys(sketch_keys(sendings(log), ["candidate_id"], PAIR))
     return (
-        lookup(lookup(logged, supply, ["candidate_id"]), tagged, PAIR)
+        lookup(lookup(logged, supply, ["candidate_id"], busy=busy), tagged, PAIR, busy=busy)
         .join(sent, _MAILING)
         .withColumn("verdict", verdict)
         .groupBy(*_MAILING)

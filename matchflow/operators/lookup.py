@@ -9,36 +9,35 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUSIEST_KEYS = 10_000
+from matchflow.operators.heavy_hitters import BUSIEST_KEYS, BusyKeys, busy_keys, sketch_keys
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], load: str | None = None, busy: BusyKeys | None = None
+) -> DataFrame:
     """Left-join `rows` to a narrow `table` that has one row per key.
 
-    A key is busy if it has more than 1 / `BUSIEST_KEYS` of the rows, so there are fewer than
-    `BUSIEST_KEYS` of them. Their entries are broadcast, and their rows are salted to pass the
-    shuffle spread out, as are rows with a null key. This does not depend on adaptive execution.
-    `table` is read more than once.
+    The entries of at most `BUSIEST_KEYS` busy keys are broadcast, and their rows are salted to pass
+    the shuffle spread out, as are rows with a null key. This does not depend on adaptive execution,
+    and the result does not depend on which keys are taken for busy. `table` is read more than once.
 
     Args:
-        load: A column of `table` that says how many rows have the key, for a table that lacks no busy
-            key. Without it the rows are counted, and a busy key is spread whether or not it has an entry.
+        load: A column of `table` that says how many rows have the key, for a table that lacks no busy key.
+        busy: The busy keys, if they are known. With neither, `rows` is sketched now, in a pass of its own.
     """
     keys, values = list(keys), [name for name in table.columns if name not in keys]
     entry, has_key = F.struct(*values), reduce(and_, [F.col(key).isNotNull() for key in keys])
     if load:
-        busiest = _busy(table, load)
+        is_busy = F.col("_busy").isNotNull()
+        busiest = table.where(F.col(load) > table.select(F.sum(load) / BUSIEST_KEYS).scalar())
     else:
-        busy_keys = _busy(rows.where(has_key).groupBy(*keys).count(), "count").select(*keys)
-        busiest = busy_keys.join(F.broadcast(table.join(F.broadcast(busy_keys), keys, "left_semi")), keys, "left")
+        is_busy = (busy or busy_keys(sketch_keys(rows, keys))).include(keys)
+        other_types = set(rows.select(*keys).dtypes) - set(table.dtypes)
+        busiest = table.withColumns({key: F.col(key).try_cast(kind) for key, kind in other_types}).where(is_busy)
 
     answered = rows.join(F.broadcast(busiest.select(*keys, entry.alias("_busy"))), keys, "left")
-    salt = F.when(has_key & F.col("_busy").isNull(), 0).otherwise(F.spark_partition_id() + 1)
+    salt = F.when(has_key & ~is_busy, 0).otherwise(F.spark_partition_id() + 1)
     # A literal 0 would be folded into the join condition and drop out of the shuffle key.
     unsalted = table.select(*keys, F.pmod(F.hash(*keys), F.lit(1)).alias("_salt"), entry.alias("_entry"))
     joined = answered.withColumn("_salt", salt).join(unsalted, [*keys, "_salt"], "left")
     return joined.select(*rows.columns, *[F.coalesce("_busy", "_entry")[name].alias(name) for name in values])
-
-
-def _busy(counted: DataFrame, load: str) -> DataFrame:
-    return counted.where(F.col(load) > counted.select(F.sum(load) / BUSIEST_KEYS).scalar())

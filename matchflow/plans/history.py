@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import members
+from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
 from matchflow.operators.lookup import lookup
 from matchflow.operators.pairs import cut_into_tiles
 
@@ -32,14 +33,16 @@ def sendings(tracking: DataFrame, of: DataFrame | None = None) -> DataFrame:
     Rows that list many facilities are cut into tiles first, so that no task multiplies two long lists.
     """
     is_wide = F.size("facility") > _FEW_FACILITIES
-    wide = tracking.where(is_wide)
-    if tracking.isStreaming or not wide.isEmpty():
-        tiles = cut_into_tiles(wide.withColumn("facility", members("facility")), "facility", "candidates")
-        tracking = tracking.where(~is_wide).union(tiles)
-    mailed = mailings(tracking)
-    if of is not None:
+    wide = tracking.where(is_wide).withColumn("facility", members("facility"))
+    tiled = tracking.where(~is_wide).union(cut_into_tiles(wide, "facility", "candidates"))
+    if of is None:
+        mailed = mailings(tiled if tracking.isStreaming or not wide.isEmpty() else tracking)
+    else:
+        # One look at the narrow `facility` column shows both the busy facilities and any wide row.
+        busy = busy_keys(sketch_keys(mailings(tracking), ["facility_id"], has_wide=is_wide))
         wanted = of.select("facility_id", F.lit(True).alias("_wanted"))
-        mailed = lookup(mailed, wanted, ["facility_id"]).where("_wanted").drop("_wanted")
+        mailed = mailings(tiled if busy.peaks["has_wide"] else tracking)
+        mailed = lookup(mailed, wanted, ["facility_id"], busy=busy).where("_wanted").drop("_wanted")
     return mailed.withColumn("candidate_id", F.explode("candidates")).where("candidate_id IS NOT NULL")
 
 
@@ -54,8 +57,9 @@ def each_listing_once(tracking: DataFrame) -> DataFrame:
 
 
 def as_log(pairs: DataFrame) -> DataFrame:
-    """Sent pairs as the two link columns of the log, which are all that a mailing run reads of it."""
-    return pairs.selectExpr("array(facility_id) AS facility", "array(candidate_id) AS candidates")
+    """Sent pairs as the id and the two link columns of the log, which are all that a mailing run reads of it."""
+    links = ["array(facility_id) AS facility", "array(candidate_id) AS candidates"]
+    return pairs.selectExpr("to_json(array(facility_id, candidate_id)) AS id", *links)
 
 
 def of_known_facilities(rows: DataFrame, facilities: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matchflow.operators import running
 from matchflow.operators.components import connected_components
+from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
 from matchflow.operators.latest import latest_per_key, patch, upsert
 from matchflow.operators.leaders import join_leaders
 from matchflow.operators.lookup import lookup
@@ -172,6 +173,7 @@ def test_sets_from_one_pool_are_seldom_compared(spark):
 @pytest.mark.parametrize("load", [None, "uses"])
 def test_lookup_is_a_left_join_that_spreads_a_hot_key(spark, monkeypatch, load):
     monkeypatch.setattr("matchflow.operators.lookup.BUSIEST_KEYS", 3)
+    monkeypatch.setattr("matchflow.operators.heavy_hitters.BUSIEST_KEYS", 3)
     rows = spark.range(0, 6000, numPartitions=40).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 500, 1)) AS key")
     table = rows.groupBy("key").agg(F.count("*").alias("uses")).where("key < 400")
     found = rows_of(lookup(rows, table, ["key"], load).withColumn("task", F.spark_partition_id()))
@@ -182,8 +184,26 @@ def test_lookup_is_a_left_join_that_spreads_a_hot_key(spark, monkeypatch, load):
 @pytest.mark.parametrize("hot", ["999", "NULL"])
 def test_lookup_spreads_a_hot_key_that_the_table_lacks(spark, monkeypatch, hot):
     monkeypatch.setattr("matchflow.operators.lookup.BUSIEST_KEYS", 3)
+    monkeypatch.setattr("matchflow.operators.heavy_hitters.BUSIEST_KEYS", 3)
     rows = spark.range(0, 6000, numPartitions=40).selectExpr("id", f"if(id % 2 = 0, {hot}, id % 500) AS key")
     table = spark.range(400).selectExpr("id AS key", "id * 10 AS value")
     found = rows_of(lookup(rows, table, ["key"]).withColumn("task", F.spark_partition_id()))
     assert max(Counter(row.pop("task") for row in found).values()) < 2000
     assert_same_rows(found, rows.join(table, "key", "left").select("id", "key", "value"))
+
+
+def test_lookup_finds_a_busy_key_whose_type_differs_between_the_sides(spark):
+    rows, table = spark.range(500).selectExpr("7 AS key"), spark.range(9).selectExpr("id AS key", "id AS value")
+    assert set(lookup(rows, table, ["key"]).collect()) == {(7, 7)}
+
+
+def test_stored_sketches_merge_and_miss_no_heavy_key_among_many_rare_ones(spark, tmp_path):
+    def day(number):
+        key = f"CASE WHEN id % 3 = 0 THEN -{number} WHEN id % 1000 = 1 THEN -3 ELSE id + {number} * 1000000 END AS key"
+        return spark.range(0, 300_000, numPartitions=70).selectExpr(key, "id")
+
+    sketch_keys(day(1), ["key"], last=F.col("id")).write.parquet(str(tmp_path / "sketch"))
+    busy = busy_keys(spark.read.parquet(str(tmp_path / "sketch")).union(sketch_keys(day(2), ["key"], last=F.col("id"))))
+    assert tuples(day(1).union(day(2)).where(busy.include(["key"])).select("key").distinct()) == [(-3,), (-2,), (-1,)]
+    assert busy.peaks == {"last": 299_999}
+    assert busy_keys(sketch_keys(day(1).where("id < 0"), ["key"])) == ([], {})
