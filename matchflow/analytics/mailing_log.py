@@ -16,10 +16,15 @@ from matchflow.plans.supply import is_available
 from matchflow.scratch import materialize
 
 
-def list_runs(tracking: DataFrame) -> DataFrame:
-    """The counted list mailings, once per facility, with whether they had any candidate."""
+def logged_runs(tracking: DataFrame) -> DataFrame:
+    """The counted list mailings of each facility, with whether they had any candidate. Repeated rows stay."""
     counted = list_mailings(tracking).dropna(subset=["candidate_count"])
-    return mailings(counted).selectExpr("facility_id", *MAILING_ORDER, "candidate_count > 0 AS had_any").distinct()
+    return mailings(counted).selectExpr("facility_id", *MAILING_ORDER, "candidate_count > 0 AS had_any")
+
+
+def list_runs(tracking: DataFrame) -> DataFrame:
+    """Each of the `logged_runs` once."""
+    return logged_runs(tracking).distinct()
 
 
 def notify_once(runs: DataFrame) -> DataFrame:

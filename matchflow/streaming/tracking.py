@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchflow.analytics.mailing_log import list_runs, notify_once
+from matchflow.analytics.mailing_log import logged_runs
 from matchflow.functions.lists import count_present
-from matchflow.functions.times import DISPLAY_DATE, FOLDER_DATE, local_date
+from matchflow.functions.times import DISPLAY_DATE, FOLDER_DATE, local_date, whole_units
 from matchflow.options import DEFAULT_ZONE
 from matchflow.plans.history import MAILING_ORDER, sendings
 from matchflow.plans.matching import PAIR
-from matchflow.scratch import materialize
-from matchflow.session import run_together
-from matchflow.streaming.base import KnownFacilitiesJob, StreamJob
-from matchflow.streaming.keyed_table import Partitioning, by_hash
+from matchflow.streaming import dry_spell_state
+from matchflow.streaming.base import AggregateJob, KnownFacilitiesJob, StreamJob
+from matchflow.streaming.keyed_table import Partitioning
 
 
 class SendHistory(KnownFacilitiesJob):
@@ -86,57 +87,41 @@ class DailyMailings(StreamJob):
         )
 
 
-class DrySpells(StreamJob):
+class DrySpells(AggregateJob):
     """Per facility, how many runs called for a no-candidates notice and how many stayed silent.
 
-    Runs that follow a facility's last one continue from its stored totals. A run that belongs
-    earlier can split a dry spell, so that facility alone is recounted from the stored runs.
+    Spark keeps the state by facility and `period`, so a batch touches only the periods that its runs fall
+    in, however late they are, and a busy facility is spread over tasks. Each period is summed up alone.
+    Reading joins the dry spells that run across their borders. The period must stay as it first was.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    schema = dry_spell_state.SUMMARY_SCHEMA
+    keys = ["facility_id", "period"]
+
+    def __init__(self, spark: SparkSession, folder: str, period: timedelta = timedelta(weeks=1)) -> None:
         super().__init__(spark, folder)
-        run = "facility_id string, created_at timestamp, tracking_id string, had_any boolean"
-        by_facility = by_hash("facility_id", self.buckets)
-        self.runs = self.table("runs", run, ["facility_id", "tracking_id"], split=by_facility)
-        # A facility's totals, beside the columns of its last run.
-        totals = f"{run}, runs bigint, notices bigint, silenced bigint"
-        self.totals = self.table("totals", totals, ["facility_id"], split=by_facility)
+        self.period = period
 
     def prepare(self, tracking: DataFrame) -> DataFrame:
-        return tracking.drop("candidates", "email_address")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(list_runs(batch))
-        writes = [
-            lambda: self.totals.upsert(self._new_totals(arrivals, batch_id), batch_id),
-            lambda: self.runs.upsert(arrivals, batch_id),
-        ]
-        run_together(self.spark, writes)
-
-    def read(self) -> DataFrame:
-        return self.totals.read().selectExpr(
-            "facility_id", "runs", "notices", "silenced", "tracking_id AS last_tracking_id", "NOT had_any AS flag_after"
+        micros = F.unix_micros("created_at")
+        runs = logged_runs(tracking).select(
+            "facility_id",
+            whole_units(micros, self.period // timedelta(microseconds=1)).alias("period"),
+            micros.alias("micros"),
+            "tracking_id",
+            (~F.col("had_any")).alias("is_dry"),
         )
-
-    def _new_totals(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        position = F.struct(*MAILING_ORDER)
-        stored = materialize(
-            self.totals.read(batch_id, arrivals.select("facility_id").distinct())
-            .join(arrivals.groupBy("facility_id").agg(F.min(position).alias("first_arrival")), "facility_id")
-            .withColumn("continues", F.col("first_arrival") > position)
+        return runs.groupBy(*self.keys).applyInPandasWithState(
+            dry_spell_state.add_runs, self.schema, dry_spell_state.STATE_SCHEMA, self.output_mode, "NoTimeout"
         )
-        recounted = self.runs.read(batch_id, stored.where("NOT continues").select("facility_id"))
-        # A stored row takes part as its facility's first run, weighing as much as all that it sums up.
-        carried = stored.where("continues").drop("first_arrival", "continues")
-        runs = arrivals.union(recounted).distinct().unionByName(carried, allowMissingColumns=True)
-        return (
-            notify_once(runs)
-            .groupBy("facility_id")
-            .agg(
-                F.max(F.struct(*MAILING_ORDER, "had_any")).alias("last"),
-                F.expr("sum(coalesce(runs, 1)) AS runs"),
-                F.expr("sum(coalesce(notices, int(action = 'no_candidates'))) AS notices"),
-                F.expr("sum(coalesce(silenced, int(action = 'suppressed'))) AS silenced"),
-            )
-            .select("*", "last.*")
+
+    def read(self) -> DataFrame:
+        after_dry = F.lag("ends_dry", default=False).over(Window.partitionBy("facility_id").orderBy("period"))
+        periods = super().read().withColumn("notices", F.col("spells") - (F.col("opens_dry") & after_dry).cast("int"))
+        return periods.groupBy("facility_id").agg(
+            F.sum("runs").alias("runs"),
+            F.sum("notices").alias("notices"),
+            F.sum(F.col("dry_runs") - F.col("notices")).alias("silenced"),
+            F.max_by("last_tracking_id", "period").alias("last_tracking_id"),
+            F.max_by("ends_dry", "period").alias("flag_after"),
         )
