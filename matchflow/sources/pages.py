@@ -10,28 +10,37 @@ from matchflow.functions.lists import once
 from matchflow.functions.text import is_blank
 from matchflow.functions.times import parse_instant
 
-PAGE_SCHEMA = "struct<records: array<string>>"
+PAGE_SCHEMA = "struct<records: array<string>, offset: string>"
 RECORD_SCHEMA = "struct<id: string, fields: map<string, string>, createdTime: string>"
 
 ARRIVAL_ORDER = ["page_no", "record_pos"]
 # Pages that are saved as files are numbered within their table.
+PAGE_KEY = ["source_table", "page_no"]
 ARRIVAL_KEY = ["source_table", *ARRIVAL_ORDER]
 
+# How the text reader takes a folder of `<table>/<page number>.json`.
+PAGE_FILES = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Responses saved as they came, `<folder>/<table>/<page number>.json`, as rows of `record_pages`."""
-    path, layout = F.col("_metadata.file_path"), r"/([^/]+)/(\d+)\.json$"
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="[0-9]*.json").select(
-        F.regexp_extract(path, layout, 2).cast("long").alias("page_no"),
+    return files_as_pages(spark.read.text(folder, **PAGE_FILES))
+
+
+def files_as_pages(files: DataFrame) -> DataFrame:
+    """The whole texts of files as rows of `record_pages`. Those not named for a page number are passed over."""
+    path, layout = F.col("_metadata.file_path"), r"/([^/]+)/(-?\d+)\.json$"
+    return files.select(
+        F.regexp_extract(path, layout, 2).try_cast("long").alias("page_no"),
         F.regexp_extract(path, layout, 1).alias("source_table"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.col("value").alias("body"),
-    )
+    ).dropna(subset=["page_no"])
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each page once. Loads can do without this shuffle, since they keep one version of each record anyway."""
-    return pages.dropDuplicates(["source_table", "page_no"])
+    return pages.dropDuplicates(PAGE_KEY)
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -76,8 +85,35 @@ def quarantined(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").drop("id", "created_at", "raw_fields").dropDuplicates(ARRIVAL_KEY)
 
 
+def page_accounts(pages: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each page once, with its `fault` if it is unusable, and else its `valid_records` and `invalid_records`."""
+    is_record = F.col("record_pos") >= 0
+    counts = (
+        parsed.select(*ARRIVAL_KEY, "reason")
+        .distinct()
+        .groupBy(*PAGE_KEY)
+        .agg(
+            F.max(F.when(~is_record, F.col("reason"))).alias("fault"),
+            F.count_if(F.isnull("reason")).alias("valid_records"),
+            F.count_if(is_record & F.isnotnull("reason")).alias("invalid_records"),
+        )
+    )
+    return distinct_pages(pages.select(*PAGE_KEY, "fetched_at")).join(counts, PAGE_KEY, "left").fillna(0)
+
+
+def page_cursors(pages: DataFrame) -> DataFrame:
+    """The `cursor` by which each usable page points to a next one, or null."""
+    cursor = F.when(F.isnull("page_fault"), F.nullif(json_values.as_string(F.col("page.offset")), F.lit("")))
+    return _open_pages(pages).select(*PAGE_KEY, cursor.alias("cursor"))
+
+
 def _split_pages(pages: DataFrame) -> DataFrame:
     """The `place` and marked `text` of each record; for an unusable page, its `page_fault` and its body."""
+    texts = F.coalesce("page.records", F.array("body"))
+    return _open_pages(pages).select("*", F.posexplode(texts).alias("place", "text"))
+
+
+def _open_pages(pages: DataFrame) -> DataFrame:
     # `from_json` ignores whatever follows the first value. A seal placed after the body comes out
     # as the second element only if the body is exactly one complete value.
     seal = F.hex(F.xxhash64("body"))
@@ -93,5 +129,4 @@ def _split_pages(pages: DataFrame) -> DataFrame:
         .withColumn("is_object", (F.get("values", 1) == seal) & value.startswith("{"))
         .withColumn("page", once(F.from_json(F.when(F.col("is_object"), value), PAGE_SCHEMA)))
         .withColumn("page_fault", fault)
-        .select("*", F.posexplode(F.coalesce("page.records", F.array("body"))).alias("place", "text"))
     )
