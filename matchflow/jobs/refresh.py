@@ -1,4 +1,9 @@
-"""Loading and mending the stored tables. Each job publishes a new version and returns its folder."""
+"""Loading and mending the stored tables. Each job publishes a new version and returns its folder.
+
+A version of the five typed tables is stored in buckets by id. It also carries all that later refreshes,
+merges and mailings need of the earlier ones: the aliases of removed sign-ups, and when each facility
+was last fetched.
+"""
 
 from __future__ import annotations
 
@@ -8,37 +13,53 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow import files
 from matchflow.analytics.clusters import superseded_signups
+from matchflow.buckets import bucket_count, write_bucketed
+from matchflow.plans import aliases
 from matchflow.plans.documents import DOCUMENT_KEY, SNAPSHOT_SCHEMA, current_documents, to_snapshot, typed_table
-from matchflow.plans.refresh import apply_flag_updates, merge_records, repoint
+from matchflow.plans.fetches import from_finished_fetches, judge_fetches
+from matchflow.plans.refresh import apply_flag_updates, merge_in_buckets
 from matchflow.scratch import materialize, scratch_scope
-from matchflow.session import run_together
+from matchflow.session import run_together, shuffle_partitions
 from matchflow.sinks.editions import Editions, editions_in
 from matchflow.sources.pages import parse_pages, quarantined
 from matchflow.sources.tables import RECORD_TABLES, SCHEMAS, Records, read_folders, read_records, table_path
 
 QUARANTINE = "quarantine"
+FETCHES = "fetches"
+TO_REFETCH = "to_refetch"
 FETCHED_IDS = "fetched_ids"
+LAST_FETCHED = "last_fetched"
 REMOVED_SIGNUPS = "removed_signups"
+ALIASES = "aliases"
 
 _SNAPSHOT = "snapshot"
+_TABLES = "tables"
 _PATCHED = "patched_facilities"
 
 
 @scratch_scope()
-def generate_database(pages: DataFrame, out_dir: str) -> str:
-    """Build a snapshot from the pages alone: five tables of `id` and JSON `fields`, and a quarantine."""
+def generate_database(pages: DataFrame, out_dir: str, finished_only: bool = False) -> str:
+    """Build a snapshot from the pages alone: five tables of `id` and JSON `fields`, and a quarantine.
+
+    With `finished_only`, fetches that were cut short are not loaded. The verdicts of `plans.fetches`
+    are then written too, and those that are not complete once more, as the list of what to fetch again.
+    """
     with editions_in(pages.sparkSession, out_dir, "database").writing() as folder:
-        parsed = materialize(parse_pages(pages))
-        by_table = to_snapshot(current_documents(parsed)).write.partitionBy("source_table")
-        writes = [
-            partial(by_table.parquet, table_path(folder, _SNAPSHOT)),
-            partial(quarantined(parsed).write.parquet, table_path(folder, QUARANTINE)),
-        ]
+        documents, set_aside = _load(pages, finished_only)
+        writers = {name: rows.write for name, rows in set_aside.items()}
+        writers[_SNAPSHOT] = to_snapshot(documents).write.partitionBy("source_table")
+        writes = [partial(writer.parquet, table_path(folder, name)) for name, writer in writers.items()]
         run_together(pages.sparkSession, writes)
     return folder
 
 
+def is_database(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is a version of `generate_database`, rather than one of typed tables."""
+    return files.exists(spark, table_path(folder, _SNAPSHOT))
+
+
 def read_database(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """One table of a version of `generate_database` by its name, or all five, told apart by `source_table`."""
     if table not in (None, *RECORD_TABLES):
@@ -48,18 +69,60 @@ def read_database(spark: SparkSession, folder: str, table: str | None = None) ->
 
 
 @scratch_scope()
-def refresh_tables(stored: Records, pages: DataFrame, out_dir: str) -> str:
-    """Upsert the fetched records into the five typed tables, beside a quarantine and the fetched ids."""
-    editions = editions_in(pages.sparkSession, out_dir, "tables")
-    parsed = materialize(parse_pages(pages))
-    documents = materialize(current_documents(parsed))
-    extras = {QUARANTINE: quarantined(parsed), FETCHED_IDS: documents.select(*DOCUMENT_KEY)}
-    return _publish(editions, {**merge_records(stored, documents)._asdict(), **extras})
+def refresh_tables(
+    stored: Records,
+    pages: DataFrame,
+    out_dir: str,
+    finished_only: bool = False,
+    buckets: int | None = None,
+    dry_run: bool = False,
+) -> str:
+    """Upsert the fetched records into the five typed tables, beside a quarantine and the fetched ids.
+
+    Sign-ups that a merge in `out_dir` has removed stay removed, and fetched links lead to their survivors.
+
+    Args:
+        stored: If these are an earlier version, only the fetched records are shuffled.
+        finished_only: As for `generate_database`.
+        buckets: By default as in the last version, and for the first the session's shuffle partitions.
+        dry_run: Publish under `<out_dir>/dry_runs`, where real jobs never look.
+    """
+    spark = pages.sparkSession
+    buckets = buckets or _current_buckets(spark, out_dir)
+    documents, extras = _load(pages, finished_only)
+    documents = materialize(documents)
+    fetched = {name: typed_table(documents, name) for name in RECORD_TABLES}
+    if (removed := carried_table(spark, out_dir, ALIASES)) is not None:
+        stored, fetched, extras[ALIASES] = since_merges(stored, out_dir), aliases.applied_to(fetched, removed), removed
+
+    times = documents.where("source_table = 'facilities'").select("id", "fetched_at")
+    if (earlier := carried_table(spark, out_dir, LAST_FETCHED)) is not None:
+        times = times.union(earlier).groupBy("id").agg(F.max("fetched_at").alias("fetched_at"))
+    extras |= {FETCHED_IDS: documents.select(*DOCUMENT_KEY), LAST_FETCHED: times}
+    merged = {name: merge_in_buckets(rows, fetched[name], name, buckets) for name, rows in stored._asdict().items()}
+    editions = editions_in(spark, f"{out_dir}/dry_runs" if dry_run else out_dir, _TABLES)
+    return _publish(editions, merged | extras, buckets)
 
 
 def refreshed_records(spark: SparkSession, out_dir: str) -> Records:
-    """The tables that `refresh_tables` last published in `out_dir`: the next refresh's starting point."""
-    return read_records(spark, editions_in(spark, out_dir, "tables").latest())
+    """The tables that were last published in `out_dir`: the next refresh's starting point."""
+    return read_records(spark, editions_in(spark, out_dir, _TABLES).latest())
+
+
+def carried_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """`ALIASES` or `LAST_FETCHED` as of the last version in `out_dir`; None before the first merge or refresh."""
+    for folder in _last_version(spark, out_dir):
+        if files.exists(spark, table_path(folder, name)):
+            return read_output(spark, folder, name)
+    return None
+
+
+def since_merges(records: Records, out_dir: str) -> Records:
+    """`records` as the merges of sign-ups in `out_dir` leave them. A version made since is returned as it is."""
+    removed = carried_table(records.candidates.sparkSession, out_dir, ALIASES)
+    if removed is None or aliases.is_applied_to(records.candidates, removed):
+        return records
+    return Records(**aliases.applied_to(records._asdict(), removed))
 
 
 def load_table(pages: DataFrame, table: str, out_dir: str) -> str:
@@ -95,16 +158,23 @@ def merge_duplicate_signups(tables: Mapping[str, DataFrame], out_dir: str) -> st
     """Keep each person's newest sign-up, and point tags and mailing history at it.
 
     `tables` has 'candidates', 'candidate_tags' and 'tracking'; any others are carried into the new
-    version as they are. Beside them goes the `survivor_id` of each `candidate_id` that was removed.
+    version as they are. Beside them go the sign-ups that this merge removed, and the aliases: for each
+    `candidate_id` that any merge in `out_dir` has removed, the `survivor_id` that stands for it now.
     """
-    candidates = tables["candidates"]
-    editions = editions_in(candidates.sparkSession, out_dir, "tables")
-    removed = materialize(superseded_signups(candidates))
+    spark = tables["candidates"].sparkSession
+    buckets, earlier = _current_buckets(spark, out_dir), carried_table(spark, out_dir, ALIASES)
+    present = tables["candidates"] if earlier is None else aliases.without_removed(tables["candidates"], earlier)
+    removed = materialize(superseded_signups(present))
+    every_alias = removed if earlier is None else materialize(aliases.after_merge(earlier, removed))
+
+    extras = {REMOVED_SIGNUPS: removed, ALIASES: every_alias}
+    if (times := carried_table(spark, out_dir, LAST_FETCHED)) is not None:
+        extras[LAST_FETCHED] = times
     merged = {
-        "candidates": candidates.join(removed.selectExpr("candidate_id AS id"), "id", "left_anti"),
-        **{name: repoint(tables[name], "candidates", removed) for name in ("candidate_tags", "tracking")},
+        name: rows.repartition(buckets, "id") if name in RECORD_TABLES else rows
+        for name, rows in aliases.applied_to(tables, every_alias).items()
     }
-    return _publish(editions, {**tables, **merged, REMOVED_SIGNUPS: removed})
+    return _publish(editions_in(spark, out_dir, _TABLES), merged | extras, buckets)
 
 
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -112,8 +182,34 @@ def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _publish(editions: Editions, tables: Mapping[str, DataFrame]) -> str:
+def _load(pages: DataFrame, finished_only: bool) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The current documents, and the tables that say what was set aside."""
+    parsed = materialize(parse_pages(pages))
+    set_aside = {QUARANTINE: quarantined(parsed)}
+    if finished_only:
+        fetches = materialize(judge_fetches(pages, parsed))
+        set_aside |= {FETCHES: fetches, TO_REFETCH: fetches.where("status <> 'complete'")}
+        parsed = from_finished_fetches(parsed, fetches)
+    return current_documents(parsed), set_aside
+
+
+def _last_version(spark: SparkSession, out_dir: str) -> list[str]:
+    return list(editions_in(spark, out_dir, _TABLES).published().values())[-1:]
+
+
+def _current_buckets(spark: SparkSession, out_dir: str) -> int:
+    counts = [bucket_count(spark, table_path(folder, "tracking")) for folder in _last_version(spark, out_dir)]
+    return next(filter(None, counts), shuffle_partitions(spark))
+
+
+def _publish(editions: Editions, tables: Mapping[str, DataFrame], buckets: int | None = None) -> str:
+    def write(name: str, rows: DataFrame, path: str) -> None:
+        if buckets and name in RECORD_TABLES:
+            write_bucketed(rows, path, buckets)
+        else:
+            rows.write.parquet(path)
+
     with editions.writing() as folder:
-        writes = [partial(rows.write.parquet, table_path(folder, name)) for name, rows in tables.items()]
+        writes = [partial(write, name, rows, table_path(folder, name)) for name, rows in tables.items()]
         run_together(editions.spark, writes)
     return folder

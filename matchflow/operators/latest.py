@@ -26,6 +26,14 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return stored.join(changes.select(key), key, "left_anti").unionByName(changes)
 
 
+def upsert_in_place(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """`upsert` for two sides that are partitioned alike by `key`. No row leaves its partition."""
+    others = F.struct(*[name for name in stored.columns if name != key])
+    both = stored.select(key, others.alias("_stored")).join(changes.select(key, others.alias("_change")), key, "full")
+    merged = both.select(key, F.coalesce("_change", "_stored").alias("_row"))
+    return merged.select(key, "_row.*").select(*stored.columns)
+
+
 def patch(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Overwrite only the columns that `changes`, one row per key, holds. Unknown keys add no row."""
     patched = [name for name in changes.columns if name != key]

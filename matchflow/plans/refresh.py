@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import let
-from matchflow.operators.latest import latest_per_key, patch, upsert
+from matchflow.operators.latest import latest_per_key, patch, upsert, upsert_in_place
 from matchflow.operators.lookup import lookup
 from matchflow.plans.documents import typed_table
 from matchflow.sources.tables import RECORD_TABLES, Records
@@ -28,6 +28,14 @@ def merge_records(stored: Records, documents: DataFrame) -> Records:
     return Records(*[merge_table(rows, documents, table) for table, rows in zip(RECORD_TABLES, stored)])
 
 
+def merge_in_buckets(stored: DataFrame, fetched: DataFrame, table: str, buckets: int) -> DataFrame:
+    """`merge_table` for typed rows, one task per bucket of ids. A table that is stored in those is not shuffled."""
+    stored = stored.repartition(buckets, "id")
+    if table == "tracking":
+        stored = stored.dropDuplicates(["id"])
+    return upsert_in_place(stored, fetched.repartition(buckets, "id"), "id")
+
+
 def merge_outcomes(stored: Records, merged: Records, fetched_ids: DataFrame) -> DataFrame:
     """What a merge did to each row: 'kept', 'inserted', 'unchanged' or 'updated', and to which columns."""
     tables = zip(RECORD_TABLES, stored, merged)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchflow.buckets import bucket_count, read_bucketed
+
 TEXT = T.StringType()
 LIST = T.ArrayType(TEXT)
 FLAG = T.BooleanType()
@@ -111,8 +113,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one table with its declared schema, and in its buckets if it was written in any."""
+    path = table_path(folder, name)
+    if buckets := bucket_count(spark, path):
+        return read_bucketed(spark, path, SCHEMAS[name], buckets)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_folders(spark: SparkSession, schema: T.StructType, folders: Sequence[str]) -> DataFrame:

@@ -1,15 +1,17 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from matchflow.operators.lookup import BUSIEST_KEYS
+from matchflow.buckets import write_bucketed
+from matchflow.jobs import refresh
 from matchflow.plans.history import sendings
 from matchflow.queries import ingest, matches, named_queries
 from matchflow.session import shuffle_partitions
-from matchflow.sources.tables import read_table
+from matchflow.sources.tables import read_records, read_table
 from tests.small_market import TABLES, mailing
 from tests.support import frame, write_tables
 
@@ -19,17 +21,48 @@ def plan_of(result, capsys):
     return capsys.readouterr().out
 
 
+def logical_plan(result, capsys, stage="Optimized"):
+    result.explain(extended=True)
+    return capsys.readouterr().out.split(f"== {stage} Logical Plan ==")[1].split("\n== ")[0]
+
+
 @pytest.mark.parametrize("name", ["candidate_matches", "mailing_plan", "notify_once", "normalize_field_names"])
 def test_core_plans_have_no_cross_join_unbounded_broadcast_single_task_or_python(spark, small_dir, capsys, name):
     result = named_queries()[name](spark, small_dir)
-    # The only subqueries are the totals by which busy keys are told.
-    plan = plan_of(result, capsys).split("===== Subqueries")[0]
-    assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas", plan)
-    result.explain(extended=True)
-    analysed = capsys.readouterr().out.split("== Analyzed Logical Plan ==")[1].split("== Optimized")[0]
-    # A lookup states its bound twice, and broadcasts the busy keys, their entries and the join of both.
-    lookups = analysed.count(f"cast({BUSIEST_KEYS} as double)") / 2
-    assert analysed.count("strategy=broadcast") == 3 * lookups
+    assert not re.findall("CartesianProduct|NestedLoop|SinglePartition|Python|Pandas", plan_of(result, capsys))
+    # All that is broadcast by force is filtered by a list of busy keys, which here is empty.
+    analysed = logical_plan(result, capsys, "Analyzed")
+    filtered = re.findall(r"strategy=broadcast.*\n.*\n.*Filter false", analysed)
+    assert analysed.count("strategy=broadcast") == len(filtered)
+
+
+@pytest.mark.parametrize("name", ["candidate_matches", "replay_logged_mailings"])
+def test_the_log_is_scanned_once_and_only_its_busy_keys_are_broadcast(spark, tmp_path, capsys, name):
+    log = [mailing(f"k{number}", "f1", ["c1"]) for number in range(300)] + [mailing("other", "f2", ["c2"])]
+    plan = logical_plan(named_queries()[name](spark, write_tables(tmp_path, **TABLES | {"tracking": log})), capsys)
+    assert len(re.findall("Relation .*mailing_type", plan)) == 1
+    assert "strategy=broadcast" in plan
+    assert 1 <= len(set(re.findall(r"\d{15,}", plan))) <= 2
+
+
+@pytest.mark.usefixtures("spread_out")
+def test_a_second_refresh_shuffles_only_the_fetched_records(spark, odd_dir, tmp_path, capsys, monkeypatch):
+    pages, written = read_table(spark, odd_dir, "record_pages"), {}
+    first = refresh.refresh_tables(read_records(spark, odd_dir), pages, str(tmp_path), buckets=3)
+
+    def noting_the_rows(rows, path, buckets):
+        written[path] = rows
+        write_bucketed(rows, path, buckets)
+
+    monkeypatch.setattr(refresh, "write_bucketed", noting_the_rows)
+    refresh.refresh_tables(read_records(spark, first), pages, str(tmp_path))
+    assert len(written) == 5 and not [table for table in spark.catalog.listTables() if not table.isTemporary]
+    for path, rows in written.items():
+        plan = plan_of(rows, capsys)
+        stored_side = re.findall(r"^ *:.*", plan, re.MULTILINE)
+        assert "Scan parquet" in stored_side[-1] and "Exchange" not in "".join(stored_side)
+        assert "SelectedBucketsCount: 3 out of 3" in plan and plan.count("hashpartitioning") == 1
+        assert len(list(Path(path).glob("*.parquet"))) == 3
 
 
 def test_a_log_row_of_two_long_lists_is_spread_over_tasks_and_never_broadcast(spark, tmp_path, capsys):
