@@ -5,11 +5,13 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta, timezone
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.jobs.refresh import published_patches, refresh_tables
+from matchflow.jobs import delivery, refresh, write_back
+from matchflow.jobs.delivery import Services
 from matchflow.jobs.runs import Attempt, Run, already_done, finished_runs, start_attempt, write_outcomes
 from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.options import LISTS_HOUR, LISTS_WEEKDAYS, RunOptions
@@ -18,11 +20,12 @@ from matchflow.plans.demand import open_demand
 from matchflow.plans.history import as_log, sent_pairs
 from matchflow.plans.mailing import CANDIDATE_LISTS
 from matchflow.plans.messages import CANDIDATE_LIST_SETTINGS, NO_CANDIDATES_SETTINGS, Messages, envelopes
+from matchflow.plans.refresh import repoint
 from matchflow.plans.supply import candidate_supply
 from matchflow.scratch import materialize, scratch_scope
 from matchflow.session import run_together
 from matchflow.sinks.editions import editions_in
-from matchflow.sinks.report_files import report_locations, write_reports
+from matchflow.sinks.report_files import write_reports
 from matchflow.sources.settings import load_settings
 from matchflow.sources.tables import SCHEMAS, Records, read_folders, read_records
 
@@ -31,62 +34,89 @@ class RunConflict(RuntimeError):
     """A mailing was asked for at a run time that is in the history without one."""
 
 
+class _Planned(NamedTuple):
+    """A run's decision for each facility in need, their matches, and the flags that it starts from."""
+
+    plan: DataFrame
+    matches: DataFrame
+    flags: DataFrame
+
+
 @scratch_scope()
-def send_candidate_lists(records: Records, app_settings: DataFrame, out_dir: str, options: RunOptions) -> Run:
+def send_candidate_lists(
+    records: Records, app_settings: DataFrame, out_dir: str, options: RunOptions, services: Services = Services()
+) -> Run:
     """Match, report, notify and record, publishing all of it at once.
 
-    History is that of `records` plus what earlier runs left in `out_dir`, and flags carry over as
-    `plans.flags` describes. A run that stopped halfway can be started again, and starting a finished
-    run returns it untouched. Raises `RunConflict` if that run was only recorded.
+    The history is `mailing_history`, and flags carry over as `plans.flags` describes. A facility whose
+    report or message fails is recorded as failed, and the others go ahead. A run that stopped halfway
+    can be started again, and starting a finished run returns it untouched. Raises `RunConflict` if
+    that run was only recorded.
     """
     finished = _already_sent(app_settings.sparkSession, out_dir, options)
-    return finished or prepare_candidate_lists(records, app_settings, out_dir, options).finish()
+    return finished or prepare_candidate_lists(records, app_settings, out_dir, options, services).finish()
 
 
 def prepare_candidate_lists(
-    records: Records, app_settings: DataFrame, out_dir: str, options: RunOptions, unrefreshed: DataFrame | None = None
+    records: Records,
+    app_settings: DataFrame,
+    out_dir: str,
+    options: RunOptions,
+    services: Services = Services(),
+    unrefreshed: DataFrame | None = None,
 ) -> Attempt:
-    """Check the settings and work out a run, leaving its outputs for the attempt to write.
+    """Check the settings, work out a run and deliver it, leaving its tables for the attempt to write.
 
     `unrefreshed` is the facilities before a refresh, by which a first run tells the flags that staff edited.
     """
     messages = Messages(load_settings(app_settings, CANDIDATE_LIST_SETTINGS + NO_CANDIDATES_SETTINGS), options)
-    attempt, plan, matches = _plan_run(records, out_dir, options, unrefreshed)
+    attempt = start_attempt(app_settings.sparkSession, out_dir, CANDIDATE_LISTS, options)
+    plan, matches, carried = _plan_run(records, out_dir, options, unrefreshed)
     rows = reports.report_rows(mailing.mailed_matches(plan, matches), records.candidates, options.layout)
+    listed = plan.where("action = 'candidate_list'")
 
-    def write_reports_and_manifest(folder: str) -> None:
-        write_reports(rows, plan.where("action = 'candidate_list'"), options.layout, folder)
-        locations = report_locations(plan.sparkSession, folder)
-        reports.manifest(plan, options).join(locations, "facility_id").write.parquet(f"{attempt.folder}/manifest")
+    def write(only: Column, folder: str) -> bool:
+        return write_reports(rows.where(only), listed.where(only), options.layout, folder)
 
-    attempt.pending["reports"] = write_reports_and_manifest
+    store = None if options.dry_run else services.store_report
+    stored = delivery.store_reports(attempt, reports.manifest(plan, options), write, options.layout, store)
+    failures = delivery.failures(stored, "report")
+    attempt.pending["manifest"] = delivery.succeeded(stored).write.parquet
     if not options.dry_run:
-        composed = messages.candidate_lists(plan).union(messages.no_candidate_notices(plan))
-        attempt.pending["outbox"] = envelopes(composed, options).write.parquet
-    return attempt
+        due = plan.join(failures, "facility_id", "left_anti")
+        composed = messages.candidate_lists(due).union(messages.no_candidate_notices(plan))
+        sent = delivery.send_messages(envelopes(composed, options), services.send_message)
+        failures = failures.union(delivery.failures(sent, "message"))
+        attempt.pending["outbox"] = delivery.succeeded(sent).write.parquet
+    return _with_records_pending(attempt, _Planned(mailing.with_failures(plan, failures), matches, carried), options)
 
 
 @scratch_scope()
 def record_candidate_lists(records: Records, out_dir: str, options: RunOptions) -> Run:
     """Enter a run in the history without reports or messages, for lists that went out another way."""
-    finished = already_done(records.tracking.sparkSession, out_dir, CANDIDATE_LISTS, options)
-    if finished:
+    run = (records.tracking.sparkSession, out_dir, CANDIDATE_LISTS, options)
+    if finished := already_done(*run):
         return finished
-    attempt, _, _ = _plan_run(records, out_dir, options)
-    return attempt.finish()
+    return _with_records_pending(start_attempt(*run), _plan_run(records, out_dir, options), options).finish()
 
 
 @scratch_scope()
 def refresh_and_send_lists(
-    stored: Records, pages: DataFrame, app_settings: DataFrame, out_dir: str, options: RunOptions
+    stored: Records,
+    pages: DataFrame,
+    app_settings: DataFrame,
+    out_dir: str,
+    options: RunOptions,
+    services: Services = Services(),
+    finished_only: bool = False,
 ) -> Run:
     """The morning job: merge the fetched pages into the stored tables, then mail from the result."""
     spark = pages.sparkSession
     finished = _already_sent(spark, out_dir, options)
     if finished:
         return finished
-    merged = read_records(spark, refresh_tables(stored, pages, f"{out_dir}/dry_runs" if options.dry_run else out_dir))
-    return prepare_candidate_lists(merged, app_settings, out_dir, options, stored.facilities).finish()
+    merged = read_records(spark, refresh.refresh_tables(stored, pages, out_dir, finished_only, dry_run=options.dry_run))
+    return prepare_candidate_lists(merged, app_settings, out_dir, options, services, stored.facilities).finish()
 
 
 @scratch_scope()
@@ -94,20 +124,20 @@ def write_store_requests(records: Records, out_dir: str, options: RunOptions) ->
     """Write, once per run, the flag updates and log entries for the record store, and return their folder.
 
     They follow the finished run in `out_dir` if there is one, and otherwise what a run on `records`
-    would do. Nothing is sent.
+    would do. Nothing is sent. Later runs expect to fetch them back; see `jobs.write_back`.
     """
     if options.dry_run:
         raise ValueError("a dry run changes nothing in the record store")
     spark = records.facilities.sparkSession
-    editions = editions_in(spark, out_dir, "store_requests")
+    editions = editions_in(spark, out_dir, write_back.REQUESTS)
     if options.run_id not in editions.published():
         if run := already_done(spark, out_dir, CANDIDATE_LISTS, options):
             plan, tracked = run.outcomes(), run.table("tracking")
         else:
-            _, plan, matches = _plan_run(records, out_dir, options)
+            plan, matches, _ = _plan_run(records, out_dir, options)
             tracked = mailing.tracking_rows(plan, matches, options)
         with editions.writing(options.run_id) as folder:
-            mailing.store_requests(plan, tracked).write.parquet(folder)
+            mailing.store_requests(plan, tracked).withColumn("run_at", F.lit(options.run_at)).write.parquet(folder)
     return editions.published()[options.run_id]
 
 
@@ -124,7 +154,7 @@ def catch_up(
     times = [datetime.combine(day, time(LISTS_HOUR), timezone.utc) for day in days if day.weekday() in LISTS_WEEKDAYS]
     if not times:
         return {}
-    history = materialize(as_log(sent_pairs(records.tracking.where(F.col("created_at") < times[0]))))
+    history = as_log(materialize(sent_pairs(records.tracking.where(F.col("created_at") < times[0]))))
     runs = {}
     for run_at in times:
         known = Records(*[table.where(F.col("created_at") < run_at) for table in records])._replace(tracking=history)
@@ -145,10 +175,12 @@ def generate_candidate_sheets(records: Records, out_dir: str, layout: Layout = D
         counts = counted.select("facility_id", "facility_name", "match_count")
         rows = reports.report_rows(matches, records.candidates, layout)
         writes = [
-            partial(write_reports, rows, matches.select("facility_id").distinct(), layout, f"{folder}/reports"),
+            partial(write_reports, rows, counts.where("match_count > 0"), layout, f"{folder}/reports"),
             partial(counts.write.parquet, f"{folder}/match_counts"),
         ]
-        run_together(spark, writes)
+        is_whole, _ = run_together(spark, writes)
+        if not is_whole:
+            raise RuntimeError("some reports were written without all their rows, so none is published")
     return folder
 
 
@@ -158,20 +190,42 @@ def recorded_mailings(spark: SparkSession, out_dir: str, before: str | None = No
     return read_folders(spark, SCHEMAS["tracking"], folders)
 
 
+def mailing_history(tracking: DataFrame, out_dir: str, before: str | None = None) -> DataFrame:
+    """The stored log together with the `recorded_mailings`, as a run reads them.
+
+    A recorded mailing that has come back from the record store under the id on its receipt counts once.
+    In the others, sign-ups that were merged away since are replaced by their survivors.
+    """
+    spark = tracking.sparkSession
+    recorded = recorded_mailings(spark, out_dir, before)
+    if (inserted := write_back.inserted_mailings(spark, out_dir, before)) is not None:
+        fetched_back = tracking.selectExpr("id AS record_id").join(inserted, "record_id")
+        recorded = recorded.join(fetched_back.selectExpr("tracking_id AS id"), "id", "left_anti")
+    if (aliases := refresh.carried_table(spark, out_dir, refresh.ALIASES)) is not None:
+        recorded = repoint(recorded, "candidates", aliases)
+    return tracking.unionByName(recorded, allowMissingColumns=True)
+
+
 def current_flags(
     facilities: DataFrame, out_dir: str, options: RunOptions | None = None, unrefreshed: DataFrame | None = None
 ) -> DataFrame:
     """The suppression flags that the run of `options` starts from; by default, a run after all that has happened."""
-    spark = facilities.sparkSession
-    patches = published_patches(spark, out_dir)
+    spark, before = facilities.sparkSession, options and options.run_id
+    patches = refresh.published_patches(spark, out_dir)
     if options:
         patches = patches.where(F.col("updated_at") < options.run_at)
-    earlier = _earlier_runs(spark, out_dir, options and options.run_id)
-    if earlier:
-        run_id, run = earlier.popitem()
-        return flags.after_edits(run.table("flags"), facilities, patches, since=datetime.fromisoformat(run_id))
-    as_stored = flags.as_stored(facilities.limit(0) if unrefreshed is None else unrefreshed)
-    return flags.after_edits(as_stored, facilities, patches)
+    earlier = _earlier_runs(spark, out_dir, before)
+    if not earlier:
+        as_stored = flags.as_stored(facilities.limit(0) if unrefreshed is None else unrefreshed)
+        return flags.after_edits(as_stored, facilities, patches)
+
+    run_id, run = earlier.popitem()
+    carried = spark.read.schema(flags.FLAGS_SCHEMA).parquet(f"{run.folder}/flags")
+    if (written := write_back.written_flags(spark, out_dir, before)) is not None:
+        refreshed_in = f"{out_dir}/dry_runs" if options and options.dry_run and unrefreshed is not None else out_dir
+        last_fetched = refresh.carried_table(spark, refreshed_in, refresh.LAST_FETCHED)
+        carried = flags.after_write_backs(carried, written, last_fetched)
+    return flags.after_edits(carried, facilities, patches, since=datetime.fromisoformat(run_id))
 
 
 def _earlier_runs(spark: SparkSession, out_dir: str, before: str | None) -> dict[str, Run]:
@@ -186,15 +240,11 @@ def _already_sent(spark: SparkSession, out_dir: str, options: RunOptions) -> Run
     return run
 
 
-def _plan_run(
-    records: Records, out_dir: str, options: RunOptions, unrefreshed: DataFrame | None = None
-) -> tuple[Attempt, DataFrame, DataFrame]:
-    """An attempt with the run's outcomes and new state pending, and the plan and matches behind them."""
-    spark = records.tracking.sparkSession
-    attempt = start_attempt(spark, out_dir, CANDIDATE_LISTS, options)
-    log = records.tracking.unionByName(recorded_mailings(spark, out_dir, options.run_id), allowMissingColumns=True)
+def _plan_run(records: Records, out_dir: str, options: RunOptions, unrefreshed: DataFrame | None = None) -> _Planned:
+    records = refresh.since_merges(records, out_dir)
+    log = mailing_history(records.tracking, out_dir, options.run_id)
     (counted, matches), carried = run_together(
-        spark,
+        log.sparkSession,
         [
             partial(_find_lists, records._replace(tracking=log)),
             partial(current_flags, records.facilities, out_dir, options, unrefreshed),
@@ -202,11 +252,16 @@ def _plan_run(
     )
     edited = carried.selectExpr("facility_id", "staff_edit", "flag AS flag_before")
     plan = materialize(mailing.plan_candidate_lists(counted.drop("flag_before").join(edited, "facility_id")))
-    attempt.pending["outcomes"] = partial(write_outcomes, plan)
+    return _Planned(plan, matches, carried)
+
+
+def _with_records_pending(attempt: Attempt, planned: _Planned, options: RunOptions) -> Attempt:
+    """Have the attempt write the run's outcomes and, unless it is a dry run, the state for the next."""
+    attempt.pending["outcomes"] = partial(write_outcomes, planned.plan)
     if not options.dry_run:
-        attempt.pending["tracking"] = mailing.tracking_rows(plan, matches, options).write.parquet
-        attempt.pending["flags"] = flags.after_run(carried, plan).write.parquet
-    return attempt, plan, matches
+        attempt.pending["tracking"] = mailing.tracking_rows(planned.plan, planned.matches, options).write.parquet
+        attempt.pending["flags"] = flags.after_run(planned.flags, planned.plan).write.parquet
+    return attempt
 
 
 def _find_lists(records: Records) -> tuple[DataFrame, DataFrame]:

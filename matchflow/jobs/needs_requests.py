@@ -6,15 +6,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from matchflow.jobs import delivery
+from matchflow.jobs.delivery import Services
 from matchflow.jobs.runs import Run, already_done, start_attempt, write_outcomes
 from matchflow.options import RunOptions
-from matchflow.plans.mailing import NEEDS_REQUESTS, plan_needs_requests
+from matchflow.plans.mailing import NEEDS_REQUESTS, plan_needs_requests, with_failures
 from matchflow.plans.messages import NEEDS_REQUEST_SETTINGS, Messages, envelopes
+from matchflow.scratch import scratch_scope
 from matchflow.sources.settings import load_settings
 
 
-def send_needs_requests(facilities: DataFrame, app_settings: DataFrame, out_dir: str, options: RunOptions) -> Run:
-    """Put one reminder per approved facility in the outbox. Starting a finished run again adds nothing."""
+@scratch_scope()
+def send_needs_requests(
+    facilities: DataFrame, app_settings: DataFrame, out_dir: str, options: RunOptions, services: Services = Services()
+) -> Run:
+    """Put one reminder per approved facility in the outbox. Starting a finished run again adds nothing.
+
+    A reminder that `services` refuses is left out, and its facility is recorded as failed.
+    """
     spark = facilities.sparkSession
     finished = already_done(spark, out_dir, NEEDS_REQUESTS, options)
     if finished:
@@ -22,7 +31,9 @@ def send_needs_requests(facilities: DataFrame, app_settings: DataFrame, out_dir:
     messages = Messages(load_settings(app_settings, NEEDS_REQUEST_SETTINGS), options)
     plan = plan_needs_requests(facilities)
     attempt = start_attempt(spark, out_dir, NEEDS_REQUESTS, options)
-    attempt.pending["outcomes"] = partial(write_outcomes, plan)
     if not options.dry_run:
-        attempt.pending["outbox"] = envelopes(messages.needs_requests(plan), options).write.parquet
+        sent = delivery.send_messages(envelopes(messages.needs_requests(plan), options), services.send_message)
+        plan = with_failures(plan, delivery.failures(sent, "message"))
+        attempt.pending["outbox"] = delivery.succeeded(sent).write.parquet
+    attempt.pending["outcomes"] = partial(write_outcomes, plan)
     return attempt.finish()

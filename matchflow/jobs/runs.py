@@ -1,10 +1,10 @@
 """The folder that a mailing run leaves behind.
 
     <out_dir>/<job>/<run id>.<attempt>/
-        outcomes/       one row per facility, with skipped and rejected ones in folders of their own
+        outcomes/       one row per facility, with skipped, rejected and failed ones in folders of their own
         outbox/         the messages, for a mail sender to deliver
         reports/        one CSV file per facility with candidates
-        manifest/       the name, key, link, expiry and file of each report
+        manifest/       the name, key, link, expiry and file of each report that is whole and stored
         tracking/       the run's rows of the mailing log
         flags/          every facility's suppression flag, for the next run to go on from
 
@@ -35,6 +35,7 @@ OUTCOME_COLUMNS = {
     "contact_email": "string",
     "reason": "string",
     "action": "string",
+    "failed_step": "string",
     "match_count": "bigint",
     "new_count": "bigint",
     "tracked_email": "string",
@@ -64,8 +65,9 @@ class Run:
         return read_outcomes(self.spark, f"{self.folder}/outcomes")
 
     def reports(self, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-        """The rows of all report files, given the layout that they were written in."""
-        return read_reports(self.spark, f"{self.folder}/reports", layout)
+        """The rows of the reports in the manifest, given the layout that they were written in."""
+        rows = read_reports(self.spark, f"{self.folder}/reports", layout)
+        return rows.join(self.table("manifest"), "facility_id", "left_semi")
 
 
 @dataclass
@@ -76,6 +78,10 @@ class Attempt:
     folder: str
     pending: dict[str, Callable[[str], None]] = field(default_factory=dict)
 
+    def start_over(self) -> None:
+        """Leave what has been written, and go on in a new draft."""
+        self.folder = self.editions.redraft(self.folder)
+
     def write(self, *names: str) -> None:
         """Write some of the pending outputs, side by side. Nobody sees them before `finish`."""
         run_together(self.editions.spark, [partial(self.pending[name], f"{self.folder}/{name}") for name in names])
@@ -106,7 +112,7 @@ def already_done(spark: SparkSession, out_dir: str, job: str, options: RunOption
 
 
 def write_outcomes(plan: DataFrame, folder: str) -> None:
-    """Write a mailing's plan with the handled, skipped and rejected facilities apart."""
+    """Write a mailing's plan with the handled, skipped, rejected and failed facilities apart."""
     absent = {name: F.lit(None).cast(kind) for name, kind in OUTCOME_COLUMNS.items() if name not in plan.columns}
     plan.withColumns(absent).select(*OUTCOME_COLUMNS).write.partitionBy("status").parquet(folder)
 

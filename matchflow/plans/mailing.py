@@ -61,15 +61,33 @@ def mailed_matches(plan: DataFrame, matches: DataFrame) -> DataFrame:
     return matches.join(plan.where("action = 'candidate_list'"), "facility_id", "left_semi")
 
 
+def with_failures(plan: DataFrame, failures: DataFrame) -> DataFrame:
+    """Mark as 'failed' the facilities that have a `failed_step`, with its `error` as the reason.
+
+    The steps before a failure stand. A list clears the flag first and is logged last, so a failed one is
+    not logged; a notice is logged and flagged before it is sent.
+    """
+    failed = F.isnotnull("failed_step")
+    changes = {"status": F.when(failed, "failed").otherwise(F.col("status")), "reason": F.coalesce("error", "reason")}
+    if "tracked_email" in plan.columns:
+        changes["tracked_email"] = F.when(~failed | (F.col("action") != "candidate_list"), F.col("tracked_email"))
+    return plan.join(failures, "facility_id", "left").withColumns(changes).drop("error")
+
+
+def tracking_id(options: RunOptions) -> Column:
+    """The id under which a run logs its mailing to a `facility_id`."""
+    return F.concat(F.lit(f"run-{options.run_id}-"), "facility_id")
+
+
 def tracking_rows(plan: DataFrame, matches: DataFrame, options: RunOptions) -> DataFrame:
-    """The run's rows for the mailing log: one per handled facility, with all the candidates it was given."""
+    """The run's rows for the log: one per facility with a `tracked_email`, with all the candidates it was given."""
     lists = matches.groupBy("facility_id").agg(F.sort_array(F.collect_list("candidate_id")).alias("candidates"))
     candidates = F.coalesce("candidates", F.array())
     return (
-        plan.where("status = 'handled'")
+        plan.where("tracked_email IS NOT NULL")
         .join(lists.hint("merge"), "facility_id", "left")
         .select(
-            F.concat(F.lit(f"run-{options.run_id}-"), "facility_id").alias("id"),
+            tracking_id(options).alias("id"),
             F.array("facility_id").alias("facility"),
             F.lit(LIST_MAILING).alias("mailing_type"),
             F.col("tracked_email").alias("email_address"),

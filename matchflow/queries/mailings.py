@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchflow.analytics.coverage import facilities_without_matches
 from matchflow.jobs import candidate_lists, needs_requests
+from matchflow.jobs.delivery import Services
 from matchflow.jobs.links import resolve_links
 from matchflow.jobs.refresh import patch_facilities
 from matchflow.jobs.runs import Run, read_outcomes, write_outcomes
@@ -22,6 +23,7 @@ from matchflow.plans.mailing import CANDIDATE_LISTS, NEEDS_REQUESTS
 from matchflow.plans.messages import Messages
 from matchflow.queries.inputs import read_market_and_tags
 from matchflow.scratch import materialize, scratch_folder
+from matchflow.sinks import ascii_only
 from matchflow.sinks.report_files import read_report_lines, read_reports
 from matchflow.sources.settings import REQUIRED_KEYS, load_settings
 from matchflow.sources.tables import SCHEMAS, Records, read_folders, read_records, read_table, read_tables
@@ -167,6 +169,20 @@ def mailing_restart(spark: SparkSession, data_dir: str, options: RunOptions = DE
     )
 
 
+def mailing_with_failures(spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_RUN) -> DataFrame:
+    """Mail through a report store and a relay that refuse all but ASCII, and show how far each facility got."""
+    records, settings = _inputs(spark, data_dir)
+    out_dir, services = scratch_folder(spark), Services(ascii_only.check_file_name, ascii_only.check_recipient)
+    run = candidate_lists.send_candidate_lists(records, settings, out_dir, options, services)
+    logged = mailings(run.table("tracking"))
+    seen = {"report_rows": run.reports(), "messages": run.table("outbox"), "tracking_rows": logged}
+    return (
+        reduce(matching.with_totals, [_ones(rows, name) for name, rows in seen.items()], run.outcomes())
+        .join(candidate_lists.current_flags(records.facilities, out_dir), "facility_id")
+        .selectExpr("facility_id", "action", "failed_step", *seen, "flag AS flag_after")
+    )
+
+
 def scheduled_week_catch_up(spark: SparkSession, data_dir: str, week: tuple[date, date] = DEFAULT_WEEK) -> DataFrame:
     """Backfill a week of candidate mailings, each on the records of its time."""
     runs = candidate_lists.catch_up(*_inputs(spark, data_dir), scratch_folder(spark), *week)
@@ -194,7 +210,8 @@ def store_write_back(spark: SparkSession, data_dir: str, options: RunOptions = D
     market = read_tables(spark, data_dir, "facilities", "needs", "candidates", "candidate_tags")
     # History only labels candidates, and the requests do not hold those labels.
     records = Records(*market, tracking=read_folders(spark, SCHEMAS["tracking"], []))
-    return spark.read.parquet(candidate_lists.write_store_requests(records, scratch_folder(spark), options))
+    folder = candidate_lists.write_store_requests(records, scratch_folder(spark), options)
+    return spark.read.parquet(folder).drop("run_at")
 
 
 def mailing_plan(spark: SparkSession, data_dir: str) -> DataFrame:

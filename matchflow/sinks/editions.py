@@ -46,6 +46,10 @@ class Editions:
             name = f"{int(max(self.published(), default='0')) + 1:08d}"
         return f"{self.root}/{name}.{uuid.uuid4().hex[:12]}"
 
+    def redraft(self, draft: str) -> str:
+        """A folder for another attempt at the same edition."""
+        return self.draft(draft.rpartition("/")[2].rpartition(".")[0])
+
     def publish(self, draft: str) -> None:
         """Make a finished draft visible."""
         files.create_empty_file(self.spark, f"{self.root}/_published/{draft.rpartition('/')[2]}")

@@ -1,12 +1,16 @@
-"""One ordered CSV report per facility, however long, in `<folder>/facility=<URL-encoded id>/`."""
+"""One ordered CSV report per facility, however long, in `<folder>/facility=<URL-encoded id>/`.
+
+An id that would make too long a name is replaced by its digest, and listed in the table `<folder>_ids`.
+"""
 
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchflow import files
 from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.plans.reports import cell_names
 from matchflow.session import is_local, shuffle_partitions, using_settings
@@ -14,32 +18,46 @@ from matchflow.sinks.csv_files import csv_writer, read_csv
 
 _ROW_ORDER = ["previously_sent", "candidate_id"]
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark may escape each character of a name as three, and file systems allow 255.
+_LONGEST_NAME = 80
+# No encoded id has this character.
+_DIGEST_MARK = "~"
 
 
-def write_reports(rows: DataFrame, recipients: DataFrame, layout: Layout, folder: str) -> None:
-    """Write `plans.reports.report_rows`, new candidates first. `recipients` has each of their facilities once.
+def write_reports(rows: DataFrame, recipients: DataFrame, layout: Layout, folder: str) -> bool:
+    """Write `plans.reports.report_rows`, new candidates first, and say whether every report got all its rows.
 
-    The header is written as a row, which sorts first, so that labels need not be valid column names.
+    `recipients` has each of their facilities once, with its `match_count`. The header is written as a
+    row, which sorts first, so that labels need not be valid column names.
     """
+    spark = rows.sparkSession
     labels = [F.lit(label).alias(name) for name, (_, label) in zip(cell_names(layout), layout)]
+    # A header owes its match count and each row pays one. Weighted by facility, one's excess hides no other's lack.
+    owed = F.sum(F.coalesce("match_count", F.lit(-1)).cast("decimal(19, 0)") * F.hash("facility").bitwiseOR(1))
+    has_digests, seen = F.bool_or(F.col("facility").startswith(_DIGEST_MARK)), Observation()
     ordered = (
-        rows.unionByName(recipients.select("facility_id", *labels), allowMissingColumns=True)
-        .withColumn("facility", F.url_encode("facility_id"))
-        .repartition(shuffle_partitions(rows.sparkSession), "facility")
+        rows.unionByName(recipients.select("facility_id", "match_count", *labels), allowMissingColumns=True)
+        .withColumn("facility", _folder_name())
+        .repartition(shuffle_partitions(spark), "facility")
+        .observe(seen, owed.alias("owed"), has_digests.alias("has_digests"))
         .sortWithinPartitions("facility", *_ROW_ORDER)
         .select("facility", *cell_names(layout))
     )
-    writer = csv_writer(ordered).options(header=False, maxRecordsPerFile=0, **_many_small_files(rows.sparkSession))
+    writer = csv_writer(ordered).options(header=False, maxRecordsPerFile=0, **_many_small_files(spark))
     writer.partitionBy("facility").save(folder)
+    if seen.get["has_digests"]:
+        named = recipients.select(_folder_name().alias("facility"), "facility_id")
+        named.where(F.col("facility").startswith(_DIGEST_MARK)).write.parquet(f"{folder}_ids")
+    return not seen.get["owed"]
 
 
 def report_locations(spark: SparkSession, folder: str) -> DataFrame:
     """The `location` of each `facility_id`'s report file. No file is opened."""
     with _few_listing_tasks(spark):
         listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    name = F.regexp_extract("path", "/facility=([^/]*)/[^/]*$", 1)
-    named = listing.withColumn("facility", _unescaped(F.nullif(name, F.lit(_EMPTY_PARTITION))))
-    return named.select(_facility_id(), _file().alias("location"))
+    name = _unescaped(F.nullif(F.regexp_extract("path", "/facility=([^/]*)/[^/]*$", 1), F.lit(_EMPTY_PARTITION)))
+    named = listing.select(name.alias("facility"), _file().alias("location"))
+    return _with_facility_id(named, folder).select("facility_id", "location")
 
 
 def read_report_lines(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -47,9 +65,9 @@ def read_report_lines(spark: SparkSession, folder: str, layout: Layout = DEFAULT
     with _few_listing_tasks(spark):
         lines = read_csv(spark, folder, [*cell_names(layout), "facility"], skip_header=False)
     # A file is read by one task, so the ids rise from line to line.
-    placed = lines.select("*", _facility_id(), _file().alias("file"), F.monotonically_increasing_id().alias("line"))
+    placed = lines.select("*", _file().alias("file"), F.monotonically_increasing_id().alias("line"))
     row_no = F.row_number().over(Window.partitionBy("facility_id").orderBy("line")).cast("long") - 1
-    return placed.select("facility_id", "file", row_no.alias("row_no"), *cell_names(layout))
+    return _with_facility_id(placed, folder).select("facility_id", "file", row_no.alias("row_no"), *cell_names(layout))
 
 
 def read_reports(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
@@ -75,8 +93,18 @@ def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
     return using_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": width})
 
 
-def _facility_id() -> Column:
-    return F.url_decode(F.coalesce("facility", F.lit(""))).alias("facility_id")
+def _folder_name() -> Column:
+    encoded, digest = F.url_encode("facility_id"), F.concat(F.lit(_DIGEST_MARK), F.sha2("facility_id", 256))
+    return F.when((F.length(encoded) > _LONGEST_NAME) | (encoded == _EMPTY_PARTITION), digest).otherwise(encoded)
+
+
+def _with_facility_id(named: DataFrame, folder: str) -> DataFrame:
+    """Add the `facility_id` that the folder name in `facility` stands for."""
+    decoded = F.url_decode(F.coalesce("facility", F.lit("")))
+    if not files.exists(named.sparkSession, f"{folder}_ids"):
+        return named.withColumn("facility_id", decoded)
+    long_ids = named.sparkSession.read.parquet(f"{folder}_ids")
+    return named.join(long_ids, "facility", "left").withColumn("facility_id", F.coalesce("facility_id", decoded))
 
 
 def _file() -> Column:
