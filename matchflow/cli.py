@@ -8,13 +8,15 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchflow.jobs import candidate_lists, needs_requests, refresh, sheets
+from matchflow.jobs import candidate_lists, needs_requests, refresh, sheets, write_back
 from matchflow.layouts import DEFAULT_LAYOUT
 from matchflow.options import RunOptions
 from matchflow.queries import named_queries
 from matchflow.session import start_session
 from matchflow.sources.pages import read_page_files
 from matchflow.sources.tables import Records, read_records, read_table
+from matchflow.sql_views import open_snapshot
+from matchflow.streaming.records import ingest_page_files
 
 
 class Commands:
@@ -30,8 +32,8 @@ class Commands:
 
     def refresh_and_send_lists(self) -> str:
         """load the fetched pages, then mail the candidate lists"""
-        pages = self._table("record_pages")
-        return candidate_lists.refresh_and_send_lists(self._records(), pages, *self._mailing()).folder
+        inputs = self._records(), self._table("record_pages"), *self._mailing()
+        return candidate_lists.refresh_and_send_lists(*inputs, finished_only=self.args.finished_only).folder
 
     def send_needs_requests(self) -> str:
         """remind approved facilities to report their needs"""
@@ -52,13 +54,23 @@ class Commands:
         """write the requests that tell the record store of a run"""
         return candidate_lists.write_store_requests(self._records(), self.args.out, self._options())
 
+    def confirm_store_requests(self) -> str:
+        """record which of a run's requests the record store has applied"""
+        receipts = self.spark.read.parquet(self.args.receipts)
+        return write_back.confirm_store_requests(receipts, self.args.out, self._options())
+
+    def ingest_page_files(self) -> str:
+        """stream the <table>/<page number>.json that have landed in --data into a snapshot"""
+        return ingest_page_files(self.spark, self.args.page_files or self.args.data, self.args.out).folder
+
     def generate_database(self) -> str:
         """build a snapshot of JSON documents from the fetched pages"""
-        return refresh.generate_database(self._table("record_pages"), self.args.out)
+        return refresh.generate_database(self._table("record_pages"), self.args.out, self.args.finished_only)
 
     def refresh_tables(self) -> str:
         """upsert the fetched pages into the five stored tables"""
-        return refresh.refresh_tables(self._records(), self._table("record_pages"), self.args.out)
+        pages = self._table("record_pages")
+        return refresh.refresh_tables(self._records(), pages, self.args.out, self.args.finished_only, self.args.buckets)
 
     def patch_flags(self) -> str:
         """apply the pending suppression-flag updates, also to the next mailing in --out"""
@@ -93,9 +105,10 @@ class Commands:
 
 
 _LIST_MAILINGS = ["send-candidate-lists", "refresh-and-send-lists", "catch-up"]
-_RUNS = [*_LIST_MAILINGS, "send-needs-requests", "write-store-requests"]
+_RUNS = [*_LIST_MAILINGS, "send-needs-requests", "write-store-requests", "confirm-store-requests"]
 _REPORT_WRITERS = [*_LIST_MAILINGS, "generate-candidate-sheets"]
-_TABLE_JOBS = ["generate-database", "refresh-tables", "patch-flags", "merge-duplicate-signups", "update-sheets"]
+_LOADS = ["refresh-and-send-lists", "generate-database", "refresh-tables"]
+_TABLE_JOBS = [*_LOADS, "ingest-page-files", "patch-flags", "merge-duplicate-signups", "update-sheets"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -105,7 +118,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "job" in args:
         print(args.job(Commands(spark, args)))
         return
-    result = named_queries()[args.name](spark, args.data)
+    if "statement" in args:
+        open_snapshot(spark, args.data)
+        result = spark.sql(args.statement, dict(args.parameters))
+    else:
+        result = named_queries()[args.name](spark, args.data)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -141,6 +158,13 @@ def _parser() -> argparse.ArgumentParser:
                 metavar=("FIELD", "LABEL"),
                 help="a column of the reports, once for each in order (default: the 29 usual ones)",
             )
+        if name in _LOADS:
+            command.add_argument("--finished-only", action="store_true", help="leave out fetches that were cut short")
+        if name == "refresh-tables":
+            command.add_argument("--buckets", type=int, help="store the tables in so many buckets from now on")
+        if name == "confirm-store-requests":
+            columns = "facility_id, request_no, applied_at and record_id"
+            command.add_argument("--receipts", required=True, help=f"a Parquet table of {columns}")
         if name == "catch-up":
             command.add_argument("--first", type=date.fromisoformat, required=True)
             command.add_argument("--last", type=date.fromisoformat, required=True)
@@ -149,7 +173,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     in_need = add("list-facilities-in-need", "list the facilities whose latest request is unmet")
     in_need.set_defaults(name="list_facilities_in_need")
-    for command in (query, in_need):
+    sql = add("sql", "run SQL on the five tables in --data, with the function facility_candidates(id)")
+    sql.add_argument("statement")
+    sql.add_argument(
+        "--bind", nargs=2, action="append", dest="parameters", default=[], metavar=("NAME", "VALUE"), help="set :NAME"
+    )
+    for command in (query, in_need, sql):
         command.add_argument("--out", help="write the whole result here as Parquet instead of previewing it")
         command.add_argument("--show", type=int, default=50, help="the number of rows to preview")
     return parser

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow import sql_views
 from matchflow.analytics import source_profile
 from matchflow.analytics.clusters import survivor_report
 from matchflow.jobs import refresh, sheets
 from matchflow.plans import documents
+from matchflow.plans.fetches import with_records_kept
 from matchflow.plans.refresh import SUPPRESSION_FLAG, merge_outcomes, winning_flag_updates
 from matchflow.plans.supply import is_available
 from matchflow.scratch import scratch_folder
@@ -49,6 +51,14 @@ def generate_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.summarize(documents.from_snapshot(refresh.read_database(spark, folder)))
 
 
+def load_finished_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the snapshot from the hourly fetches that reached their last page, and show what became of each fetch."""
+    pages = _pages(spark, data_dir)
+    folder = refresh.generate_database(pages, scratch_folder(spark), finished_only=True)
+    fetches = refresh.read_output(spark, folder, refresh.FETCHES)
+    return with_records_kept(fetches, pages, refresh.read_database(spark, folder))
+
+
 def typed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fetched candidates into a typed table, and show the columns that matching reads."""
     folder = refresh.load_table(_pages(spark, data_dir), "candidates", scratch_folder(spark))
@@ -72,6 +82,13 @@ def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_outcomes(stored, read_records(spark, folder), refresh.read_output(spark, folder, refresh.FETCHED_IDS))
 
 
+def query_snapshot_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the five tables, open them to SQL, and ask for each facility's links and candidates."""
+    folder = refresh.refresh_tables(read_records(spark, data_dir), _pages(spark, data_dir), scratch_folder(spark))
+    sql_views.open_snapshot(spark, folder)
+    return spark.sql(sql_views.FACILITY_OVERVIEW)
+
+
 def update_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export four tables as flat CSV sheets, and show their lines."""
     folder = sheets.update_sheets(_pages(spark, data_dir), scratch_folder(spark))

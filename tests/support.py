@@ -41,10 +41,14 @@ def stored_rows(folder):
 
 def defined_rows(name, folder):
     """The result of a SQL definition on the tables in a folder."""
+    return selected_rows(definitions.statement(name), folder)
+
+
+def selected_rows(statement, folder):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(table_path(folder, table)).create_view(table)
-        result = database.sql(definitions.statement(name))
+        result = database.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 

@@ -1,6 +1,7 @@
 """The command line, end to end."""
 
 import json
+import re
 
 import pytest
 
@@ -8,6 +9,7 @@ from matchflow.cli import main
 from matchflow.jobs.refresh import read_database, read_output
 from matchflow.jobs.runs import Run
 from matchflow.sources.tables import RECORD_TABLES
+from matchflow.streaming.records import AccountedSnapshot
 from tests.small_market import TABLES
 from tests.support import by_key, defined_rows, utc, write_tables
 
@@ -65,3 +67,17 @@ def test_a_patch_reaches_the_next_mailing_which_takes_a_layout(spark, tmp_path,
 def test_a_job_refuses_to_run_without_an_output_folder(small_dir):
     with pytest.raises(SystemExit):
         main(["generate-database", "--data", small_dir])
+
+
+def test_landed_files_are_ingested_checked_and_then_queried_by_sql(spark, tmp_path, capsys):
+    for table, members in {"needs": {}, "facilities": {"offset": "more"}}.items():
+        (folder := tmp_path / "pages" / table).mkdir(parents=True)
+        (folder / "1.json").write_text(json.dumps({"records": [{"id": "r1", "fields": {"Of": table}}], **members}))
+    folders = ["--data", f"{tmp_path}/pages", "--page-files", f"{tmp_path}/pages", "--out", str(tmp_path)]
+    main(["ingest-page-files", *folders])
+    assert AccountedSnapshot(spark, capsys.readouterr().out.strip()).account().count() == 2
+
+    main(["generate-database", *folders, "--finished-only"])
+    statement = "SELECT fields FROM (TABLE needs UNION ALL TABLE facilities) WHERE id = :id"
+    main(["sql", statement, "--bind", "id", "r1", "--data", capsys.readouterr().out.strip()])
+    assert re.findall("{.*}", capsys.readouterr().out) == ['{"of":"needs"}']

@@ -12,6 +12,10 @@ from tests.support import write_tables
     [
         "update_sheets",
         "mailing_dry_run",
+        "mailing_with_failures",
+        "load_finished_fetches",
+        "query_snapshot_by_sql",
+        "notify_once_stream",
         "candidate_shortlists",
         "first_come_allocation",
         "max_coverage_assignment",
