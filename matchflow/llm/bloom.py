@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 _HASHES_PER_WORD = 3
 
 
-def build_filter(hashes: DataFrame, max_bytes: int) -> np.ndarray:
-    """The filter of the column `hash`. Only its words are collected, so at most `max_bytes` and their places."""
-    n_words = max(min(hashes.count() // _HASHES_PER_WORD, max_bytes // 8), 1)
+def build_filter(rows: DataFrame, hash_rows: Callable[[pa.RecordBatch], np.ndarray], max_bytes: int) -> np.ndarray:
+    """The filter of the rows' hashes. Only its words are collected, so at most `max_bytes` and their places."""
+    n_words = max(min(rows.count() // _HASHES_PER_WORD, max_bytes // 8), 1)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            word, bits = _bits(batch["hash"].to_numpy().view(np.uint64), n_words)
+            word, bits = _bits(hash_rows(batch), n_words)
             yield pa.record_batch({"word": word, "bits": bits.view(np.int64)})
 
-    filled = hashes.mapInArrow(locate, "word int, bits long").groupBy("word").agg(F.bit_or("bits")).toArrow()
+    filled = rows.mapInArrow(locate, "word int, bits long").groupBy("word").agg(F.bit_or("bits")).toArrow()
     words = np.zeros(n_words, np.int64)
     words[filled[0].to_numpy()] = filled[1].to_numpy()
     return words.view(np.uint64)

@@ -1,82 +1,111 @@
-"""A HAT-trie that counts rows of word ids: hash containers at the leaves of a shallow trie.
+"""A HAT-trie that counts keys of word ids: hash containers at the leaves of a shallow trie.
 
 See Askitis and Sinha, "HAT-trie: a cache-conscious trie-based data structure for strings" (2007).
+Keys come many at a time, as the columns of a matrix.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 
+from matchflow.llm.words import mix, row_hashes
+
+_PROBES = 16
+
+
+class Container:
+    """A hash table of keys and their counts, with a fixed number of slots."""
+
+    def __init__(self, width: int, slots: int) -> None:
+        self.keys = np.zeros((width, slots), np.int32)
+        self.counts = np.zeros(slots, np.int64)
+
+    def __len__(self) -> int:
+        return np.count_nonzero(self.counts)
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add to the counts of the keys, and return the keys and counts that found no slot."""
+        hashes = row_hashes(*keys.astype(np.uint64))
+        for _ in range(_PROBES):
+            slot = ((hashes >> 32) * len(self.counts) >> 32).view(np.int64)
+            # Of several keys that meet at a free slot, the last takes it.
+            free = np.flatnonzero(self.counts[slot] == 0)
+            is_home = np.ones(len(slot), bool)
+            for stored, given in zip(self.keys, keys):
+                stored[slot[free]] = given[free]
+                is_home &= stored[slot] == given
+            np.add.at(self.counts, slot, counts * is_home)
+            left = np.flatnonzero(~is_home)
+            keys, counts, hashes = keys.take(left, axis=1), counts[left], mix(hashes[left])
+            if not 0 < len(left) <= len(self.counts):
+                break
+        return keys, counts
+
+    def entries(self) -> tuple[np.ndarray, np.ndarray]:
+        """The keys and their counts."""
+        taken = np.flatnonzero(self.counts)
+        return self.keys.take(taken, axis=1), self.counts[taken]
+
 
 class HatTrie:
     """A node, whose children share out the ids that a key can begin with.
 
-    A child is either a hash container for a range of ids, or a node for the rest of the keys that
-    begin with a single id. A container that outgrows `burst_size` bursts at its median id: that id
-    gets a node, and the ids below and above it a container each. So the trie deepens only under
-    words that begin many different keys.
+    A child is either a container for a range of ids, or a node for the rest of the keys that begin
+    with a single id. A container that overflows bursts in two at its median id, which gets a node of
+    its own if it begins a quarter of the keys. So the trie deepens only under the commonest words.
     """
 
-    def __init__(self, width: int, burst_size: int) -> None:
+    def __init__(self, width: int, slots: int) -> None:
         self.width = width
-        self.burst_size = burst_size
+        self.slots = slots
         # Each child stands beside the least id that leads to it.
-        self.children: list[tuple[int, Counter | HatTrie]] = [(0, Counter())]
+        self.children: list[tuple[int, Container | HatTrie]] = [(0, Container(width, slots))]
 
     def __len__(self) -> int:
         """The number of different keys."""
         return sum(len(child) for _, child in self.children)
 
-    def add(self, keys: np.ndarray) -> None:
-        """Count each row of `keys` once more."""
-        place = np.searchsorted([least for least, _ in self.children[1:]], keys[:, 0], side="right")
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Add positive `counts` to those of the keys, which may repeat."""
+        place = np.searchsorted(np.array([least for least, _ in self.children[1:]], np.int32), keys[0], side="right")
         order = np.argsort(place.astype(np.min_scalar_type(len(self.children))), kind="stable")
-        shares = np.split(keys.take(order, axis=0), np.cumsum(np.bincount(place, minlength=len(self.children))))
-        children = []
-        for (least, child), share in zip(self.children, shares):
-            if isinstance(child, HatTrie):
-                child.add(share[:, 1:])
-            else:
-                child.update(_packed(share))
-                if len(child) > self.burst_size:
-                    children += self._burst(least, *self._unpacked(child))
-                    continue
-            children.append((least, child))
-        self.children = children
+        shares = np.split(order, np.cumsum(np.bincount(place, minlength=len(self.children))))
+        self.children = [
+            grown
+            for (least, child), share in zip(self.children, shares)
+            for grown in self._filled(least, child, keys.take(share, axis=1), counts[share])
+        ]
 
     def entries(self) -> tuple[np.ndarray, np.ndarray]:
-        """All different keys, as rows, and their counts."""
-        keys, counts = zip(*(self._entries_of(*branch) for branch in self.children))
-        return np.concatenate(keys), np.concatenate(counts)
-
-    def _entries_of(self, least: int, child: Counter | HatTrie) -> tuple[np.ndarray, np.ndarray]:
-        if not isinstance(child, HatTrie):
-            return self._unpacked(child)
-        rests, counts = child.entries()
-        return np.insert(rests, 0, least, axis=1), counts
-
-    def _burst(self, least: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, Counter | HatTrie]]:
-        """Children that hold these keys, none of them too full."""
-        if len(keys) <= self.burst_size:
-            yield least, Counter(dict(zip(_packed(keys), counts.tolist())))
+        """All different keys and their counts."""
+        found = []
+        for least, child in self.children:
+            keys, counts = child.entries()
+            found.append((np.insert(keys, 0, least, axis=0) if isinstance(child, HatTrie) else keys, counts))
+        return tuple(map(np.hstack, zip(*found)))
+
+    def _filled(
+        self, least: int, child: Container | HatTrie, keys: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[int, Container | HatTrie]]:
+        """The child with these keys added, or else the children that it bursts into."""
+        if isinstance(child, HatTrie):
+            child.add(keys[1:], counts)
+        elif len((overflow := child.add(keys, counts))[1]):
+            yield from self._burst(least, *map(np.hstack, zip(child.entries(), overflow)))
             return
-        first = keys[:, 0]
-        median = int(np.partition(first, len(first) // 2)[len(first) // 2])
-        yield from self._burst(least, keys[first < median], counts[first < median])
-        if self.width > 1:
-            node = HatTrie(self.width - 1, self.burst_size)
-            node.children = list(node._burst(0, keys[first == median, 1:], counts[first == median]))
-            yield median, node
-            median += 1
-        yield from self._burst(median, keys[first >= median], counts[first >= median])
+        yield least, child
 
-    def _unpacked(self, container: Counter) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.frombuffer(b"".join(container), np.int32).reshape(-1, self.width)
-        return keys, np.fromiter(container.values(), np.int64, len(container))
-
-
-def _packed(keys: np.ndarray) -> list[bytes]:
-    return np.ascontiguousarray(keys, np.int32).view(f"V{4 * keys.shape[1]}").ravel().tolist()
+    def _burst(self, least: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, Container | HatTrie]]:
+        first = keys[0]
+        median = int(np.partition(first, len(first) // 2)[len(first) // 2])
+        if self.width > 1 and 4 * np.count_nonzero(first == median) >= len(first):
+            ranges = [(least, first < median), (median, first == median), (median + 1, first > median)]
+            middle = [HatTrie(self.width - 1, self.slots)]
+        else:
+            cut = median + bool(median == first.min())
+            ranges, middle = [(least, first < cut), (cut, first >= cut)], []
+        children = [Container(self.width, self.slots), *middle, Container(self.width, self.slots)]
+        for (start, within), child in zip(ranges, children):
+            yield from self._filled(start, child, keys.compress(within, axis=1), counts[within])

@@ -26,7 +26,7 @@ from matchflow.llm.columns import set_aside, whole_text
 from matchflow.llm.hat_trie import HatTrie
 from matchflow.llm.language_id import UNDETERMINED
 from matchflow.llm.sorted_runs import BLOCK_SCHEMA, as_blocks, merge_runs
-from matchflow.llm.words import Words, in_slices, row_hashes
+from matchflow.llm.words import Words, in_slices, limit_batch_bytes, row_hashes
 from matchflow.scratch import as_one_table, materialize
 from matchflow.session import shuffle_partitions
 
@@ -48,8 +48,8 @@ class CountingLimits:
         filter_bytes: The most that is broadcast for the filter of frequent pairs.
     """
 
-    burst_size: int = 16_384
-    spill_size: int = 500_000
+    burst_size: int = 65_536
+    spill_size: int = 400_000
     filter_bytes: int = 32_000_000
 
 
@@ -65,6 +65,7 @@ def count_phrases(
     """
     if min_count < 1 or max_words < 2 or limits.burst_size < 1:
         raise ValueError("min_count and burst_size must be positive, and max_words at least 2")
+    limit_batch_bytes(docs.sparkSession)
     # A key begins with its language, spelled as one word.
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
     texts = set_aside(docs, "text", "lang").select(
@@ -77,13 +78,9 @@ def count_phrases(
         merged = merge_runs(texts.mapInArrow(spill, BLOCK_SCHEMA), min_count)
         return materialize(merged.withColumn("n_words", F.regexp_count("key", F.lit(" ")) - 1))
 
-    @F.arrow_udf("long")
-    def pair_hash(keys: pa.Array) -> pa.Array:
-        return pa.array(row_hashes(*_word_hashes(keys).reshape(-1, 3).T).view(np.int64))
-
     counted = [count(range(3), None)]
     if max_words > 2:
-        pairs = build_filter(counted[0].where("n_words = 2").select(pair_hash("key").alias("hash")), limits.filter_bytes)
+        pairs = build_filter(counted[0].where("n_words = 2"), _pair_hashes, limits.filter_bytes)
         counted.append(count(range(3, max_words + 1), docs.sparkSession.sparkContext.broadcast(pairs)))
     tag, phrase = (F.split("key", " ", 2)[side] for side in range(2))
     return as_one_table(counted).select(
@@ -95,16 +92,18 @@ def _count_and_spill(
     batches: Iterator[pa.RecordBatch], lengths: range, pairs: Broadcast | None, n_parts: int, limits: CountingLimits
 ) -> Iterator[pa.RecordBatch]:
     trie = None
-    for batch in in_slices(batches, 1_000_000):
+    for batch in in_slices(batches):
         keys, spellings = _keys(batch, lengths, pairs and pairs.value)
-        if not len(keys):
+        if not keys.size:
             continue
         if trie is None:
-            trie, vocabulary = HatTrie(keys.shape[1], limits.burst_size), {"": _END}
+            trie, vocabulary = HatTrie(len(keys), limits.burst_size), spellings[: _END + 1]
+        # Words keep their ids, since a dictionary lists them in the order of their first appearance.
         used = np.flatnonzero(np.bincount(keys.ravel()))
+        coded = pa.concat_arrays([vocabulary, spellings.take(used)]).dictionary_encode()
         ids = np.zeros(len(spellings), np.int32)
-        ids[used] = [vocabulary.setdefault(word, len(vocabulary)) for word in np.asarray(spellings.take(used))]
-        trie.add(ids[keys])
+        ids[used], vocabulary = coded.indices[len(vocabulary) :], coded.dictionary
+        trie.add(ids[keys], np.ones(keys.shape[1], np.int64))
         if len(trie) + len(vocabulary) >= limits.spill_size:
             entries, trie = trie.entries(), None
             yield _runs(*entries, vocabulary, lengths, n_parts)
@@ -130,28 +129,25 @@ def _keys(batch: pa.RecordBatch, lengths: range, pairs: np.ndarray | None) -> tu
     reach = np.repeat(lasts + 1, np.diff(lasts, prepend=-1)) - np.arange(len(word))
     first = np.flatnonzero(reach >= lengths.start)
     following = [word.take(first + step, mode="clip") * (step < reach[first]) for step in range(lengths[-1])]
-    return np.column_stack([tag[first], *following]), coded.dictionary
+    return np.stack([tag[first], *following]), coded.dictionary
 
 
-def _runs(
-    keys: np.ndarray, counts: np.ndarray, vocabulary: dict[str, int], lengths: range, n_parts: int
-) -> pa.RecordBatch:
+def _runs(keys: np.ndarray, counts: np.ndarray, vocabulary: pa.Array, lengths: range, n_parts: int) -> pa.RecordBatch:
     """A trie's phrases of these `lengths` with the sums of their subtrees, as one sorted run per partition."""
     # Every word ends in a space, so keys sort word by word just as they do when spelled out.
-    spellings = pa.array(list(vocabulary), pa.large_string())
-    alphabet = pc.sort_indices(spellings).to_numpy()
-    spellings, keys = spellings.take(alphabet), np.argsort(alphabet).astype(np.int32)[keys]
-    order = _row_order(keys, len(spellings))
-    keys, counts = keys.take(order, axis=0), counts[order]
-
-    sums, opens_subtree = np.zeros(keys.shape, np.int64), np.zeros(len(keys), bool)
-    for depth, column in enumerate(keys.T):
+    alphabet = pc.sort_indices(vocabulary).to_numpy()
+    spellings, keys = vocabulary.take(alphabet), np.argsort(alphabet).astype(np.int32)[keys]
+    order = _key_order(keys, len(spellings))
+    keys, counts = keys.take(order, axis=1), counts[order]
+
+    sums, opens_subtree = np.zeros(keys.T.shape, np.int64), np.zeros(len(counts), bool)
+    for depth, column in enumerate(keys):
         opens_subtree |= np.diff(column, prepend=-1) != 0
         if depth in lengths:
             starts = np.flatnonzero(opens_subtree)
             sums[starts, depth] = np.add.reduceat(counts, starts) * (column[starts] != _END)
     row, depth = np.nonzero(sums)
-    phrases = [column[row] * (place <= depth) for place, column in enumerate(keys.T)]
+    phrases = [column[row] * (place <= depth) for place, column in enumerate(keys)]
 
     hashes = np.insert(_word_hashes(spellings), _END, 0)
     parts = row_hashes(*[hashes[column] for column in phrases[:_PREFIX]]) % n_parts
@@ -160,15 +156,19 @@ def _runs(
     return as_blocks(parts[order], spelled, sums[row, depth][order])
 
 
-def _row_order(keys: np.ndarray, base: int) -> np.ndarray:
-    """The order that sorts rows of numbers under `base`, found with as few sorts as 64 bits allow."""
-    codes = np.zeros(len(keys), np.int64)
-    for column in keys.T:
+def _key_order(keys: np.ndarray, base: int) -> np.ndarray:
+    """The order that sorts keys of numbers under `base`, found with as few sorts as 64 bits allow."""
+    codes = np.zeros(keys.shape[1], np.int64)
+    for column in keys:
         if codes.max() >= 2**62 // base:
             codes = np.unique(codes, return_inverse=True)[1]
         codes = codes * base + column
     return np.argsort(codes)
 
 
+def _pair_hashes(pairs: pa.RecordBatch) -> np.ndarray:
+    return row_hashes(*_word_hashes(pairs["key"]).reshape(-1, 3).T)
+
+
 def _word_hashes(spelled: pa.Array) -> np.ndarray:
     return Words.split(spelled, b" ").hashes()

@@ -29,7 +29,7 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, "2m")
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2**21) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about `size` bytes of `text` each. No text is cut."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)

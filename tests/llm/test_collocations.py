@@ -78,10 +78,10 @@ def test_trie_counts_like_a_dictionary_and_keeps_its_containers_small(batches, b
 
     trie, expected = HatTrie(3, burst_size), Counter(key for batch in batches for key in batch)
     for batch in batches:
-        trie.add(np.array(batch, np.int32).reshape(-1, 3))
+        trie.add(np.array(batch, np.int32).reshape(-1, 3).T, np.ones(len(batch), np.int64))
     keys, counts = trie.entries()
-    assert dict(zip(map(tuple, keys.tolist()), counts)) == expected
-    assert len(trie) == len(keys) == len(expected)
+    assert dict(zip(map(tuple, keys.T.tolist()), counts)) == expected
+    assert len(trie) == len(counts) == len(expected)
     assert max(map(len, containers(trie))) <= burst_size
 
 
