@@ -29,7 +29,11 @@ class BlockLimits:
 
     def blocks(self, asks: DataFrame) -> int:
         """The number of blocks for these memberships: one per task of a shuffle, or more if they would be too full."""
-        return max(2, shuffle_partitions(asks.sparkSession), math.ceil(asks.count() / self.max_asks))
+        return max(2, shuffle_partitions(asks.sparkSession), self.fewest_blocks(asks))
+
+    def fewest_blocks(self, asks: DataFrame) -> int:
+        """The number of full blocks that these memberships would take."""
+        return max(1, math.ceil(asks.count() / self.max_asks))
 
 
 def with_few_pools_each(pools: Pools, limits: BlockLimits) -> Pools:

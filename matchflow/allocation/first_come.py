@@ -3,7 +3,9 @@
 The definition is sequential, but both sides agree on their order, so it has the same result as
 deferred acceptance, where choices are provisional and can be made side by side. Each block settles
 its own facilities; a candidate chosen in several blocks stays with the earliest facility, and the
-other blocks choose again. The passes are as many as the longest chain of such losses across blocks.
+blocks that lost choose again. The passes are as many as the longest chain of such losses across blocks.
+To keep chains short, an area is cut only where it would overfill a block, and each block starts at its
+offset in a pool that earlier blocks are certain to draw on.
 """
 
 from __future__ import annotations
@@ -12,14 +14,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchflow.allocation.blocks import BlockLimits, area, in_blocks, offers_by_block, with_few_pools_each
 from matchflow.allocation.within_block import take_turns
 from matchflow.operators import running
 from matchflow.plans.pools import match_pools
-from matchflow.scratch import materialize, release
+from matchflow.scratch import materialize, release, scratch_folder, scratch_scope
+from matchflow.sources.tables import read_folders
 
 _TIME_DIGITS = 19
+_PICK = "block int, turn string, seniority string"
 
 
 def first_come_allocation(
@@ -32,8 +37,13 @@ def first_come_allocation(
     seniority = supply.select("candidate_id", _place_in_line("signed_up_at", "candidate_id").alias("seniority"))
     offers = pools.offers.join(seniority, "candidate_id").select("pool", "seniority")
 
-    taken = _settle_in_waves(in_blocks(asks, ["area", "turn"], limits.blocks(pools.asks)), offers, limits)
-    return taken.select(
+    folder = scratch_folder(demand.sparkSession)
+    with scratch_scope():
+        ranges = asks.repartitionByRange(limits.fewest_blocks(pools.asks), "area", "turn")
+        sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+        taken = _settle_in_waves(in_blocks(sliced, ["area", "slice"], limits.blocks(pools.asks)), offers, limits)
+        taken.write.mode("append").parquet(folder)
+    return read_folders(demand.sparkSession, taken.schema, [folder]).select(
         _id_in("seniority").alias("candidate_id"),
         _id_in("turn").alias("facility_id"),
         F.row_number().over(Window.partitionBy("turn").orderBy("seniority")).alias("pick_no"),
@@ -75,15 +85,39 @@ def _horizon(shown: DataFrame, max_offers: int) -> str | None:
 
 def _settle(asks: DataFrame, shown: DataFrame) -> DataFrame:
     """Let all blocks choose until no candidate is chosen twice. Claims only ever move to earlier turns."""
-    offered, superseded = shown.withColumn("claim", F.lit(None).cast("string")), []
+    certain = _certain_claims(asks, shown)
+    choosing, offered, claims, standing, superseded = asks, shown, _earliest(certain), certain.limit(0), []
     while True:
-        blocks = asks.groupBy("block").cogroup(offered.groupBy("block"))
-        picks = materialize(blocks.applyInPandas(take_turns, "turn string, seniority string"))
+        blocks = choosing.groupBy("block").cogroup(offered.join(claims, "seniority", "left").groupBy("block"))
+        picks = materialize(blocks.applyInPandas(take_turns, _PICK).union(standing))
         release(*superseded)
-        claims = picks.groupBy("seniority").agg(F.min("turn").alias("claim"), F.count("*").alias("rivals"))
-        if claims.where("rivals > 1").isEmpty():
+        claims = _earliest(picks.union(certain))
+        losers = materialize(picks.join(claims, "seniority").where("claim < turn").select("block").distinct())
+        if losers.isEmpty():
             return picks
-        offered, superseded = shown.join(claims.drop("rivals"), "seniority", "left"), [picks]
+        choosing, offered = (side.join(losers, "block", "left_semi") for side in (asks, shown))
+        standing, superseded = picks.join(losers, "block", "left_anti"), [picks, losers]
+
+
+def _earliest(picks: DataFrame) -> DataFrame:
+    return picks.groupBy("seniority").agg(F.min("turn").alias("claim"))
+
+
+def _certain_claims(asks: DataFrame, shown: DataFrame) -> DataFrame:
+    """Turns by which candidates are sure to be gone, in the pools that several blocks share.
+
+    A facility with a single pool takes that pool's most senior free candidates. So after its turn, at
+    least as many of the most senior are gone as all such facilities up to it had room for.
+    """
+    bound = asks.join(asks.groupBy("turn").count().where("count = 1"), "turn", "left_semi")
+    shared = materialize(bound.groupBy("pool").agg(F.expr("min(block) < max(block) AS is_shared")).where("is_shared"))
+    if shared.isEmpty():
+        return read_folders(asks.sparkSession, StructType.fromDDL(_PICK), [])
+    askers, pooled = (side.join(shared, "pool", "left_semi") for side in (bound, shown.select("pool", "seniority")))
+    queued = running.with_earlier(askers, ["pool"], ["turn"], offset=running.total(F.col("room")))
+    ranked = running.with_earlier(pooled.distinct(), ["pool"], ["seniority"], place=running.row_count())
+    places = queued.withColumn("place", F.expr("explode(sequence(offset, offset + room - 1))"))
+    return materialize(places.join(ranked, ["pool", "place"]).select("block", "turn", "seniority"))
 
 
 def _with_room_left(asks: DataFrame, picks: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def _group(keys, values):
     return groups
 
 
-def take_turns(asks: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+def take_turns(block: tuple, asks: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
     """Give each candidate, most senior first, to the earliest facility in their pools that has room.
 
     A candidate is passed over if their `claim` shows that a still earlier facility wants them.
@@ -34,8 +34,8 @@ def take_turns(asks: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
         turn = min((waiting[pool][0] for pool in pools if waiting[pool]), default=None)
         if turn is not None and (pd.isna(claims[seniority]) or turn <= claims[seniority]):
             room[turn] -= 1
-            picks.append((turn, seniority))
-    return pd.DataFrame(picks, columns=["turn", "seniority"])
+            picks.append((*block, turn, seniority))
+    return pd.DataFrame(picks, columns=["block", "turn", "seniority"])
 
 
 def maximum_matching(asks: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 from matchflow.allocation.blocks import BlockLimits, in_blocks
 from matchflow.allocation.first_come import first_come_allocation
 from matchflow.allocation.max_coverage import maximum_assignment
+from matchflow.allocation.within_block import take_turns
 from matchflow.plans.pools import match_pools
 from matchflow.queries import matches
 from matchflow.queries.inputs import read_market_and_tags
@@ -67,6 +68,24 @@ def test_first_come_settles_a_market_in_which_every_turn_is_in_another_region(sp
     assert by_key(result, "facility_id", "candidate_id") == dict(zip(keys, keys))
 
 
+def test_first_come_settles_one_pool_in_one_pass_however_many_blocks_share_it(spark, tmp_path, monkeypatch):
+    def noting_the_block(block, asks, offers):
+        (tmp_path / f"block {block[0]}").touch(exist_ok=False)
+        return take_turns(block, asks, offers)
+
+    keys = [f"k{number:03d}" for number in range(200)]
+    folder = write_tables(
+        tmp_path,
+        facilities=[facility(key, key, ["Hot"]) for key in keys[:60]],
+        needs=[need("n1", keys, None, "ICU")],
+        candidates=[candidate(key, ["ICU"], ["Hot"]) for key in keys],
+    )
+    monkeypatch.setattr("matchflow.allocation.first_come.take_turns", noting_the_block)
+    result = first_come_allocation(*read_market_and_tags(spark, folder), limits=BlockLimits(max_asks=5))
+    assert_same_rows(result, taking_turns(folder))
+    assert len(list(tmp_path.glob("block *"))) == 12
+
+
 def test_coverage_is_the_largest_possible(spark, sample_dir):
     result = rows_of(matches.max_coverage_assignment(spark, sample_dir))
     assert_largest_assignment(result, sample_dir)
