@@ -4,15 +4,21 @@ See Broder, "On the resemblance and containment of documents" (1997). Two sets o
 on a band of three MinHashes with probability `s ** 3`, so sets that merely draw on one common pool are
 seldom compared. There are enough bands that a pair right at the threshold is missed once in a
 thousand times, and a more similar one far less often.
+
+Three bits of every MinHash make up a set's stamp (Li and König, "b-bit minwise hashing", 2010). A
+proposed pair is measured only if its stamps agree as far as those of a pair at the threshold do in all
+but one case in a thousand.
 """
 
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.functions.lists import sum_of
 from matchflow.operators.lookup import lookup
 from matchflow.operators.pairs import tiled_join
 from matchflow.scratch import materialize
@@ -21,7 +27,8 @@ BAND_HASHES = 3
 MISS_CHANCE = 0.001
 SLICE_MEMBERS = 5_000
 
-_BANDS_PER_ROW = 8
+_BANDS_PER_ROW = 7
+_STAMP_BITS = 3
 
 
 def similar_sets(rows: DataFrame, owner: str, member: str, min_similarity: float, min_shared: int) -> DataFrame:
@@ -35,31 +42,40 @@ def similar_sets(rows: DataFrame, owner: str, member: str, min_similarity: float
 
 
 def candidate_pairs(rows: DataFrame, min_similarity: float, min_shared: int) -> DataFrame:
-    """The values `a < b` of `owner` that agree on a band and whose `size_a` and `size_b` allow a match."""
+    """The values `a < b` of `owner` that agree on a band and whose stamps, `size_a` and `size_b` allow a match."""
     if not 0 < min_similarity <= 1:
         raise ValueError("the similarity must be above 0 and at most 1")
-    bands = math.ceil(-math.log(MISS_CHANCE) / min_similarity**BAND_HASHES)
-
-    def band(number: int) -> str:
-        least = [f"min(xxhash64(seed, {number * BAND_HASHES + step}))" for step in range(BAND_HASHES)]
-        return f"xxhash64({', '.join(least)})"
-
+    n_rows = math.ceil(-math.log(MISS_CHANCE) / min_similarity**BAND_HASHES / _BANDS_PER_ROW)
+    least = [f"min(xxhash64(seed, {number}))" for number in range(_BANDS_PER_ROW * BAND_HASHES)]
+    bands = [f"xxhash64({', '.join(least[band::_BANDS_PER_ROW])})" for band in range(_BANDS_PER_ROW)]
+    digits = [f"shiftleft({value} & {2**_STAMP_BITS - 1}, {_STAMP_BITS * at})" for at, value in enumerate(least)]
     signatures = materialize(
-        rows.select("owner", F.explode(F.sequence(F.lit(0), F.lit(bands // _BANDS_PER_ROW))).alias("row"), "member")
+        rows.select("owner", F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1))).alias("row"), "member")
         .withColumn("seed", F.xxhash64("row", "member"))
         .groupBy("owner", "row")
-        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(map(band, range(_BANDS_PER_ROW)))}) AS bands"))
+        .agg(*map(F.expr, ["count(*) AS size", f"array({', '.join(bands)}) AS bands", f"{' | '.join(digits)} AS part"]))
         .where(F.col("size") >= min_shared)
-        .select(F.explode("bands").alias("band"), "owner", "size")
     )
-    sides = [signatures.toDF("band", side, f"size_{side}") for side in "ab"]
-    return (
-        tiled_join(*sides, ["band"], ["a"], ["b"])
+    banded = signatures.select(F.explode("bands"), "owner", "size")
+    pairs = (
+        tiled_join(*[banded.toDF("band", side, f"size_{side}") for side in "ab"], ["band"], ["a"], ["b"])
         .where("a < b")
         .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
         .drop("band")
         .distinct()
     )
+    stamps = signatures.groupBy("owner").agg(F.sort_array(F.collect_list(F.struct("row", "part")))["part"])
+    stamped = pairs.join(stamps.toDF("a", "stamp_a"), "a").join(stamps.toDF("b", "stamp_b"), "b")
+    return stamped.where(_stamps_agree(n_rows * len(least), min_similarity)).select(*pairs.columns)
+
+
+def _stamps_agree(n_digits: int, min_similarity: float) -> Column:
+    any_bit = " | ".join(f"shiftright(one ^ other, {bit})" for bit in range(_STAMP_BITS))
+    lowest_bits = sum(1 << place for place in range(0, 63, _STAMP_BITS))
+    differing = sum_of(F.expr(f"zip_with(stamp_a, stamp_b, (one, other) -> bit_count(({any_bit}) & {lowest_bits}))"))
+    chance = (1 - min_similarity) * (1 - 0.5**_STAMP_BITS)
+    spread = math.sqrt(n_digits * chance * (1 - chance))
+    return differing <= n_digits * chance - NormalDist().inv_cdf(MISS_CHANCE) * spread
 
 
 def _with_shared(pairs: DataFrame, rows: DataFrame) -> DataFrame:

@@ -169,6 +169,16 @@ def test_sets_from_one_pool_are_seldom_compared(spark):
     assert len(compared) < 0.05 * 305 * 304 / 2
 
 
+def test_even_in_a_small_pool_under_a_tenth_of_the_pairs_are_measured(spark):
+    chance = random.Random(7)
+    sets = [set(chance.sample(range(150), 40)) for _ in range(200)]
+    rows = frame(spark, "owner int, member int", [(owner, item) for owner, items in enumerate(sets) for item in items])
+    compared = {(row.a, row.b) for row in candidate_pairs(rows, 0.3, 10).collect()}
+    similar = {(a, b) for a, b in combinations(range(200), 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.3}
+    assert similar and similar <= compared
+    assert len(compared) < 0.1 * 200 * 199 / 2
+
+
 @pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize("load", [None, "uses"])
 def test_lookup_is_a_left_join_that_spreads_a_hot_key(spark, monkeypatch, load):
