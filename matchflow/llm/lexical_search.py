@@ -69,7 +69,8 @@ def search(index: DataFrame, queries: DataFrame, ranking: Ranking = Ranking()) -
         raise ValueError("top must be positive, k1 not negative, and b from 0 to 100")
     terms = F.explode(F.array_distinct(F.array_append(terms_of(whole_text()), ANY_TERM))).alias("term")
     asked = materialize(set_aside(queries, "item_id", "text").select("item_id", terms).distinct())
-    n_blocks = (asked.agg(F.sum(F.octet_length("term") + _BYTES_PER_ROW)).first()[0] or 0) // ranking.block_bytes + 1
+    size = F.octet_length(F.concat_ws("", F.col("item_id").cast("string"), "term")) + _BYTES_PER_ROW
+    n_blocks = (asked.agg(F.sum(size)).first()[0] or 0) // ranking.block_bytes + 1
 
     known = index.join(F.broadcast(asked), "term", "left_semi") if n_blocks == 1 else index
     frequencies = materialize(known.groupBy("term").agg(F.sum("df").alias("df"), F.sum("total").alias("total")))

@@ -26,7 +26,7 @@ from matchflow.llm.columns import set_aside, whole_text
 from matchflow.llm.hat_trie import HatTrie
 from matchflow.llm.language_id import UNDETERMINED
 from matchflow.llm.sorted_runs import BLOCK_SCHEMA, as_blocks, merge_runs
-from matchflow.llm.words import Words, in_slices, limit_batch_bytes, row_hashes
+from matchflow.llm.words import Words, in_slices, row_hashes, small_batches
 from matchflow.scratch import as_one_table, materialize
 from matchflow.session import shuffle_partitions
 
@@ -65,7 +65,6 @@ def count_phrases(
     """
     if min_count < 1 or max_words < 2 or limits.burst_size < 1:
         raise ValueError("min_count and burst_size must be positive, and max_words at least 2")
-    limit_batch_bytes(docs.sparkSession)
     # A key begins with its language, spelled as one word.
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED))
     texts = set_aside(docs, "text", "lang").select(
@@ -76,7 +75,8 @@ def count_phrases(
         n_parts = 4 * shuffle_partitions(docs.sparkSession)
         spill = partial(_count_and_spill, lengths=lengths, pairs=pairs, n_parts=n_parts, limits=limits)
         merged = merge_runs(texts.mapInArrow(spill, BLOCK_SCHEMA), min_count)
-        return materialize(merged.withColumn("n_words", F.regexp_count("key", F.lit(" ")) - 1))
+        with small_batches(docs.sparkSession):
+            return materialize(merged.withColumn("n_words", F.regexp_count("key", F.lit(" ")) - 1))
 
     counted = [count(range(3), None)]
     if max_words > 2:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from matchflow.session import using_settings
+
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if chr(code) not in string.ascii_letters + string.digits)
 
@@ -29,6 +32,11 @@ def limit_batch_bytes(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, "2m")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Hand Python about 2 MB at a time in the jobs that run within a `with` block."""
+    return using_settings(spark, {_BATCH_SETTING: "2m"})
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2**21) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about `size` bytes of `text` each. No text is cut."""
     for batch in batches:
