@@ -23,11 +23,6 @@ def merge_table(stored: DataFrame, documents: DataFrame, table: str) -> DataFram
     return upsert(stored, typed_table(documents, table), "id")
 
 
-def merge_records(stored: Records, documents: DataFrame) -> Records:
-    """`merge_table` for all five tables."""
-    return Records(*[merge_table(rows, documents, table) for table, rows in zip(RECORD_TABLES, stored)])
-
-
 def merge_in_buckets(stored: DataFrame, fetched: DataFrame, table: str, buckets: int) -> DataFrame:
     """`merge_table` for typed rows, one task per bucket of ids. A table that is stored in those is not shuffled."""
     stored = stored.repartition(buckets, "id")
