@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import let, once
+from matchflow.llm.bypass import split_by_key
 from matchflow.llm.columns import document_key, restore, restore_with_text, set_aside, whole_text
 from matchflow.scratch import materialize
 
@@ -138,9 +139,8 @@ def redact_secrets(
     values = _reported_parts(rows, detectors, reach).withColumn("masked_to", F.max("stop_byte").over(earlier))
     opens_mask = F.col("masked_to").isNull() | (F.col("first_byte") > F.col("masked_to"))
     gap = F.struct(F.zeroifnull("masked_to").alias("first"), F.col("first_byte").alias("stop"))
-    plans = values.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.when(opens_mask, gap))).alias("gaps"), F.max("stop_byte").alias("rest")
-    )
+    gaps = F.sort_array(F.collect_list(F.when(opens_mask, gap))).alias("gaps")
+    plans = materialize(values.groupBy("key").agg(gaps, F.max("stop_byte").alias("rest")))
 
     def masked(data: Column) -> Column:
         # Bytes can be cut at any offset at once, where characters are counted from the start each time.
@@ -151,7 +151,9 @@ def redact_secrets(
         return F.concat_ws(mask, kept, between(F.col("rest"), F.length(data)))
 
     redacted = F.when(F.col("gaps").isNull(), F.col("text")).otherwise(let(whole_text().cast("binary"), masked))
-    return restore_with_text(rows.join(plans, "key", "left").withColumn("redacted", once(redacted)), docs, "redacted")
+    suspects, clean = split_by_key(rows, plans)
+    edited = suspects.join(plans, "key", "left").withColumn("redacted", once(redacted))
+    return restore(clean, docs).union(restore_with_text(edited, docs, "redacted"))
 
 
 def _reported_parts(rows: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:

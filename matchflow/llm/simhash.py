@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.llm.bit_slices import BITS, close_pairs, from_bits
+from matchflow.llm.bypass import split_by_key
 from matchflow.llm.columns import document_key, restore, set_aside, whole_text
 from matchflow.llm.words import Words, limit_batch_bytes, run_starts, unfold
 from matchflow.operators.components import connected_components
@@ -37,6 +38,7 @@ def group_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, ma
     Texts are lower-cased (A-Z) and cut at ASCII white space. A fingerprint bit is set if it is set in
     over half of the XXH64 hashes (seed 42) of the `shingle`-word runs; a tie leaves it clear. A shorter
     text is one shingle. Null, empty and blank texts have fingerprint 0 and link like any other.
+    A very long text is read whole, and takes some thirty times its size in one task.
     Fingerprints link if at most `radius` bits differ.
 
     Repeated rows get the same result. A null id passes links on but never names a group, so a group
@@ -54,8 +56,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, max
     It is the row with the least id, nulls last. Ties go by a hash of the text, and a repeated row stays once.
     """
     rows = set_aside(docs, "doc_id", "text").withColumn("key", document_key())
-    keepers = _group_members(rows, shingle, radius, max_bucket).where("is_keeper")
-    return restore(rows.dropDuplicates(["key"]).join(keepers, "key", "left_semi"), docs)
+    verdicts = _group_members(rows, shingle, radius, max_bucket).groupBy("key", "is_keeper").count()
+    affected = materialize(verdicts.where("count > 1 OR NOT is_keeper"))
+    suspects, unique = split_by_key(rows, affected)
+    spared = suspects.dropDuplicates(["key"]).join(affected.where("NOT is_keeper"), "key", "left_anti")
+    return restore(unique.unionByName(spared), docs)
 
 
 def near_links(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
