@@ -83,8 +83,8 @@ def unmatched_candidates(demand: DataFrame, supply: DataFrame, tags: DataFrame,
     """The available candidates whom no facility would receive, and why."""
     wanted = criteria(demand).groupBy(*CRITERION).agg(F.bool_and("nursing_home_only").alias("by_homes_only"))
     wanted_candidates = (
-        offers(supply)
-        .join(materialize(wanted), CRITERION)
+        lookup(offers(supply), materialize(wanted), CRITERION)
+        .dropna(subset=["by_homes_only"])
         .groupBy("candidate_id")
         .agg(F.bool_and("by_homes_only").alias("by_homes_only"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import match_keys
 from matchflow.operators import running
 from matchflow.operators.latest import latest_per_key
+from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
 from matchflow.operators.leaders import join_leaders
 from matchflow.operators.lookup import lookup
 from matchflow.plans.demand import facilities_in_need
@@ -83,9 +84,11 @@ def _known_pairs(records: Records) -> DataFrame:
 
 def _hand_picks(known: DataFrame, facilities: DataFrame, supply: DataFrame) -> DataFrame:
     places = facilities.select(F.col("id").alias("facility_id"), match_keys("region").alias("regions"))
+    busy = busy_keys(sketch_keys(known, ["facility_id"], ["candidate_id"]))
+    placed = lookup(known, places, ["facility_id"], busy=busy)
     return (
-        known.join(places, "facility_id")
-        .join(supply, "candidate_id")
+        lookup(placed, supply.select("candidate_id", "offered_regions"), ["candidate_id"], busy=busy)
+        .dropna(subset=["regions", "offered_regions"])
         .where("tagged OR NOT arrays_overlap(regions, offered_regions)")
         .select("candidate_id", "regions", "offered_regions")
     )
