@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta, timezone
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.jobs import delivery, refresh, write_back
@@ -75,8 +76,8 @@ def prepare_candidate_lists(
     rows = reports.report_rows(mailing.mailed_matches(plan, matches), records.candidates, options.layout)
     listed = plan.where("action = 'candidate_list'")
 
-    def write(only: Column, folder: str) -> bool:
-        return write_reports(rows.where(only), listed.where(only), options.layout, folder)
+    def write(folder: str, keep: Callable[[DataFrame], DataFrame]) -> bool:
+        return write_reports(keep(rows), keep(listed), options.layout, folder)
 
     store = None if options.dry_run else services.store_report
     stored = delivery.store_reports(attempt, reports.manifest(plan, options), write, options.layout, store)
