@@ -62,4 +62,5 @@ def daily_mailings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def notify_once_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's dry spells over the stream of runs, counting one notice per spell."""
-    return DrySpells(spark, scratch_folder(spark)).catch_up(replay(spark, data_dir, "tracking"))
+    job = DrySpells(spark, scratch_folder(spark), backlog=read_table(spark, data_dir, "tracking"))
+    return job.catch_up(replay(spark, data_dir, "tracking"))

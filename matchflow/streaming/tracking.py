@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchflow.analytics.mailing_log import logged_runs
 from matchflow.functions.lists import count_present
-from matchflow.functions.times import DISPLAY_DATE, FOLDER_DATE, local_date, whole_units
+from matchflow.functions.times import DAY, DISPLAY_DATE, FOLDER_DATE, local_date
+from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
 from matchflow.options import DEFAULT_ZONE
 from matchflow.plans.history import MAILING_ORDER, sendings
 from matchflow.plans.matching import PAIR
 from matchflow.streaming import dry_spell_state
 from matchflow.streaming.base import AggregateJob, KnownFacilitiesJob, StreamJob
-from matchflow.streaming.keyed_table import Partitioning
+from matchflow.streaming.keyed_table import INITIAL_LOAD, Partitioning
 
 
 class SendHistory(KnownFacilitiesJob):
@@ -90,23 +89,33 @@ class DailyMailings(StreamJob):
 class DrySpells(AggregateJob):
     """Per facility, how many runs called for a no-candidates notice and how many stayed silent.
 
-    Spark keeps the state by facility and `period`, so a batch touches only the periods that its runs fall
-    in, however late they are, and a busy facility is spread over tasks. Each period is summed up alone.
-    Reading joins the dry spells that run across their borders. The period must stay as it first was.
+    Spark keeps the state by facility and period, so a batch touches only the periods that its runs fall
+    in, however late they are. Each period is summed up alone, and reading joins the dry spells that run
+    across their borders.
+
+    A period is a week. Facilities that are busy in `backlog`, the log as it stands when the job first
+    starts, get shorter ones for good, so that no key holds many more than `RUNS_PER_PERIOD`.
     """
 
+    RUNS_PER_PERIOD = 1000
+
     schema = dry_spell_state.SUMMARY_SCHEMA
     keys = ["facility_id", "period"]
 
-    def __init__(self, spark: SparkSession, folder: str, period: timedelta = timedelta(weeks=1)) -> None:
+    def __init__(self, spark: SparkSession, folder: str, backlog: DataFrame | None = None) -> None:
         super().__init__(spark, folder)
-        self.period = period
+        self.backlog = backlog
+        self.short_periods = self.table("short_periods", "facility_id string, length bigint", ["facility_id"])
 
     def prepare(self, tracking: DataFrame) -> DataFrame:
+        if self.short_periods.is_new():
+            lengths = self.short_periods.read() if self.backlog is None else self._period_lengths(self.backlog)
+            self.short_periods.upsert(lengths, INITIAL_LOAD)
         micros = F.unix_micros("created_at")
-        runs = logged_runs(tracking).select(
+        paced = logged_runs(tracking).join(F.broadcast(self.short_periods.read()), "facility_id", "left")
+        runs = paced.select(
             "facility_id",
-            whole_units(micros, self.period // timedelta(microseconds=1)).alias("period"),
+            (micros - F.pmod(micros, F.least("length", F.lit(7 * DAY)))).alias("period"),
             micros.alias("micros"),
             "tracking_id",
             (~F.col("had_any")).alias("is_dry"),
@@ -125,3 +134,10 @@ class DrySpells(AggregateJob):
             F.max_by("last_tracking_id", "period").alias("last_tracking_id"),
             F.max_by("ends_dry", "period").alias("flag_after"),
         )
+
+    def _period_lengths(self, backlog: DataFrame) -> DataFrame:
+        """For a bounded number of busy facilities, the microseconds in which they have had `RUNS_PER_PERIOD` runs."""
+        runs = logged_runs(backlog)
+        busy = runs.where(busy_keys(sketch_keys(runs, ["facility_id"])).include(["facility_id"]))
+        span = F.unix_micros(F.max("created_at")) - F.unix_micros(F.min("created_at")) + 1
+        return busy.groupBy("facility_id").agg(F.ceil(span / F.count("*") * self.RUNS_PER_PERIOD).alias("length"))
