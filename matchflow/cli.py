@@ -196,6 +196,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
         help="the run's time with its zone (default: now); give the same time again to restart a run",
     )
     options.add_argument("--dry-run", action="store_true", help="write reports and outcomes only")
+    options.add_argument("--failed-only", action="store_true", help="retry the facilities that failed in the last run")
     options.add_argument("--zone", help="the zone of the dates in messages and file names")
     options.add_argument("--key-prefix", help="the first part of the reports' storage keys")
     options.add_argument("--download-base", help="the URL under which those keys are served")

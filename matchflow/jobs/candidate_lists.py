@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from matchflow.jobs import delivery, refresh, write_back
 from matchflow.jobs.delivery import Services
-from matchflow.jobs.runs import Attempt, Run, already_done, finished_runs, start_attempt, write_outcomes
+from matchflow.jobs.runs import (
+    Attempt,
+    Run,
+    already_done,
+    failed_in_last_run,
+    finished_runs,
+    start_attempt,
+    write_outcomes,
+)
 from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.options import LISTS_HOUR, LISTS_WEEKDAYS, RunOptions
 from matchflow.plans import flags, mailing, matching, reports
@@ -53,6 +61,9 @@ def send_candidate_lists(
     report or message fails is recorded as failed, and the others go ahead. A run that stopped halfway
     can be started again, and starting a finished run returns it untouched. Raises `RunConflict` if
     that run was only recorded.
+
+    With `options.failed_only` it retries the failures of the run before. A retry is a run like any other,
+    on the records as they are now, so a corrected address takes effect and its links are new.
     """
     finished = _already_sent(app_settings.sparkSession, out_dir, options)
     return finished or prepare_candidate_lists(records, app_settings, out_dir, options, services).finish()
@@ -151,6 +162,8 @@ def catch_up(
     Each run sees the records created before it. The stored log counts up to the first run, and
     from there on the runs make their own history. `options` supplies everything but the run time.
     """
+    if options and options.failed_only:
+        raise ValueError("scheduled runs handle all facilities; retry the failed ones in a run of their own")
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     times = [datetime.combine(day, time(LISTS_HOUR), timezone.utc) for day in days if day.weekday() in LISTS_WEEKDAYS]
     if not times:
@@ -244,15 +257,19 @@ def _already_sent(spark: SparkSession, out_dir: str, options: RunOptions) -> Run
 def _plan_run(records: Records, out_dir: str, options: RunOptions, unrefreshed: DataFrame | None = None) -> _Planned:
     records = refresh.since_merges(records, out_dir)
     log = mailing_history(records.tracking, out_dir, options.run_id)
+    due, decide = records.facilities, mailing.plan_candidate_lists
+    if options.failed_only:
+        failed = failed_in_last_run(log.sparkSession, out_dir, CANDIDATE_LISTS, options)
+        due, decide = mailing.facilities_of(failed, due), partial(mailing.plan_retries, failed=failed)
     (counted, matches), carried = run_together(
         log.sparkSession,
         [
-            partial(_find_lists, records._replace(tracking=log)),
+            partial(_find_lists, records._replace(facilities=due, tracking=log)),
             partial(current_flags, records.facilities, out_dir, options, unrefreshed),
         ],
     )
     edited = carried.selectExpr("facility_id", "staff_edit", "flag AS flag_before")
-    plan = materialize(mailing.plan_candidate_lists(counted.drop("flag_before").join(edited, "facility_id")))
+    plan = materialize(decide(counted.drop("flag_before").join(edited, "facility_id")))
     return _Planned(plan, matches, carried)
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from matchflow.jobs import delivery
 from matchflow.jobs.delivery import Services
-from matchflow.jobs.runs import Run, already_done, start_attempt, write_outcomes
+from matchflow.jobs.runs import Run, already_done, failed_in_last_run, start_attempt, write_outcomes
 from matchflow.options import RunOptions
-from matchflow.plans.mailing import NEEDS_REQUESTS, plan_needs_requests, with_failures
+from matchflow.plans.mailing import NEEDS_REQUESTS, facilities_of, plan_needs_requests, with_failures
 from matchflow.plans.messages import NEEDS_REQUEST_SETTINGS, Messages, envelopes
 from matchflow.scratch import scratch_scope
 from matchflow.sources.settings import load_settings
@@ -22,13 +22,16 @@ def send_needs_requests(
 ) -> Run:
     """Put one reminder per approved facility in the outbox. Starting a finished run again adds nothing.
 
-    A reminder that `services` refuses is left out, and its facility is recorded as failed.
+    A reminder that `services` refuses is left out, and its facility is recorded as failed. A later run
+    with `options.failed_only` reminds just those facilities.
     """
     spark = facilities.sparkSession
     finished = already_done(spark, out_dir, NEEDS_REQUESTS, options)
     if finished:
         return finished
     messages = Messages(load_settings(app_settings, NEEDS_REQUEST_SETTINGS), options)
+    if options.failed_only:
+        facilities = facilities_of(failed_in_last_run(spark, out_dir, NEEDS_REQUESTS, options), facilities)
     plan = plan_needs_requests(facilities)
     attempt = start_attempt(spark, out_dir, NEEDS_REQUESTS, options)
     if not options.dry_run:

@@ -111,6 +111,14 @@ def already_done(spark: SparkSession, out_dir: str, job: str, options: RunOption
     return None if options.dry_run else finished_runs(spark, out_dir, job).get(options.run_id)
 
 
+def failed_in_last_run(spark: SparkSession, out_dir: str, job: str, options: RunOptions) -> DataFrame:
+    """The outcomes of the facilities that failed in the job's last run before that of `options`."""
+    earlier = [run for run_id, run in finished_runs(spark, out_dir, job).items() if run_id < options.run_id]
+    if not earlier:
+        raise ValueError(f"{out_dir} has no run before {options.run_id} to retry")
+    return earlier[-1].outcomes().where("status = 'failed'")
+
+
 def write_outcomes(plan: DataFrame, folder: str) -> None:
     """Write a mailing's plan with the handled, skipped, rejected and failed facilities apart."""
     absent = {name: F.lit(None).cast(kind) for name, kind in OUTCOME_COLUMNS.items() if name not in plan.columns}

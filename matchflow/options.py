@@ -34,6 +34,7 @@ class RunOptions:
         redirect_to: An address that receives every message in place of the facilities.
         reply_to: The reply address, if it is not the sender's.
         layout: The reports' columns.
+        failed_only: Handle only the facilities whose report or message failed in the job's run before this one.
     """
 
     run_at: datetime
@@ -45,6 +46,7 @@ class RunOptions:
     redirect_to: str | None = None
     reply_to: str | None = None
     layout: Layout = DEFAULT_LAYOUT
+    failed_only: bool = False
 
     def __post_init__(self) -> None:
         if self.run_at.tzinfo is None:

@@ -49,6 +49,23 @@ def plan_candidate_lists(counted: DataFrame) -> DataFrame:
     )
 
 
+def facilities_of(outcomes: DataFrame, facilities: DataFrame) -> DataFrame:
+    """The rows of the facilities table that have one of these outcomes."""
+    return facilities.join(outcomes.selectExpr("facility_id AS id"), "id", "left_semi")
+
+
+def plan_retries(counted: DataFrame, failed: DataFrame) -> DataFrame:
+    """`plan_candidate_lists` for the facilities with a `failed` outcome, from rows that also have `staff_edit`.
+
+    A notice that failed had already been flagged and logged. So that flag does not silence the retry,
+    unless staff have edited it since, and the empty mailing is not logged a second time.
+    """
+    owed = counted.join(failed.selectExpr("facility_id", "action = 'no_candidates' AS notice_owed"), "facility_id")
+    reopened = owed.withColumn("flag_before", F.expr("if(notice_owed AND staff_edit IS NULL, false, flag_before)"))
+    tracked_email = F.expr("if(notice_owed AND match_count = 0, NULL, tracked_email)")
+    return plan_candidate_lists(reopened).withColumn("tracked_email", tracked_email).drop("notice_owed")
+
+
 def plan_needs_requests(facilities: DataFrame) -> DataFrame:
     """The approved facilities, in need or not, with `status`, `reason` and `action`."""
     approved = facilities.where("approved").withColumnRenamed("id", "facility_id")

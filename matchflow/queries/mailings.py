@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.analytics.coverage import facilities_without_matches
-from matchflow.jobs import candidate_lists, needs_requests
+from matchflow.jobs import candidate_lists, needs_requests, run_audit
 from matchflow.jobs.delivery import Services
 from matchflow.jobs.links import resolve_links
 from matchflow.jobs.refresh import patch_facilities
@@ -183,6 +183,17 @@ def mailing_with_failures(spark: SparkSession, data_dir: str, options: RunOption
     )
 
 
+def retry_failed_facilities(spark: SparkSession, data_dir: str, options: RunOptions = DEFAULT_RUN) -> DataFrame:
+    """Mail as `mailing_with_failures` does, then retry hourly: first without its store, then without its relay too."""
+    inputs, out_dir = _inputs(spark, data_dir), scratch_folder(spark)
+    store, relay = ascii_only.check_file_name, ascii_only.check_recipient
+    runs = []
+    for hours, services in enumerate([Services(store, relay), Services(send_message=relay), Services()]):
+        attempt = replace(options, run_at=options.run_at + timedelta(hours=hours), failed_only=hours > 0)
+        runs.append(candidate_lists.send_candidate_lists(*inputs, out_dir, attempt, services))
+    return run_audit.deliveries(runs)
+
+
 def scheduled_week_catch_up(spark: SparkSession, data_dir: str, week: tuple[date, date] = DEFAULT_WEEK) -> DataFrame:
     """Backfill a week of candidate mailings, each on the records of its time."""
     runs = candidate_lists.catch_up(*_inputs(spark, data_dir), scratch_folder(spark), *week)
