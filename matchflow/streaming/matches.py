@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from matchflow.plans.history import each_listing_once, sendings, sent_pairs
 from matchflow.plans.incremental import listing, matches_involving
 from matchflow.plans.matching import PAIR
 from matchflow.plans.supply import candidate_supply
-from matchflow.scratch import materialize, materialize_together
+from matchflow.scratch import materialize
 from matchflow.session import run_together
 from matchflow.sources.pages import ARRIVAL_KEY, ARRIVAL_ORDER, parse_pages, quarantined
 from matchflow.sources.tables import RECORD_TABLES, SCHEMAS, Records
@@ -56,7 +57,8 @@ class LiveMatches(StreamJob):
 
     A batch redoes the pairs of the facilities and candidates that its records bear on, and stores
     only the differences. The log is unnested once, into a count per pair, which later batches adjust
-    by the mailings that they add or replace. `stored` must stay as it was when the job first started.
+    by the mailings that they add or replace. A batch searches the log once for those, and not at all if
+    it has no mailing. `stored` must stay as it was when the job first started.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored: Records) -> None:
@@ -85,12 +87,12 @@ class LiveMatches(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         edits = self._store_edits(batch, batch_id)
-        before, now = self._records_before(batch_id), self._records_before(batch_id + 1)
-        facilities = materialize(_facilities_affected(edits, before))
+        replaced = self._replaced_by(edits, batch_id)
+        facilities = materialize(_facilities_affected(edits, replaced))
         candidates = edits.candidates.select(F.col("id").alias("candidate_id"))
         steps = [
-            partial(self._rematch, now, facilities, candidates, batch_id),
-            partial(self._recount_history, edits.tracking.select("id"), before.tracking, now.tracking, batch_id),
+            partial(self._rematch, facilities, candidates, batch_id),
+            partial(self._recount_history, edits.tracking.select("id"), replaced["tracking"], batch_id),
         ]
         fresh, _ = run_together(self.spark, steps)
         sent = self.sent.read(batch_id + 1, fresh).where("times_sent > 0")
@@ -100,17 +102,18 @@ class LiveMatches(StreamJob):
     def read(self) -> DataFrame:
         return self.matches.read().dropna(subset=["previously_sent"])
 
-    def _rematch(self, now: Records, facilities: DataFrame, candidates: DataFrame, batch_id: int) -> DataFrame:
+    def _rematch(self, facilities: DataFrame, candidates: DataFrame, batch_id: int) -> DataFrame:
         """Store the demand of the affected facilities, and return all current pairs of them and of the candidates."""
-        in_need = facilities_in_need(now.facilities, listing(now.needs, "facility", facilities))
+        now = partial(self._table_before, batch_id=batch_id + 1)
+        in_need = facilities_in_need(now("facilities"), listing(now("needs"), "facility", facilities))
         self.demand.upsert(facilities.join(in_need, "facility_id", "left"), batch_id)
         demand = materialize(self.demand.read(batch_id + 1).dropna(subset=["regions"]))
-        supply = candidate_supply(now.candidates)
-        return materialize(matches_involving(demand, supply, now.candidate_tags, facilities, candidates))
+        supply = candidate_supply(now("candidates"))
+        return materialize(matches_involving(demand, supply, now("candidate_tags"), facilities, candidates))
 
-    def _recount_history(self, edited_ids: DataFrame, old_log: DataFrame, new_log: DataFrame, batch_id: int) -> None:
+    def _recount_history(self, edited_ids: DataFrame, old: DataFrame, batch_id: int) -> None:
         """Take the edited mailings' old versions out of the counts, and put their new ones in."""
-        old, new = materialize_together(*[log.join(edited_ids, "id", "left_semi") for log in (old_log, new_log)])
+        new = materialize(self.fetched["tracking"].read(batch_id + 1, edited_ids))
         changes = materialize(_times_sent(_tallies(old, -1).union(_tallies(new, 1))).where("times_sent <> 0"))
         self.sent.upsert(_times_sent(changes.union(self.sent.read(batch_id, changes.select(*PAIR)))), batch_id)
 
@@ -124,18 +127,27 @@ class LiveMatches(StreamJob):
         run_together(self.spark, writes)
         return Records(*[table.changes(batch_id) for table in self.fetched.values()])
 
-    def _records_before(self, batch_id: int) -> Records:
-        fetched = [table.read(batch_id).drop(*ARRIVAL_ORDER) for table in self.fetched.values()]
-        return Records(*[upsert(stored, changes, "id") for stored, changes in zip(self.stored, fetched)])
+    def _replaced_by(self, edits: Records, batch_id: int) -> dict[str, DataFrame]:
+        """For each table that lists facilities, the earlier versions of the batch's records."""
 
+        def earlier_versions(name: str) -> DataFrame:
+            edited = getattr(edits, name)
+            if edited.isEmpty():
+                return edited
+            return materialize(self._table_before(name, batch_id).join(edited.select("id"), "id", "left_semi"))
 
-def _facilities_affected(edits: Records, before: Records) -> DataFrame:
+        found = run_together(self.spark, [partial(earlier_versions, name) for name in _FACILITY_LINKS])
+        return dict(zip(_FACILITY_LINKS, found))
+
+    def _table_before(self, name: str, batch_id: int) -> DataFrame:
+        return upsert(getattr(self.stored, name), self.fetched[name].read(batch_id).drop(*ARRIVAL_ORDER), "id")
+
+
+def _facilities_affected(edits: Records, replaced: Mapping[str, DataFrame]) -> DataFrame:
     """The edited facilities, and those that an edited record lists now or listed before."""
     affected = [edits.facilities.select(F.col("id").alias("facility_id"))]
     for name, links in _FACILITY_LINKS.items():
-        edited = getattr(edits, name)
-        replaced = getattr(before, name).join(edited.select("id"), "id", "left_semi")
-        affected += [versions.select(F.explode(links)) for versions in (edited, replaced)]
+        affected += [versions.select(F.explode(links)) for versions in (getattr(edits, name), replaced[name])]
     return reduce(DataFrame.union, affected).dropna().distinct()
 
 
