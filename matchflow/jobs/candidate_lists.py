@@ -84,7 +84,7 @@ def prepare_candidate_lists(
     messages = Messages(load_settings(app_settings, CANDIDATE_LIST_SETTINGS + NO_CANDIDATES_SETTINGS), options)
     attempt = start_attempt(app_settings.sparkSession, out_dir, CANDIDATE_LISTS, options)
     plan, matches, carried = _plan_run(records, out_dir, options, unrefreshed)
-    rows = reports.report_rows(mailing.mailed_matches(plan, matches), records.candidates, options.layout)
+    rows = mailing.mailed_matches(plan, reports.report_rows(matches, records.candidates, options.layout))
     listed = plan.where("action = 'candidate_list'")
 
     def write(folder: str, keep: Callable[[DataFrame], DataFrame]) -> bool:

@@ -21,11 +21,20 @@ _MERGING_TASKS = 64
 
 
 class BusyKeys(NamedTuple):
-    """The `hashes` of at most `BUSIEST_KEYS` keys, and the `peaks` that were measured along with them."""
+    """By hash, the `shares` of all rows that at most `BUSIEST_KEYS` keys hold, and the `peaks` measured with them."""
 
-    hashes: Sequence[int]
+    shares: Mapping[int, float]
     peaks: Mapping[str, object]
 
+    @property
+    def hashes(self) -> list[int]:
+        """The hashes of the busy keys, in order."""
+        return sorted(self.shares)
+
+    def above(self, share: float) -> BusyKeys:
+        """Only the keys that hold more than this share."""
+        return self._replace(shares={key: held for key, held in self.shares.items() if held > share})
+
     def include(self, keys: Sequence[str]) -> Column:
         """Whether a row's `keys` are busy. The columns must have the types that they were sketched with."""
         if not self.hashes:
@@ -61,7 +70,7 @@ def busy_keys(sketches: DataFrame) -> BusyKeys:
     # Grouped, because merging no sketch at all is an error.
     merged = sketches.groupBy(F.lit(True)).agg(top, F.sum("rows"), *map(F.max, peaks)).collect()
     if not merged:
-        return BusyKeys([], dict.fromkeys(peaks))
+        return BusyKeys({}, dict.fromkeys(peaks))
     _, counts, n_rows, *greatest = merged[0]
     least = max(n_rows / BUSIEST_KEYS, LEAST_BUSY_ROWS)
-    return BusyKeys(sorted(key for key, count in counts if count > least), dict(zip(peaks, greatest)))
+    return BusyKeys({key: count / n_rows for key, count in counts if count > least}, dict(zip(peaks, greatest)))

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.operators.heavy_hitters import BUSIEST_KEYS, BusyKeys, busy_keys, sketch_keys
+from matchflow.session import shuffle_partitions
+
+# Pieces land in tasks by hash, so it takes several to a task to fill them evenly.
+_PIECES_PER_TASK = 4
 
 
 def lookup(
@@ -41,3 +45,25 @@ def lookup(
     unsalted = table.select(*keys, F.pmod(F.hash(*keys), F.lit(1)).alias("_salt"), entry.alias("_entry"))
     joined = answered.withColumn("_salt", salt).join(unsalted, [*keys, "_salt"], "left")
     return joined.select(*rows.columns, *[F.coalesce("_busy", "_entry")[name].alias(name) for name in values])
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, busy: BusyKeys | None = None) -> DataFrame:
+    """Inner-join `rows` to a `table` whose entries may be too wide to broadcast. Each side is read once.
+
+    The rows of a busy key are cut into pieces by `spread_by`, more of them the greater its share, and
+    each piece gets a copy of the key's entry. That adds at most eight entries per shuffle task. As with
+    `lookup`, the result does not depend on `busy`, and without it `rows` is sketched in a pass of its own.
+    """
+    busy = busy or busy_keys(sketch_keys(rows, [key]))
+    piece_share = 1 / (_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession))
+    pieces, most = F.lit(1), 1
+    while (larger := busy.above(most * piece_share)).shares:
+        most *= 2
+        pieces = F.when(larger.include([key]), most).otherwise(pieces)
+    if most == 1:
+        return rows.join(table, key)
+    if rows.schema[key].dataType != table.schema[key].dataType:
+        raise TypeError(f"{key} must have one type on both sides, since busy keys are known by their hash")
+    salted = rows.withColumn("_piece", F.pmod(F.hash(spread_by), pieces))
+    copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [key, "_piece"]).drop("_piece")

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import members
+from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
+from matchflow.operators.lookup import salted_join
 from matchflow.operators.overlap import Overlap, OverlapJoin
 from matchflow.operators.pairs import unnest_both
 from matchflow.plans import history
@@ -88,7 +90,10 @@ def tag_pairs(tags: DataFrame) -> DataFrame:
 
 def tag_matches(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
     """The tag grants between these facilities and candidates, with the columns of both sides."""
-    return tag_pairs(tags).join(demand, "facility_id").join(supply, "candidate_id")
+    pairs = tag_pairs(tags)
+    busy = busy_keys(sketch_keys(pairs, ["facility_id"], ["candidate_id"]))
+    wanted = salted_join(pairs, demand, "facility_id", spread_by="candidate_id", busy=busy)
+    return salted_join(wanted, supply, "candidate_id", spread_by="facility_id", busy=busy)
 
 
 def tag_only_matches(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StructType
 from matchflow.functions.text import strip
 from matchflow.functions.times import FILE_DATE, FOLDER_DATE
 from matchflow.layouts import DEFAULT_LAYOUT, Layout
+from matchflow.operators.lookup import salted_join
 from matchflow.options import RunOptions
 from matchflow.plans.matching import PAIR, rule_match_summaries, tag_matches
 from matchflow.sources.tables import INSTANT
@@ -39,8 +40,8 @@ def report_rows(matches: DataFrame, candidates: DataFrame, layout: Layout) -> Da
     fields = dict(zip(cell_names(layout), (field for field, _ in layout)))
     answers = [f"{_cell(field, candidates.schema)} AS {name}" for name, field in fields.items() if field != _SENT]
     cells = [f"{_SENT} AS {name}" if field == _SENT else name for name, field in fields.items()]
-    joined = matches.join(candidates.selectExpr("id AS candidate_id", *answers), "candidate_id")
-    return joined.selectExpr(*PAIR, _SENT, *cells)
+    forms = candidates.selectExpr("id AS candidate_id", *answers)
+    return salted_join(matches, forms, "candidate_id", spread_by="facility_id").selectExpr(*PAIR, _SENT, *cells)
 
 
 def column_widths(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:

@@ -216,4 +216,4 @@ def test_stored_sketches_merge_and_miss_no_heavy_key_among_many_rare_ones(spark,
     busy = busy_keys(spark.read.parquet(str(tmp_path / "sketch")).union(sketch_keys(day(2), ["key"], last=F.col("id"))))
     assert tuples(day(1).union(day(2)).where(busy.include(["key"])).select("key").distinct()) == [(-3,), (-2,), (-1,)]
     assert busy.peaks == {"last": 299_999}
-    assert busy_keys(sketch_keys(day(1).where("id < 0"), ["key"])) == ([], {})
+    assert busy_keys(sketch_keys(day(1).where("id < 0"), ["key"])) == ({}, {})
