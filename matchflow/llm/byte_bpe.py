@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import let
 from matchflow.llm.columns import document_key, restore, set_aside, whole_text
 from matchflow.llm.pair_merging import PairMerger, ranked_pairs
-from matchflow.llm.words import limit_batch_bytes
+from matchflow.llm.words import in_slices, slices_of
 
 # The pre-token pattern that goes with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +34,7 @@ DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # A boundary this close to a chunk's end may depend on what was cut off.
 _LOOKAHEAD = 3
+_TOKENS_AT_A_TIME = 2**19
 
 
 def read_ranks(folder: str | None = None, name: str = DEFAULT_RANK_FILE) -> dict[bytes, int]:
@@ -55,7 +56,6 @@ def encode(
     """
     if not 0 < overlap <= chunk // 2:
         raise ValueError("the overlap must be positive and at most half a chunk")
-    limit_batch_bytes(docs.sparkSession)
     encode_piece = _piece_encoder(docs.sparkSession.sparkContext.broadcast((dict(ranks), ranked_pairs(ranks))), pattern)
     rows = set_aside(docs, "doc_id", "text").withColumn("text", whole_text())
     fits = F.length("text") <= chunk
@@ -73,7 +73,6 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     An empty list gives no bytes. A null list, or one with a null or unknown id, gives null.
     """
-    limit_batch_bytes(encoded.sparkSession)
     by_rank = {rank: token for token, rank in ranks.items()}
     shared = encoded.sparkSession.sparkContext.broadcast([by_rank.get(rank) for rank in range(max(by_rank) + 1)])
 
@@ -81,10 +80,8 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(shared.value, pa.binary())
         for lists in batches:
-            ids = lists.values.fill_null(-1).to_numpy()
-            parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts), b"")
-            yield pc.if_else(lists.is_valid(), joined, None)
+            for rows in slices_of(lists.value_lengths(), _TOKENS_AT_A_TIME):
+                yield _joined_tokens(lists[rows], tokens)
 
     return restore(set_aside(encoded, "token_ids").withColumn("decoded", concatenate("token_ids")), encoded, "decoded")
 
@@ -134,6 +131,14 @@ def stitch_chunks(texts: DataFrame, chunk: int, overlap: int, pattern: str = SPL
     return seamed.where(stands_alone).select(*joined.columns).union(joined)
 
 
+def _joined_tokens(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    offsets = lists.offsets.to_numpy()
+    ids = lists.values[offsets[0] : offsets[-1]].fill_null(-1).to_numpy()
+    parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], parts), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 def _piece_encoder(vocabulary: Broadcast, pattern: str) -> Callable[..., Column]:
     @F.arrow_udf("array<int>")
     def encode_piece(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -145,8 +150,8 @@ def _piece_encoder(vocabulary: Broadcast, pattern: str) -> Callable[..., Column]
                 surplus -= len(pre_tokens.pop())
             return pre_tokens
 
-        for columns in batches:
-            pieces = pa.array(map(split, *(column.to_pylist() for column in columns)), pa.list_(pa.string()))
+        for some in in_slices(pa.record_batch(list(columns), ["text", "start", "stop"]) for columns in batches):
+            pieces = pa.array(map(split, *some.to_pydict().values()), pa.list_(pa.string()))
             distinct = pieces.values.dictionary_encode()
             ids = merger.merge(distinct.dictionary).take(distinct.indices)
             yield pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from matchflow.llm.bit_slices import BITS, close_pairs, from_bits
 from matchflow.llm.bypass import split_by_key
 from matchflow.llm.columns import document_key, restore, set_aside, whole_text
-from matchflow.llm.words import Words, limit_batch_bytes, run_starts, unfold
+from matchflow.llm.words import Words, in_slices, run_starts, small_batches, unfold
 from matchflow.operators.components import connected_components
 from matchflow.operators.lookup import lookup
 from matchflow.operators.union_find import least_connected
@@ -72,13 +72,13 @@ def near_links(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
 
 
 def _group_members(rows: DataFrame, shingle: int, radius: int, max_bucket: int) -> DataFrame:
-    limit_batch_bytes(rows.sparkSession)
-
     @F.arrow_udf("long")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(_fingerprints(texts, shingle).view(np.int64))
+    def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in in_slices(pa.record_batch({"text": texts}) for texts in batches):
+            yield pa.array(_fingerprints(some["text"], shingle).view(np.int64))
 
-    members = materialize(rows.select("key", fingerprint(whole_text()).alias("fingerprint")))
+    with small_batches(rows.sparkSession):
+        members = materialize(rows.select("key", fingerprint(whole_text()).alias("fingerprint")))
     seniority = F.struct(F.col("key.doc_id").isNull().alias("has_no_id"), "key")
     prints = materialize(members.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("n")))
     components = connected_components(near_links(prints, radius, max_bucket))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import let
 from matchflow.llm.columns import KEY_TYPE, document_key, restore, set_aside, whole_text
 from matchflow.llm.count_min import CountMinSketch
-from matchflow.llm.words import WHITE_SPACE, Words, gram_hashes, limit_batch_bytes, run_starts
+from matchflow.llm.words import WHITE_SPACE, Words, gram_hashes, in_slices, run_starts, small_batches
 from matchflow.operators.lookup import lookup
 from matchflow.scratch import materialize, release
 from matchflow.session import using_settings
@@ -57,9 +57,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, keys_per_block:
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    limit_batch_bytes(docs.sparkSession)
     rows = set_aside(docs, "doc_id", "text").withColumn("key", document_key())
-    with using_settings(docs.sparkSession, _SPARE_THE_DISK):
+    with using_settings(docs.sparkSession, _SPARE_THE_DISK), small_batches(docs.sparkSession):
         suspects = _suspect_stretches(rows.select("key", whole_text().alias("text")), window, keys_per_block)
         removals = _later_copies(suspects, window)
         release(suspects)
@@ -139,7 +138,7 @@ def _covered_spans(places: Column, window: int) -> Column:
 def _anchored_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """One row per run of consecutive windows with one anchor: those that start from `first` to before `stop`."""
     gram = (window + 2) // 3
-    for batch in batches:
+    for batch in in_slices(batches):
         words = Words.split(batch["text"])
         text, first_word = words.windows(window)
         anchors = _sliding_minimum(gram_hashes(words.hashes(), gram), window - gram + 1)[first_word]
@@ -159,7 +158,7 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _cut_out_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         words = Words.split(batch["text"])
         text = pc.list_parent_indices(batch["stretches"]).to_numpy()
         first, stop = (ends.to_numpy() for ends in batch["stretches"].flatten().flatten())
@@ -169,7 +168,7 @@ def _cut_out_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
 
 
 def _digest_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         words = Words.split(batch["text"])
         text, first = words.windows(window)
         digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.joined(first, first + window))), np.int64)
@@ -178,7 +177,12 @@ def _digest_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         yield pa.record_batch({**carried, "place": place, "digest_high": digests[::2], "digest_low": digests[1::2]})
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for some in in_slices(pa.record_batch(list(columns), ["text", "spans"]) for columns in batches):
+        yield _without_spans(*some.columns)
+
+
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     kept, removed = texts.cast(pa.binary()).to_pylist(), np.zeros(len(texts), np.int64)
     for row, cuts in enumerate(spans.to_pylist()):
         if cuts:

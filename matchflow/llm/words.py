@@ -23,27 +23,27 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _STEP, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Hand Python about 2 MB of text at a time, unless the session has a limit of its own.
-
-    The arrays made from a batch take some thirty times its size, outside the executor's heap.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "2m")
-
-
 def small_batches(spark: SparkSession) -> AbstractContextManager:
     """Hand Python about 2 MB at a time in the jobs that run within a `with` block."""
     return using_settings(spark, {_BATCH_SETTING: "2m"})
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], size: int = 2**21) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about `size` bytes of `text` each. No text is cut."""
+    """Cut batches into slices with about `size` bytes of `text` each. No text is cut.
+
+    The arrays made from a text take some thirty times its size, outside the executor's heap, so working
+    in slices bounds them whatever the session's batch size.
+    """
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        starts = run_starts((np.cumsum(lengths) - lengths) // size).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            yield batch.slice(start, stop - start)
+        for rows in slices_of(pc.binary_length(batch["text"]), size):
+            yield batch[rows]
+
+
+def slices_of(lengths: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive ranges of rows whose `lengths` come to about `size` each. A null length is 0."""
+    sizes = lengths.fill_null(0).to_numpy().astype(np.int64)
+    starts = run_starts((np.cumsum(sizes) - sizes) // size).tolist()
+    return map(slice, starts, [*starts[1:], len(sizes)])
 
 
 @dataclass(frozen=True)

@@ -1,0 +1,39 @@
+"""Operators slice large Arrow batches themselves, and leave the caller's session as it was."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from matchflow.llm import byte_bpe
+from matchflow.llm.simhash import group_near_duplicates
+from matchflow.llm.substring_dedup import remove_repeated_passages
+from tests.support import by_key, frame
+
+SINGLE_BYTES = {bytes([code]): code for code in range(256)}
+DISTINCT, WORDS = 250, 100
+
+
+@pytest.fixture
+def docs(spark):
+    """One batch of 5 MB, whose second half repeats the first, and a null text."""
+    draw = random.Random(3)
+    texts = [" ".join(draw.randbytes(50).hex() for _ in range(WORDS)) for _ in range(DISTINCT)]
+    rows, settings = frame(spark, "doc_id long, text string", enumerate([*texts, *texts, None])), spark.conf.getAll
+    yield rows.repartition(1)
+    assert spark.conf.getAll == settings
+
+
+def test_repeated_passages_are_cut_in_every_slice(docs):
+    removed = by_key(remove_repeated_passages(docs).select("doc_id", "n_removed"), "doc_id", "n_removed")
+    assert removed == dict(enumerate([0] * DISTINCT + [WORDS] * DISTINCT + [0]))
+
+
+def test_copies_meet_across_slices(docs):
+    groups = by_key(group_near_duplicates(docs).select("doc_id", "component_id"), "doc_id", "component_id")
+    assert groups == dict(enumerate([*range(DISTINCT), *range(DISTINCT), 2 * DISTINCT]))
+
+
+def test_every_slice_decodes_to_its_own_texts(docs):
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, SINGLE_BYTES).repartition(1), SINGLE_BYTES)
+    assert decoded.where(F.col("decoded").cast("string") == F.coalesce("text", F.lit(""))).count() == 2 * DISTINCT + 1
