@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +19,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINES_PER_BATCH = 1000
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -34,3 +38,27 @@ def read_csv(spark: SparkSession, folder: str, columns: Sequence[str], skip_head
     schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
     options = {"header": skip_header, "multiLine": True, "maxColumns": len(columns) + 1}
     return spark.read.schema(schema).options(**options, **_DIALECT).csv(folder).fillna("")
+
+
+def read_mounted_csv(paths: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All lines of the files at each `path` on a mounted disk: that `path`, `row_no` from 0, and the cells.
+
+    As with `read_csv`, cells that are empty or missing are ''.
+    """
+    fields = [("path", T.StringType()), ("row_no", T.LongType()), *[(name, T.StringType()) for name in columns]]
+    schema = T.StructType([T.StructField(*field) for field in fields])
+
+    def lines_of(path: str) -> Iterator[tuple]:
+        with open(path, newline="", encoding="utf-8") as file:
+            for row_no, cells in enumerate(csv.reader(file)):
+                if len(cells) > len(columns):
+                    raise ValueError(f"{path} has more than {len(columns)} columns")
+                yield path, row_no, *cells, *[""] * (len(columns) - len(cells))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        lines = (line for batch in batches for path in batch["path"].to_pylist() for line in lines_of(path))
+        while some := list(islice(lines, _LINES_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), schema.names)
+
+    return paths.mapInArrow(read, schema)

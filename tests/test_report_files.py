@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from matchflow.sinks import report_files
-from tests.support import by_key, frame
+from tests.support import assert_same_rows, by_key, frame
 
 LAYOUT = [("name", 'The "name"'), ("city", "")]
 IDS = ["", "a b", "a+b", "é*%=/", "病院" * 50]
@@ -35,3 +35,15 @@ def test_tasks_write_the_same_files_without_hadoop_and_never_overwrite(spark, tm
     monkeypatch.setattr(report_files, "mounted_path", lambda *_: None)
     assert sorted(direct) == sorted(IDS)
     assert direct == contents(spark, write(spark, tmp_path / "by_hadoop"))
+
+
+def test_reports_are_read_back_without_listing_them_in_the_driver_or_sorting_them(spark, tmp_path, monkeypatch, capsys):
+    folder = write(spark, tmp_path / "reports")
+    lines = report_files.read_report_lines(spark, folder, LAYOUT)
+    lines.explain()
+    assert "Window" not in capsys.readouterr().out
+    assert not [file for file in lines.inputFiles() if file.endswith(".csv")]
+    cells = {(row.facility_id, row.row_no): row.cell_2 for row in lines.collect()}
+    assert cells == {(key, at): cell for key in IDS for at, cell in enumerate(["", *CELLS])}
+    monkeypatch.setattr(report_files, "mounted_path", lambda *_: None)
+    assert_same_rows(lines, report_files.read_report_lines(spark, folder, LAYOUT))
