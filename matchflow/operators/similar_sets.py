@@ -49,8 +49,10 @@ def candidate_pairs(rows: DataFrame, min_similarity: float, min_shared: int) ->
     least = [f"min(xxhash64(seed, {number}))" for number in range(_BANDS_PER_ROW * BAND_HASHES)]
     bands = [f"xxhash64({', '.join(least[band::_BANDS_PER_ROW])})" for band in range(_BANDS_PER_ROW)]
     digits = [f"shiftleft({value} & {2**_STAMP_BITS - 1}, {_STAMP_BITS * at})" for at, value in enumerate(least)]
+    # Every task that holds a member of a set shuffles a whole signature for it. In ranges, only a huge set has several.
+    together = rows.repartitionByRange("owner", "member")
     signatures = materialize(
-        rows.select("owner", F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1))).alias("row"), "member")
+        together.select("owner", F.explode(F.sequence(F.lit(0), F.lit(n_rows - 1))).alias("row"), "member")
         .withColumn("seed", F.xxhash64("row", "member"))
         .groupBy("owner", "row")
         .agg(*map(F.expr, ["count(*) AS size", f"array({', '.join(bands)}) AS bands", f"{' | '.join(digits)} AS part"]))
