@@ -6,16 +6,16 @@ import math
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import match_keys, members
 from matchflow.operators.lookup import lookup
 from matchflow.plans.demand import PRACTICE_AREAS, is_unmet
-from matchflow.scratch import materialize
+from matchflow.scratch import materialize, scratch_folder, scratch_scope
 
 # The sign-up answers that the hiring model may see. Who a person is and where they live play no part.
 HIRING_ANSWERS = (
@@ -90,7 +90,16 @@ def _with_log_odds(examples: DataFrame, outcome: str) -> DataFrame:
     if positives in (0, size):
         return hashed.withColumn("log_odds", F.lit(math.log((positives + 1) / (size - positives + 1))))
     learner = LogisticRegression(regParam=SHRINKAGE / size, standardization=False, maxIter=50, tol=1e-4)
-    return learner.fit(training).transform(hashed).withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
+    model = _without_summary(learner.fit(training), examples.sparkSession)
+    return model.transform(hashed).withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
+
+
+@scratch_scope()
+def _without_summary(model: LogisticRegressionModel, spark: SparkSession) -> LogisticRegressionModel:
+    """A training summary holds the session, which cannot be sent to tasks once any job has used an `Observation`."""
+    path = f"{scratch_folder(spark)}/model"
+    model.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)
 
 
 def _with_track_records(scored: DataFrame, links: DataFrame) -> DataFrame:
