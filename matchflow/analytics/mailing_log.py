@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.functions.lists import match_keys, members
+from matchflow.functions.lists import count_present, match_keys, members
 from matchflow.functions.times import HOUR, week_start
 from matchflow.operators import running
 from matchflow.operators.lookup import lookup
@@ -13,7 +13,8 @@ from matchflow.operators.median import exact_median
 from matchflow.plans.history import MAILING_ORDER, list_mailings, mailings
 from matchflow.plans.mailing import list_action
 from matchflow.plans.supply import is_available
-from matchflow.scratch import materialize
+from matchflow.scratch import materialize, release
+from matchflow.session import small_tasks
 
 
 def logged_runs(tracking: DataFrame) -> DataFrame:
@@ -92,14 +93,20 @@ def volume_rollup(facilities: DataFrame, tracking: DataFrame) -> DataFrame:
         ) AS (grouping_level, region_key, week_start)"""
     )
     measures = {"mailings": "mailing", "facilities_served": "facility", "candidates_reached": "candidate"}
-    return (
-        lookup(materialize(counted), regions, ["facility_id"])
-        .withColumn("region", F.explode("regions"))
-        .select(levels, "unit", "id")
-        .distinct()
-        .groupBy("grouping_level", "region_key", "week_start")
-        .agg(*[F.count_if(F.col("unit") == unit).alias(name) for name, unit in measures.items()])
-    )
+    n_rows = mailed.select(F.sum(count_present("candidates") + 2)).first()[0] or 0
+    # A task holds each id that it unnests once for every region and level, so it is given few.
+    with small_tasks(tracking.sparkSession, n_rows):
+        counted = materialize(counted)
+        totals = materialize(
+            lookup(counted, regions, ["facility_id"])
+            .withColumn("region", F.explode("regions"))
+            .select(levels, "unit", "id")
+            .distinct()
+            .groupBy("grouping_level", "region_key", "week_start")
+            .agg(*[F.count_if(F.col("unit") == unit).alias(name) for name, unit in measures.items()])
+        )
+    release(counted)
+    return totals
 
 
 def signup_cohort_funnel(candidates: DataFrame, tracking: DataFrame) -> DataFrame:
