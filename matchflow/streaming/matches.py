@@ -46,7 +46,9 @@ class NewCandidateAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.upsert(matching.rule_matches(self.demand, batch).join(self.sent, PAIR, "left_anti"), batch_id)
+        # Both tables look small on disk, and a broadcast would take them through the driver for every batch.
+        pairs = matching.rule_matches(self.demand.hint("merge"), batch)
+        self.alerts.upsert(pairs.join(self.sent.hint("merge"), PAIR, "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
