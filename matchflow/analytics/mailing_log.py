@@ -10,7 +10,7 @@ from matchflow.functions.times import HOUR, week_start
 from matchflow.operators import running
 from matchflow.operators.lookup import lookup
 from matchflow.operators.median import exact_median
-from matchflow.plans.history import MAILING_ORDER, list_mailings, mailings
+from matchflow.plans.history import MAILING_ORDER, list_mailings, mailings, without_copies
 from matchflow.plans.mailing import list_action
 from matchflow.plans.supply import is_available
 from matchflow.scratch import materialize, release
@@ -40,7 +40,7 @@ def notify_once(runs: DataFrame) -> DataFrame:
 
 def list_turnover(tracking: DataFrame) -> DataFrame:
     """Compare each mailed list with the facility's previous one and with all of its earlier ones."""
-    lists = mailings(list_mailings(tracking).dropDuplicates(["id"])).select(
+    lists = mailings(without_copies(list_mailings(tracking))).select(
         "facility_id", *MAILING_ORDER, members("candidates").alias("listed")
     )
     folds = {"place": running.row_count(), "previous": running.greatest(F.struct(*MAILING_ORDER, "listed"))}

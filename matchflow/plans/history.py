@@ -9,11 +9,13 @@ from matchflow.functions.lists import members
 from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
 from matchflow.operators.lookup import lookup
 from matchflow.operators.pairs import cut_into_tiles
+from matchflow.scratch import materialize
 
 LIST_MAILING = "Candidate List"
 MAILING_ORDER = ["created_at", "tracking_id"]
 
 _FEW_FACILITIES = 8
+_ID_SLOTS = 2**22
 
 
 def list_mailings(tracking: DataFrame) -> DataFrame:
@@ -51,6 +53,18 @@ def sent_pairs(tracking: DataFrame, of: DataFrame | None = None) -> DataFrame:
     return sendings(tracking, of).select("facility_id", "candidate_id").distinct()
 
 
+def without_copies(tracking: DataFrame) -> DataFrame:
+    """One row per id. After a pass over the ids alone, only rows that may be copies are shuffled with their lists.
+
+    Repeated ids are known by their hash slot, which bounds what is broadcast. Sharing a slot costs only time.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(_ID_SLOTS))
+    repeated = tracking.groupBy("id").count().where("count > 1").select(slot.alias("_slot")).distinct()
+    slots = F.broadcast(materialize(repeated))
+    single, suspect = (tracking.join(slots, slot == F.col("_slot"), how) for how in ("left_anti", "left_semi"))
+    return single.union(suspect.dropDuplicates(["id"]))
+
+
 def each_listing_once(tracking: DataFrame) -> DataFrame:
     """The log without its repeated rows, and without repeats in their lists of candidates."""
     return tracking.dropDuplicates(["id"]).withColumn("candidates", members("candidates"))
