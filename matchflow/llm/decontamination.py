@@ -1,7 +1,7 @@
 """Finds benchmark items that have leaked into documents, verbatim or reworded, by latent semantic retrieval.
 
 1. Documents and items are cut into passages and weighed by TF-IDF, with frequencies from all documents.
-2. A distributed randomised SVD of all item passages and a sample of the documents' gives one latent space.
+2. A distributed randomised SVD of all passages, the items' and the documents', gives one latent space.
 3. Every passage of every document is folded into that space and compared with the items by cosine.
 4. Around each candidate, the longest common subsequence with the item is taken, also clause by clause,
    and the item's answer is looked for.
@@ -31,7 +31,7 @@ from pyspark.sql.types import DataType
 
 from matchflow.llm.bypass import split_by_key
 from matchflow.llm.columns import restore, set_aside, whole_text
-from matchflow.llm.latent_space import LatentSpace, fit_space, sample_passages
+from matchflow.llm.latent_space import LatentSpace, fit_space, weighing
 from matchflow.llm.randomised_svd import as_lists, as_matrix
 from matchflow.llm.subsequence import common_clauses, common_subsequence
 from matchflow.llm.tf_idf import Passages, inverse_frequencies, plain_words
@@ -51,7 +51,6 @@ class LeakSearch:
     Attributes:
         passage_words: The length of a document's passages. An item's are twice as long.
         rank: The most dimensions of the latent space.
-        sample_passages: The most document passages that the space is fitted to. All are searched.
         min_cosine: The similarity that makes two passages a candidate.
         min_overlap: The share of an item passage that a leak repeats within twice its length, in order or
             as moved clauses. It must be reached both in words and in their IDF, so stop words cannot carry it.
@@ -68,7 +67,6 @@ class LeakSearch:
 
     passage_words: int = 32
     rank: int = 256
-    sample_passages: int = 2048
     min_cosine: float = 0.25
     min_overlap: float = 0.55
     min_overlap_with_answer: float = 0.4
@@ -137,9 +135,8 @@ def _leaks_by_key(rows: DataFrame, benchmark: DataFrame, search: LeakSearch) ->
     )
     hits = []
     if blocks := items.select("block").distinct().collect():
-        one_in = n_passages // (32 * search.sample_passages + 1) + 1
-        sample = sample_passages(texts.select("text"), idf, 2 * search.passage_words, search.sample_passages, one_in)
-        space = fit_space(items, sample, weights, search.rank)
+        weigh = weighing(idf, search.passage_words)
+        space = fit_space(items, texts.select("text"), weights, search.rank, weigh, n_passages)
         shared_space = context.broadcast(tuple(space))
         for (number,) in blocks:
             block = context.broadcast(tuple(_item_block(items.where(F.col("block") == number), space, search)))

@@ -11,7 +11,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.randomised_svd import as_lists, as_matrix, right_singular_vectors, sparse_product
+from matchflow.llm.randomised_svd import (
+    BatchStep,
+    as_lists,
+    as_matrix,
+    gram_product,
+    right_singular_vectors,
+    sparse_product,
+)
 from matchflow.llm.tf_idf import NO_TERM, Passages
 from matchflow.llm.words import in_slices
 from matchflow.scratch import materialize, scratch_scope
@@ -37,23 +44,39 @@ class LatentSpace(NamedTuple):
         return sparse_product(rows, weights, self.loadings)
 
 
-def sample_passages(texts: DataFrame, idf: Broadcast, length: int, size: int, one_in: int) -> DataFrame:
-    """At most `size` distinct weighed passages, drawn by hash from about one in `one_in` of the texts."""
+def weighing(idf: Broadcast, length: int) -> BatchStep:
+    """The step that turns batches of `text` into the `terms` and `values` of all their passages."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             cut = Passages.cut(batch["text"], length)
-            yield pa.record_batch({"terms": as_lists(cut.terms), "values": as_lists(cut.weights(idf.value))})
+            if len(cut.terms):
+                yield pa.record_batch({"terms": as_lists(cut.terms), "values": as_lists(cut.weights(idf.value))})
+
+    return weigh
+
 
-    drawn = texts.where(F.xxhash64("text") % one_in == 0).mapInArrow(weigh, "terms array<int>, values array<float>")
+def sample_passages(texts: DataFrame, idf: Broadcast, length: int, size: int, one_in: int) -> DataFrame:
+    """For trying out a space: at most `size` distinct weighed passages, from about one in `one_in` of the texts."""
+    some = texts.where(F.xxhash64("text") % one_in == 0)
+    drawn = some.mapInArrow(weighing(idf, length), "terms array<int>, values array<float>")
     return drawn.distinct().orderBy(F.xxhash64("terms")).limit(size)
 
 
 @scratch_scope()
-def fit_space(item_passages: DataFrame, corpus_passages: DataFrame, idf: np.ndarray, rank: int) -> LatentSpace:
-    """Take the randomised SVD of both sets of passages, scaled so that the corpus's do not outweigh the items'."""
-    corpus_passages = materialize(corpus_passages)
-    scale = min(item_passages.count() / max(corpus_passages.count(), 1), 1) ** 0.5
+def fit_space(
+    item_passages: DataFrame,
+    corpus: DataFrame,
+    idf: np.ndarray,
+    rank: int,
+    weigh: BatchStep = iter,
+    n_passages: int | None = None,
+) -> LatentSpace:
+    """Take the randomised SVD of both sets of passages, scaled so that the corpus's do not outweigh the items'.
+
+    `corpus` has weighed passages, or rows of which `weigh` makes `n_passages` of them without storing any.
+    """
+    share = min(item_passages.count() / max(corpus.count() if n_passages is None else n_passages, 1), 1)
     used = item_passages.select(F.explode("terms")).distinct().toArrow()[0].to_numpy()
     common = np.argsort(idf[:NO_TERM], kind="stable")[:COMMON_TERMS]
     terms = np.setdiff1d(np.append(used, common[idf[common] < idf.max()]), NO_TERM)
@@ -63,15 +86,16 @@ def fit_space(item_passages: DataFrame, corpus_passages: DataFrame, idf: np.ndar
         column_of_term = _columns(terms)
         for batch in batches:
             columns = column_of_term[as_matrix(batch["terms"])]
-            values = as_matrix(batch["values"]) * batch["scale"].to_numpy()[:, None] * (columns < n_columns)
+            values = as_matrix(batch["values"]) * (columns < n_columns)
             yield pa.record_batch({"columns": as_lists(columns % n_columns), "values": as_lists(values)})
 
-    sides = [(item_passages, 1), (corpus_passages, scale)]
-    scaled = [side.select("terms", "values", F.lit(factor).cast("float").alias("scale")) for side, factor in sides]
+    def corpus_product(basis: np.ndarray) -> np.ndarray:
+        return share * gram_product(corpus, basis, lambda batches: as_rows(weigh(batches)))
+
     # Every task of the SVD sends a whole product, so there should be no more than the rows need.
-    passages = DataFrame.union(*scaled).hint("rebalance")
+    passages = item_passages.select("terms", "values").hint("rebalance")
     matrix = materialize(passages.mapInArrow(as_rows, "columns array<int>, values array<float>"))
-    _, loadings = right_singular_vectors(matrix, n_columns, rank)
+    _, loadings = right_singular_vectors(matrix, n_columns, rank, further=corpus_product)
     return LatentSpace(terms, np.pad(loadings, [(0, 1), (0, 0)]))
 
 

@@ -7,30 +7,46 @@ orthogonalised; its size depends on the columns and the rank but not on the rows
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _ROWS_AT_A_TIME = 16
-_ROWS_MADE_DENSE = 128
+_ROWS_MADE_DENSE = 32
 _TILE_VALUES = 65_536
 
+BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def right_singular_vectors(
-    rows: DataFrame, n_columns: int, rank: int, oversampling: int = 16, power_steps: int = 1, seed: int = 0
+    rows: DataFrame,
+    n_columns: int,
+    rank: int,
+    oversampling: int = 16,
+    power_steps: int = 1,
+    seed: int = 0,
+    further: Callable[[np.ndarray], np.ndarray] = np.zeros_like,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Up to `rank` leading singular values that are not zero, and their right vectors as columns.
 
-    `rows` has two lists of one fixed length: `columns`, numbered from 0, and their `values`.
+    `rows` has two lists of one fixed length: `columns`, numbered from 0, and their `values`. `further` gives
+    the `gram_product` of the matrix's other rows, which are read only once: the power steps aim the basis
+    by `rows`, and the vectors come from the whole matrix's product with it, by Nyström's method.
     """
     basis = np.random.default_rng(seed).standard_normal((n_columns, rank + oversampling), np.float32)
     for _ in range(power_steps + 1):
-        basis = np.linalg.qr(_gram_product(rows, basis)).Q
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(rows, basis))
-    leading = np.flatnonzero(squares > 1e-5 * squares[-1])[::-1][:rank]
-    return np.sqrt(squares[leading]), basis @ rotation[:, leading]
+        product = gram_product(rows, basis)
+        # With the shift, directions that `rows` lack follow the seed instead of rounding errors.
+        basis = np.linalg.qr(product + basis * (0.1 * np.linalg.norm(product) / np.linalg.norm(basis))).Q
+    product = gram_product(rows, basis) + further(basis)
+    squares, rotation = np.linalg.eigh(basis.T @ product)
+    nonzero = squares > 1e-5 * squares[-1]
+    factor = product @ (rotation[:, nonzero] / np.sqrt(squares[nonzero]))
+    squares, rotation = np.linalg.eigh(factor.T @ factor)
+    values = np.sqrt(squares[::-1][:rank])
+    return values, factor @ (rotation[:, ::-1][:, :rank] / values)
 
 
 def sparse_product(columns: np.ndarray, values: np.ndarray, dense: np.ndarray) -> np.ndarray:
@@ -60,13 +76,13 @@ def _as_dense(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return used, dense
 
 
-def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """The matrix transposed, times the matrix, times `basis`."""
+def gram_product(rows: DataFrame, basis: np.ndarray, prepare: BatchStep = iter) -> np.ndarray:
+    """The matrix transposed, times the matrix, times `basis`. In each task, `prepare` makes its rows from `rows`."""
     shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros_like(shared.value)
-        for batch in batches:
+        for batch in prepare(batches):
             for start in range(0, len(batch), _ROWS_MADE_DENSE):
                 used, dense = _as_dense(batch[start : start + _ROWS_MADE_DENSE])
                 product[used] += dense.T @ (dense @ shared.value[used])
@@ -79,7 +95,7 @@ def _gram_product(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
         yield pa.record_batch({"start": [key[0].as_py()], "tile": [total.tobytes()]})
 
     schema = "start long, tile binary"
-    tiles = rows.select("columns", "values").mapInArrow(multiply, schema).groupBy("start").applyInArrow(add_up, schema)
+    tiles = rows.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add_up, schema)
     result = np.zeros(basis.size, np.float32)
     for start, tile in tiles.collect():
         result[start : start + _TILE_VALUES] = np.frombuffer(tile, np.float32)

@@ -134,6 +134,22 @@ def test_a_word_that_only_documents_use_lies_near_the_item_words_that_it_goes_wi
     assert unit[1:] @ unit[0] == pytest.approx([1, 0], abs=0.05)
 
 
+def test_the_space_is_that_of_all_passages_however_many_they_are(spark, monkeypatch):
+    prose, spaces = Prose(7), []
+    texts = [f"item{number % 2} only{number} {prose.choice(['left', 'right'])}" for number in range(3000)]
+    benchmark = frame(spark, ITEMS, [(0, "item0 left"), (1, "item1 right")])
+
+    def noting_the_space(*arguments):
+        spaces.append(fit_space(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr("matchflow.llm.decontamination.fit_space", noting_the_space)
+    find_leaks(documents(spark, texts), benchmark, LeakSearch(rank=4))
+    own_words = Passages.cut(pa.array([f"only{number}" for number in range(3000)]), 2).word_terms
+    lengths = np.linalg.norm(spaces[0].loadings[spaces[0].rows_of_terms()[own_words]], axis=1)
+    assert lengths.min() > 1e-3 * np.median(lengths) > 0
+
+
 def test_an_answer_confirms_a_loose_paraphrase_and_a_long_quote_needs_none(spark):
     prose = Prose(2)
     question = [f"term{number}" for number in range(30)]
