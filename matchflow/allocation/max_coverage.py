@@ -104,8 +104,9 @@ def _next_level(frontier: DataFrame, pools: Pools, holders: DataFrame, levels: l
         .groupBy("candidate_id")
         .agg(F.min_by(F.coalesce("asker", "first_asker"), F.xxhash64("pool", "candidate_id")).alias("asker"))
     )
+    # Broadcasts would take the earlier levels and the whole assignment through the driver at every level.
     if levels:
-        dealt = dealt.join(as_one_table(levels), "candidate_id", "left_anti")
-    level = materialize(dealt.select("candidate_id", "asker.*").join(holders, "candidate_id", "left"))
+        dealt = dealt.join(as_one_table(levels).hint("merge"), "candidate_id", "left_anti")
+    level = materialize(dealt.select("candidate_id", "asker.*").join(holders.hint("merge"), "candidate_id", "left"))
     release(askers)
     return level
