@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchflow.functions.lists import let
 from matchflow.operators.latest import latest_per_key, patch, upsert, upsert_in_place
 from matchflow.operators.lookup import lookup
+from matchflow.operators.sieve import sift
 from matchflow.plans.documents import typed_table
 from matchflow.sources.tables import RECORD_TABLES, Records
 
@@ -31,6 +32,17 @@ def merge_in_buckets(stored: DataFrame, fetched: DataFrame, table: str, buckets:
     return upsert_in_place(stored, fetched.repartition(buckets, "id"), "id")
 
 
+def merge_in_passing(stored: DataFrame, fetched: DataFrame, table: str) -> DataFrame:
+    """`merge_in_buckets` for tables in any layout. Only rows that may be replaced, or be copies, are shuffled."""
+    touched = fetched.select("id")
+    if table == "tracking":
+        touched = touched.union(stored.groupBy("id").count().where("count > 1").select("id"))
+    suspects, rest = sift(stored, touched, "id")
+    if table == "tracking":
+        suspects = suspects.dropDuplicates(["id"])
+    return rest.union(upsert_in_place(suspects, fetched, "id"))
+
+
 def merge_outcomes(stored: Records, merged: Records, fetched_ids: DataFrame) -> DataFrame:
     """What a merge did to each row: 'kept', 'inserted', 'unchanged' or 'updated', and to which columns."""
     tables = zip(RECORD_TABLES, stored, merged)
