@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import csv
+import os
 from collections.abc import Iterator, Sequence
 from itertools import islice
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+from pyarrow import csv as arrow_csv
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +24,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _LINES_PER_BATCH = 1000
+_BYTES_PER_PARSE = 4 * 2**20
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -41,24 +46,60 @@ def read_csv(spark: SparkSession, folder: str, columns: Sequence[str], skip_head
 
 
 def read_mounted_csv(paths: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """All lines of the files at each `path` on a mounted disk: that `path`, `row_no` from 0, and the cells.
+    """All lines of the files at each `path` on a mounted disk: the columns of `paths`, `row_no` from 0, and the cells.
 
-    As with `read_csv`, cells that are empty or missing are ''.
+    As with `read_csv`, cells that are empty or missing are ''. Small files are parsed many at a time.
+    Long ones, and any that `csv_writer` would not have written so, are read line by line.
     """
-    fields = [("path", T.StringType()), ("row_no", T.LongType()), *[(name, T.StringType()) for name in columns]]
-    schema = T.StructType([T.StructField(*field) for field in fields])
+    added = [("row_no", T.LongType()), *[(name, T.StringType()) for name in columns]]
+    schema = T.StructType([*paths.schema, *[T.StructField(*field) for field in added]])
 
-    def lines_of(path: str) -> Iterator[tuple]:
+    def lines_of(place: int, path: str) -> Iterator[tuple]:
         with open(path, newline="", encoding="utf-8") as file:
             for row_no, cells in enumerate(csv.reader(file)):
                 if len(cells) > len(columns):
                     raise ValueError(f"{path} has more than {len(columns)} columns")
-                yield path, row_no, *cells, *[""] * (len(columns) - len(cells))
+                yield place, row_no, *cells, *[""] * (len(columns) - len(cells))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def line_by_line(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
-        lines = (line for batch in batches for path in batch["path"].to_pylist() for line in lines_of(path))
+        lines = (line for place, path in enumerate(files["path"].to_pylist()) for line in lines_of(place, path))
         while some := list(islice(lines, _LINES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema.names)
+            places, *values = map(pa.array, zip(*some))
+            yield pa.record_batch([*files.take(places).columns, *values], schema.names)
+
+    def at_once(files: pa.RecordBatch) -> list[pa.RecordBatch] | None:
+        texts = [Path(path).read_bytes() for path in files["path"].to_pylist()]
+        text, stops = b"".join(texts), np.cumsum(list(map(len, texts)))
+        codes = np.frombuffer(text, np.uint8)
+        breaks, quotes = np.flatnonzero(codes == ord("\n")), np.flatnonzero(codes == ord('"'))
+        # A line break after an odd number of quotes lies inside a cell.
+        ends = breaks[np.searchsorted(quotes, breaks) % 2 == 0]
+        if not np.isin(stops - 1, ends).all() or (codes[np.append(0, ends[:-1] + 1)] != ord('"')).any():
+            return None
+        try:
+            cells = arrow_csv.read_csv(
+                pa.BufferReader(text),
+                arrow_csv.ReadOptions(column_names=columns, use_threads=False, block_size=len(text) + 1),
+                arrow_csv.ParseOptions(newlines_in_values=True),
+                arrow_csv.ConvertOptions(column_types=dict.fromkeys(columns, pa.string())),
+            )
+        except pa.ArrowInvalid:
+            return None
+        if len(cells) != len(ends):
+            return None
+        places = np.searchsorted(stops, ends, side="right")
+        row_no = np.arange(len(places)) - np.searchsorted(places, places)
+        return pa.table([*files.take(places).columns, pa.array(row_no), *cells.columns], schema.names).to_batches()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array(list(map(os.path.getsize, batch["path"].to_pylist())), np.int64)
+            yield from line_by_line(batch.filter(sizes > _BYTES_PER_PARSE))
+            small = np.flatnonzero(sizes <= _BYTES_PER_PARSE)
+            turns = np.cumsum(sizes[small]) // _BYTES_PER_PARSE
+            for turn in np.unique(turns):
+                files = batch.take(small[turns == turn])
+                yield from at_once(files) or line_by_line(files)
 
     return paths.mapInArrow(read, schema)

@@ -71,14 +71,14 @@ def report_locations(spark: SparkSession, folder: str) -> DataFrame:
 def read_report_lines(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The lines of all reports: `facility_id`, their `file`, `row_no`, which is 0 for the header, and the cells."""
     if root := mounted_path(spark, folder):
-        lines = read_mounted_csv(list_files(spark, root), cell_names(layout))
-        placed, row_no = lines.withColumns({"facility": _name_in_path(), "file": _mounted_file()}), F.col("row_no")
-    else:
-        with _few_listing_tasks(spark):
-            lines = read_csv(spark, folder, [*cell_names(layout), "facility"], skip_header=False)
-        # A file is read by one task, so the ids rise from line to line.
-        placed = lines.select("*", _file().alias("file"), F.monotonically_increasing_id().alias("line"))
-        row_no = F.row_number().over(Window.partitionBy("facility_id").orderBy("line")).cast("long") - 1
+        named = list_files(spark, root).withColumn("facility", _name_in_path())
+        lines = read_mounted_csv(_with_facility_id(named, folder).select("facility_id", "path"), cell_names(layout))
+        return lines.select("facility_id", _mounted_file().alias("file"), "row_no", *cell_names(layout))
+    with _few_listing_tasks(spark):
+        lines = read_csv(spark, folder, [*cell_names(layout), "facility"], skip_header=False)
+    # A file is read by one task, so the ids rise from line to line.
+    placed = lines.select("*", _file().alias("file"), F.monotonically_increasing_id().alias("line"))
+    row_no = F.row_number().over(Window.partitionBy("facility_id").orderBy("line")).cast("long") - 1
     return _with_facility_id(placed, folder).select("facility_id", "file", row_no.alias("row_no"), *cell_names(layout))
 
 
