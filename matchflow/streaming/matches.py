@@ -8,15 +8,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.functions.lists import members
 from matchflow.operators.latest import upsert
+from matchflow.operators.sieve import sift
 from matchflow.plans import matching
 from matchflow.plans.demand import facilities_in_need, open_demand
 from matchflow.plans.documents import current_documents, typed_table
-from matchflow.plans.history import each_listing_once, sendings, sent_pairs
+from matchflow.plans.history import sendings, sent_pairs, without_copies
 from matchflow.plans.incremental import listing, matches_involving
 from matchflow.plans.matching import PAIR
-from matchflow.plans.supply import candidate_supply
-from matchflow.scratch import materialize
+from matchflow.plans.supply import OFFER_COLUMNS, candidate_supply
+from matchflow.scratch import materialize, materialize_together
 from matchflow.session import run_together
 from matchflow.sources.pages import ARRIVAL_KEY, ARRIVAL_ORDER, parse_pages, quarantined
 from matchflow.sources.tables import RECORD_TABLES, SCHEMAS, Records
@@ -83,7 +85,7 @@ class LiveMatches(StreamJob):
             stored = self.stored
             self.demand.upsert(facilities_in_need(stored.facilities, stored.needs), INITIAL_LOAD)
             pairs = matching.matches(self.demand.read(), candidate_supply(stored.candidates), stored.candidate_tags)
-            self.sent.upsert(_times_sent(_tallies(stored.tracking, 1)), INITIAL_LOAD)
+            self.sent.upsert(_times_sent(_tallies(without_copies(stored.tracking), 1)), INITIAL_LOAD)
             self.matches.upsert(matching.mark_previously_sent(pairs, self.sent.read()), INITIAL_LOAD)
         return pages
 
@@ -110,13 +112,16 @@ class LiveMatches(StreamJob):
         in_need = facilities_in_need(now("facilities"), listing(now("needs"), "facility", facilities))
         self.demand.upsert(facilities.join(in_need, "facility_id", "left"), batch_id)
         demand = materialize(self.demand.read(batch_id + 1).dropna(subset=["regions"]))
-        supply = candidate_supply(now("candidates"))
-        return materialize(matches_involving(demand, supply, now("candidate_tags"), facilities, candidates))
+        # Matching reads these many times, and each read would merge the edits in again.
+        offers = candidate_supply(now("candidates")).select("candidate_id", *OFFER_COLUMNS)
+        supply, tags = materialize_together(offers, now("candidate_tags"))
+        return materialize(matches_involving(demand, supply, tags, facilities, candidates))
 
     def _recount_history(self, edited_ids: DataFrame, old: DataFrame, batch_id: int) -> None:
         """Take the edited mailings' old versions out of the counts, and put their new ones in."""
         new = materialize(self.fetched["tracking"].read(batch_id + 1, edited_ids))
-        changes = materialize(_times_sent(_tallies(old, -1).union(_tallies(new, 1))).where("times_sent <> 0"))
+        tallies = _tallies(old.dropDuplicates(["id"]), -1).union(_tallies(new, 1))
+        changes = materialize(_times_sent(tallies).where("times_sent <> 0"))
         self.sent.upsert(_times_sent(changes.union(self.sent.read(batch_id, changes.select(*PAIR)))), batch_id)
 
     def _store_edits(self, pages: DataFrame, batch_id: int) -> Records:
@@ -136,13 +141,17 @@ class LiveMatches(StreamJob):
             edited = getattr(edits, name)
             if edited.isEmpty():
                 return edited
-            return materialize(self._table_before(name, batch_id).join(edited.select("id"), "id", "left_semi"))
+            stored = sift(getattr(self.stored, name), edited, "id").suspects
+            return materialize(self._with_edits(stored, name, batch_id).join(edited.select("id"), "id", "left_semi"))
 
         found = run_together(self.spark, [partial(earlier_versions, name) for name in _FACILITY_LINKS])
         return dict(zip(_FACILITY_LINKS, found))
 
     def _table_before(self, name: str, batch_id: int) -> DataFrame:
-        return upsert(getattr(self.stored, name), self.fetched[name].read(batch_id).drop(*ARRIVAL_ORDER), "id")
+        return self._with_edits(getattr(self.stored, name), name, batch_id)
+
+    def _with_edits(self, stored: DataFrame, name: str, batch_id: int) -> DataFrame:
+        return upsert(stored, self.fetched[name].read(batch_id).drop(*ARRIVAL_ORDER), "id")
 
 
 def _facilities_affected(edits: Records, replaced: Mapping[str, DataFrame]) -> DataFrame:
@@ -154,7 +163,8 @@ def _facilities_affected(edits: Records, replaced: Mapping[str, DataFrame]) -> D
 
 
 def _tallies(tracking: DataFrame, sign: int) -> DataFrame:
-    return sendings(each_listing_once(tracking)).select(*PAIR, F.lit(sign).alias("times_sent"))
+    listed = tracking.withColumn("candidates", members("candidates"))
+    return sendings(listed).select(*PAIR, F.lit(sign).alias("times_sent"))
 
 
 def _times_sent(tallies: DataFrame) -> DataFrame:
