@@ -25,13 +25,13 @@ from matchflow.jobs.runs import (
 from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.options import LISTS_HOUR, LISTS_WEEKDAYS, RunOptions
 from matchflow.plans import flags, mailing, matching, reports
-from matchflow.plans.demand import open_demand
+from matchflow.plans.demand import facilities_in_need
 from matchflow.plans.history import as_log, sent_pairs
 from matchflow.plans.mailing import CANDIDATE_LISTS
 from matchflow.plans.messages import CANDIDATE_LIST_SETTINGS, NO_CANDIDATES_SETTINGS, Messages, envelopes
 from matchflow.plans.refresh import repoint
-from matchflow.plans.supply import candidate_supply
-from matchflow.scratch import materialize, scratch_scope
+from matchflow.plans.supply import OFFER_COLUMNS, candidate_supply
+from matchflow.scratch import materialize, materialize_together, scratch_scope
 from matchflow.session import run_together
 from matchflow.sinks.editions import editions_in
 from matchflow.sinks.report_files import write_reports
@@ -284,7 +284,9 @@ def _with_records_pending(attempt: Attempt, planned: _Planned, options: RunOptio
 
 def _find_lists(records: Records) -> tuple[DataFrame, DataFrame]:
     """The facilities in need with `match_count` and `new_count`, and their matches as marked pairs of ids."""
-    demand, supply = open_demand(records.facilities, records.needs), candidate_supply(records.candidates)
+    # Matching reads both sides several times, and each read would spell out their labels anew.
+    offers = candidate_supply(records.candidates).select("candidate_id", *OFFER_COLUMNS)
+    demand, supply = materialize_together(facilities_in_need(records.facilities, records.needs), offers)
     pairs = matching.labelled_matches(demand, supply, records.candidate_tags, records.tracking)
     matches = materialize(pairs.select(*matching.PAIR, "previously_sent"))
     ones = matches.selectExpr("facility_id", "1 AS match_count", "int(previously_sent = 'No') AS new_count")
