@@ -10,8 +10,6 @@ practice that the facility asked for.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from matchflow.operators.latest import latest_per_key
 from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
 from matchflow.operators.leaders import join_leaders
 from matchflow.operators.lookup import lookup
+from matchflow.operators.sieve import sift
 from matchflow.plans.demand import facilities_in_need
 from matchflow.plans.history import sent_pairs
 from matchflow.plans.matching import PAIR, fits_rules, tag_grants
@@ -34,47 +33,78 @@ DEEPENING = 8
 CHANCE_OF_ANYWHERE = 0.1
 PRACTICE_WEIGHT = 2.0
 
+# Up to this depth, Spark cuts a window to its top in every task before the shuffle, so no group overloads a task.
+_DEEPEST_PARTIAL_TOP = 1000
+
 
 def suggest_candidate_tags(records: Records, per_facility: int = 5) -> DataFrame:
     """The best available candidates for each facility in need that it neither matches nor was ever sent.
 
     Not every pair is scored. The facilities with a region and a practice in common share one ranking,
-    and each reads down its rankings, deeper with every pass, until it has met enough new candidates.
-    The result is the exact top. `source_region` is null for the route that needs no region.
+    and each reads down its rankings, deeper with every pass, until it has met enough new candidates
+    or the scores fall below its `floor`, the last of a full list so far. A glance at the head of every
+    ranking sets that floor. The result is the exact top. `source_region` is null for the route that
+    needs no region.
     """
     supply = candidate_supply(records.candidates)
     demand, known = materialize_together(facilities_in_need(records.facilities, records.needs), _known_pairs(records))
     picks = materialize(_hand_picks(known, records.facilities, supply))
     readers = _with_groups(demand, "regions", "practices", "home").select("facility_id", "home")
     routes, standings = run_together(
-        demand.sparkSession, [lambda: _routes(readers, picks), lambda: _standings(supply, picks)]
+        demand.sparkSession, [lambda: materialize(_routes(readers, picks)), lambda: _standings(supply, picks)]
+    )
+
+    offers = materialize(supply.where("available").select("candidate_id", *OFFER_COLUMNS))
+    best, depth, readers = None, min(max(per_facility, 1), FIRST_DEPTH), readers.withColumn("floor", F.lit(0.0))
+    while best is None or not readers.isEmpty():
+        leading = materialize(_leading_candidates(readers, depth, routes, standings))
+        read = materialize(_judged(leading, demand, offers, known))
+        found = read.where("is_new").select(*PAIR, "source_region", "score")
+        best = materialize(_best_of(found, best, per_facility))
+        readers = materialize(_reading_on(read, best, depth, per_facility))
+        release(leading, read)
+        depth = FIRST_DEPTH if depth < FIRST_DEPTH else depth * DEEPENING
+    return best
+
+
+def _judged(leading: DataFrame, demand: DataFrame, offers: DataFrame, known: DataFrame) -> DataFrame:
+    """Add `is_new`: whether the pair is neither known nor a match by rule."""
+    (known, _), (offers, _), busy = run_together(
+        leading.sparkSession,
+        [
+            lambda: sift(known, leading, "facility_id"),
+            lambda: sift(offers, leading, "candidate_id"),
+            lambda: busy_keys(sketch_keys(leading, ["candidate_id"])),
+        ],
+    )
+    return (
+        lookup(leading.join(known, PAIR, "left"), offers, ["candidate_id"], busy=busy)
+        .join(demand, "facility_id")
+        .select(*leading.columns, (F.isnull("tagged") & ~fits_rules()).alias("is_new"))
     )
 
-    found, depth = [], FIRST_DEPTH
-    while not found or not readers.isEmpty():
-        leading = materialize(_leading_candidates(readers.withColumn("depth", F.lit(depth)), routes, standings))
-        judged = (
-            lookup(leading, supply.select("candidate_id", *OFFER_COLUMNS), ["candidate_id"])
-            .join(demand, "facility_id")
-            .join(known, PAIR, "left")
-            .withColumn("is_new", F.isnull("tagged") & ~fits_rules())
-        )
-        read = materialize(judged.select(*PAIR, "home", "source_region", "score", "is_new"))
-        release(leading)
-        found.append(read.where("is_new"))
-        wants_more = (F.count("*") == depth) & (F.count_if("is_new") < per_facility)
-        readers = read.groupBy("facility_id", "home").agg(wants_more.alias("more")).where("more").drop("more")
-        depth *= DEEPENING
 
+def _best_of(found: DataFrame, best: DataFrame | None, per_facility: int) -> DataFrame:
+    """Each facility's top among the pairs just `found` and the `best` before them."""
+    pairs = found if best is None else found.unionByName(best.drop("place"))
     best_first = Window.partitionBy("facility_id").orderBy(F.desc("score"), "candidate_id")
     return (
-        latest_per_key(reduce(DataFrame.union, found), PAIR, ["score", "source_region"])
+        latest_per_key(pairs, PAIR, ["score", "source_region"])
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= per_facility)
         .select("facility_id", "place", "candidate_id", "source_region", "score")
     )
 
 
+def _reading_on(read: DataFrame, best: DataFrame, depth: int, per_facility: int) -> DataFrame:
+    """The readers whose ranking may still hold one of their facility's best, with its `floor`."""
+    wants_more = (F.count("*") == depth) & (F.count_if("is_new") < per_facility)
+    reached = read.groupBy("facility_id", "home").agg(wants_more.alias("more"), F.min("score").alias("last"))
+    floors = best.where(F.col("place") == per_facility).selectExpr("facility_id", "score AS floor")
+    floored = reached.where("more").join(floors, "facility_id", "left").fillna(0.0, ["floor"])
+    return floored.where(F.col("last") >= F.col("floor")).select("facility_id", "home", "floor")
+
+
 def _known_pairs(records: Records) -> DataFrame:
     """The pairs that were ever mailed or are `tagged`."""
     tagged = tag_grants(records.candidate_tags).select(*PAIR, F.lit(True).alias("tagged"))
@@ -136,14 +166,23 @@ def _standings(supply: DataFrame, picks: DataFrame) -> DataFrame:
     return materialize(ranked.selectExpr("source", "candidate_id", "rank", "appeal / total AS share"))
 
 
-def _leading_candidates(readers: DataFrame, routes: DataFrame, standings: DataFrame) -> DataFrame:
-    """Each reader with the top `depth` of its home group, who are all among the top `depth` of their source."""
-    travelled = routes.join(readers.select("home", "depth").distinct(), "home")
-    scored = join_leaders(travelled, standings, "source").selectExpr(
-        "home", "candidate_id", "source.region AS source_region", "chance * share AS score"
+def _leading_candidates(readers: DataFrame, depth: int, routes: DataFrame, standings: DataFrame) -> DataFrame:
+    """Each reader with the top `depth` of its home group, down to its `floor`. All are in the top of their source."""
+    is_leading, is_high = F.col("rank") < depth, F.col("score") >= F.col("floor")
+    homes = readers.groupBy("home").agg(F.min("floor").alias("floor"), F.lit(depth).alias("depth"))
+    travelled = materialize(sift(routes, readers, "home").suspects.join(homes, "home"))
+    heads = sift(standings.where(is_leading), travelled, "source").suspects
+    scored = join_leaders(travelled, heads, "source").selectExpr(
+        "home", "candidate_id", "source.region AS source_region", "chance * share AS score", "floor"
     )
-    best_routes = latest_per_key(scored, ["home", "candidate_id"], ["score", "source_region"])
-    return join_leaders(readers, materialize(_ranked(best_routes, "home", "score")), "home")
+    high = scored.where(is_high).drop("floor")
+    best_routes = latest_per_key(high, ["home", "candidate_id"], ["score", "source_region"])
+    if depth <= _DEEPEST_PARTIAL_TOP:
+        place = F.row_number().over(Window.partitionBy("home").orderBy(F.desc("score"), "candidate_id"))
+        best_routes = best_routes.withColumn("place", place).where(F.col("place") <= depth).drop("place")
+    ranked = materialize(_ranked(best_routes, "home", "score").where(is_leading))
+    leading = join_leaders(readers.withColumn("depth", F.lit(depth)), ranked, "home")
+    return leading.where(is_high).select(*PAIR, "home", "source_region", "score")
 
 
 def _ranked(rows: DataFrame, group: str, merit: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from matchflow.operators.pairs import tiled_join
 
+_FIRST_BAND = 8
+
 
 def join_leaders(askers: DataFrame, ranked: DataFrame, group: str) -> DataFrame:
     """Join each asker to the members of its `group` whose `rank`, counted from 0, is below its `depth`.
@@ -15,7 +17,7 @@ def join_leaders(askers: DataFrame, ranked: DataFrame, group: str) -> DataFrame:
     square root, so an asker is copied only a few times and meets few members beyond its depth.
     A group with very many askers is spread over tasks.
     """
-    bands = F.sequence(F.lit(0), F.floor(F.sqrt(F.col("depth") - 1)))
+    bands = F.sequence(F.lit(0), F.floor(F.sqrt((F.col("depth") - 1) / _FIRST_BAND)))
     asking = askers.where("depth > 0").withColumn("_band", F.explode(bands))
-    banded = ranked.withColumn("_band", F.floor(F.sqrt("rank")))
+    banded = ranked.withColumn("_band", F.floor(F.sqrt(F.col("rank") / _FIRST_BAND)))
     return tiled_join(asking, banded, [group, "_band"], askers.columns, ["rank"]).where("rank < depth").drop("_band")
