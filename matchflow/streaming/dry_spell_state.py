@@ -1,8 +1,9 @@
-"""The state that the notify-once stream keeps for one facility in one period: its runs, each once and in order."""
+"""The state that the notify-once stream keeps for a group of facilities in one period: their runs, each once."""
 
 import sys
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -11,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState
 # Ship this function with each task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "micros array<bigint>, tracking_id array<string>, is_dry array<boolean>"
+STATE_SCHEMA = "facility_id array<string>, micros array<bigint>, tracking_id array<string>, is_dry array<boolean>"
 SUMMARY_COLUMNS = {
     "facility_id": "string",
     "period": "bigint",
@@ -26,14 +27,19 @@ SUMMARY_SCHEMA = ", ".join(map(" ".join, SUMMARY_COLUMNS.items()))
 
 
 def add_runs(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put new runs in their places, however late they are, and sum up the period anew. Repeats change nothing."""
-    runs = set(zip(*state.get)) if state.exists else set()
-    n_known = len(runs)
+    """Put new runs in their places, however late, and sum up their facilities anew. Repeats change nothing."""
+    _, period = key
+    known, arrived = set(zip(*state.get)) if state.exists else set(), set()
     for rows in arrivals:
-        runs.update(zip(rows["micros"].tolist(), rows["tracking_id"].tolist(), rows["is_dry"].tolist()))
-    if len(runs) > n_known:
-        micros, ids, is_dry = map(list, zip(*sorted(runs)))
-        state.update((micros, ids, is_dry))
-        spells = sum(dry and not before for before, dry in pairwise([False, *is_dry]))
-        summary = (*key, len(runs), sum(is_dry), spells, is_dry[0], is_dry[-1], ids[-1])
-        yield pd.DataFrame([summary], columns=list(SUMMARY_COLUMNS), dtype=object)
+        arrived.update(zip(*[rows[name].tolist() for name in ("facility_id", "micros", "tracking_id", "is_dry")]))
+    if changed := set(map(itemgetter(0), arrived - known)):
+        runs = sorted(known | arrived)
+        state.update(tuple(map(list, zip(*runs))))
+        summaries = [_summary(own, period) for facility, own in groupby(runs, itemgetter(0)) if facility in changed]
+        yield pd.DataFrame(summaries, columns=list(SUMMARY_COLUMNS), dtype=object)
+
+
+def _summary(runs: Iterator[tuple], period: int) -> tuple:
+    facilities, _, ids, is_dry = zip(*runs)
+    spells = sum(dry and not before for before, dry in pairwise([False, *is_dry]))
+    return facilities[0], period, len(ids), sum(is_dry), spells, is_dry[0], is_dry[-1], ids[-1]

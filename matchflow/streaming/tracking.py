@@ -94,10 +94,14 @@ class DrySpells(AggregateJob):
     across their borders.
 
     A period is a week. Facilities that are busy in `backlog`, the log as it stands when the job first
-    starts, get shorter ones for good, so that no key holds many more than `RUNS_PER_PERIOD`.
+    starts, get shorter ones for good, so that no key holds many more than `RUNS_PER_PERIOD`. The others
+    share their keys in groups of up to about that many runs a week, since each key costs a pandas call.
+    Without a backlog to size the groups by, every facility has keys of its own.
     """
 
     RUNS_PER_PERIOD = 1000
+    # Leaves room for a log that outgrows a small backlog.
+    LEAST_GROUPS = 256
 
     schema = dry_spell_state.SUMMARY_SCHEMA
     keys = ["facility_id", "period"]
@@ -106,21 +110,28 @@ class DrySpells(AggregateJob):
         super().__init__(spark, folder)
         self.backlog = backlog
         self.short_periods = self.table("short_periods", "facility_id string, length bigint", ["facility_id"])
+        self.sharing = self.table("sharing", "groups bigint", ["groups"])
 
     def prepare(self, tracking: DataFrame) -> DataFrame:
         if self.short_periods.is_new():
             lengths = self.short_periods.read() if self.backlog is None else self._period_lengths(self.backlog)
             self.short_periods.upsert(lengths, INITIAL_LOAD)
-        micros = F.unix_micros("created_at")
+        if self.sharing.is_new():
+            groups = self.sharing.read() if self.backlog is None else self._group_count(self.backlog)
+            self.sharing.upsert(groups, INITIAL_LOAD)
+        micros, group = F.unix_micros("created_at"), F.xxhash64("facility_id")
+        if shared := self.sharing.read().first():
+            group = F.when(F.isnull("length"), F.pmod(group, F.lit(shared.groups))).otherwise(group)
         paced = logged_runs(tracking).join(F.broadcast(self.short_periods.read()), "facility_id", "left")
         runs = paced.select(
             "facility_id",
+            group.alias("group"),
             (micros - F.pmod(micros, F.least("length", F.lit(7 * DAY)))).alias("period"),
             micros.alias("micros"),
             "tracking_id",
             (~F.col("had_any")).alias("is_dry"),
         )
-        return runs.groupBy(*self.keys).applyInPandasWithState(
+        return runs.groupBy("group", "period").applyInPandasWithState(
             dry_spell_state.add_runs, self.schema, dry_spell_state.STATE_SCHEMA, self.output_mode, "NoTimeout"
         )
 
@@ -135,6 +146,12 @@ class DrySpells(AggregateJob):
             F.max_by("ends_dry", "period").alias("flag_after"),
         )
 
+    def _group_count(self, backlog: DataFrame) -> DataFrame:
+        """The `groups` that the fullest week needs; no row if there was no run."""
+        weeks = logged_runs(backlog).groupBy(F.floor(F.unix_micros("created_at") / (7 * DAY))).count()
+        needed = weeks.select(F.ceil(F.max("count") / self.RUNS_PER_PERIOD).alias("groups")).dropna()
+        return needed.select(F.greatest("groups", F.lit(self.LEAST_GROUPS)).alias("groups"))
+
     def _period_lengths(self, backlog: DataFrame) -> DataFrame:
         """For a bounded number of busy facilities, the microseconds in which they have had `RUNS_PER_PERIOD` runs."""
         runs = logged_runs(backlog)
