@@ -34,3 +34,11 @@ def test_a_morning_with_staff_edits_shuffles_only_listings_of_its_matches(spark,
     rows, work = run_query(spark, mailings.mailing_with_staff_edits, tmp_path, one_morning, tracking=LONG_LOG)
     assert (rows["f1"]["match_count"], rows["f1"]["new_count"]) == (4, 1)
     assert work.shuffled_bytes < LITTLE
+
+
+def test_a_catch_up_does_not_shuffle_every_pair_that_was_ever_sent(spark, tmp_path):
+    one_day = (mailings.DEFAULT_WEEK[0],) * 2
+    too_late = mailing("k6", "f1", ["c3"], created_at=mailings.DEFAULT_RUN.run_at)
+    rows, work = run_query(spark, mailings.scheduled_week_catch_up, tmp_path, one_day, tracking=[*LONG_LOG, too_late])
+    assert (rows["f1"]["match_count"], rows["f1"]["new_count"]) == (4, 1)
+    assert work.shuffled_bytes < LITTLE
