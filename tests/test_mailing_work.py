@@ -5,7 +5,7 @@ import random
 import pytest
 
 from matchflow.queries import mailings
-from tests.small_market import TABLES, mailing
+from tests.small_market import TABLES, candidate, mailing
 from tests.support import by_key, rows_of, utc, write_tables
 from tests.workload import workload
 
@@ -42,3 +42,10 @@ def test_a_catch_up_does_not_shuffle_every_pair_that_was_ever_sent(spark, tmp_pa
     rows, work = run_query(spark, mailings.scheduled_week_catch_up, tmp_path, one_day, tracking=[*LONG_LOG, too_late])
     assert (rows["f1"]["match_count"], rows["f1"]["new_count"]) == (4, 1)
     assert work.shuffled_bytes < LITTLE
+
+
+def test_two_mornings_do_not_shuffle_the_answers_of_unlisted_candidates(spark, tmp_path):
+    unlisted = candidate("c9", ["ICU"], ["Nowhere"], name=" ".join(STRANGERS))
+    rows, work = run_query(spark, mailings.mailing_two_cycles, tmp_path, candidates=[*TABLES["candidates"], unlisted])
+    assert rows["f1"]["match_count"] == 4
+    assert work.shuffled_bytes < LITTLE
