@@ -10,10 +10,11 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from matchflow import files
@@ -35,10 +36,14 @@ def write_files(lines: DataFrame, root: str, name: str) -> None:
     so a task that runs twice leaves the same files as one that runs once.
     """
 
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        runs = pc.run_end_encode(batch["folder"])
+        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        return zip(runs.values.to_pylist(), pc.binary_join(grouped, pa.scalar(b"", batch["line"].type)).to_pylist())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draft = f".{uuid.uuid4().hex}"
-        rows = (row for batch in batches for row in zip(batch["folder"].to_pylist(), batch["line"].to_pylist()))
-        for folder, own in groupby(rows, itemgetter(0)):
+        for folder, own in groupby(chain.from_iterable(map(stretches, batches)), itemgetter(0)):
             os.makedirs(f"{root}/{folder}", exist_ok=True)
             with open(f"{root}/{folder}/{draft}", "xb") as file:
                 file.writelines(map(itemgetter(1), own))

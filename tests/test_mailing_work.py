@@ -5,8 +5,9 @@ import random
 import pytest
 
 from matchflow.queries import mailings
+from matchflow.session import using_settings
 from tests.small_market import TABLES, candidate, mailing
-from tests.support import by_key, rows_of, utc, write_tables
+from tests.support import assert_same_rows, by_key, rows_of, utc, write_tables
 from tests.workload import workload
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -49,3 +50,12 @@ def test_two_mornings_do_not_shuffle_the_answers_of_unlisted_candidates(spark, t
     rows, work = run_query(spark, mailings.mailing_two_cycles, tmp_path, candidates=[*TABLES["candidates"], unlisted])
     assert rows["f1"]["match_count"] == 4
     assert work.shuffled_bytes < LITTLE
+
+
+def test_reports_in_any_layout_are_whole_across_batches_and_leave_the_log_in_place(spark, tmp_path):
+    folder = write_tables(tmp_path, **TABLES | {"tracking": LONG_LOG})
+    with using_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 40}), workload(spark) as work:
+        lines = mailings.custom_layout_reports(spark, folder, [("name", "Name")])
+    expected = [{"row_no": at, "cell_1": name} for at, name in enumerate(["Name", "C3", "C1", "C2", "C7"])]
+    assert_same_rows(lines.where("facility_id = 'f1'").drop("facility_id"), expected)
+    assert work.shuffled_bytes < LITTLE
