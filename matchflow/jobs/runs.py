@@ -25,7 +25,7 @@ from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.options import RunOptions
 from matchflow.session import run_together
 from matchflow.sinks.editions import Editions, editions_in
-from matchflow.sinks.report_files import read_reports
+from matchflow.sinks.report_files import read_reports, report_lengths
 
 # The columns of `outcomes`. Reminders leave those from `match_count` on null.
 OUTCOME_COLUMNS = {
@@ -69,6 +69,11 @@ class Run:
         rows = read_reports(self.spark, f"{self.folder}/reports", layout)
         return rows.join(self.table("manifest"), "facility_id", "left_semi")
 
+    def report_lengths(self, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+        """The number of `report_rows` that `reports` has for each `facility_id`."""
+        lengths = report_lengths(self.spark, f"{self.folder}/reports", layout)
+        return lengths.join(self.table("manifest"), "facility_id", "left_semi")
+
 
 @dataclass
 class Attempt:

@@ -110,7 +110,7 @@ def mailing_dry_run(spark: SparkSession, data_dir: str, options: RunOptions = DE
     lists = candidate_lists.send_candidate_lists(records, settings, out_dir, dry)
     reminders = needs_requests.send_needs_requests(records.facilities, settings, out_dir, dry)
     planned = {
-        CANDIDATE_LISTS: matching.with_totals(lists.outcomes(), _ones(lists.reports(), "report_rows")),
+        CANDIDATE_LISTS: matching.with_totals(lists.outcomes(), lists.report_lengths()),
         NEEDS_REQUESTS: reminders.outcomes().withColumn("report_rows", F.lit(0)),
     }
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 from pathlib import Path
 
@@ -53,6 +53,25 @@ def read_mounted_csv(paths: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     added = [("row_no", T.LongType()), *[(name, T.StringType()) for name in columns]]
     schema = T.StructType([*paths.schema, *[T.StructField(*field) for field in added]])
+    return paths.mapInArrow(_line_reader(schema.names, columns), schema)
+
+
+def count_mounted_csv(paths: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add to `paths` the number of `lines` that `read_mounted_csv` gives for each. No cell leaves its task."""
+    read = _line_reader(["place", "path", "row_no", *columns], columns)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.zeros(len(batch), np.int64)
+            for lines in read([pa.record_batch({"place": np.arange(len(batch)), "path": batch["path"]})]):
+                np.add.at(counts, lines.column(0).to_numpy(), 1)
+            yield batch.append_column("lines", pa.array(counts))
+
+    return paths.mapInArrow(count, T.StructType([*paths.schema, T.StructField("lines", T.LongType())]))
+
+
+def _line_reader(names: list[str], columns: Sequence[str]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Turns batches of files into batches of their lines, whose columns have these `names`."""
 
     def lines_of(place: int, path: str) -> Iterator[tuple]:
         with open(path, newline="", encoding="utf-8") as file:
@@ -66,7 +85,7 @@ def read_mounted_csv(paths: DataFrame, columns: Sequence[str]) -> DataFrame:
         lines = (line for place, path in enumerate(files["path"].to_pylist()) for line in lines_of(place, path))
         while some := list(islice(lines, _LINES_PER_BATCH)):
             places, *values = map(pa.array, zip(*some))
-            yield pa.record_batch([*files.take(places).columns, *values], schema.names)
+            yield pa.record_batch([*files.take(places).columns, *values], names)
 
     def at_once(files: pa.RecordBatch) -> list[pa.RecordBatch] | None:
         texts = [Path(path).read_bytes() for path in files["path"].to_pylist()]
@@ -90,7 +109,7 @@ def read_mounted_csv(paths: DataFrame, columns: Sequence[str]) -> DataFrame:
             return None
         places = np.searchsorted(stops, ends, side="right")
         row_no = np.arange(len(places)) - np.searchsorted(places, places)
-        return pa.table([*files.take(places).columns, pa.array(row_no), *cells.columns], schema.names).to_batches()
+        return pa.table([*files.take(places).columns, pa.array(row_no), *cells.columns], names).to_batches()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,4 +121,4 @@ def read_mounted_csv(paths: DataFrame, columns: Sequence[str]) -> DataFrame:
                 files = batch.take(small[turns == turn])
                 yield from at_once(files) or line_by_line(files)
 
-    return paths.mapInArrow(read, schema)
+    return read

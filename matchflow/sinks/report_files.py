@@ -14,7 +14,7 @@ from matchflow import files
 from matchflow.layouts import DEFAULT_LAYOUT, Layout
 from matchflow.plans.reports import cell_names
 from matchflow.session import is_local, shuffle_partitions, using_settings
-from matchflow.sinks.csv_files import csv_line, csv_writer, read_csv, read_mounted_csv
+from matchflow.sinks.csv_files import count_mounted_csv, csv_line, csv_writer, read_csv, read_mounted_csv
 from matchflow.sinks.mounted_files import list_files, mounted_path, write_files
 
 _ROW_ORDER = ["previously_sent", "candidate_id"]
@@ -71,8 +71,7 @@ def report_locations(spark: SparkSession, folder: str) -> DataFrame:
 def read_report_lines(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
     """The lines of all reports: `facility_id`, their `file`, `row_no`, which is 0 for the header, and the cells."""
     if root := mounted_path(spark, folder):
-        named = list_files(spark, root).withColumn("facility", _name_in_path())
-        lines = read_mounted_csv(_with_facility_id(named, folder).select("facility_id", "path"), cell_names(layout))
+        lines = read_mounted_csv(_mounted_reports(spark, root, folder), cell_names(layout))
         return lines.select("facility_id", _mounted_file().alias("file"), "row_no", *cell_names(layout))
     with _few_listing_tasks(spark):
         lines = read_csv(spark, folder, [*cell_names(layout), "facility"], skip_header=False)
@@ -88,6 +87,20 @@ def read_reports(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYO
     return lines.toDF("facility_id", "file", "row_no", *[field for field, _ in layout])
 
 
+def report_lengths(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+    """The number of `report_rows` below the header in each `facility_id`'s report, as read from its file."""
+    if root := mounted_path(spark, folder):
+        counted = count_mounted_csv(_mounted_reports(spark, root, folder), cell_names(layout))
+    else:
+        counted = read_report_lines(spark, folder, layout).groupBy("facility_id").agg(F.count("*").alias("lines"))
+    return counted.selectExpr("facility_id", "greatest(lines - 1, 0) AS report_rows")
+
+
+def _mounted_reports(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    named = list_files(spark, root).withColumn("facility", _name_in_path())
+    return _with_facility_id(named, folder).select("facility_id", "path")
+
+
 def _many_small_files(spark: SparkSession) -> dict[str, object]:
     return {
         # On a cluster, tasks move their own files into place; a single process would take hours over
