@@ -59,3 +59,10 @@ def test_reports_in_any_layout_are_whole_across_batches_and_leave_the_log_in_pla
     expected = [{"row_no": at, "cell_1": name} for at, name in enumerate(["Name", "C3", "C1", "C2", "C7"])]
     assert_same_rows(lines.where("facility_id = 'f1'").drop("facility_id"), expected)
     assert work.shuffled_bytes < LITTLE
+
+
+def test_links_lead_to_whole_reports_without_a_shuffle_of_the_log_or_of_unlisted_candidates(spark, tmp_path):
+    candidates = [*TABLES["candidates"], candidate("c9", ["ICU"], ["Nowhere"], name=" ".join(STRANGERS))]
+    rows, work = run_query(spark, mailings.follow_report_links, tmp_path, tracking=LONG_LOG, candidates=candidates)
+    assert (rows["f1"]["report_rows"], rows["f1"]["new_rows"]) == (4, 1)
+    assert work.shuffled_bytes < LITTLE
