@@ -260,6 +260,7 @@ def _plan_run(records: Records, out_dir: str, options: RunOptions, unrefreshed:
     if options.failed_only:
         failed = failed_in_last_run(log.sparkSession, out_dir, CANDIDATE_LISTS, options)
         due, decide = mailing.facilities_of(failed, due), partial(mailing.plan_retries, failed=failed)
+        records = records._replace(needs=mailing.needs_of(failed, records.needs))
     (counted, matches), carried = run_together(
         log.sparkSession,
         [

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchflow.functions.lists import members
 from matchflow.functions.text import fold, is_blank
+from matchflow.operators.sieve import sift
 from matchflow.options import RunOptions
 from matchflow.plans.history import LIST_MAILING
 
@@ -54,6 +56,13 @@ def facilities_of(outcomes: DataFrame, facilities: DataFrame) -> DataFrame:
     return facilities.join(outcomes.selectExpr("facility_id AS id"), "id", "left_semi")
 
 
+def needs_of(outcomes: DataFrame, needs: DataFrame) -> DataFrame:
+    """The needs of the facilities that have one of these outcomes, and a few others, with one facility to a row."""
+    listed = needs.withColumn("facility_id", F.explode(members("facility")))
+    suspects = sift(listed, outcomes, "facility_id").suspects
+    return suspects.withColumn("facility", F.array("facility_id")).drop("facility_id")
+
+
 def plan_retries(counted: DataFrame, failed: DataFrame) -> DataFrame:
     """`plan_candidate_lists` for the facilities with a `failed` outcome, from rows that also have `staff_edit`.
 

@@ -6,7 +6,7 @@ import pytest
 
 from matchflow.queries import mailings
 from matchflow.session import using_settings
-from tests.small_market import TABLES, candidate, mailing
+from tests.small_market import TABLES, candidate, mailing, need
 from tests.support import assert_same_rows, by_key, rows_of, utc, write_tables
 from tests.workload import workload
 
@@ -66,3 +66,11 @@ def test_links_lead_to_whole_reports_without_a_shuffle_of_the_log_or_of_unlisted
     rows, work = run_query(spark, mailings.follow_report_links, tmp_path, tracking=LONG_LOG, candidates=candidates)
     assert (rows["f1"]["report_rows"], rows["f1"]["new_rows"]) == (4, 1)
     assert work.shuffled_bytes < LITTLE
+
+
+def test_retries_shuffle_only_the_requests_of_the_failed_facilities(spark, tmp_path):
+    facilities = [row | {"facility_name": "Général"} if row["id"] == "f1" else row for row in TABLES["facilities"]]
+    needs = [*TABLES["needs"], need("na", STRANGERS, "2020-04-03", "ICU")]
+    rows, work = run_query(spark, mailings.retry_failed_facilities, tmp_path, facilities=facilities, needs=needs)
+    assert [rows["f1"][name] for name in ("attempts", "status", "match_count", "messages")] == [2, "handled", 4, 1]
+    assert work.shuffled_rows < 1.5 * len(STRANGERS)
