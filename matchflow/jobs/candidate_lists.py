@@ -83,7 +83,8 @@ def prepare_candidate_lists(
     messages = Messages(load_settings(app_settings, CANDIDATE_LIST_SETTINGS + NO_CANDIDATES_SETTINGS), options)
     attempt = start_attempt(app_settings.sparkSession, out_dir, CANDIDATE_LISTS, options)
     plan, matches, carried = _plan_run(records, out_dir, options, unrefreshed)
-    rows = mailing.mailed_matches(plan, reports.report_rows(matches, records.candidates, options.layout))
+    candidates = reports.candidates_of(matches, records.candidates)
+    rows = mailing.mailed_matches(plan, reports.report_rows(matches, candidates, options.layout))
     listed = plan.where("action = 'candidate_list'")
 
     def write(folder: str, keep: Callable[[DataFrame], DataFrame]) -> bool:
@@ -186,7 +187,8 @@ def generate_candidate_sheets(records: Records, out_dir: str, layout: Layout = D
     with editions_in(spark, out_dir, "candidate_sheets").writing() as folder:
         counted, matches = _find_lists(records)
         counts = counted.select("facility_id", "facility_name", "match_count")
-        rows = reports.report_rows(matches, records.candidates, layout)
+        candidates = reports.candidates_of(matches, records.candidates)
+        rows = reports.report_rows(matches, candidates, layout)
         writes = [
             partial(write_reports, rows, counts.where("match_count > 0"), layout, f"{folder}/reports"),
             partial(counts.write.parquet, f"{folder}/match_counts"),

@@ -9,12 +9,10 @@ from pyspark.sql.types import ArrayType, StructType
 from matchflow.functions.text import strip
 from matchflow.functions.times import FILE_DATE, FOLDER_DATE
 from matchflow.layouts import DEFAULT_LAYOUT, Layout
-from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
 from matchflow.operators.lookup import salted_join
 from matchflow.operators.sieve import sift
 from matchflow.options import RunOptions
 from matchflow.plans.matching import PAIR, rule_match_summaries, tag_matches
-from matchflow.session import run_together
 from matchflow.sources.tables import INSTANT
 
 _SENT = "previously_sent"
@@ -38,22 +36,18 @@ def _cell(field: str, schema: StructType) -> str:
     return f"coalesce(string({value}), '')"
 
 
+def candidates_of(matches: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates in `matches` and a few others, so that the wide rows of the rest are never shuffled."""
+    return sift(candidates, matches.selectExpr("candidate_id AS id"), "id").suspects
+
+
 def report_rows(matches: DataFrame, candidates: DataFrame, layout: Layout) -> DataFrame:
     """Add the text cells of `cell_names` to pairs that have `previously_sent`. Times are written in UTC."""
     fields = dict(zip(cell_names(layout), (field for field, _ in layout)))
     answers = [f"{_cell(field, candidates.schema)} AS {name}" for name, field in fields.items() if field != _SENT]
     cells = [f"{_SENT} AS {name}" if field == _SENT else name for name, field in fields.items()]
-    # Candidates' rows are wide, so only those that may be on a list are spelled out and shuffled.
-    listed, busy = run_together(
-        matches.sparkSession,
-        [
-            lambda: sift(candidates, matches.selectExpr("candidate_id AS id"), "id").suspects,
-            lambda: busy_keys(sketch_keys(matches, ["candidate_id"])),
-        ],
-    )
-    forms = listed.selectExpr("id AS candidate_id", *answers)
-    rows = salted_join(matches, forms, "candidate_id", spread_by="facility_id", busy=busy)
-    return rows.selectExpr(*PAIR, _SENT, *cells)
+    forms = candidates.selectExpr("id AS candidate_id", *answers)
+    return salted_join(matches, forms, "candidate_id", spread_by="facility_id").selectExpr(*PAIR, _SENT, *cells)
 
 
 def column_widths(demand: DataFrame, supply: DataFrame, tags: DataFrame) -> DataFrame:
