@@ -66,8 +66,7 @@ class Run:
 
     def reports(self, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
         """The rows of the reports in the manifest, given the layout that they were written in."""
-        rows = read_reports(self.spark, f"{self.folder}/reports", layout)
-        return rows.join(self.table("manifest"), "facility_id", "left_semi")
+        return read_reports(self.spark, f"{self.folder}/reports", layout, of=self.table("manifest"))
 
     def report_lengths(self, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
         """The number of `report_rows` that `reports` has for each `facility_id`."""

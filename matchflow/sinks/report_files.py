@@ -36,17 +36,19 @@ def write_reports(rows: DataFrame, recipients: DataFrame, layout: Layout, folder
     # A header owes its match count and each row pays one. Weighted by facility, one's excess hides no other's lack.
     owed = F.sum(F.coalesce("match_count", F.lit(-1)).cast("decimal(19, 0)") * F.hash("facility").bitwiseOR(1))
     has_digests, seen = F.bool_or(F.col("facility").startswith(_DIGEST_MARK)), Observation()
+    root = mounted_path(spark, folder)
+    # A finished line takes far less room in the shuffle and the sort than its cells, each padded and indexed.
+    content = [csv_line(cell_names(layout)).alias("line")] if root else cell_names(layout)
     ordered = (
         rows.unionByName(recipients.select("facility_id", "match_count", *labels), allowMissingColumns=True)
-        .withColumn("facility", _folder_name())
+        .select(_folder_name().alias("facility"), "match_count", *_ROW_ORDER, *content)
         .repartition(shuffle_partitions(spark), "facility")
         .observe(seen, owed.alias("owed"), has_digests.alias("has_digests"))
         .sortWithinPartitions("facility", *_ROW_ORDER)
-        .select("facility", *cell_names(layout))
+        .drop("match_count", *_ROW_ORDER)
     )
-    if root := mounted_path(spark, folder):
-        line = csv_line(cell_names(layout)).alias("line")
-        write_files(ordered.select(_partition_folder().alias("folder"), line), root, "report.csv")
+    if root:
+        write_files(ordered.select(_partition_folder().alias("folder"), "line"), root, "report.csv")
     else:
         writer = csv_writer(ordered).options(header=False, maxRecordsPerFile=0, **_many_small_files(spark))
         writer.partitionBy("facility").save(folder)
@@ -68,22 +70,33 @@ def report_locations(spark: SparkSession, folder: str) -> DataFrame:
     return _with_facility_id(named, folder).select("facility_id", "location")
 
 
-def read_report_lines(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """The lines of all reports: `facility_id`, their `file`, `row_no`, which is 0 for the header, and the cells."""
+def read_report_lines(
+    spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT, of: DataFrame | None = None
+) -> DataFrame:
+    """The lines of all reports: `facility_id`, their `file`, `row_no`, which is 0 for the header, and the cells.
+
+    With `of`, only the reports of its values of `facility_id`. On a mounted disk they are picked by the names of
+    their files, so that no other is opened and no line is shuffled.
+    """
     if root := mounted_path(spark, folder):
-        lines = read_mounted_csv(_mounted_reports(spark, root, folder), cell_names(layout))
+        # Left alone, adaptive execution would size the reading tasks by the names and not by the files.
+        picked = _only(_mounted_reports(spark, root, folder), of).repartition(shuffle_partitions(spark), "path")
+        lines = read_mounted_csv(picked, cell_names(layout))
         return lines.select("facility_id", _mounted_file().alias("file"), "row_no", *cell_names(layout))
     with _few_listing_tasks(spark):
         lines = read_csv(spark, folder, [*cell_names(layout), "facility"], skip_header=False)
     # A file is read by one task, so the ids rise from line to line.
     placed = lines.select("*", _file().alias("file"), F.monotonically_increasing_id().alias("line"))
     row_no = F.row_number().over(Window.partitionBy("facility_id").orderBy("line")).cast("long") - 1
-    return _with_facility_id(placed, folder).select("facility_id", "file", row_no.alias("row_no"), *cell_names(layout))
+    picked = _only(_with_facility_id(placed, folder), of)
+    return picked.select("facility_id", "file", row_no.alias("row_no"), *cell_names(layout))
 
 
-def read_reports(spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
+def read_reports(
+    spark: SparkSession, folder: str, layout: Layout = DEFAULT_LAYOUT, of: DataFrame | None = None
+) -> DataFrame:
     """`read_report_lines` without the headers, and with the cells named for their fields."""
-    lines = read_report_lines(spark, folder, layout).where("row_no > 0")
+    lines = read_report_lines(spark, folder, layout, of).where("row_no > 0")
     return lines.toDF("facility_id", "file", "row_no", *[field for field, _ in layout])
 
 
@@ -101,6 +114,10 @@ def _mounted_reports(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return _with_facility_id(named, folder).select("facility_id", "path")
 
 
+def _only(rows: DataFrame, of: DataFrame | None) -> DataFrame:
+    return rows if of is None else rows.join(of, "facility_id", "left_semi")
+
+
 def _many_small_files(spark: SparkSession) -> dict[str, object]:
     return {
         # On a cluster, tasks move their own files into place; a single process would take hours over

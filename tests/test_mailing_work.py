@@ -68,6 +68,16 @@ def test_links_lead_to_whole_reports_without_a_shuffle_of_the_log_or_of_unlisted
     assert work.shuffled_bytes < LITTLE
 
 
+def test_following_links_shuffles_no_cells_of_the_reports(spark, tmp_path):
+    name = " ".join(STRANGERS)
+    folder = write_tables(tmp_path, **TABLES | {"candidates": [candidate("c9", ["ICU"], ["North"], name=name)]})
+    followed = mailings.follow_report_links(spark, folder)
+    with workload(spark) as work:
+        characters = by_key(followed, "facility_id", "cell_characters")
+    assert characters == dict.fromkeys(["f1", "f3"], len(f"{name}NoICUNorth"))
+    assert work.shuffled_bytes < LITTLE
+
+
 def test_retries_shuffle_only_the_requests_of_the_failed_facilities(spark, tmp_path):
     facilities = [row | {"facility_name": "Général"} if row["id"] == "f1" else row for row in TABLES["facilities"]]
     needs = [*TABLES["needs"], need("na", STRANGERS, "2020-04-03", "ICU")]

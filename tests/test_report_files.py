@@ -47,3 +47,14 @@ def test_reports_are_read_back_without_listing_them_in_the_driver_or_sorting_the
     assert cells == {(key, at): cell for key in IDS for at, cell in enumerate(["", *CELLS])}
     monkeypatch.setattr(report_files, "mounted_path", lambda *_: None)
     assert_same_rows(lines, report_files.read_report_lines(spark, folder, LAYOUT))
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_only_the_reports_that_are_asked_for_are_read_each_once(spark, tmp_path, monkeypatch, is_mounted):
+    folder, wanted = write(spark, tmp_path / "reports"), IDS[::2]
+    if not is_mounted:
+        monkeypatch.setattr(report_files, "mounted_path", lambda *_: None)
+    asked = frame(spark, "facility_id string", zip([*wanted, *wanted, None, "unknown"]))
+    rows = report_files.read_reports(spark, folder, LAYOUT, of=asked).select("facility_id", "row_no", "city")
+    expected = [(key, at, cell) for key in wanted for at, cell in enumerate(CELLS, start=1)]
+    assert sorted(map(tuple, rows.collect())) == sorted(expected)
