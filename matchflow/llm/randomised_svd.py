@@ -8,13 +8,14 @@ orthogonalised; its size depends on the columns and the rank but not on the rows
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _ROWS_AT_A_TIME = 16
-_ROWS_MADE_DENSE = 32
+_ROWS_MADE_DENSE = 512
 _TILE_VALUES = 65_536
 
 BatchStep = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -68,12 +69,26 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _as_dense(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The columns that a few sparse rows use, and the rows as a dense matrix over those."""
-    used, places = np.unique(as_matrix(rows["columns"]), return_inverse=True)
-    dense = np.zeros((len(rows), len(used)), np.float32)
-    np.add.at(dense, (np.arange(len(rows))[:, None], places), as_matrix(rows["values"]))
-    return used, dense
+def _dense_blocks(rows: pa.RecordBatch, n_columns: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every few sparse rows, the columns where they are not zero, and their dense transpose over those.
+
+    Sorting a block's columns would cost as much as multiplying it, so all blocks are numbered through one table.
+    """
+    columns, values = as_matrix(rows["columns"]), as_matrix(rows["values"])
+    filled = np.flatnonzero(values != 0)
+    block, row = np.divmod(filled // values.shape[1], _ROWS_AT_A_TIME)
+    offsets = np.arange(-(-len(rows) // _ROWS_AT_A_TIME) + 1) * n_columns
+    slots = offsets[block] + columns.take(filled)
+
+    is_used, places = np.zeros(offsets[-1], bool), np.empty(offsets[-1], np.int32)
+    is_used[slots] = True
+    used = np.flatnonzero(is_used)
+    places[used] = np.arange(len(used))
+    dense = np.zeros((len(used), _ROWS_AT_A_TIME), np.float32)
+    np.add.at(dense.ravel(), places[slots] * _ROWS_AT_A_TIME + row, values.take(filled))
+
+    bounds, used_columns = np.searchsorted(used, offsets).tolist(), used % n_columns
+    return ((used_columns[start:stop], dense[start:stop]) for start, stop in pairwise(bounds))
 
 
 def gram_product(rows: DataFrame, basis: np.ndarray, prepare: BatchStep = iter) -> np.ndarray:
@@ -81,11 +96,13 @@ def gram_product(rows: DataFrame, basis: np.ndarray, prepare: BatchStep = iter)
     shared = rows.sparkSession.sparkContext.broadcast(np.ascontiguousarray(basis))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros_like(shared.value)
+        factor, product = shared.value, np.zeros_like(shared.value)
         for batch in prepare(batches):
             for start in range(0, len(batch), _ROWS_MADE_DENSE):
-                used, dense = _as_dense(batch[start : start + _ROWS_MADE_DENSE])
-                product[used] += dense.T @ (dense @ shared.value[used])
+                for used, dense in _dense_blocks(batch[start : start + _ROWS_MADE_DENSE], len(factor)):
+                    sums = dense @ (dense.T @ factor.take(used, axis=0))
+                    sums += product.take(used, axis=0)
+                    product[used] = sums
         for start in range(0, product.size, _TILE_VALUES):
             if (tile := product.ravel()[start : start + _TILE_VALUES]).any():
                 yield pa.record_batch({"start": [start], "tile": [tile.tobytes()]})

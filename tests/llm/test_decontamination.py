@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from matchflow.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 from matchflow.llm.latent_space import fit_space, sample_passages
 from matchflow.llm.queries import benchmark_leaks
-from matchflow.llm.randomised_svd import right_singular_vectors
+from matchflow.llm.randomised_svd import gram_product, right_singular_vectors
 from matchflow.llm.subsequence import common_subsequence
 from matchflow.llm.tf_idf import Passages, inverse_frequencies
+from matchflow.llm.words import Words, mix
 from tests.llm.support import ODD_TEXTS, STOP_WORDS, Prose, documents, stored
 from tests.support import by_key, frame
 
@@ -60,6 +61,30 @@ def test_randomised_svd_agrees_with_the_dense_one(spark):
     assert np.abs(exact.Vh[:5] @ vectors) == pytest.approx(np.eye(5), abs=1e-2)
 
 
+def test_the_gram_product_takes_in_every_row_and_never_multiplies_their_padding(spark):
+    random = np.random.default_rng(2)
+    columns, basis = random.integers(0, 40, (1301, 12)), random.standard_normal((40, 5), np.float32)
+    columns[500:1100] = 0
+    values = random.random(columns.shape) * (columns > 0)
+    matrix = np.array([np.bincount(*row, minlength=40) for row in zip(columns, values)])
+    expected = matrix.T @ matrix @ basis
+    # Only padding has column 0, so any work on it would spoil the product.
+    basis[0] = np.nan
+    rows = frame(spark, "columns array<int>, values array<float>", zip(columns.tolist(), values.tolist()))
+    assert gram_product(rows.coalesce(1), basis) == pytest.approx(expected, abs=1e-3)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab\0é病", min_size=1, max_size=40)))
+def test_word_hashes_are_the_sum_over_every_eight_bytes(words):
+    def plain_hash(word):
+        lanes = [int.from_bytes(bytes(lane).rjust(8, b"\0"), "little") for lane in batched(word.encode(), 8)]
+        stepped = [(lane + number * 0x9E3779B97F4A7C15) % 2**64 for number, lane in enumerate(lanes, start=1)]
+        return mix(np.array(stepped, np.uint64)).sum()
+
+    assert Words.split(pa.array([" ".join(words), None])).hashes().tolist() == list(map(plain_hash, words))
+
+
 def test_recall_against_an_exhaustive_search_in_a_space_smaller_than_the_benchmark(spark):
     prose = Prose(1)
     items = [prose.words(prose.choice([15, 25, 40, 60, 120])) for _ in range(160)]
