@@ -10,11 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.plans.matching import PAIR, matches
+from matchflow.plans.supply import OFFER_COLUMNS
+from matchflow.scratch import materialize_together
 from matchflow.session import run_together
 
 
-def listing(rows: DataFrame, links: str, ids: DataFrame) -> DataFrame:
-    """The rows whose list `links` holds one of `ids`, a single column."""
+def listing(rows: DataFrame, links: str, ids: DataFrame, per_link: bool = False) -> DataFrame:
+    """The rows with an id whose list `links` holds one of `ids`, a single column.
+
+    With `per_link`, a row comes once for each of them and lists only that one. This reads `rows` once instead
+    of twice, but copies their other columns, so it is for rows without a second list.
+    """
+    if per_link:
+        (key,) = ids.columns
+        unnested = rows.where("id IS NOT NULL").withColumn(key, F.explode(F.array_distinct(links))).drop(links)
+        return unnested.join(ids, key, "left_semi").withColumn(links, F.array(key)).select(*rows.columns)
     linked = rows.select("id", F.explode(links).alias(*ids.columns)).join(ids, ids.columns, "left_semi")
     return rows.join(linked.select("id").distinct(), "id", "left_semi")
 
@@ -23,14 +33,18 @@ def matches_involving(
     demand: DataFrame, supply: DataFrame, tags: DataFrame, facilities: DataFrame, candidates: DataFrame
 ) -> DataFrame:
     """The matching pairs whose `facility_id` is in `facilities` or whose `candidate_id` is in `candidates`."""
+    # Matching reads each side four times, and would pick it out of the whole table every time.
+    marked, chosen_supply = materialize_together(
+        demand.join(facilities.distinct().withColumn("_chosen", F.lit(True)), "facility_id", "left"),
+        supply.join(candidates, "candidate_id", "left_semi").select("candidate_id", *OFFER_COLUMNS),
+    )
 
     def of_facilities() -> DataFrame:
-        chosen = demand.join(facilities, "facility_id", "left_semi")
+        chosen = marked.where("_chosen")
         return matches(chosen, supply, listing(tags, "authorized_facilities", facilities)).select(*PAIR)
 
     def of_candidates() -> DataFrame:
-        others = demand.join(facilities, "facility_id", "left_anti")
-        chosen = supply.join(candidates, "candidate_id", "left_semi")
-        return matches(others, chosen, listing(tags, "candidates", candidates)).select(*PAIR)
+        others = marked.where("_chosen IS NULL")
+        return matches(others, chosen_supply, listing(tags, "candidates", candidates)).select(*PAIR)
 
     return DataFrame.union(*run_together(demand.sparkSession, [of_facilities, of_candidates]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import members
@@ -62,7 +62,8 @@ class LiveMatches(StreamJob):
     A batch redoes the pairs of the facilities and candidates that its records bear on, and stores
     only the differences. The log is unnested once, into a count per pair, which later batches adjust
     by the mailings that they add or replace. A batch searches the log once for those, and not at all if
-    it has no mailing. `stored` must stay as it was when the job first started.
+    it has no mailing. It reads the counts once, both to adjust them and to label its pairs.
+    `stored` must stay as it was when the job first started.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored: Records) -> None:
@@ -85,7 +86,7 @@ class LiveMatches(StreamJob):
             stored = self.stored
             self.demand.upsert(facilities_in_need(stored.facilities, stored.needs), INITIAL_LOAD)
             pairs = matching.matches(self.demand.read(), candidate_supply(stored.candidates), stored.candidate_tags)
-            self.sent.upsert(_times_sent(_tallies(without_copies(stored.tracking), 1)), INITIAL_LOAD)
+            self.sent.upsert(_times_sent(_tallies(_signed(without_copies(stored.tracking), 1))), INITIAL_LOAD)
             self.matches.upsert(matching.mark_previously_sent(pairs, self.sent.read()), INITIAL_LOAD)
         return pages
 
@@ -96,10 +97,10 @@ class LiveMatches(StreamJob):
         candidates = edits.candidates.select(F.col("id").alias("candidate_id"))
         steps = [
             partial(self._rematch, facilities, candidates, batch_id),
-            partial(self._recount_history, edits.tracking.select("id"), replaced["tracking"], batch_id),
+            partial(self._count_changes, edits.tracking.select("id"), replaced["tracking"], batch_id),
         ]
-        fresh, _ = run_together(self.spark, steps)
-        sent = self.sent.read(batch_id + 1, fresh).where("times_sent > 0")
+        fresh, changes = run_together(self.spark, steps)
+        sent = self._recount_history(fresh, changes, batch_id).where("times_sent > 0")
         stale = self.matches.read(batch_id, facilities, candidates)
         self.matches.upsert(_differences(stale, matching.mark_previously_sent(fresh, sent)), batch_id)
 
@@ -109,20 +110,27 @@ class LiveMatches(StreamJob):
     def _rematch(self, facilities: DataFrame, candidates: DataFrame, batch_id: int) -> DataFrame:
         """Store the demand of the affected facilities, and return all current pairs of them and of the candidates."""
         now = partial(self._table_before, batch_id=batch_id + 1)
-        in_need = facilities_in_need(now("facilities"), listing(now("needs"), "facility", facilities))
+        in_need = facilities_in_need(now("facilities"), listing(now("needs"), "facility", facilities, per_link=True))
         self.demand.upsert(facilities.join(in_need, "facility_id", "left"), batch_id)
-        demand = materialize(self.demand.read(batch_id + 1).dropna(subset=["regions"]))
+        demand = self.demand.read(batch_id + 1).dropna(subset=["regions"])
         # Matching reads these many times, and each read would merge the edits in again.
         offers = candidate_supply(now("candidates")).select("candidate_id", *OFFER_COLUMNS)
         supply, tags = materialize_together(offers, now("candidate_tags"))
         return materialize(matches_involving(demand, supply, tags, facilities, candidates))
 
-    def _recount_history(self, edited_ids: DataFrame, old: DataFrame, batch_id: int) -> None:
-        """Take the edited mailings' old versions out of the counts, and put their new ones in."""
-        new = materialize(self.fetched["tracking"].read(batch_id + 1, edited_ids))
-        tallies = _tallies(old.dropDuplicates(["id"]), -1).union(_tallies(new, 1))
-        changes = materialize(_times_sent(tallies).where("times_sent <> 0"))
-        self.sent.upsert(_times_sent(changes.union(self.sent.read(batch_id, changes.select(*PAIR)))), batch_id)
+    def _count_changes(self, edited_ids: DataFrame, old: DataFrame, batch_id: int) -> DataFrame:
+        """What each pair's count gains or loses when the edited mailings' old versions give way to their new ones."""
+        new = self.fetched["tracking"].read(batch_id + 1, edited_ids)
+        versions = materialize(_signed(old.dropDuplicates(["id"]), -1).union(_signed(new, 1)))
+        return materialize(_times_sent(_tallies(versions)).where("times_sent <> 0"))
+
+    def _recount_history(self, pairs: DataFrame, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Add `changes` to the stored counts, and return the counts that they and `pairs` have now."""
+        before = self.sent.read(batch_id, pairs, changes.select(*PAIR))
+        tallies = changes.withColumn("changed", F.lit(True)).unionByName(before, allowMissingColumns=True)
+        counts = materialize(_times_sent(tallies, F.bool_or("changed").alias("changed")))
+        self.sent.upsert(counts.where("changed"), batch_id)
+        return counts
 
     def _store_edits(self, pages: DataFrame, batch_id: int) -> Records:
         """Upsert a batch's records into the fetched tables, and return them as typed rows."""
@@ -162,13 +170,17 @@ def _facilities_affected(edits: Records, replaced: Mapping[str, DataFrame]) -> D
     return reduce(DataFrame.union, affected).dropna().distinct()
 
 
-def _tallies(tracking: DataFrame, sign: int) -> DataFrame:
-    listed = tracking.withColumn("candidates", members("candidates"))
-    return sendings(listed).select(*PAIR, F.lit(sign).alias("times_sent"))
+def _signed(tracking: DataFrame, sign: int) -> DataFrame:
+    return tracking.select("facility", "candidates", F.lit(sign).alias("sign"))
+
+
+def _tallies(signed: DataFrame) -> DataFrame:
+    listed = signed.withColumn("candidates", members("candidates"))
+    return sendings(listed).select(*PAIR, F.col("sign").alias("times_sent"))
 
 
-def _times_sent(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*PAIR).agg(F.sum("times_sent").alias("times_sent"))
+def _times_sent(tallies: DataFrame, *measures: Column) -> DataFrame:
+    return tallies.groupBy(*PAIR).agg(F.sum("times_sent").alias("times_sent"), *measures)
 
 
 def _differences(stale: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the tasks of some Spark actions shuffled and held."""
+"""What the tasks of some Spark actions read, shuffled and held."""
 
 import uuid
 from contextlib import contextmanager
@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 @contextmanager
 def workload(spark):
-    """After the block, gives its `shuffled_rows` and `shuffled_bytes`, and the `most_tasks` of any stage."""
+    """After the block, gives its `rows_read`, `shuffled_rows` and `shuffled_bytes`, and any stage's `most_tasks`."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -18,6 +18,7 @@ def workload(spark):
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    totals.rows_read = sum(stage.inputRecords() for stage in stages)
     totals.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     totals.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
     totals.most_tasks = max(stage.numCompleteTasks() for stage in stages)
