@@ -22,6 +22,7 @@ from tests.support import write_tables
         "duplicate_signups",
         "reminder_response_rates",
         "missed_mailings",
+        "replay_logged_mailings",
         "approx_weekly_reach",
         "most_circulated_candidates",
         "daily_mailings_stream",

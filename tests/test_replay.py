@@ -4,7 +4,8 @@ import pytest
 
 from matchflow.queries.insights import replay_logged_mailings
 from tests.long_log import LIST_LENGTH, N_MAILINGS, write_long_log
-from tests.support import assert_same_rows, defined_rows
+from tests.small_market import TABLES, mailing
+from tests.support import assert_same_rows, defined_rows, utc, write_tables
 from tests.workload import workload
 
 
@@ -21,3 +22,25 @@ def test_cutting_facilities_into_pieces_changes_no_count(spark, odd_dir, monkeyp
     monkeypatch.setattr("matchflow.analytics.replay.MAILINGS_PER_PIECE", 2)
     monkeypatch.setattr("matchflow.operators.heavy_hitters.LEAST_BUSY_ROWS", 2)
     assert_same_rows(replay_logged_mailings(spark, odd_dir), defined_rows("replay_logged_mailings", odd_dir))
+
+
+def test_the_listed_pairs_are_not_read_again_to_count_them(spark, tmp_path):
+    # A made-up list that outweighs the rest of the small market.
+    strangers = [f"x{at}" for at in range(20_000)]
+    folder = write_tables(tmp_path, **TABLES | {"tracking": [mailing("k1", "f1", strangers)]})
+    with workload(spark) as work:
+        (row,) = replay_logged_mailings(spark, folder).collect()
+    assert row.unknown_ids == len(strangers)
+    assert work.rows_read < 2.5 * len(strangers)
+
+
+def test_busy_facilities_that_are_unknown_or_not_in_need_and_odd_lists_count_as_defined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("matchflow.analytics.replay.MAILINGS_PER_PIECE", 20)
+    lists = [["c1", None, "c1", "c4", "nobody"], [], None]
+    log = [
+        mailing(f"{to} {at}", to, [], created_at=utc(2020, 2 + at % 2, 2)) | {"candidates": lists[at % 3]}
+        for to in ("f1", "f4", "f9", "gone", None)
+        for at in range(60)
+    ]
+    folder = write_tables(tmp_path, **TABLES | {"tracking": log * 2})
+    assert_same_rows(replay_logged_mailings(spark, folder), defined_rows("replay_logged_mailings", folder))
