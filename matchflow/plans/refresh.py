Look up only what can change in merge_duplicate_signups

Symptom: merge_duplicate_signups sent every person and every logged id through lookups that concern few of them, and passed its disk limit on 0.14 GB.
Evidence: On 0.14 GB it read 188,276 groups three times, nearly all of one sign-up, and shuffled 10,960,875 logged ids to look for 11,724 removed ones.
Fix: Filter before the lookups: only groups of several sign-ups are stored, and a bitmap of bounded size picks the listed ids that may have a successor.
Effect: at 1 GB of input CPU 2457 -> 1493 s, shuffle 8.84 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 8.03 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 10567 -> 6707 s, shuffle 84.51 -> 62.02 GB, spill 0.00 -> 0.00 GB, read 48.63 -> 47.93 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2265 -> 2231 s, shuffle 8.84 -> 8.73 GB, spill 0.00 -> 0.00 GB, read 8.15 -> 8.03 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchflow.functions.lists import let
+from matchflow.operators.heavy_hitters import busy_keys, sketch_keys
 from matchflow.operators.latest import latest_per_key, patch, upsert, upsert_in_place
 from matchflow.operators.lookup import lookup
 from matchflow.operators.sieve import sift
@@ -73,7 +74,10 @@ def _outcomes(table: str, before: DataFrame, after: DataFrame, fetched_ids: Data
 def repoint(rows: DataFrame, links: str, successors: DataFrame) -> DataFrame:
     """Replace ids in the list `links` by way of `successors`, an old and a new id per row. All else stays as it is."""
     listed = rows.select("id", F.posexplode(links).alias("place", "old_id"))
-    replaced = lookup(listed, successors.toDF("old_id", "link"), ["old_id"]).dropna(subset=["link"])
+    successors, busy = successors.toDF("old_id", "link"), busy_keys(sketch_keys(listed, ["old_id"]))
+    # Only the ids that may have a successor are shuffled to look it up.
+    suspects = sift(listed, successors, "old_id").suspects
+    replaced = lookup(suspects, successors, ["old_id"], busy=busy).dropna(subset=["link"])
     change = F.struct("place", F.lit(False).alias("is_old"), "link")
     changes = replaced.groupBy("id").agg(F.collect_set(change).alias("_changes"))
 
